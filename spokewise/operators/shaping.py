@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
+def row_in_partition() -> Column:
+    """A row's place in its partition, from 0: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 

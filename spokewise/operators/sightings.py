@@ -1,0 +1,22 @@
+"""Dropping repeated rows from a stream without sending all copies of a row to one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the update output mode.
+
+    Streaming `dropDuplicates` shuffles every copy to the task that holds its state. An aggregate
+    merges copies before the shuffle, which is nearly all the work when a feed repeats itself. A row
+    is new if the first batch that had it is also the last.
+
+    Rows are remembered for good, unless the stream has a watermark on one of its columns.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.csv_fields import field_text, split_fields, split_lines, typed
-from spokewise.operators.shaping import computed_once
+from spokewise.operators.shaping import computed_once, row_in_partition
 from spokewise.schemas import STATION_COLUMNS, STATION_TYPES
 
 TEXT_SCHEMA = ", ".join(f"{name} string" for name in STATION_COLUMNS)
@@ -54,6 +54,21 @@ def with_station_types(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def follow_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the typed rows of the CSV files, each with a header, that appear in a folder."""
+    return with_station_types(spark.readStream.csv(folder, TEXT_SCHEMA, header=True))
+
+
+def lay_out_files(files: DataFrame, folder: str) -> None:
+    """Write the data lines of stored files, unchanged, to a new folder of CSV files with headers.
+
+    Each task writes one file, rather than one tiny file per snapshot.
+    """
+    header = F.when(row_in_partition() == 0, ",".join(STATION_COLUMNS))
+    lines = raw_lines(files).where("NOT is_header").select(F.concat_ws("\n", header, "line"))
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
+
+
 def station_rows_of(lines: DataFrame) -> DataFrame:
     """The typed rows below the headers."""
     return with_station_types(lines.where("NOT is_header").drop("is_header"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas, storage
+from spokewise.operators.shaping import row_in_partition
 from spokewise.sinks.versions import Versions
 from spokewise.sources.tables import spread_if_small, table_path
 
@@ -126,8 +127,7 @@ class FolderTopic:
             if highest is not None:
                 next_offset = (highest >> PARTITION_BITS) + 1
                 break
-        # The low 33 bits of this id count the rows of a partition.
-        offset = F.monotonically_increasing_id() % (1 << 33) + next_offset
+        offset = row_in_partition() + next_offset
         records = messages.select(
             record_id(offset, F.spark_partition_id()).alias("record_id"),
             F.current_timestamp().alias("received_at"),

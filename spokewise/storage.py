@@ -45,7 +45,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def is_smaller_than(spark: SparkSession, path: str, limit: int, bytes_per_file: int = 0) -> bool:
     """Tell whether the files below `path` stay under `limit` bytes, listing no more than needed."""
     system, location = resolve(spark, path)
-    folders, total = [location], 0
+    folders, total = [location] if system.exists(location) else [], 0
     while folders and total < limit:
         entries = system.listStatusIterator(folders.pop())
         while total < limit and entries.hasNext():
@@ -55,3 +55,7 @@ def is_smaller_than(spark: SparkSession, path: str, limit: int, bytes_per_file:
             else:
                 total += entry.getLen() + bytes_per_file
     return total < limit
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    return not is_smaller_than(spark, path, 1)
