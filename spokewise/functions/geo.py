@@ -23,12 +23,12 @@ def distance_m(one: Column, other: Column) -> Column:
     return F.floor(2 * EARTH_RADIUS_M * F.asin(half_chord) + 0.5)
 
 
-def cartesian(point: Column) -> dict[str, Column]:
-    """Metres from the Earth's centre along three axes.
+def cartesian() -> dict[str, Column]:
+    """A row's position in metres from the Earth's centre, along three axes.
 
     A grid over these has no seam at the date line and no pinch at the poles.
     """
-    latitude, longitude = F.radians(point["latitude"]), F.radians(point["longitude"])
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
     return {
         "x": EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude),
         "y": EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude),
