@@ -1,0 +1,13 @@
+"""Every query with an exact result gives what its SQL statement gives on the sample tables."""
+
+import pytest
+
+from spokewise import queries
+from tests.compare import assert_matches_sql
+from tests.statements import STATEMENTS
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), STATEMENTS[name], data_dir)
