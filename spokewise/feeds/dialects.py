@@ -1,12 +1,14 @@
 """Where each feed dialect keeps the station columns, and which JSON values it allows there."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokewise.functions import json_values
+from spokewise.functions.clock import instant_seconds
+from spokewise.functions.json_values import as_number, as_string
 
 # The producer ids that pollers put in the envelope.
 STATUS_PRODUCER = "producer_station_status"
@@ -14,35 +16,50 @@ INFORMATION_PRODUCER = "producer_station_information"
 COAST_PRODUCER = "producer_station-coast"
 INLAND_PRODUCER = "producer_station-inland"
 
-# Where GBFS bodies and city-network bodies list their stations.
+# Where GBFS bodies have their time, and where they and city-network bodies list their stations.
+GBFS_TIME = "payload.last_updated"
 GBFS_STATIONS = "payload.data.stations"
 NETWORK_STATIONS = "payload.network.stations"
 
 
 @dataclass(frozen=True)
 class Kind:
-    """How a JSON value is read. `read` gives null for a value that is absent or not allowed."""
+    """How a JSON value is read.
+
+    `read` takes any value as a variant, and gives null if it is absent or not allowed.
+    `read_usual` takes a value of the SQL type `usual_type`, and gives null whenever in doubt.
+    """
 
     read: Callable[[Column], Column]
+    usual_type: str
+    read_usual: Callable[[Column], Column] = lambda value: value
     nullable: bool = False
 
 
 def _number(value: Column, sql_type: str) -> Column:
     """Feeds send null for a number that they do not know, and mean zero."""
-    return json_values.as_number(value, sql_type).when(F.is_variant_null(value), 0)
+    return as_number(value, sql_type).when(F.is_variant_null(value), 0)
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def _flag(value: Column) -> Column:
     return _number(value, "double") == 1
 
 
-TEXT = Kind(json_values.as_string, nullable=True)
-COUNT = Kind(lambda value: _number(value, "int"))
-SECONDS = Kind(lambda value: _number(value, "bigint"))
-COORDINATE = Kind(lambda value: _number(value, "double"))
-INSTANT = Kind(json_values.as_epoch_seconds)
-FLAG = Kind(_flag)
-FLAG_ON_IF_ABSENT = Kind(lambda value: value.isNull() | _flag(value))
+def _flag_on_if_absent(value: Column) -> Column:
+    return value.isNull() | _flag(value)
+
+
+TEXT = Kind(as_string, "variant", as_string, nullable=True)
+COUNT = Kind(lambda value: _number(value, "int"), "int")
+SECONDS = Kind(lambda value: _number(value, "bigint"), "bigint")
+COORDINATE = Kind(lambda value: _finite(_number(value, "double")), "double", _finite)
+INSTANT = Kind(lambda value: instant_seconds(as_string(value)), "string", instant_seconds)
+FLAG = Kind(_flag, "int", lambda value: value == 1)
+FLAG_ON_IF_ABSENT = Kind(_flag_on_if_absent, "variant", _flag_on_if_absent)
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,7 +83,7 @@ class Parser:
     dialects: Mapping[str | None, Dialect]
 
 
-_GBFS_TIME = {"last_updated": ("payload.last_updated", SECONDS)}
+_GBFS_BODY = {"last_updated": (GBFS_TIME, SECONDS)}
 
 _GBFS_STATUS = {
     "station_id": ("station_id", TEXT),
@@ -110,7 +127,7 @@ _NETWORK_STATION = {
 STATUS = Parser(
     columns=tuple(_NETWORK_STATUS),
     dialects={
-        STATUS_PRODUCER: Dialect(GBFS_STATIONS, _GBFS_STATUS, _GBFS_TIME),
+        STATUS_PRODUCER: Dialect(GBFS_STATIONS, _GBFS_STATUS, _GBFS_BODY),
         COAST_PRODUCER: Dialect(NETWORK_STATIONS, _NETWORK_STATUS),
     },
 )
@@ -118,7 +135,7 @@ STATUS = Parser(
 INFORMATION = Parser(
     columns=tuple(_NETWORK_INFORMATION),
     dialects={
-        INFORMATION_PRODUCER: Dialect(GBFS_STATIONS, _GBFS_INFORMATION, _GBFS_TIME),
+        INFORMATION_PRODUCER: Dialect(GBFS_STATIONS, _GBFS_INFORMATION, _GBFS_BODY),
         COAST_PRODUCER: Dialect(NETWORK_STATIONS, _NETWORK_INFORMATION),
     },
 )

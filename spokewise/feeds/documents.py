@@ -1,32 +1,80 @@
-"""Strict JSON parsing of a text column, once per row."""
+"""Strict JSON parsing of a text column, in a quick way and in a careful one.
+
+The quick way reads text by a declared schema and gives up on anything unusual. The careful way
+reads any JSON into a variant, which tells an absent key from a null and "7" from 7, at several
+times the cost. Parsers try the first, and spend the second only on the messages that are left.
+
+Valid JSON is one RFC 8259 value with only white space around it. Spark stops reading after the
+first value and would let trailing text pass, so both ways parse the text as the first element of
+an array whose second element holds the text's hash. That arrives only behind exactly one value.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.shaping import computed_once
 
+DECLARED = "_declared"
 DOCUMENT = "_document"
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+
 
-def with_document(rows: DataFrame, text: str = "raw_payload") -> DataFrame:
-    """Parse `text` so that `value_at` can read from it and `is_valid_json` can be asked.
+def nested_type(leaves: Mapping[str, str]) -> str:
+    """The struct type that has the given SQL types under the given dotted keys."""
+    members = defaultdict(dict)
+    for path, sql_type in leaves.items():
+        key, _, rest = path.partition(".")
+        members[key][rest] = sql_type
+    fields = (f"`{key}`: {inner.get('') or nested_type(inner)}" for key, inner in members.items())
+    return f"struct<{', '.join(fields)}>"
 
-    Valid means one RFC 8259 value with only white space around it. Spark stops reading after the
-    first value and would let trailing text pass, so the text is parsed as the first element of an
-    array whose second element is the text's hash: the hash arrives only behind exactly one value.
+
+def field_at(struct: Column, path: str) -> Column:
+    return reduce(getitem, path.split("."), struct)
+
+
+def with_declared(rows: DataFrame, leaves: Mapping[str, str]) -> DataFrame:
+    """Read `raw_payload` by the types in `leaves`, for `declared_at`.
+
+    The reading is null unless the text is valid JSON and has those types wherever it has a value.
+    """
+    seal = F.xxhash64("raw_payload")
+    sealed = F.concat(
+        F.lit('{"parts":['), "raw_payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
+    )
+    schema = f"parts array<{nested_type({**leaves, '_seal': 'bigint'})}>, damage string"
+    intact = "_read.damage IS NULL AND get(_read.parts, 1)._seal = xxhash64(raw_payload)"
+    read = computed_once(rows, _read=F.from_json(sealed, schema, _STANDARD_JSON))
+    return read.withColumn(DECLARED, F.expr(f"if({intact}, _read.parts[0], NULL)"))
+
+
+def declared_at(path: str) -> Column:
+    return F.col(f"{DECLARED}.{path}")
+
+
+def with_document(rows: DataFrame, text: str = "raw_payload", unless: str = "") -> DataFrame:
+    """Parse `text` for `value_at` and `is_valid_json`, except in rows where `unless` has a value.
 
     Of a key given twice the last counts. Spark offers that as a session setting only, which is
     therefore switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    return (
-        computed_once(rows, _sealed=F.try_parse_json(sealed))
-        .withColumn(DOCUMENT, F.when(intact, F.col("_sealed")))
-        .drop("_sealed")
-    )
+    parsed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    if unless:
+        parsed = f"if({unless} IS NULL, {parsed}, NULL)"
+    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
+    sealed = computed_once(rows, _sealed=F.expr(parsed))
+    return sealed.withColumn(DOCUMENT, F.expr(f"if({intact}, _sealed, NULL)"))
 
 
 def is_valid_json() -> Column:

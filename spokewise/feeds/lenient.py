@@ -1,62 +1,91 @@
 """Field-by-field parsing: a bad value becomes null, and the values around it are kept."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.feeds.dialects import GBFS_STATIONS
-from spokewise.feeds.documents import value_at, with_document
+from spokewise.feeds.dialects import GBFS_STATIONS, GBFS_TIME
+from spokewise.feeds.documents import (
+    DECLARED,
+    declared_at,
+    field_at,
+    nested_type,
+    value_at,
+    with_declared,
+    with_document,
+)
 from spokewise.functions.json_values import as_boolean, as_integer, as_number, as_text
 from spokewise.operators.shaping import computed_once
 from spokewise.schemas import STATION_TYPES
 
-_GBFS_STATUS_ENTRY = (
-    "struct<station_id: variant, num_bikes_available: variant, num_ebikes_available: variant, "
-    "num_docks_available: variant, is_renting: variant, is_returning: variant>"
-)
+_GBFS_STATUS_TYPES = {
+    "station_id": "string",
+    "num_bikes_available": "int",
+    "num_ebikes_available": "int",
+    "num_docks_available": "int",
+    "is_renting": "int",
+    "is_returning": "int",
+}
 
 
-def _flat_value(key: str, sql_type: str) -> Column:
-    value = value_at(key)
+def _typed(value: Column, key: str, sql_type: str, object_text: Column) -> Column:
+    """The `value` that the JSON object `object_text` has under `key`, if it suits `sql_type`."""
     if sql_type == "string":
-        return as_text(value, F.from_json("raw_payload", f"{key} string")[key])
+        return as_text(value, F.from_json(object_text, f"{key} string")[key])
     if sql_type == "boolean":
         return as_boolean(value)
     return as_number(value) if sql_type == "double" else as_integer(value, sql_type)
 
 
+@cache
+def _flat_values() -> dict[str, Column]:
+    text = F.col("raw_payload")
+    return {
+        key: F.coalesce(declared_at(key), _typed(value_at(key), key, sql_type, text))
+        for key, sql_type in STATION_TYPES.items()
+    }
+
+
 def parse_flat(messages: DataFrame) -> DataFrame:
     """Add the nine station columns to messages that hold them as top-level keys.
 
     Every message keeps its row; one that is no JSON object has nine nulls.
     """
-    values = {name: _flat_value(name, sql_type) for name, sql_type in STATION_TYPES.items()}
-    return computed_once(with_document(messages), **values).select(*messages.columns, *values)
+    read = with_document(with_declared(messages, STATION_TYPES), unless=DECLARED)
+    return computed_once(read, **_flat_values()).select(*messages.columns, *STATION_TYPES)
+
+
+@cache
+def _status_entries() -> Column:
+    def typed_entry(entry: Column, text: Column) -> Column:
+        types = _GBFS_STATUS_TYPES.items()
+        fields = (_typed(entry[key], key, sql_type, text).alias(key) for key, sql_type in types)
+        return F.when(entry.isNotNull(), F.struct(*fields))
+
+    variants = nested_type(dict.fromkeys(_GBFS_STATUS_TYPES, "variant"))
+    entries = value_at(GBFS_STATIONS, f"array<{variants}>")
+    body = F.from_json("raw_payload", nested_type({GBFS_STATIONS: "array<string>"}))
+    careful = F.zip_with(entries, field_at(body, GBFS_STATIONS), typed_entry)
+    return F.coalesce(declared_at(GBFS_STATIONS), careful)
 
 
 def parse_status_counting_ebikes(messages: DataFrame) -> DataFrame:
     """One row per station object of GBFS status messages, with e-bikes among the bikes."""
-    listed = with_document(messages).select(
+    leaves = {GBFS_TIME: "bigint", GBFS_STATIONS: f"array<{nested_type(_GBFS_STATUS_TYPES)}>"}
+    listed = with_document(with_declared(messages, leaves), unless=DECLARED).select(
         "record_id",
-        "raw_payload",
-        as_integer(value_at("payload.last_updated")).alias("last_updated"),
-        value_at(GBFS_STATIONS, f"array<{_GBFS_STATUS_ENTRY}>").alias("entries"),
+        F.coalesce(declared_at(GBFS_TIME), as_integer(value_at(GBFS_TIME))).alias("last_updated"),
+        _status_entries().alias("entries"),
     )
     entries = listed.select("*", F.posexplode_outer("entries").alias("list_pos", "entry"))
-
-    def count(key: str) -> Column:
-        return as_integer(F.col(f"entry.{key}"), "int")
-
-    id_path = F.format_string(f"$.{GBFS_STATIONS}[%d].station_id", "list_pos")
-    id_source = F.call_function("get_json_object", F.col("raw_payload"), id_path)
-    return entries.where("entry IS NOT NULL").select(
+    return entries.where("entry IS NOT NULL").selectExpr(
         "record_id",
         "list_pos",
-        as_text(F.col("entry.station_id"), id_source).alias("station_id"),
-        F.try_add(count("num_bikes_available"), count("num_ebikes_available")).alias(
-            "bikes_available"
-        ),
-        count("num_docks_available").alias("docks_available"),
-        (count("is_renting") == 1).alias("is_renting"),
-        (count("is_returning") == 1).alias("is_returning"),
+        "entry.station_id",
+        "try_add(entry.num_bikes_available, entry.num_ebikes_available) AS bikes_available",
+        "entry.num_docks_available AS docks_available",
+        "entry.is_renting = 1 AS is_renting",
+        "entry.is_returning = 1 AS is_returning",
         "last_updated",
     )

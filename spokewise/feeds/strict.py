@@ -1,113 +1,158 @@
-"""All-or-nothing parsing: a message gives all its stations, or a reason why it gives none."""
+"""All-or-nothing parsing: a message gives all its stations, or a reason why it gives none.
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+Most messages have every field, each in its usual type, and are accepted on the quick reading. The
+quick reading never rejects: whatever it leaves is decided by the careful one.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.feeds.dialects import COORDINATE, Dialect, Kind, Parser
-from spokewise.feeds.documents import is_valid_json, value_at, with_document
+from spokewise.feeds.dialects import Dialect, Kind, Parser
+from spokewise.feeds.documents import (
+    declared_at,
+    field_at,
+    is_valid_json,
+    nested_type,
+    value_at,
+    with_declared,
+    with_document,
+)
 from spokewise.functions.json_values import as_string, has_type
 from spokewise.operators.shaping import computed_once
 
+PRODUCER = "metadata.producer_id"
 
-def _keys_by_parent(dialect: Dialect) -> dict[str, list[str]]:
-    """The keys read from an entry (parent "") and from each object within it."""
-    keys = defaultdict(list)
-    for path, _ in dialect.per_station.values():
-        parent, _, key = path.rpartition(".")
-        keys[parent].append(key)
-    return keys
 
+def _all(checks: Iterable[Column]) -> Column:
+    return reduce(and_, checks, F.lit(True))
 
-def _entries(dialect: Dialect) -> Column:
-    """The station list, cut down to the keys that are read, with their values as variants."""
-    members = []
-    for parent, keys in _keys_by_parent(dialect).items():
-        leaves = ", ".join(f"`{key}`: variant" for key in keys)
-        members.append(f"`{parent}`: struct<{leaves}>" if parent else leaves)
-    return value_at(dialect.stations, f"array<struct<{', '.join(members)}>>")
 
+def _has_inner_objects(entry: Column, dialect: Dialect) -> Column:
+    paths = (path for path, _ in dialect.per_station.values() if "." in path)
+    return _all(entry[key].isNotNull() for key in sorted({path.split(".")[0] for path in paths}))
 
-def _at(entry: Column, path: str) -> Column:
-    return reduce(lambda parent, key: parent[key], path.split("."), entry)
 
+def _list_type(dialect: Dialect, leaf_type: Callable[[Kind], str]) -> str:
+    """The station list, cut down to the keys that are read."""
+    leaves = {path: leaf_type(kind) for path, kind in dialect.per_station.values()}
+    return f"array<{nested_type(leaves)}>"
 
-def _station(entry: Column, dialect: Dialect, shared: Column, columns: Sequence[str]) -> Column:
-    values = {name: shared[name] for name in dialect.per_message}
-    for name, (path, kind) in dialect.per_station.items():
-        values[name] = kind.read(_at(entry, path))
-    return F.struct(*(values[name].alias(name) for name in columns))
 
+def _station(parser: Parser, values: Mapping[str, Column]) -> Column:
+    return F.struct(*(values[name].alias(name) for name in parser.columns))
 
-def _well_formed(entry: Column, dialect: Dialect) -> Column:
-    """What a station's values cannot show: inner objects exist, and null text was a JSON null."""
-    checks = [entry[parent].isNotNull() for parent in _keys_by_parent(dialect) if parent]
-    for path, kind in dialect.per_station.values():
-        if kind.nullable:
-            checks.append(has_type(_at(entry, path), "string", "null"))
-    return reduce(and_, checks)
 
+def _usual_types(parser: Parser) -> dict[str, str]:
+    leaves = {} if None in parser.dialects else {PRODUCER: "string"}
+    for dialect in parser.dialects.values():
+        leaves[dialect.stations] = _list_type(dialect, lambda kind: kind.usual_type)
+        leaves |= {path: kind.usual_type for path, kind in dialect.per_message.values()}
+    return leaves
 
-def _complete(values: Column, fields: Mapping[str, tuple[str, Kind]]) -> Column:
-    """Whether every value could be read, and no coordinate overflowed."""
-    checks = [
-        F.abs(values[name]) < math.inf if kind is COORDINATE else values[name].isNotNull()
-        for name, (_, kind) in fields.items()
-        if not kind.nullable
-    ]
-    return reduce(and_, checks, F.lit(True))
+
+def _usual_stations(parser: Parser, producer: str | None, dialect: Dialect) -> Column:
+    def station(entry: Column) -> Column:
+        values = {}
+        for name, (path, kind) in dialect.per_message.items():
+            values[name] = kind.read_usual(declared_at(path))
+        for name, (path, kind) in dialect.per_station.items():
+            values[name] = kind.read_usual(field_at(entry, path))
+        return F.when(_has_inner_objects(entry, dialect), _station(parser, values))
+
+    stations = F.transform(declared_at(dialect.stations), station)
+    return stations if producer is None else F.when(declared_at(PRODUCER) == producer, stations)
+
+
+@cache
+def _quick_steps(parser: Parser) -> tuple[dict[str, Column], ...]:
+    """Two projections that lead from the declared reading to `_usual`: the stations, or null."""
+    candidates = F.coalesce(*(_usual_stations(parser, *known) for known in parser.dialects.items()))
+    complete = " AND ".join(f"station.{name} IS NOT NULL" for name in parser.columns)
+    beyond_doubt = f"array_size(_candidates) > 0 AND forall(_candidates, station -> {complete})"
+    return {"_candidates": candidates}, {"_usual": F.expr(f"if({beyond_doubt}, _candidates, NULL)")}
+
+
+def _careful_stations(parser: Parser, dialect: Dialect, entries: Column, shared: Column) -> Column:
+    def station(entry: Column) -> Column:
+        values = {name: shared[name] for name in dialect.per_message}
+        for name, (path, kind) in dialect.per_station.items():
+            values[name] = kind.read(field_at(entry, path))
+        return _station(parser, values)
+
+    return F.transform(entries, station)
+
+
+def _is_sound(dialect: Dialect, entries: Column, shared: Column, stations: Column) -> Column:
+    def complete(values: Column, fields: Mapping[str, tuple[str, Kind]]) -> Column:
+        required = (name for name, (_, kind) in fields.items() if not kind.nullable)
+        return _all(values[name].isNotNull() for name in required)
+
+    def well_formed(entry: Column) -> Column:
+        """What the values cannot show: inner objects exist, and null text was a JSON null."""
+        texts = (path for path, kind in dialect.per_station.values() if kind.nullable)
+        are_texts = _all(has_type(field_at(entry, path), "string", "null") for path in texts)
+        return _has_inner_objects(entry, dialect) & are_texts
+
+    return (
+        complete(shared, dialect.per_message)
+        & F.forall(stations, lambda station: complete(station, dialect.per_station))
+        & F.forall(entries, well_formed)
+    )
 
 
 @cache
-def _steps(parser: Parser) -> tuple[dict[str, Column], ...]:
+def _careful_steps(parser: Parser) -> tuple[dict[str, Column], ...]:
     """Three projections that lead from a document to `_reason` and `_stations`.
 
     Each reads the columns of the one before, so nothing is computed twice. A dialect's columns
     are null, and cost nothing, for the messages of other producers.
     """
-    sender = as_string(value_at("metadata.producer_id"))
-    picked, converted, verdicts = {}, {}, []
+    reason = F.when(F.isnotnull("_usual"), None)
+    reason = reason.when(F.expr("raw_payload IS NULL OR raw_payload = ''"), "empty")
+    reason = reason.when(~is_valid_json(), "not_json")
+    picked, converted = {}, {}
     for place, (producer, dialect) in enumerate(parser.dialects.items()):
         entries, shared, stations = f"_entries{place}", f"_shared{place}", f"_stations{place}"
-        applies = F.lit(True) if producer is None else sender == producer
-        picked[entries] = F.when(applies, _entries(dialect))
-        picked[shared] = F.struct(
-            *(kind.read(value_at(at)).alias(name) for name, (at, kind) in dialect.per_message.items())
-        )
-        converted[stations] = F.transform(
-            entries, lambda entry: _station(entry, dialect, F.col(shared), parser.columns)
-        )
-        sound = (
-            _complete(F.col(shared), dialect.per_message)
-            & F.forall(stations, lambda station: _complete(station, dialect.per_station))
-            & F.forall(entries, lambda entry: _well_formed(entry, dialect))
-        )
+        applies = F.lit(True) if producer is None else as_string(value_at(PRODUCER)) == producer
+        listed = value_at(dialect.stations, _list_type(dialect, lambda _: "variant"))
+        fields = dialect.per_message.items()
+        picked[entries] = F.when(applies, listed)
+        picked[shared] = F.struct(*(kind.read(value_at(at)).alias(n) for n, (at, kind) in fields))
+        converted[stations] = _careful_stations(parser, dialect, F.col(entries), F.col(shared))
+        sound = _is_sound(dialect, F.col(entries), F.col(shared), F.col(stations))
         verdict = F.when(F.isnull(entries), "no_station_list").when(sound, None)
-        verdicts.append((applies, verdict.otherwise("bad_field")))
-
-    reason = F.when(F.expr("raw_payload IS NULL OR raw_payload = ''"), "empty")
-    reason = reason.when(~is_valid_json(), "not_json")
-    for applies, verdict in verdicts:
-        reason = reason.when(applies, verdict)
-    outcome = {"_reason": reason.otherwise("unknown_producer"), "_stations": F.coalesce(*converted)}
+        reason = reason.when(applies, verdict.otherwise("bad_field"))
+    outcome = {
+        "_reason": reason.otherwise("unknown_producer"),
+        "_stations": F.coalesce("_usual", *converted),
+    }
     return picked, converted, outcome
 
 
-def parse_messages(messages: DataFrame, parser: Parser, **extracts: Column) -> DataFrame:
+def _projected(rows: DataFrame, steps: Iterable[Mapping[str, Column]]) -> DataFrame:
+    return reduce(lambda rows, step: rows.withColumns(step), steps, rows)
+
+
+def parse_messages(messages: DataFrame, parser: Parser, **extracts: str) -> DataFrame:
     """Add to each message either its `stations`, an array of rows, or the `reason` to reject it.
 
     The reason is the first that applies of empty, not_json, unknown_producer, no_station_list and
-    bad_field. `extracts` are further columns to read from the same parse with `value_at`. The step
-    needs no shuffle and works on tables and streams alike.
+    bad_field. `extracts` names further paths whose values are added as variants, from the same
+    parse. The step needs no shuffle and works on tables and streams alike.
     """
-    rows = reduce(lambda rows, step: rows.withColumns(step), _steps(parser), with_document(messages))
-    stations = F.when(F.isnull("_reason"), F.col("_stations"))
-    rows = computed_once(rows, reason=F.col("_reason"), stations=stations, **extracts)
+    leaves = _usual_types(parser) | dict.fromkeys(extracts.values(), "variant")
+    rows = _projected(with_declared(messages, leaves), _quick_steps(parser))
+    rows = _projected(with_document(rows, unless="_usual"), _careful_steps(parser))
+    rows = computed_once(
+        rows,
+        reason=F.col("_reason"),
+        stations=F.expr("if(_reason IS NULL, _stations, NULL)"),
+        **{name: F.coalesce(declared_at(path), value_at(path)) for name, path in extracts.items()},
+    )
     return rows.select(*messages.columns, "reason", "stations", *extracts)
 
 

@@ -12,6 +12,8 @@ WEEK = 7 * DAY
 # 1970-01-01 was a Thursday.
 _SINCE_MONDAY = 3 * DAY
 
+_UTC_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?Z\z"
+
 # The last second that a timestamp can hold with room to spare for windows and lateness.
 _LAST_EVENT_SECOND = 9_000_000_000_000
 
@@ -30,6 +32,11 @@ def epoch_seconds(instant: Column | str) -> Column:
     return F.unix_seconds(instant)
 
 
+def instant_seconds(text: Column) -> Column:
+    """The second in which an ISO instant with the zone `Z` falls; null for any other text."""
+    return F.when(text.rlike(_UTC_INSTANT), F.unix_seconds(text.try_cast("timestamp")))
+
+
 def floor_to(value: Column | str, step: int) -> Column:
     """The greatest multiple of `step` at or below an integer, also for negative ones."""
     return F.try_subtract(value, F.pmod(value, F.lit(step)))

@@ -20,8 +20,6 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
-_UTC_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
-
 
 def _tag(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
@@ -72,9 +70,3 @@ def as_text(value: Column, source_text: Column) -> Column:
     """
     faithful = has_type(value, "string", "boolean", "null") | is_integer(value)
     return F.when(faithful, _cast(value, "string")).when(value.isNotNull(), source_text)
-
-
-def as_epoch_seconds(value: Column) -> Column:
-    """The second in which an ISO instant with the zone `Z` falls."""
-    instant = F.regexp_extract(as_string(value), _UTC_INSTANT, 0)
-    return F.unix_seconds(instant.try_cast("timestamp"))

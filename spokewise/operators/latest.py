@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import WINDOW, floor_to
 
+# The most rows, of two numbers each, that `contenders` broadcasts.
+KEY_BUCKETS = 1 << 20
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
@@ -24,6 +27,25 @@ def latest(
     return winners.select(*keys, "_row.*", *measures)
 
 
+def contenders(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Drop rows that cannot be the latest of their key, without sorting or shuffling any row.
+
+    Picking whole rows takes a sort, while the newest time alone is a cheap hash aggregate over two
+    columns. Keys are hashed into a fixed number of buckets, and a row stays if it is as new as the
+    oldest winner of its bucket. So the broadcast is bounded, and more keys only let more rows by.
+    This reads `rows` twice; it pays for stored tables with many rows per key.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    floors = (
+        rows.groupBy(*keys)
+        .agg(F.max(time).alias("_floor"))
+        .groupBy(bucket.alias("_bucket"))
+        .agg(F.min("_floor").alias("_floor"))
+    )
+    may_win = (bucket == F.col("_bucket")) & (F.col(time) >= F.col("_floor"))
+    return rows.join(F.broadcast(floors), may_win, "left_semi")
+
+
 def latest_in_windows(rows: DataFrame, order: Sequence[str], **measures: Column) -> DataFrame:
     """Keep each station's latest row per ten minutes of `last_updated`, as of `window_start`."""
     windowed = rows.withColumn("window_start", floor_to("last_updated", WINDOW))

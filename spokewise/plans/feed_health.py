@@ -25,8 +25,10 @@ def accepted_polls(feeds: Mapping[str, DataFrame]) -> DataFrame:
     parsed = parse_messages(
         labelled(feeds),
         NETWORK,
-        network_id=as_string(value_at("payload.network.id")),
-        polled_ms=as_integer(value_at("metadata.ingestion_time")),
+        network_id="payload.network.id",
+        polled_ms="metadata.ingestion_time",
+    ).withColumns(
+        {"network_id": as_string(F.col("network_id")), "polled_ms": as_integer(F.col("polled_ms"))}
     )
     usable = parsed.where("reason IS NULL AND network_id IS NOT NULL AND polled_ms IS NOT NULL")
     data_time = F.array_max("stations.last_updated").alias("data_time")

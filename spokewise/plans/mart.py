@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spokewise.feeds.messages import flat_message
 from spokewise.functions.clock import WINDOW
-from spokewise.operators.latest import latest
+from spokewise.operators.latest import contenders, latest
 from spokewise.plans.ingest import union_city_feeds
 from spokewise.plans.readings import (
     RECENCY,
@@ -58,8 +58,9 @@ def known_at(readings: DataFrame, cut_offs: Sequence[datetime]) -> DataFrame:
         .where(F.col("received_at") < F.timestamp_seconds(F.lit(moments[-1])))
         .select(first_known.alias("first_known"), "reading_id", *STATION_COLUMNS)
     )
+    stretch = ["station_id", "first_known"]
     candidates = (
-        latest(arrivals, ["station_id", "first_known"], RECENCY)
+        latest(contenders(arrivals, stretch, "last_updated"), stretch, RECENCY)
         .withColumn("as_of", F.explode(F.lit(moments).cast("array<bigint>")))
         .where("as_of >= first_known")
     )
@@ -140,7 +141,7 @@ def snapshot_as_known_each_day(
 def mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a station table from the history, merge the city feeds into it, and return it."""
     table = StationTable(spark, work_folder(spark, "stations"))
-    table.merge(read_readings(spark, data_dir), RECENCY)
+    table.merge(contenders(read_readings(spark, data_dir), ["station_id"], "last_updated"), RECENCY)
     table.merge(union_city_feeds(spark, data_dir), FEED_RECENCY)
     return table.read()
 

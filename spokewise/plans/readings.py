@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import floor_to
-from spokewise.operators.latest import latest
+from spokewise.operators.latest import contenders, latest
 
 # Of two readings the later one counts, and within a second the one that arrived last.
 RECENCY = ("last_updated", "reading_id")
@@ -25,7 +25,8 @@ def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:
 def latest_per_station(readings: DataFrame, *columns: str) -> DataFrame:
     """Each station's most recent reading, with the given columns."""
     wanted = dict.fromkeys(("station_id", *RECENCY, *columns))
-    return latest(keyed(readings).select(*wanted), ["station_id"], RECENCY)
+    rows = contenders(keyed(readings).select(*wanted), ["station_id"], "last_updated")
+    return latest(rows, ["station_id"], RECENCY)
 
 
 def latest_per_period(readings: DataFrame, start: str, seconds: int, *columns: str) -> DataFrame:

@@ -9,6 +9,11 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that serves `path`, such as file, hdfs or s3a."""
+    return resolve(spark, path)[0].getUri().getScheme()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)

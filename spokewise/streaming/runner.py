@@ -20,15 +20,25 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default way to rename a checkpoint file starts several processes.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 METRICS_EVERY_SECONDS = 30
 LAST_EVENT_TIMEOUT_SECONDS = 30
 
 
-def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Settings that suit streams, where the session has not chosen its own."""
     defaults = CLUSTER_DEFAULTS
     if is_local(spark):
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if storage.scheme(spark, checkpoint) == "file":
+        defaults = defaults | LOCAL_DISK_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
@@ -83,7 +93,8 @@ class StreamRunner:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         query_name = f"{name}-{uuid4().hex[:8]}"
         self._recorder.expect(query_name, name)
-        with overridden(self.spark, {**_stream_defaults(self.spark), **(settings or {})}):
+        settings = {**_stream_defaults(self.spark, checkpoint), **(settings or {})}
+        with overridden(self.spark, settings):
             self.queries[name] = writer.trigger(**trigger).start(
                 queryName=query_name, checkpointLocation=checkpoint
             )
