@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.feeds.dialects import INFORMATION, NETWORK, STATUS
+from spokewise.feeds.diagnosis import bad_fields
+from spokewise.feeds.dialects import INFORMATION, NETWORK, STATUS, Parser
 from spokewise.feeds.lenient import parse_flat
 from spokewise.feeds.strict import parse_messages
 from spokewise.operators.shaping import union_all
@@ -35,13 +36,30 @@ def _parse_flat_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _by_parser(feeds: Mapping[str, DataFrame]) -> dict[Parser | None, DataFrame]:
+    return {
+        parser: labelled({feed: rows for feed, rows in feeds.items() if PARSERS[feed] is parser})
+        for parser in dict.fromkeys(PARSERS[feed] for feed in feeds)
+    }
+
+
 def parse_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Parse each feed by its own rules into one frame of messages with `reason` and `stations`.
 
     Station columns that a feed does not have are null.
     """
-    parsed = []
-    for parser in dict.fromkeys(PARSERS[feed] for feed in feeds):
-        alike = labelled({feed: rows for feed, rows in feeds.items() if PARSERS[feed] is parser})
-        parsed.append(parse_messages(alike, parser) if parser else _parse_flat_messages(alike))
-    return union_all(parsed)
+    return union_all(
+        parse_messages(messages, parser) if parser else _parse_flat_messages(messages)
+        for parser, messages in _by_parser(feeds).items()
+    )
+
+
+def explain_rejects(rejects: DataFrame) -> DataFrame:
+    """For the `bad_field` messages of a rejects table, each value that its parser objects to."""
+    flawed = rejects.where("reason = 'bad_field'")
+    feeds = {
+        feed: flawed.where(F.col("feed") == feed).select("record_id", "raw_payload")
+        for feed, parser in PARSERS.items()
+        if parser
+    }
+    return union_all(bad_fields(rows, parser) for parser, rows in _by_parser(feeds).items())

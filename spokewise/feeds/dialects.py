@@ -74,6 +74,11 @@ class Dialect:
     per_station: Mapping[str, tuple[str, Kind]]
     per_message: Mapping[str, tuple[str, Kind]] = field(default_factory=dict)
 
+    @property
+    def inner_objects(self) -> list[str]:
+        """The keys under which every entry must have an object."""
+        return sorted({path.split(".")[0] for path, _ in self.per_station.values() if "." in path})
+
 
 @dataclass(frozen=True, eq=False)
 class Parser:

@@ -1,5 +1,6 @@
 """Field-by-field parsing: a bad value becomes null, and the values around it are kept."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,15 +20,6 @@ from spokewise.functions.json_values import as_boolean, as_integer, as_number, a
 from spokewise.operators.shaping import computed_once
 from spokewise.schemas import STATION_TYPES
 
-_GBFS_STATUS_TYPES = {
-    "station_id": "string",
-    "num_bikes_available": "int",
-    "num_ebikes_available": "int",
-    "num_docks_available": "int",
-    "is_renting": "int",
-    "is_returning": "int",
-}
-
 
 def _typed(value: Column, key: str, sql_type: str, object_text: Column) -> Column:
     """The `value` that the JSON object `object_text` has under `key`, if it suits `sql_type`."""
@@ -56,36 +48,45 @@ def parse_flat(messages: DataFrame) -> DataFrame:
     return computed_once(read, **_flat_values()).select(*messages.columns, *STATION_TYPES)
 
 
-@cache
-def _status_entries() -> Column:
+def _careful_entries(types: Mapping[str, str]) -> Column:
     def typed_entry(entry: Column, text: Column) -> Column:
-        types = _GBFS_STATUS_TYPES.items()
-        fields = (_typed(entry[key], key, sql_type, text).alias(key) for key, sql_type in types)
+        fields = (_typed(entry[key], key, types[key], text).alias(key) for key in types)
         return F.when(entry.isNotNull(), F.struct(*fields))
 
-    variants = nested_type(dict.fromkeys(_GBFS_STATUS_TYPES, "variant"))
-    entries = value_at(GBFS_STATIONS, f"array<{variants}>")
+    entries = value_at(GBFS_STATIONS, f"array<{nested_type(dict.fromkeys(types, 'variant'))}>")
     body = F.from_json("raw_payload", nested_type({GBFS_STATIONS: "array<string>"}))
-    careful = F.zip_with(entries, field_at(body, GBFS_STATIONS), typed_entry)
-    return F.coalesce(declared_at(GBFS_STATIONS), careful)
+    return F.zip_with(entries, field_at(body, GBFS_STATIONS), typed_entry)
 
 
-def parse_status_counting_ebikes(messages: DataFrame) -> DataFrame:
-    """One row per station object of GBFS status messages, with e-bikes among the bikes."""
-    leaves = {GBFS_TIME: "bigint", GBFS_STATIONS: f"array<{nested_type(_GBFS_STATUS_TYPES)}>"}
+def gbfs_entries(messages: DataFrame, *counts: str) -> DataFrame:
+    """One row per station object of GBFS messages, with the integers under the keys `counts`.
+
+    The other columns are `record_id`, `list_pos`, `station_id` and the body's `last_updated`.
+    """
+    types = {"station_id": "string", **dict.fromkeys(counts, "int")}
+    leaves = {GBFS_TIME: "bigint", GBFS_STATIONS: f"array<{nested_type(types)}>"}
     listed = with_document(with_declared(messages, leaves), unless=DECLARED).select(
         "record_id",
         F.coalesce(declared_at(GBFS_TIME), as_integer(value_at(GBFS_TIME))).alias("last_updated"),
-        _status_entries().alias("entries"),
+        F.coalesce(declared_at(GBFS_STATIONS), _careful_entries(types)).alias("entries"),
     )
-    entries = listed.select("*", F.posexplode_outer("entries").alias("list_pos", "entry"))
-    return entries.where("entry IS NOT NULL").selectExpr(
+    return (
+        listed.select("*", F.posexplode_outer("entries").alias("list_pos", "entry"))
+        .where("entry IS NOT NULL")
+        .select("record_id", "list_pos", "entry.*", "last_updated")
+    )
+
+
+def parse_status_counting_ebikes(messages: DataFrame) -> DataFrame:
+    """One row per station object of GBFS status messages, with e-bikes among the bikes."""
+    counts = ("num_bikes_available", "num_ebikes_available", "num_docks_available")
+    return gbfs_entries(messages, *counts, "is_renting", "is_returning").selectExpr(
         "record_id",
         "list_pos",
-        "entry.station_id",
-        "try_add(entry.num_bikes_available, entry.num_ebikes_available) AS bikes_available",
-        "entry.num_docks_available AS docks_available",
-        "entry.is_renting = 1 AS is_renting",
-        "entry.is_returning = 1 AS is_returning",
+        "station_id",
+        "try_add(num_bikes_available, num_ebikes_available) AS bikes_available",
+        "num_docks_available AS docks_available",
+        "is_renting = 1 AS is_renting",
+        "is_returning = 1 AS is_returning",
         "last_updated",
     )

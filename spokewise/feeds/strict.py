@@ -32,8 +32,7 @@ def _all(checks: Iterable[Column]) -> Column:
 
 
 def _has_inner_objects(entry: Column, dialect: Dialect) -> Column:
-    paths = (path for path, _ in dialect.per_station.values() if "." in path)
-    return _all(entry[key].isNotNull() for key in sorted({path.split(".")[0] for path in paths}))
+    return _all(entry[key].isNotNull() for key in dialect.inner_objects)
 
 
 def _list_type(dialect: Dialect, leaf_type: Callable[[Kind], str]) -> str:

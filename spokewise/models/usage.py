@@ -1,6 +1,8 @@
 """Kinds of station, learned from the daily rhythm in which stations fill and empty."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from spokewise.sinks.versions import Versions
 from spokewise.sources.tables import read_readings
 
 HOURS = range(24)
+STARTS = 3
 MEAN_PROFILES = "cluster int, mean_profile array<double>"
 
 
@@ -48,7 +51,16 @@ def _distance(profile: Column | str, other: Column | str) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def learn_kinds(rhythms: DataFrame, model: Versions, kinds: int = 4, seed: int = 1) -> DataFrame:
+def _best_fit(vectors: DataFrame, kinds: int) -> KMeansModel:
+    """The tightest of several k-means fits. One in five starts spends a cluster on an outlier."""
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(predictionCol="cluster", k=kinds, maxIter=100, solver="row")
+    with ThreadPoolExecutor(STARTS) as pool:
+        fits = pool.map(lambda seed: k_means.fit(vectors, {k_means.seed: seed}), range(STARTS))
+        return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
+def learn_kinds(rhythms: DataFrame, model: Versions, kinds: int = 4) -> DataFrame:
     """Group stations by k-means and store each group's mean profile.
 
     Returns each station's `cluster` and its `distance` from that cluster's mean.
@@ -58,8 +70,7 @@ def learn_kinds(rhythms: DataFrame, model: Versions, kinds: int = 4, seed: int =
         members = rhythms.withColumn("cluster", F.lit(0))
     else:
         vectors = rhythms.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(predictionCol="cluster", k=kinds, seed=seed, maxIter=100)
-        members = k_means.fit(vectors).transform(vectors)
+        members = _best_fit(vectors, kinds).transform(vectors)
     mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in HOURS))
     means = model.store(members.groupBy("cluster").agg(mean_profile.alias("mean_profile")))
     distance = _distance("profile", "mean_profile").alias("distance")

@@ -1,19 +1,28 @@
 """Giving stored status rows the name and position from the information feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokewise.feeds.catalog import parse_feeds
+from spokewise.feeds.strict import station_rows
+from spokewise.functions.clock import DAY, epoch_seconds, floor_to
 from spokewise.operators.shaping import union_all
 from spokewise.operators.time_joins import as_of_join, interval_join
-from spokewise.operators.timeline import in_overlapping_chunks
+from spokewise.operators.timeline import Timeline, in_overlapping_chunks, with_preceding
 from spokewise.plans.ingest import parse_information_feed, parse_status_feed
 from spokewise.schemas import PLACE_COLUMNS, PUBLISHED_COLUMNS, STATE_COLUMNS
+from spokewise.session import materialize
+from spokewise.sources.tables import read_feeds
 
 # Information is polled once a minute and describes the status of the 90 seconds after it.
 INFORMATION_REACH = 90
 STATUS_LATENESS = 30
 INFORMATION_LATENESS = 90
 
+TRIAL_ALLOWANCES = (10, STATUS_LATENESS, INFORMATION_LATENESS, 300, 600, 1_800)
+
 PAIR_COLUMNS = (
     "status_record_id",
     "status_pos",
@@ -111,6 +120,29 @@ def with_last_known_place(status: DataFrame, information: DataFrame) -> DataFram
     )
 
 
+def rows_lost_to_lateness(
+    rows: DataFrame, allowances: Sequence[int] = TRIAL_ALLOWANCES, batch_seconds: int = 10
+) -> DataFrame:
+    """Per feed and allowance, how many station rows a live stream would find too late.
+
+    A row is too late if it is more than the allowance older than the newest row that its feed
+    delivered in earlier batches. Rows are counted per batch and second before anything is ordered.
+    """
+    batch = floor_to(epoch_seconds("received_at"), batch_seconds).alias("batch")
+    seconds = materialize(rows.groupBy("feed", batch, "last_updated").count())
+    batches = seconds.groupBy("feed", "batch").agg(F.max("last_updated").alias("newest"))
+    clock = Timeline(["feed"], ["batch"], floor_to("batch", DAY))
+    horizons = with_preceding(batches, clock, "seen", F.max, F.col("newest"))
+    return (
+        seconds.join(horizons, ["feed", "batch"])
+        .withColumn("allowance_seconds", F.explode(F.lit(list(allowances))))
+        .withColumn("late", F.expr("try_subtract(seen, last_updated) > allowance_seconds"))
+        .groupBy("feed", "allowance_seconds")
+        .agg(F.sum("count").alias("station_rows"), F.expr("sum(if(late, count, 0)) AS late_rows"))
+        .withColumn("late_share", F.expr("late_rows / station_rows"))
+    )
+
+
 def interval_join_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a stored status row and named information from the 90 seconds before it."""
     information = named(parse_information_feed(spark, data_dir))
@@ -127,3 +159,9 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_last_known_place(
         parse_status_feed(spark, data_dir), parse_information_feed(spark, data_dir)
     )
+
+
+def enrichment_lateness_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the status and information feeds would lose under shorter and longer allowances."""
+    parsed = parse_feeds(read_feeds(spark, data_dir, "status", "info"))
+    return rows_lost_to_lateness(station_rows(parsed, "feed", "received_at"))

@@ -1,7 +1,7 @@
 """The results of `enrichment`, stated for DuckDB."""
 
 from spokewise.plans.ingest_sql import INFORMATION_ROWS, STATUS_ROWS
-from spokewise.plans.readings_sql import STATE, greatest_per
+from spokewise.plans.readings_sql import RECEIVED, STATE, floored, greatest_per
 
 _FEEDS = f"WITH s AS ({STATUS_ROWS}), i AS ({INFORMATION_ROWS})"
 _IN_REACH = "s.station_id = i.station_id AND s.last_updated - i.last_updated BETWEEN 0 AND 90"
@@ -35,3 +35,21 @@ STATUS_WITH_LAST_KNOWN_PLACE = f"""
       ON s.station_id = i.station_id AND name IS NOT NULL AND i.last_updated <= s.last_updated
     {greatest_per('s.record_id, s.list_pos', 'i.last_updated, i.record_id, i.list_pos')}
 """
+
+LATENESS_COSTS = f"""
+    {_FEEDS}, arrivals AS (
+        SELECT 'status' AS feed, received_at, last_updated
+        FROM s JOIN status_messages USING (record_id)
+        UNION ALL
+        SELECT 'info', received_at, last_updated FROM i JOIN info_messages USING (record_id)
+    ), delays AS (
+        SELECT feed, max(last_updated) OVER (
+                   PARTITION BY feed ORDER BY {floored(RECEIVED, 10)}
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - last_updated AS behind
+        FROM arrivals)
+    SELECT feed, allowance_seconds, count(*) AS station_rows,
+           count(*) FILTER (behind > allowance_seconds) AS late_rows,
+           late_rows / station_rows AS late_share
+    FROM (SELECT *, unnest([10, 30, 90, 300, 600, 1800]) AS allowance_seconds FROM delays)
+    GROUP BY feed, allowance_seconds
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import DAY, HOUR, epoch_seconds, floor_to, utc_day, week_start
 from spokewise.plans.probes import MAX_AGE, approximate_median
-from spokewise.plans.readings import distinct_readings, keyed, latest_per_station
+from spokewise.plans.readings import HISTORY_END, distinct_readings, keyed, latest_per_station
 from spokewise.sources.tables import read_readings
 
 # 2^14 registers give a standard error of 0.8 percent in at most 8 KB.
@@ -89,8 +89,8 @@ def heavy_senders(readings: DataFrame, one_in: int = 100) -> DataFrame:
     )
 
 
-def approx_median_age(spark: SparkSession, data_dir: str, now: int = 1_710_111_600) -> DataFrame:
-    """How fresh each network's stations are, by default at 2024-03-10 23:00 UTC."""
+def approx_median_age(spark: SparkSession, data_dir: str, now: int = HISTORY_END) -> DataFrame:
+    """How fresh each network's stations are at the epoch second `now`."""
     return network_freshness(read_readings(spark, data_dir), now)
 
 

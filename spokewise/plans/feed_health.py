@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from spokewise.feeds.catalog import labelled
 from spokewise.feeds.dialects import GBFS_STATIONS, NETWORK, NETWORK_STATIONS
-from spokewise.feeds.documents import value_at, with_document
+from spokewise.feeds.documents import is_valid_json, value_at, with_document
 from spokewise.feeds.strict import parse_messages
-from spokewise.functions.clock import HOUR, MINUTE, epoch_millis, epoch_seconds, floor_to
+from spokewise.functions.clock import HOUR, MINUTE, WINDOW, epoch_millis, epoch_seconds, floor_to
 from spokewise.functions.json_values import as_integer, as_string, json_type
 from spokewise.operators.ranks import lower_median
 from spokewise.operators.timeline import Timeline, runs, with_neighbours
-from spokewise.plans.ingest import union_city_feeds
+from spokewise.plans.ingest import ANSWERED, union_city_feeds
 from spokewise.session import materialize
-from spokewise.sources.tables import NETWORK_FEEDS, POLLED_FEEDS, read_feeds
+from spokewise.sources.tables import NETWORK_FEEDS, POLLED_FEEDS, read_feeds, read_for_parsing
 
 POLL_INTERVAL_MS = 10_000
 
@@ -148,6 +148,33 @@ def lagging_stations(rows: DataFrame, allowance: int = 600) -> DataFrame:
     )
 
 
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """Per producer and ten minutes, how its polls ended.
+
+    Timeouts and error statuses never reach a topic, so this is the only place where they show.
+    Of the answers that were published, it counts those that are not JSON, and those whose length
+    is not the announced one.
+    """
+    broken = F.expr(ANSWERED) & ~is_valid_json()
+    wrong_length = f"{ANSWERED} AND content_length != coalesce(octet_length(body), 0)"
+    return (
+        with_document(polls, "body")
+        .groupBy("producer_id", floor_to(epoch_seconds("polled_at"), WINDOW).alias("window_start"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.expr("count_if(http_status IS NULL) AS timeouts"),
+            F.expr(f"count_if(NOT {ANSWERED}) AS error_statuses"),
+            F.count_if(broken).alias("broken_bodies"),
+            F.expr(f"count_if({wrong_length}) AS wrong_lengths"),
+        )
+    )
+
+
+def poller_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether gaps in a feed come from timeouts, refusals or damaged answers."""
+    return poll_outcomes(read_for_parsing(spark, data_dir, "poll_responses"))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of over 35 seconds in which a network's polls brought nothing usable."""
     return outages(accepted_polls(read_feeds(spark, data_dir, *NETWORK_FEEDS)))

@@ -8,7 +8,7 @@ from spokewise.plans.ingest_sql import (
     integer,
     string,
 )
-from spokewise.plans.readings_sql import KEYED, RECEIVED, floored, millis
+from spokewise.plans.readings_sql import KEYED, RECEIVED, floored, millis, seconds
 
 _USABLE_POLLS = f"""(
     SELECT feed, record_id, data_time, {string('doc', 'payload.network.id')} AS network_id,
@@ -86,3 +86,14 @@ LAGGING_STATIONS = f"""
     SELECT feed, station_id, last_updated, middle - last_updated AS behind_seconds, last_listed
     FROM stations JOIN medians USING (feed) WHERE behind_seconds > 600
 """
+
+POLL_OUTCOMES = f"""
+    SELECT producer_id, {floored(seconds('polled_at'), 600)} AS window_start, count(*) AS polls,
+           count(*) FILTER (http_status IS NULL) AS timeouts,
+           count(*) FILTER (NOT answered) AS error_statuses,
+           count(*) FILTER (answered AND json_valid(body) IS NOT TRUE) AS broken_bodies,
+           count(*) FILTER (answered AND content_length != coalesce(strlen(body), 0))
+               AS wrong_lengths
+    FROM (SELECT *, http_status >= 200 AND http_status < 400 AS answered FROM poll_responses)
+    GROUP BY ALL
+"""

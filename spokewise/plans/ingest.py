@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.feeds import dialects
-from spokewise.feeds.catalog import labelled, parse_feeds
+from spokewise.feeds.catalog import explain_rejects, labelled, parse_feeds
 from spokewise.feeds.documents import is_valid_json, value_at, with_document
 from spokewise.feeds.lenient import parse_flat, parse_status_counting_ebikes
 from spokewise.feeds.messages import envelope
@@ -24,6 +24,8 @@ from spokewise.sources.tables import (
     read_table,
 )
 
+ANSWERED = "http_status BETWEEN 200 AND 399"
+
 ROUTES = {
     dialects.STATUS_PRODUCER: "status",
     dialects.INFORMATION_PRODUCER: "information",
@@ -41,7 +43,7 @@ def publish_polls(
     publishes no poll twice. A heartbeat tells monitoring that the job ran. Returns the messages.
     """
     parts = map(F.col, ("body", "producer_id", "content_length", "message_id", "polled_at"))
-    messages = polls.where("http_status BETWEEN 200 AND 399").select(
+    messages = polls.where(ANSWERED).select(
         F.col("poll_id").alias("record_id"),
         F.col("polled_at").alias("received_at"),
         F.col("message_id").alias("message_key"),
@@ -171,6 +173,11 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(parsed, f"{work_folder(spark, 'quarantine')}/rejects")
 
 
+def rejected_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that cost a whole message, with their place, to take up with the source."""
+    return explain_rejects(quarantine_bad_messages(spark, data_dir))
+
+
 def strict_parse_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the polled feeds strictly, and return one row of progress for each."""
     feeds = read_feeds(spark, data_dir, *POLLED_FEEDS)

@@ -30,6 +30,21 @@ def integer(source: str, path: str, sql_type: str = "BIGINT") -> str:
     return _of_type(source, path, _INTEGER, sql_type)
 
 
+def gbfs_entries(feed: str) -> str:
+    """The station objects of a feed's GBFS bodies, each as the JSON value `entry`."""
+    return f"""(
+        SELECT *, json_extract_string(entry, '$.station_id') AS station_id
+        FROM (
+            SELECT record_id, last_updated, unnest(entries) AS entry,
+                   unnest(range(len(entries)))::INTEGER AS list_pos
+            FROM (
+                SELECT record_id, {integer('doc', 'payload.last_updated')} AS last_updated,
+                       json_extract(doc, '$.payload.data.stations[*]') AS entries
+                FROM {documents(feed)}
+                WHERE json_type(doc, '$.payload.data.stations') = 'ARRAY'))
+        WHERE json_type(entry) = 'OBJECT')"""
+
+
 def _number(path: str, source: str = "entry") -> str:
     value = _of_type(source, path, _NUMBER, "DOUBLE")
     is_null = f"json_type({source}, '$.{path}') = 'NULL'"
@@ -174,7 +189,7 @@ FLAT_ROWS = f"""
 """
 
 STATUS_ROWS_WITH_EBIKES = f"""
-    SELECT record_id, list_pos, json_extract_string(entry, '$.station_id') AS station_id,
+    SELECT record_id, list_pos, station_id,
            TRY_CAST({integer('entry', 'num_bikes_available', 'INTEGER')}::BIGINT
                     + {integer('entry', 'num_ebikes_available', 'INTEGER')} AS INTEGER)
                AS bikes_available,
@@ -182,15 +197,7 @@ STATUS_ROWS_WITH_EBIKES = f"""
            {integer('entry', 'is_renting', 'INTEGER')} = 1 AS is_renting,
            {integer('entry', 'is_returning', 'INTEGER')} = 1 AS is_returning,
            last_updated
-    FROM (
-        SELECT record_id, last_updated, unnest(entries) AS entry,
-               unnest(range(len(entries)))::INTEGER AS list_pos
-        FROM (
-            SELECT record_id, {integer('doc', 'payload.last_updated')} AS last_updated,
-                   json_extract(doc, '$.payload.data.stations[*]') AS entries
-            FROM {documents('status')}
-            WHERE json_type(doc, '$.payload.data.stations') = 'ARRAY'))
-    WHERE json_type(entry) = 'OBJECT'
+    FROM {gbfs_entries('status')}
 """
 
 CITY_ROWS = f"""

@@ -54,7 +54,7 @@ def with_job_flow_id(rows: DataFrame, cluster_files: DataFrame) -> DataFrame:
 def read_job_flow_id(spark: SparkSession, info_file: str) -> str:
     """The job flow id in one cluster info file, or the fallback text."""
     content = with_document(spark.read.text(info_file, wholetext=True), "value")
-    found = content.select(as_string(value_at("jobFlowId"))).dropna().first()
+    found = content.select(as_string(value_at("jobFlowId")).alias("id")).dropna().first()
     return found[0] if found else metrics.UNKNOWN_JOB_FLOW
 
 

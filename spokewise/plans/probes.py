@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.csv_fields import INFERRED_TYPES, type_width
+from spokewise.schemas import STATION_COLUMNS, STATION_TYPES
 from spokewise.sinks.metrics import PROBE_NAMESPACE, MetricsTable
 from spokewise.sources.snapshots import with_station_types
 
@@ -123,6 +124,15 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     )
 
 
+def _judged(measured: DataFrame, *carried: str) -> DataFrame:
+    """Turn the `median` time into an age at `checked_at`, and say whether any probe fails."""
+    return (
+        measured.withColumn(AGE.column, F.try_subtract(F.unix_seconds("checked_at"), "median"))
+        .withColumn("failed", F.greatest(*(probe.fails() for probe in PROBES)))
+        .select(*carried, *(probe.column for probe in PROBES), "failed")
+    )
+
+
 def probe_values(
     snapshots: DataFrame, lines: DataFrame, median: Callable[[Column], Column] = approximate_median
 ) -> DataFrame:
@@ -148,13 +158,35 @@ def probe_values(
         .groupBy("snapshot_id")
         .agg(F.count("*").alias(DUPLICATES.column))
     )
-    return (
-        _for_every_snapshot(snapshots, measured.join(duplicates, "snapshot_id", "left"))
-        .fillna(0, [DUPLICATES.column, *ROW_FAULTS])
-        .withColumn(AGE.column, F.try_subtract(F.unix_seconds("checked_at"), "median"))
-        .withColumn("failed", F.greatest(*(probe.fails() for probe in PROBES)))
-        .select(*snapshots.columns, *(probe.column for probe in PROBES), "failed")
+    complete = _for_every_snapshot(snapshots, measured.join(duplicates, "snapshot_id", "left"))
+    return _judged(complete.fillna(0, [DUPLICATES.column, *ROW_FAULTS]), *snapshots.columns)
+
+
+def probe_table(table: DataFrame, now: int) -> DataFrame:
+    """The seven `probe_results` of any table whose columns stand in the snapshot's order.
+
+    The names and types of the coordinates are judged from the table's schema. Ages are measured
+    at the epoch second `now`.
+    """
+    if len(table.columns) != len(STATION_COLUMNS):
+        raise ValueError(f"expected the nine station columns, got {table.columns}")
+    found = dict(zip(STATION_COLUMNS, table.dtypes))
+    rows = table.toDF(*STATION_COLUMNS).withColumns(
+        {name: F.col(name).try_cast(sql_type) for name, sql_type in STATION_TYPES.items()}
+    )
+    repeated = repeated_ids(rows.withColumn("snapshot_id", F.lit(0)))
+    measured = rows.agg(
+        *(F.expr(f"count_if({fault})").alias(name) for name, fault in ROW_FAULTS.items()),
+        approximate_median("last_updated").alias("median"),
+    ).withColumns(
+        {
+            DUPLICATES.column: repeated.select(F.count("*")).scalar(),
+            "mistyped_fields": F.lit(sum(found[name][1] != "double" for name in COORDINATES)),
+            "misnamed_fields": F.lit(sum(found[name][0] != name for name in COORDINATES)),
+            "checked_at": F.timestamp_seconds(F.lit(now)),
+        }
     )
+    return probe_results(_judged(measured))
 
 
 def probe_results(values: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from spokewise.functions.clock import HOUR, epoch_seconds, floor_to, utc_day
 from spokewise.operators.timeline import Timeline, runs, with_neighbours
 from spokewise.plans import probes
 from spokewise.plans.monitoring import with_job_flow_id
+from spokewise.plans.readings import HISTORY_END, latest_per_station
 from spokewise.schemas import STATE_COLUMNS, STATION_COLUMNS
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.metrics import UNKNOWN_JOB_FLOW, MetricsTable
@@ -175,6 +176,12 @@ def mart_smoke_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.drop("checked_at", "network_id")
 
 
+def station_table_probes(spark: SparkSession, data_dir: str, now: int = HISTORY_END) -> DataFrame:
+    """The seven probes over the stations' latest readings, before any snapshot is written."""
+    stations = latest_per_station(read_readings(spark, data_dir), *STATION_COLUMNS)
+    return probes.probe_table(materialize(stations.select(*STATION_COLUMNS)), now)
+
+
 def probe_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the snapshot rows that an operator has to fix."""
     table = Versions(spark, work_folder(spark, "violations"))

@@ -9,6 +9,9 @@ from spokewise.operators.latest import contenders, latest
 # Of two readings the later one counts, and within a second the one that arrived last.
 RECENCY = ("last_updated", "reading_id")
 
+# 2024-03-10 23:00 UTC, where the stored history ends. Reports on it measure ages from here.
+HISTORY_END = 1_710_111_600
+
 COUNTS_ARE_SOUND = "bikes_available >= 0 AND docks_available >= 0"
 
 

@@ -15,7 +15,13 @@ from spokewise.plans.availability import (
     station_flows_daily,
     station_hourly_profile,
 )
-from spokewise.plans.enrichment import enrich_as_of, enrichment_coverage, interval_join_batch
+from spokewise.plans.enrichment import (
+    enrich_as_of,
+    enrichment_coverage,
+    enrichment_lateness_cost,
+    interval_join_batch,
+)
+from spokewise.plans.equipment import station_equipment
 from spokewise.plans.estimates import (
     approx_active_stations,
     approx_delay_quantiles,
@@ -27,6 +33,7 @@ from spokewise.plans.feed_health import (
     feed_schema_drift,
     feed_volume_and_lag,
     frozen_feed_runs,
+    poller_health,
     stale_stations,
 )
 from spokewise.plans.geography import (
@@ -48,6 +55,7 @@ from spokewise.plans.ingest import (
     parse_status_feed,
     parse_status_with_ebikes,
     quarantine_bad_messages,
+    rejected_field_report,
     route_by_producer,
     strict_parse_gate,
     union_city_feeds,
@@ -75,6 +83,7 @@ from spokewise.plans.quality import (
     read_snapshot_csv,
     snapshot_diff,
     snapshot_schema_probes,
+    station_table_probes,
 )
 from spokewise.plans.rebalancing import rebalancing_plan
 from spokewise.streaming.archive import live_progress_metrics_stream, raw_archive_stream
@@ -117,6 +126,7 @@ __all__ = [
     "empty_full_episodes",
     "enrich_as_of",
     "enrichment_coverage",
+    "enrichment_lateness_cost",
     "envelope_publish",
     "failed_probe_incidents",
     "faulty_station_scores",
@@ -144,6 +154,7 @@ __all__ = [
     "parse_network_feed",
     "parse_status_feed",
     "parse_status_with_ebikes",
+    "poller_health",
     "probe_violation_rows",
     "progress_metrics_publish",
     "publish_rows_as_json",
@@ -151,6 +162,7 @@ __all__ = [
     "raw_archive_stream",
     "read_snapshot_csv",
     "rebalancing_plan",
+    "rejected_field_report",
     "route_by_producer",
     "service_level_daily",
     "silent_station_alerts_stream",
@@ -161,12 +173,14 @@ __all__ = [
     "stale_stations",
     "station_attribute_history",
     "station_enrichment_stream",
+    "station_equipment",
     "station_flows_daily",
     "station_history_lookup",
     "station_hourly_profile",
     "station_identity_groups",
     "station_mart_stream",
     "station_state_changes_stream",
+    "station_table_probes",
     "station_usage_clusters",
     "station_walk_clusters",
     "stockout_risk",

@@ -25,6 +25,11 @@ class CsvSnapshot:
         )
         return self.versions.publish(writer)
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """An output for `foreachBatch`, in any mode. An empty batch leaves the snapshot as it is."""
+        if not batch.isEmpty():
+            self.replace(batch)
+
     def read(self) -> DataFrame:
         """The current version exactly as it was written, empty text and line breaks included."""
         folder = self.versions.current()

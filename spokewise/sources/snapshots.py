@@ -54,6 +54,13 @@ def with_station_types(text_rows: DataFrame) -> DataFrame:
     )
 
 
+def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """The rows of CSV files with headers, by the nine-column schema or with `infer` by their own."""
+    if infer:
+        return spark.read.csv(path, header=True, inferSchema=True)
+    return with_station_types(spark.read.csv(path, TEXT_SCHEMA, header=True))
+
+
 def follow_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the typed rows of the CSV files, each with a header, that appear in a folder."""
     return with_station_types(spark.readStream.csv(folder, TEXT_SCHEMA, header=True))

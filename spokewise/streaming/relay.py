@@ -9,7 +9,7 @@ from spokewise.sources.topics import Topic, new_folder_topic, stored_topics
 from spokewise.streaming.runner import StreamRunner
 
 
-def relay(runner: StreamRunner, feed: str, source: Topic, target: Topic) -> None:
+def relay_topic(runner: StreamRunner, feed: str, source: Topic, target: Topic) -> None:
     """Publish every message of `source` to `target` with its key and text unchanged.
 
     This fills a broker from stored messages, or saves a broker's topic to a folder. As with any
@@ -23,12 +23,12 @@ def relay(runner: StreamRunner, feed: str, source: Topic, target: Topic) -> None
 def broker_topic_transport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the five stored feeds to new topics, and return what a subscriber finds there.
 
-    The topics are folders, so this runs without a broker; `relay` takes Kafka topics likewise.
+    The topics are folders, so this runs without a broker; `relay_topic` takes Kafka's likewise.
     """
     folder = work_folder(spark, "relay")
     targets = {feed: new_folder_topic(spark, f"{folder}/topics/{feed}") for feed in FEEDS}
     with StreamRunner(spark, f"{folder}/restart") as runner:
         for feed, source in stored_topics(data_dir, *FEEDS).items():
-            relay(runner, feed, source, targets[feed])
+            relay_topic(runner, feed, source, targets[feed])
     received = labelled({feed: topic.read(spark) for feed, topic in targets.items()})
     return received.select("feed", "message_key", "raw_payload")

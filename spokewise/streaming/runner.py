@@ -111,10 +111,6 @@ class StreamRunner:
             query.processAllAvailable()
             query.processAllAvailable()
 
-    def record(self, name: str, metric: str, value: float) -> None:
-        """Add a value of the caller's own to the metrics of the stream `name`."""
-        self._recorder.add(self.queries[name].name, {metric: float(value)})
-
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()

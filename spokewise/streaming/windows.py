@@ -14,10 +14,9 @@ from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sources.deliveries import DailyDeliveries, follow_readings
 from spokewise.sources.snapshots import follow_csv_folder, lay_out_files
 from spokewise.sources.tables import read_for_parsing, read_readings
+from spokewise.streaming.progress import counting_late_rows
 from spokewise.streaming.runner import StreamRunner
 
-LATE_ROWS = "numberOfLateRows"
-
 # CSV rows carry no id, so ties are settled by the values themselves.
 CSV_RECENCY = ("last_updated", *STATE_COLUMNS, *PLACE_COLUMNS)
 
@@ -39,9 +38,7 @@ def publish_changed_windows(
     log = BatchLog(runner.spark, changes, touched.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        logged = log.append(batch, batch_id)
-        if not logged.isEmpty():
-            snapshot.replace(logged)
+        snapshot.write_batch(log.append(batch, batch_id), batch_id)
 
     writer = touched.writeStream.outputMode("update").foreachBatch(publish)
     runner.start("changed-windows", writer, appends_to=[changes])
@@ -53,7 +50,7 @@ def append_closed_windows(
 ) -> None:
     """Append a window's final row once the newest reading is `lateness` seconds past its end.
 
-    The window is then forgotten, and readings that still come for it are dropped.
+    The window is then forgotten, and readings that still come for it are dropped and counted.
     """
     windowed = (
         keyed(readings)
@@ -64,7 +61,8 @@ def append_closed_windows(
         .drop("event_at")
     )
     keys = ["window_start", "station_id", "window"]
-    closed = latest(windowed, keys, RECENCY, accepted_rows=F.count("*"))
+    counted = counting_late_rows(windowed, F.col("window.end"))
+    closed = latest(counted, keys, RECENCY, accepted_rows=F.count("*"))
     writer = closed.select("window_start", *STATION_COLUMNS, "accepted_rows").writeStream
 
     # Otherwise Spark judges lateness by the watermark of the batch before, for the sake of further
@@ -79,19 +77,6 @@ def read_closed_windows(spark: SparkSession, history: str) -> DataFrame:
     return spark.read.schema(schema).parquet(history)
 
 
-def count_late_rows(delivered: DataFrame, closed: DataFrame, lateness: int = MART_LATENESS) -> int:
-    """How many delivered rows belong to a closed window but were not accepted into it.
-
-    The stream's own metric of dropped rows is taken after rows of a window were merged, and so
-    counts too few.
-    """
-    rows = keyed(delivered)
-    horizon = rows.select(F.max("last_updated") - lateness).scalar()
-    accepted = closed.select(F.coalesce(F.sum("accepted_rows"), F.lit(0))).scalar()
-    due = rows.where(floor_to("last_updated", WINDOW) <= horizon - WINDOW)
-    return due.groupBy().count().select(F.col("count") - accepted).first()[0]
-
-
 def serve_latest_from_csv(runner: StreamRunner, folder: str, changes: str, view: str) -> None:
     """Follow a folder of station CSV files, and keep the latest rows queryable as the view `view`.
 
@@ -135,14 +120,11 @@ def mart_changed_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the history day by day, and return the windows that closed."""
     folder = work_folder(spark, "closed-windows")
-    readings = read_readings(spark, data_dir)
-    deliveries = DailyDeliveries(readings)
+    deliveries = DailyDeliveries(read_readings(spark, data_dir))
     with StreamRunner(spark, f"{folder}/restart", interval="0 seconds") as runner:
         append_closed_windows(runner, follow_readings(spark, deliveries.inbox), f"{folder}/history")
         _deliver_all(runner, deliveries)
-        closed = read_closed_windows(spark, f"{folder}/history")
-        runner.record("closed-windows", LATE_ROWS, count_late_rows(readings, closed))
-    return closed
+    return read_closed_windows(spark, f"{folder}/history")
 
 
 def csv_folder_latest_stream(

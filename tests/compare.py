@@ -46,8 +46,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     )
 
 
-def assert_matches_sql(frame, sql: str, data_dir) -> None:
-    assert_same_rows(frame.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table())
+def dicts(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
+    return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def rows(frame, *columns) -> list[tuple]:

@@ -4,6 +4,7 @@ from spokewise.plans import (
     archive_sql,
     availability_sql,
     enrichment_sql,
+    equipment_sql,
     estimates_sql,
     feed_health_sql,
     geography_sql,
@@ -31,9 +32,11 @@ STATEMENTS = {
     "feed_volume_and_lag": feed_health_sql.VOLUME_AND_LAG,
     "feed_schema_drift": feed_health_sql.SCHEMA_PROFILE,
     "stale_stations": feed_health_sql.LAGGING_STATIONS,
+    "poller_health": feed_health_sql.POLL_OUTCOMES,
     "interval_join_batch": enrichment_sql.NAMED_PAIRS,
     "enrichment_coverage": enrichment_sql.COVERAGE,
     "enrich_as_of": enrichment_sql.STATUS_WITH_LAST_KNOWN_PLACE,
+    "enrichment_lateness_cost": enrichment_sql.LATENESS_COSTS,
     "latest_per_window": mart_sql.LATEST_PER_WINDOW,
     "latest_snapshot_publish": mart_sql.LATEST_PER_STATION,
     "snapshot_as_known_each_day": mart_sql.KNOWN_AT_MIDNIGHTS,
@@ -64,6 +67,7 @@ STATEMENTS = {
     "station_flows_daily": availability_sql.DAILY_FLOWS,
     "busiest_stations": availability_sql.MOST_USED,
     "availability_map_cells": availability_sql.MAP_CELLS,
+    "station_equipment": equipment_sql.EQUIPMENT,
     "chatty_stations": estimates_sql.HEAVY_SENDERS,
     "nearest_station_with_bikes": geography_sql.NEAREST_BIKES,
     "station_walk_clusters": geography_sql.WALKABLE_AREAS,
