@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.cli.commands import (
     JOB_INFO,
@@ -37,6 +37,7 @@ SECURITY = option("--security-protocol", "how to talk to Kafka brokers", default
 STREAM = (
     folder("--restart", "where the job keeps what it needs to resume"),
     option("--every", "stay live, with a batch at this interval, such as '10 seconds'"),
+    option("--batch-size", "the most files, or Kafka messages, per source and batch", type=int),
     option("--metrics", "the metrics table; by default below --restart", metavar="FOLDER"),
     JOB_INFO,
 )
@@ -57,7 +58,12 @@ def _runner(spark: SparkSession, options: Namespace) -> StreamRunner:
 def _topics(options: Namespace, *names: str) -> dict[str, Topic]:
     """The topics that the named options give, or else those of `--source`."""
     addresses = [(name, getattr(options, name)) for name in names] or options.source
-    return {name: open_topic(address, options.security_protocol) for name, address in addresses}
+    manner = (options.security_protocol, getattr(options, "batch_size", None))
+    return {name: open_topic(address, *manner) for name, address in addresses}
+
+
+def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
+    return follow_readings(spark, options.readings, options.batch_size)
 
 
 @commands.add(
@@ -155,7 +161,7 @@ def distinct_reports(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, SNAPSHOT, SINGLE_FILE, TABLE, *STREAM)
 def changed_windows(spark: SparkSession, options: Namespace) -> None:
     """Replace a snapshot by the station windows that each batch touched, and log them."""
-    readings = follow_readings(spark, options.readings)
+    readings = _readings(spark, options)
     snapshot = CsvSnapshot(spark, options.snapshot, options.single_file)
     with _runner(spark, options) as runner:
         windows.publish_changed_windows(runner, readings, snapshot, options.table)
@@ -164,7 +170,7 @@ def changed_windows(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, TABLE, *STREAM)
 def closed_windows(spark: SparkSession, options: Namespace) -> None:
     """Append each station's final row per window, once the window has closed."""
-    readings = follow_readings(spark, options.readings)
+    readings = _readings(spark, options)
     with _runner(spark, options) as runner:
         windows.append_closed_windows(runner, readings, options.table)
 
@@ -172,7 +178,7 @@ def closed_windows(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, TABLE, *STREAM)
 def state_changes(spark: SparkSession, options: Namespace) -> None:
     """Log an event whenever a station becomes empty, full, closed or normal."""
-    readings = follow_readings(spark, options.readings)
+    readings = _readings(spark, options)
     with _runner(spark, options) as runner:
         station_events.log_state_changes(runner, readings, options.table)
 
@@ -180,7 +186,7 @@ def state_changes(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, TABLE, *STREAM)
 def silence_alerts(spark: SparkSession, options: Namespace) -> None:
     """Keep alerts for stations that have not reported for three hours."""
-    readings = follow_readings(spark, options.readings)
+    readings = _readings(spark, options)
     with _runner(spark, options) as runner:
         station_events.watch_for_silence(runner, readings, options.table)
 
@@ -188,6 +194,6 @@ def silence_alerts(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, TABLE, FORGET_AFTER, *STREAM)
 def last_hour(spark: SparkSession, options: Namespace) -> None:
     """Keep each network's totals over a sliding hour."""
-    readings = follow_readings(spark, options.readings)
+    readings = _readings(spark, options)
     with _runner(spark, options) as runner:
         dashboards.track_last_hour(runner, readings, options.table, options.forget_after)

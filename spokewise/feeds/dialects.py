@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import instant_seconds
-from spokewise.functions.json_values import as_number, as_string
+from spokewise.functions.json_values import as_number, as_string, unless_other_json
 
 # The producer ids that pollers put in the envelope.
 STATUS_PRODUCER = "producer_station_status"
@@ -53,7 +53,9 @@ def _flag_on_if_absent(value: Column) -> Column:
     return value.isNull() | _flag(value)
 
 
-TEXT = Kind(as_string, "variant", as_string, nullable=True)
+# Both allow any string. DIGITS is for text that usually looks like a number, such as "83".
+TEXT = Kind(as_string, "string", unless_other_json, nullable=True)
+DIGITS = Kind(as_string, "variant", as_string, nullable=True)
 COUNT = Kind(lambda value: _number(value, "int"), "int")
 SECONDS = Kind(lambda value: _number(value, "bigint"), "bigint")
 COORDINATE = Kind(lambda value: _finite(_number(value, "double")), "double", _finite)
@@ -91,7 +93,7 @@ class Parser:
 _GBFS_BODY = {"last_updated": (GBFS_TIME, SECONDS)}
 
 _GBFS_STATUS = {
-    "station_id": ("station_id", TEXT),
+    "station_id": ("station_id", DIGITS),
     "bikes_available": ("num_bikes_available", COUNT),
     "docks_available": ("num_docks_available", COUNT),
     "is_renting": ("is_renting", FLAG),
@@ -99,7 +101,7 @@ _GBFS_STATUS = {
 }
 
 _GBFS_INFORMATION = {
-    "station_id": ("station_id", TEXT),
+    "station_id": ("station_id", DIGITS),
     "name": ("name", TEXT),
     "latitude": ("lat", COORDINATE),
     "longitude": ("lon", COORDINATE),

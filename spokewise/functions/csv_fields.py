@@ -24,18 +24,16 @@ def split_lines(content: Column | str) -> Column:
     return F.filter(F.split(content, r"\r?\n"), lambda line: F.trim(line) != "")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. An unclosed quote runs to the line's end."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def field_text(field: Column) -> Column:
-    """A field without its quotes and backslash escapes; null if nothing is left."""
+def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
     unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
-    text = F.when(field.startswith('"'), unescaped).otherwise(field)
-    return F.when(~field.isin("", '"', '""'), text)
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without quotes and escapes. An unclosed quote runs to the end."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
 def typed(text: Column, sql_type: str) -> Column:
@@ -47,6 +45,4 @@ def typed(text: Column, sql_type: str) -> Column:
 
 def type_width(text: Column) -> Column:
     """The place in `INFERRED_TYPES` of the narrowest type that can hold a field."""
-    return (
-        F.when(text.rlike(_INTEGER), 0).when(text.rlike(_DECIMAL), 1).when(text.isNotNull(), 2)
-    )
+    return F.when(text.rlike(_INTEGER), 0).when(text.rlike(_DECIMAL), 1).when(text.isNotNull(), 2)

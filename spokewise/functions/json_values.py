@@ -20,8 +20,11 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
+_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9.]++(?:[eE][-+]?[0-9]++)?|.{0,2}Infinity.?)\z)"
 
-def _tag(value: Column) -> Column:
+
+def type_tag(value: Column) -> Column:
+    """Three letters that tell the kind of a variant."""
     return F.substring(F.schema_of_variant(value), 1, 3)
 
 
@@ -29,14 +32,13 @@ def _cast(value: Column, sql_type: str) -> Column:
     return F.try_variant_get(value, "$", sql_type)
 
 
-def json_type(value: Column) -> Column:
-    """One of string, number, boolean, array, object and the word null."""
-    names = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
-    return names[_tag(value)]
+def json_type(tag: Column) -> Column:
+    """What a `type_tag` stands for: string, number, boolean, array, object or the word null."""
+    return F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))[tag]
 
 
 def has_type(value: Column, *json_types: str) -> Column:
-    return _tag(value).isin([tag for tag, name in _JSON_TYPES.items() if name in json_types])
+    return type_tag(value).isin([tag for tag, name in _JSON_TYPES.items() if name in json_types])
 
 
 def is_integer(value: Column) -> Column:
@@ -48,6 +50,11 @@ def as_string(value: Column) -> Column:
     return F.when(has_type(value, "string"), _cast(value, "string"))
 
 
+def unless_other_json(text: Column) -> Column:
+    """What `from_json` read as a string, unless it could be its rendering of another JSON value."""
+    return F.when(~text.rlike(_LIKE_OTHER_JSON), text)
+
+
 def as_boolean(value: Column) -> Column:
     return F.when(has_type(value, "boolean"), _cast(value, "boolean"))
 

@@ -85,7 +85,10 @@ def learn_norms(signals: DataFrame) -> DataFrame:
 
 
 def fault_scores(signals: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add each day's `score`, the `main_signal` that gives it, and whether it is `suspect`."""
+    """Add each day's `score`, the `main_signal` that gives it, and whether it is `suspect`.
+
+    There are at most seven bands, so their norms are broadcast.
+    """
     excesses = []
     for name, least_spread in SIGNALS.items():
         median, upper = f"normal_{name}[0]", f"normal_{name}[1]"

@@ -61,7 +61,9 @@ def cases_of(hours: DataFrame) -> DataFrame:
 def habits_of(hours: DataFrame) -> DataFrame:
     """Per station, its mean count, how often it is empty, and both summed by hour of day."""
     by_hour = hours.groupBy("station_id", hour_of_day("hour").alias("hour_of_day")).agg(
-        F.count("*").alias("days"), F.sum("bikes").alias("bikes"), F.count_if("empty").alias("empty")
+        F.count("*").alias("days"),
+        F.sum("bikes").alias("bikes"),
+        F.count_if("empty").alias("empty"),
     )
     entry = F.struct("hour_of_day", F.struct("days", "bikes", "empty"))
     return by_hour.groupBy("station_id").agg(
@@ -117,7 +119,7 @@ class NextHourModel:
     ) -> "NextHourModel":
         """Fit on the cases whose `label` is not null, and store the model in a new folder.
 
-        If there is no such case, or all have one label, there is nothing to fit and every score is 0.
+        Without two different labels there is nothing to fit, and every score is 0.
         """
         spark = hours.sparkSession
         habits_of(hours).write.parquet(f"{folder}/habits")

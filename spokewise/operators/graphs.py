@@ -7,7 +7,7 @@ until they fit, and a task then finishes each group.
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +50,7 @@ def connected_components(
     A component is named after one of its nodes.
     """
 
-    def union_find(part: pd.DataFrame) -> pd.DataFrame:
+    def union_find(part: pa.Table) -> pa.Table:
         parent = {}
 
         def root(node):
@@ -59,10 +59,12 @@ def connected_components(
                 node = parent[node]
             return node
 
-        for one, other in zip(part["one"].tolist(), part["other"].tolist()):
+        for one, other in zip(part["one"].to_pylist(), part["other"].to_pylist()):
             parent[root(one)] = root(other)
-        labels = pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-        return labels.assign(**{name: part[name].iloc[0] for name in group})
+        labels = {name: pa.repeat(part[name][0], len(parent)) for name in group}
+        labels["node"] = pa.array(list(parent), part["one"].type)
+        labels["component"] = pa.array([root(node) for node in parent], part["one"].type)
+        return pa.table(labels)
 
     edges, passes = materialize(edges.select(*group, "one", "other")), []
     while largest_group(edges, group) > edges_per_task:
@@ -70,7 +72,7 @@ def connected_components(
         edges = materialize(_contracted(edges, passes[-1], group))
 
     schema = edges.selectExpr(*group, "one AS node", "one AS component").schema
-    labels = edges.groupBy(*group).applyInPandas(union_find, schema)
+    labels = edges.groupBy(*group).applyInArrow(union_find, schema)
     for hooks in reversed(passes):
         resolved = hooks.join(labels.withColumnRenamed("node", "hub"), [*group, "hub"], "left")
         labels = resolved.selectExpr(*group, "node", "coalesce(component, hub) AS component")
@@ -108,17 +110,18 @@ def greedy_transfers(
     belongs to one group. Returns the edges that move something, with their `amount`.
     """
 
-    def in_order(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["cost", "giver", "taker"])
-        supply = dict(zip(part["giver"], part["supply"]))
-        demand = dict(zip(part["taker"], part["demand"]))
+    def in_order(part: pa.Table) -> pa.Table:
+        part = part.sort_by([(name, "ascending") for name in ("cost", "giver", "taker")])
+        givers, takers = part["giver"].to_pylist(), part["taker"].to_pylist()
+        supply = dict(zip(givers, part["supply"].to_pylist()))
+        demand = dict(zip(takers, part["demand"].to_pylist()))
         amounts = []
-        for giver, taker in zip(part["giver"], part["taker"]):
+        for giver, taker in zip(givers, takers):
             amounts.append(min(supply[giver], demand[taker]))
             supply[giver] -= amounts[-1]
             demand[taker] -= amounts[-1]
-        moved = part.drop(columns=["supply", "demand"]).assign(amount=amounts)
-        return moved[moved["amount"] > 0]
+        moved = part.append_column("amount", pa.array(amounts, part["supply"].type))
+        return moved.drop_columns(["supply", "demand"]).filter([amount > 0 for amount in amounts])
 
     edges = materialize(edges.select(*group, "giver", "taker", "cost", "supply", "demand"))
     transfers = []
@@ -127,4 +130,4 @@ def greedy_transfers(
         edges = materialize(_remaining(edges, transfers[-1]))
 
     schema = edges.selectExpr(*group, "giver", "taker", "cost", "supply AS amount").schema
-    return union_all([edges.groupBy(*group).applyInPandas(in_order, schema), *transfers])
+    return union_all([edges.groupBy(*group).applyInArrow(in_order, schema), *transfers])

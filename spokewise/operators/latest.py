@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import WINDOW, floor_to
 
-# The most rows, of two numbers each, that `contenders` broadcasts.
+# The most rows, of two numbers each, that `drop_older` broadcasts.
 KEY_BUCKETS = 1 << 20
 
 
@@ -27,23 +27,28 @@ def latest(
     return winners.select(*keys, "_row.*", *measures)
 
 
-def contenders(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Drop rows that cannot be the latest of their key, without sorting or shuffling any row.
+def drop_older(rows: DataFrame, keys: Sequence[str], time: str, floors: DataFrame) -> DataFrame:
+    """Drop most rows that are older than their key's `floor`, without shuffling any row.
 
-    Picking whole rows takes a sort, while the newest time alone is a cheap hash aggregate over two
-    columns. Keys are hashed into a fixed number of buckets, and a row stays if it is as new as the
-    oldest winner of its bucket. So the broadcast is bounded, and more keys only let more rows by.
-    This reads `rows` twice; it pays for stored tables with many rows per key.
+    `floors` has a row for every key; a null floor keeps all. Keys are hashed into a fixed number
+    of buckets, and each bucket goes by its lowest floor. So the broadcast is bounded, no row at or
+    above its floor is ever dropped, and more keys only let more old rows by.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-    floors = (
-        rows.groupBy(*keys)
-        .agg(F.max(time).alias("_floor"))
-        .groupBy(bucket.alias("_bucket"))
-        .agg(F.min("_floor").alias("_floor"))
+    lowest = floors.groupBy(bucket.alias("_bucket")).agg(
+        F.expr("if(count(floor) = count(*), min(floor), NULL) AS _floor")
     )
-    may_win = (bucket == F.col("_bucket")) & (F.col(time) >= F.col("_floor"))
-    return rows.join(F.broadcast(floors), may_win, "left_semi")
+    kept = (bucket == F.col("_bucket")) & F.expr(f"_floor IS NULL OR {time} >= _floor")
+    return rows.join(F.broadcast(lowest), kept, "left_semi")
+
+
+def contenders(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The few rows that may be the latest of their key.
+
+    Picking whole rows takes a sort, while the newest time alone is a cheap hash aggregate over two
+    columns. This reads `rows` twice; it pays for stored tables with many rows per key.
+    """
+    return drop_older(rows, keys, time, rows.groupBy(*keys).agg(F.max(time).alias("floor")))
 
 
 def latest_in_windows(rows: DataFrame, order: Sequence[str], **measures: Column) -> DataFrame:

@@ -7,11 +7,14 @@ last rows alone. The results are those of the plain window.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import DAY, floor_to
+from spokewise.operators.shaping import union_all
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -20,7 +23,8 @@ Aggregate = Callable[[Column | str], Column]
 class Timeline:
     """How rows line up: per `keys`, in the unique `order`, cut where `chunk` changes.
 
-    `chunk` must not be null and must not decrease along the order; the hour of a time is typical.
+    `chunk` must not be null and must not decrease along the order. A day suits rows that are
+    unique per second, and ten minutes suit rows of which a key may have any number.
     """
 
     keys: Sequence[str]
@@ -77,41 +81,51 @@ def runs(
     """
     inside = timeline.within("_chunk")
     across = Window.partitionBy(*timeline.keys, "_lane").orderBy("first")
-    same_state = F.col("_state").eqNullSafe
+    totals = [aggregate(name).alias(name) for name, aggregate in (measures or {}).items()]
 
-    def merge(parts: DataFrame, part: str, window: WindowSpec, continues: Column) -> DataFrame:
+    def same_state_as(shift: Callable[[str], Column], window: WindowSpec) -> Column:
+        return reduce(and_, (F.col(name).eqNullSafe(shift(name).over(window)) for name in state))
+
+    def by_run(parts: DataFrame, part: str, window: WindowSpec) -> GroupedData:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            parts.withColumn("_starts", ~continues)
-            .withColumn("_run", F.count_if("_starts").over(so_far))
-            .groupBy(*timeline.keys, part, "_run")
-            .agg(
-                F.first("_state").alias("_state"),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max_by("next", "last").alias("next"),
-                F.sum("length").alias("length"),
-                *(aggregate(name).alias(name) for name, aggregate in (measures or {}).items()),
-            )
-        )
+        numbered = parts.withColumn("_run", F.count_if("_starts").over(so_far))
+        return numbered.groupBy(*timeline.keys, part, "_run", *state)
 
-    place = F.struct(*timeline.order)
-    singles = rows.withColumns(
+    closes_chunk = F.lead("_chunk").over(inside).isNull()
+    marked = rows.withColumn("_chunk", timeline.chunk).withColumns(
         {
-            "_chunk": timeline.chunk,
-            "_state": F.struct(*state),
-            "first": place,
-            "last": place,
-            "length": F.lit(1),
+            "_place": F.row_number().over(inside),
+            "_starts": (F.row_number().over(inside) == 1) | ~same_state_as(F.lag, inside),
+            "_ends": closes_chunk | ~same_state_as(F.lead, inside),
         }
-    ).withColumn("next", F.lead("first").over(inside))
-    pieces = merge(singles, "_chunk", inside, same_state(F.lag("_state").over(inside)))
+    )
+    pieces = by_run(marked if totals else marked.where("_starts OR _ends"), "_chunk", inside).agg(
+        F.struct(*(F.min_by(name, "_place").alias(name) for name in timeline.order)).alias("first"),
+        F.struct(*(F.max_by(name, "_place").alias(name) for name in timeline.order)).alias("last"),
+        F.expr("max(_place) - min(_place) + 1 AS length"),
+        *totals,
+    )
 
     opens_chunk = F.col("_run") == 1
-    pieces = pieces.withColumn("_lane", _lane(opens_chunk | F.col("next").isNull()))
-    pieces = pieces.withColumn("next", F.coalesce("next", F.lead("first").over(across)))
-    whole = merge(pieces, "_lane", across, opens_chunk & same_state(F.lag("_state").over(across)))
-    return whole.select("*", "_state.*").drop("_lane", "_run", "_state")
+    in_chunk = Window.partitionBy(*timeline.keys, "_chunk").orderBy("_run")
+    linked = (
+        pieces.withColumn("next", F.lead("first").over(in_chunk))
+        .withColumn("_lane", _lane(opens_chunk | F.col("next").isNull()))
+        .withColumns(
+            {
+                "next": F.coalesce("next", F.lead("first").over(across)),
+                "_starts": ~(opens_chunk & same_state_as(F.lag, across)),
+            }
+        )
+    )
+    whole = by_run(linked, "_lane", across).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max_by("next", "last").alias("next"),
+        F.sum("length").alias("length"),
+        *totals,
+    )
+    return whole.drop("_lane", "_run")
 
 
 def with_preceding(
@@ -119,23 +133,23 @@ def with_preceding(
 ) -> DataFrame:
     """Add the `F.max` or `F.sum` of `value` over all earlier rows of the key, null if none has one.
 
-    Each chunk starts from the total of the chunks before it. Those totals take a second pass over
-    `rows`, so materialize input that is costly to compute. Keys must not be null.
+    Each chunk gets one more row at its head, which brings the total of the chunks before it. Those
+    totals take a second pass over `rows`, so materialize input that is costly to compute.
     """
-    combine = {F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}[aggregate]
     earlier = (Window.unboundedPreceding, -1)
-    by_chunk = Window.partitionBy(*timeline.keys).orderBy("_chunk").rowsBetween(*earlier)
+    by_chunk = Window.partitionBy(*timeline.keys).orderBy("_chunk")
+    in_chunk = Window.partitionBy(*timeline.keys, "_chunk").orderBy("_is_row", *timeline.order)
 
-    chunked = rows.withColumn("_chunk", timeline.chunk)
-    carried = (
+    chunked = rows.withColumns({"_chunk": timeline.chunk, "_value": value, "_is_row": F.lit(True)})
+    heads = (
         chunked.groupBy(*timeline.keys, "_chunk")
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate("_carried").over(by_chunk))
+        .agg(aggregate("_value").alias("_value"))
+        .withColumn("_value", aggregate("_value").over(by_chunk.rowsBetween(*earlier)))
     )
-    in_chunk = aggregate(value).over(timeline.within("_chunk").rowsBetween(*earlier))
     return (
-        chunked.join(carried, [*timeline.keys, "_chunk"])
-        .withColumn(name, combine(F.col("_carried"), in_chunk))
+        union_all([chunked, heads])
+        .withColumn(name, aggregate("_value").over(in_chunk.rowsBetween(*earlier)))
+        .where("_is_row")
         .select(*rows.columns, name)
     )
 

@@ -102,15 +102,16 @@ def rebuild_history(
         feed: spread_if_small(rows, feed_folder(archive, feed), "record_id")
         for feed, rows in read_archive(spark, archive, feeds).items()
     }
-    parsed = materialize(without_accepted_text(parse_feeds(messages)))
+    parsed = without_accepted_text(parse_feeds(messages)).drop("received_at", "message_key", "date")
+    if days is not None:
+        wanted = F.filter("stations", lambda row: utc_day(row["last_updated"]).isin(list(days)))
+        parsed = parsed.withColumn("stations", wanted)
+    parsed = materialize(parsed)
     quarantine(parsed, rejects)
 
     rows = keyed(station_rows(parsed, "feed", "record_id"))
-    rows = rows.withColumn("event_day", utc_day("last_updated"))
-    if days is not None:
-        rows = rows.where(F.col("event_day").isin(list(days)))
-    names = None if days is None else [day.isoformat() for day in days]
-    history.replace(latest_in_windows(rows, FEED_RECENCY), names)
+    winners = latest_in_windows(rows, FEED_RECENCY).withColumn("event_day", utc_day("last_updated"))
+    history.replace(winners, None if days is None else [day.isoformat() for day in days])
 
 
 def _archived(spark: SparkSession, data_dir: str, folder: str, feeds: Sequence[str]) -> str:

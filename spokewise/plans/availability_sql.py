@@ -93,7 +93,7 @@ DAILY_FLOWS = f"""
 
 MOST_USED = f"""
     SELECT network_id,
-           (row_number() OVER (PARTITION BY network_id ORDER BY movements DESC, station_id))::INTEGER
+           row_number() OVER (PARTITION BY network_id ORDER BY movements DESC, station_id)::INTEGER
                AS place,
            station_id, movements
     FROM (SELECT station_id, sum(pickups + dropoffs)::BIGINT AS movements

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.feeds.catalog import labelled
@@ -10,7 +10,7 @@ from spokewise.feeds.dialects import GBFS_STATIONS, NETWORK, NETWORK_STATIONS
 from spokewise.feeds.documents import is_valid_json, value_at, with_document
 from spokewise.feeds.strict import parse_messages
 from spokewise.functions.clock import HOUR, MINUTE, WINDOW, epoch_millis, epoch_seconds, floor_to
-from spokewise.functions.json_values import as_integer, as_string, json_type
+from spokewise.functions.json_values import as_integer, as_string, json_type, type_tag
 from spokewise.operators.ranks import lower_median
 from spokewise.operators.timeline import Timeline, runs, with_neighbours
 from spokewise.plans.ingest import ANSWERED, union_city_feeds
@@ -97,18 +97,6 @@ def volume_and_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _typed_fields(members: Column, prefix: str = "") -> Column:
-    """The keys of a JSON object, each with the type of its value. Anything else has none."""
-    fields = F.transform(
-        F.map_entries(members),
-        lambda member: F.struct(
-            F.concat(F.lit(prefix), member["key"]).alias("field"),
-            json_type(member["value"]).alias("json_type"),
-        ),
-    )
-    return F.coalesce(fields, F.array())
-
-
 def schema_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Which keys station entries have, with which JSON types, how often, and since when.
 
@@ -118,19 +106,29 @@ def schema_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     members = "map<string, variant>"
     lists = [value_at(at, f"array<{members}>") for at in (GBFS_STATIONS, NETWORK_STATIONS)]
     entries = F.concat(*(F.coalesce(entries, F.array()) for entries in lists))
-    extra = F.try_variant_get(F.col("entry")["extra"], "$", members)
-    fields = F.concat(_typed_fields(F.col("entry")), _typed_fields(extra, "extra."))
-    return (
+    objects = f"stack(2, '', entry, 'extra.', try_variant_get(entry['extra'], '$', '{members}'))"
+    tagged = (
         with_document(labelled(feeds))
         .select("feed", "received_at", F.explode(entries).alias("entry"))
-        .select("feed", "received_at", F.inline(fields))
-        .groupBy("feed", "field", "json_type")
+        .selectExpr("feed", "received_at", f"{objects} AS (prefix, members)")
+        .select("feed", "received_at", "prefix", F.explode_outer("members"))
+        .groupBy("feed", "prefix", "key", type_tag(F.col("value")).alias("tag"))
         .agg(
             F.count("*").alias("entries"),
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
     )
+    return (
+        tagged.where("key IS NOT NULL")
+        .withColumns({"field": F.concat("prefix", "key"), "json_type": json_type(F.col("tag"))})
+        .groupBy("feed", "field", "json_type")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def lagging_stations(rows: DataFrame, allowance: int = 600) -> DataFrame:

@@ -20,7 +20,8 @@ def located_stations(readings: DataFrame) -> DataFrame:
 
 def nearest_bikes(stations: DataFrame, radius: int = 2_000) -> DataFrame:
     """For each station, the closest other one of its network that can rent out a bike."""
-    offers = stations.where(CAN_RENT).select("network_id", "station_id", "bikes_available", *POSITION)
+    renting = stations.where(CAN_RENT)
+    offers = renting.select("network_id", "station_id", "bikes_available", *POSITION)
     return with_nearest(stations, offers, ["network_id"], "station_id", radius).selectExpr(
         "station_id",
         "network_id",

@@ -82,11 +82,12 @@ def _dialect(
                         list_pos IS NOT NULL AND ({' AND '.join(sound)}) IS NOT TRUE
                     ) OVER (PARTITION BY feed, record_id) THEN 'bad_field' END AS reason
         FROM (
-            SELECT feed, record_id, listed, {check} AS checked, entry, list_pos, {', '.join(columns)}
+            SELECT feed, record_id, listed, {check} AS checked, entry, list_pos,
+                   {', '.join(columns)}
             FROM (
                 SELECT feed, record_id, listed, body_time,
                        unnest(entries) AS entry,
-                       unnest(if(len(entries) > 0, range(len(entries)), [NULL]))::INTEGER AS list_pos
+                       unnest(if(len(entries) > 0, range(len(entries)), [NULL]))::INT AS list_pos
                 FROM (
                     SELECT feed, record_id, {_BODY_TIME} AS body_time,
                            json_type(doc, '$.{stations}') = 'ARRAY' AS listed,
@@ -97,12 +98,16 @@ def _dialect(
 def _two_dialects(feed: str, producer: str, gbfs: tuple, network: tuple) -> str:
     sender = string("doc", "metadata.producer_id")
     sent_by = f"{documents(feed)} WHERE {sender} ="
-    own = _dialect(f"{sent_by} '{producer}'", "payload.data.stations", *gbfs, "body_time IS NOT NULL")
+    has_time = "body_time IS NOT NULL"
+    own = _dialect(f"{sent_by} '{producer}'", "payload.data.stations", *gbfs, has_time)
     coast = _dialect(f"{sent_by} 'producer_station-coast'", "payload.network.stations", *network)
     return f"({own} UNION ALL BY NAME {coast})"
 
 
-_NETWORK_COUNTS = {"bikes_available": _whole("free_bikes"), "docks_available": _whole("empty_slots")}
+_NETWORK_COUNTS = {
+    "bikes_available": _whole("free_bikes"),
+    "docks_available": _whole("empty_slots"),
+}
 _NETWORK_POSITION = {"latitude": _number("latitude"), "longitude": _number("longitude")}
 
 _STATUS_ENTRIES = _two_dialects(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.feeds.documents import value_at, with_document
-from spokewise.functions.clock import DAY, HOUR, epoch_seconds, floor_to
+from spokewise.functions.clock import WINDOW, epoch_seconds, floor_to
 from spokewise.functions.json_values import as_string
 from spokewise.operators.timeline import Timeline, runs, with_neighbours, with_preceding
 from spokewise.session import work_folder
@@ -36,7 +36,7 @@ def _distinct_events(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def _event_timeline(*keys: str) -> Timeline:
-    return Timeline(keys, ["event_time", "event_id"], floor_to(epoch_seconds("event_time"), HOUR))
+    return Timeline(keys, ["event_time", "event_id"], floor_to(epoch_seconds("event_time"), WINDOW))
 
 
 def with_job_flow_id(rows: DataFrame, cluster_files: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def run_summaries(events: DataFrame) -> DataFrame:
             F.expr(ending).alias("ending"),
         )
     )
-    start_day = floor_to(epoch_seconds("first_event"), DAY)
-    starts = Timeline(["app_name"], ["first_event", "run_id"], start_day)
+    period = floor_to(epoch_seconds("first_event"), WINDOW)
+    starts = Timeline(["app_name"], ["first_event", "run_id"], period)
     return with_preceding(summaries, starts, "earlier_runs", F.sum, F.lit(1)).selectExpr(
         *RUN,
         "int(coalesce(earlier_runs, 0) + 1) AS run_no",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import HOUR, epoch_seconds, floor_to, utc_day
+from spokewise.functions.clock import WINDOW, epoch_seconds, floor_to, utc_day
 from spokewise.operators.timeline import Timeline, runs, with_neighbours
 from spokewise.plans import probes
 from spokewise.plans.monitoring import with_job_flow_id
@@ -17,8 +17,8 @@ from spokewise.sources.tables import read_for_parsing, read_readings, read_table
 
 
 def _check_timeline(*keys: str) -> Timeline:
-    hour = floor_to(epoch_seconds("checked_at"), HOUR)
-    return Timeline(["network_id", *keys], ["checked_at", "snapshot_id"], hour)
+    period = floor_to(epoch_seconds("checked_at"), WINDOW)
+    return Timeline(["network_id", *keys], ["checked_at", "snapshot_id"], period)
 
 
 def check_snapshot(

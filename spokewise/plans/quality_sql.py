@@ -129,7 +129,8 @@ SNAPSHOT_DIFFERENCES = f"""
 DAILY_FAULTS = f"""
     SELECT network_id, {day(RECEIVED)} AS arrival_day, count(DISTINCT reading_id) AS readings,
            count(*) - readings AS repeated_rows,
-           count(DISTINCT reading_id) FILTER (station_id IS NULL OR last_updated IS NULL) AS unkeyed,
+           count(DISTINCT reading_id) FILTER (station_id IS NULL OR last_updated IS NULL)
+               AS unkeyed,
            count(DISTINCT reading_id) FILTER (latitude IS NULL) AS null_latitude,
            count(DISTINCT reading_id) FILTER (longitude IS NULL) AS null_longitude,
            count(DISTINCT reading_id) FILTER (bikes_available < 0 OR docks_available < 0)

@@ -26,7 +26,7 @@ STATIONS_PER_CELL = 500
 
 
 def _unbalanced(stations: DataFrame) -> DataFrame:
-    """Working stations with their `excess` of bikes over half their capacity; a need is negative."""
+    """Working stations with their `excess` of bikes over half full; a need is negative."""
     excess = "bikes_available - (bigint(bikes_available) + docks_available) DIV 2 AS excess"
     working = stations.where(f"{COUNTS_ARE_SOUND} AND is_renting AND is_returning")
     return working.selectExpr("station_id", *SPOT, excess).where("excess != 0")

@@ -14,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, the code generated for a batch is compiled once and serves all later ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -26,7 +26,7 @@ class CsvSnapshot:
         return self.versions.publish(writer)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """An output for `foreachBatch`, in any mode. An empty batch leaves the snapshot as it is."""
+        """An output for `foreachBatch`, in any mode. An empty batch changes nothing."""
         if not batch.isEmpty():
             self.replace(batch)
 

@@ -7,7 +7,7 @@ position after the station columns. Headers are kept because the schema probes e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.csv_fields import field_text, split_fields, split_lines, typed
+from spokewise.functions.csv_fields import split_fields, split_lines, typed
 from spokewise.operators.shaping import computed_once, row_in_partition
 from spokewise.schemas import STATION_COLUMNS, STATION_TYPES
 
@@ -15,11 +15,9 @@ TEXT_SCHEMA = ", ".join(f"{name} string" for name in STATION_COLUMNS)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    fields = {
-        name: field_text(F.get("_fields", place)) for place, name in enumerate(STATION_COLUMNS)
-    }
-    split = lines.withColumn("_fields", split_fields(F.col("line")))
-    return computed_once(split, **fields).select("snapshot_id", "is_header", *fields)
+    fields = (f"nullif(get(_fields, {n}), '') AS {name}" for n, name in enumerate(STATION_COLUMNS))
+    split = computed_once(lines, _fields=split_fields(F.col("line")))
+    return split.selectExpr("snapshot_id", "is_header", *fields)
 
 
 def raw_lines(files: DataFrame) -> DataFrame:
@@ -43,8 +41,8 @@ def lines_of_folder(spark: SparkSession, path: str, snapshot_id: int = 0) -> Dat
         .limit(1)
         .select(label, F.lit(True).alias("is_header"), F.col("value").alias("line"))
     )
-    body = spark.read.csv(path, TEXT_SCHEMA, header=True)
-    return _with_fields(header).unionByName(body.select(label, F.lit(False).alias("is_header"), "*"))
+    body = spark.read.csv(path, TEXT_SCHEMA, header=True).withColumn("is_header", F.lit(False))
+    return _with_fields(header).unionByName(body.select(label, "*"))
 
 
 def with_station_types(text_rows: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def with_station_types(text_rows: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """The rows of CSV files with headers, by the nine-column schema or with `infer` by their own."""
+    """The rows of CSV files with headers, typed as stations or, with `infer`, by content."""
     if infer:
         return spark.read.csv(path, header=True, inferSchema=True)
     return with_station_types(spark.read.csv(path, TEXT_SCHEMA, header=True))

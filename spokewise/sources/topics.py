@@ -43,6 +43,7 @@ class KafkaTopic:
     name: str
     security_protocol: str = "PLAINTEXT"
     starting_offsets: str = "latest"
+    messages_per_batch: int | None = None
 
     def _connection(self) -> dict[str, str]:
         return {
@@ -51,8 +52,10 @@ class KafkaTopic:
         }
 
     def read_options(self, skip_expired: bool = False) -> dict[str, str]:
+        limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
         return {
             **self._connection(),
+            **(limit if self.messages_per_batch else {}),
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(not skip_expired).lower(),
@@ -137,15 +140,20 @@ class FolderTopic:
         publications.publish(records.write.format("parquet"))
 
 
-def open_topic(address: str, security_protocol: str = "PLAINTEXT") -> Topic:
-    """Open `kafka://host:port,host:port/name` on a broker and any other address as a folder."""
+def open_topic(
+    address: str, security_protocol: str = "PLAINTEXT", batch_size: int | None = None
+) -> Topic:
+    """Open `kafka://host:port,host:port/name` on a broker and any other address as a folder.
+
+    `batch_size` is the most that one batch takes: messages of a broker, or files of a folder.
+    """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        return FolderTopic(address, batch_size)
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://servers/topic, got {address}")
-    return KafkaTopic(parts.netloc, name, security_protocol)
+    return KafkaTopic(parts.netloc, name, security_protocol, messages_per_batch=batch_size)
 
 
 def new_folder_topic(spark: SparkSession, path: str) -> FolderTopic:

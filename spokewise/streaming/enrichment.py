@@ -11,9 +11,15 @@ from spokewise.feeds.catalog import parse_feeds
 from spokewise.feeds.lenient import parse_flat
 from spokewise.feeds.messages import flat_message
 from spokewise.feeds.strict import station_rows
-from spokewise.operators.latest import latest
+from spokewise.functions.clock import floor_to
+from spokewise.operators.latest import drop_older, latest
 from spokewise.operators.shaping import union_all
-from spokewise.plans.enrichment import PAIR_COLUMNS, STATUS_NAMES, pair_with_information
+from spokewise.plans.enrichment import (
+    INFORMATION_REACH,
+    PAIR_COLUMNS,
+    STATUS_NAMES,
+    pair_with_information,
+)
 from spokewise.schemas import PLACE_COLUMNS, PUBLISHED_COLUMNS, STATE_COLUMNS
 from spokewise.session import work_folder
 from spokewise.sinks.batches import BatchLog, CarriedTable
@@ -31,22 +37,39 @@ PAIR_RECENCY = (
 )
 
 
+def worth_joining(rows: DataFrame) -> DataFrame:
+    """The status and information rows of a batch that can be part of a station's latest pair.
+
+    Information at or before a status within one slot of 90 seconds proves a pair without a join,
+    and nothing from over 90 seconds before that status can beat it. Of the rest, only one row per
+    station and second can win. However long a backlog or busy a station, little is left to hold.
+    """
+    useful = rows.where("feed = 'status' OR name IS NOT NULL")
+    slots = useful.groupBy("station_id", floor_to("last_updated", INFORMATION_REACH)).agg(
+        F.expr("max(if(feed = 'status', last_updated, NULL)) AS status_at"),
+        F.expr("min(if(feed = 'info', last_updated, NULL)) AS information_at"),
+    )
+    paired_at = F.expr("max(if(information_at <= status_at, status_at, NULL))")
+    floor = F.try_subtract(paired_at, F.lit(INFORMATION_REACH)).alias("floor")
+    floors = slots.groupBy("station_id").agg(floor)
+    recent = drop_older(useful, ["station_id"], "last_updated", floors)
+    return latest(recent, ["last_updated", "station_id", "feed"], ["record_id", "list_pos"])
+
+
 def enrich_stations(
     runner: StreamRunner, status: Topic, information: Topic, output: Topic, rejects: str
 ) -> None:
     """After each batch, publish every station's latest status that has a name and position.
 
-    There are two streams. The first parses both feeds and keeps one row per station and second,
-    since no other can end up published; however busy a station is, a batch then gives a row at
-    most 91 partners. The second joins those rows and carries the latest pair of each station.
+    There are two streams. The first parses both feeds and logs the rows that are worth joining.
+    The second joins those, with status up to 30 seconds late and information up to 90, and carries
+    the latest pair of each station.
     """
     spark = runner.spark
     accepted = BatchLog(spark, runner.folder("enrichment-intake", "rows"), FEED_ROW)
 
     def thin(rows: DataFrame, batch_id: int) -> None:
-        useful = rows.where("feed = 'status' OR name IS NOT NULL")
-        second = ["last_updated", "station_id", "feed"]
-        accepted.append(latest(useful, second, ["record_id", "list_pos"]), batch_id)
+        accepted.append(worth_joining(rows), batch_id)
 
     take_in(runner, "enrichment-intake", {"status": status, "info": information}, rejects, thin)
     runner.finish_backlog("enrichment-intake")

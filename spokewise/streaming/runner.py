@@ -12,6 +12,8 @@ from spokewise.session import is_local, overridden
 from spokewise.sinks.metrics import UNKNOWN_JOB_FLOW, MetricsTable
 from spokewise.streaming.progress import ProgressRecorder
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State that outgrows the heap belongs on the executors' disks.
 CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,13 +35,16 @@ LAST_EVENT_TIMEOUT_SECONDS = 30
 
 
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """Settings that suit streams, where the session has not chosen its own."""
-    defaults = CLUSTER_DEFAULTS
-    if is_local(spark):
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Settings that suit streams. Stores and file managers that the session has chosen stay."""
+    defaults = {} if is_local(spark) else CLUSTER_DEFAULTS
     if storage.scheme(spark, checkpoint) == "file":
         defaults = defaults | LOCAL_DISK_DEFAULTS
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        # Every state partition is a file in each batch, and Spark never merges small ones.
+        partitions = min(int(spark.conf.get(PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[PARTITIONS] = str(partitions)
+    return settings
 
 
 class StreamRunner:
@@ -47,7 +52,7 @@ class StreamRunner:
 
     Without an `interval`, each stream takes what its sources hold and ends. Unless a source limits
     its batches, that is a single batch, within which no row is late. With an interval such as
-    "10 seconds" the streams stay live. If one fails, the others are stopped and the error is raised.
+    "10 seconds" the streams stay live. If one fails, the others stop and the error is raised.
     Streams that are started again with the same `restart` folder go on where they left off.
     """
 

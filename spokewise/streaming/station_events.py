@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.feeds.lenient import parse_flat
-from spokewise.functions.clock import HOUR, epoch_seconds, event_time, floor_to
+from spokewise.functions.clock import HOUR, WINDOW, epoch_seconds, event_time, floor_to
 from spokewise.operators.latest import latest
 from spokewise.operators.sightings import first_sightings
-from spokewise.operators.timeline import Timeline, with_neighbours, with_preceding
+from spokewise.operators.timeline import Timeline, with_preceding
 from spokewise.plans.availability import stock_state
 from spokewise.plans.readings import COUNTS_ARE_SOUND, keyed
 from spokewise.schemas import STATION, STATION_COLUMNS
@@ -27,7 +27,7 @@ ACTIVE_SPAN = "station_id string, began bigint, ended bigint"
 ALERT = "station_id string, silent_from bigint, resumed_at bigint, silent_seconds bigint"
 
 _PROGRESS = ("last_updated", "received_at", "reading_id")
-_BEFORE_ALL_HOURS = -(2**63)
+_BEFORE_ALL = -(2**63)
 
 
 def log_distinct_reports(
@@ -57,19 +57,21 @@ def _states(readings: DataFrame) -> DataFrame:
 def state_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The changes that `arrived` states make, in order of arrival, to the `known` last states.
 
-    A reading is accepted exactly if it is the newest so far. That makes acceptance a running
-    maximum, so a busy station needs no single task to step through its readings.
+    A reading is accepted exactly if it is the newest so far, and the newest before it is the
+    accepted one that it follows. Both come from one running maximum, so a busy station needs no
+    single task to step through its readings.
     """
-    rows = known.withColumn("hour", F.lit(_BEFORE_ALL_HOURS)).unionByName(
-        arrived.withColumn("hour", floor_to(epoch_seconds("received_at"), HOUR))
+    rows = known.withColumn("period", F.lit(_BEFORE_ALL)).unionByName(
+        arrived.withColumn("period", floor_to(epoch_seconds("received_at"), WINDOW))
     )
-    arrival = Timeline(["station_id"], ["received_at", "reading_id"], F.col("hour"))
-    progress = F.struct(*_PROGRESS)
-    ranked = with_preceding(rows, arrival, "newest", F.max, progress)
-    accepted = ranked.where(F.isnull("newest") | (progress > F.col("newest"))).drop("newest")
-    differs = F.expr("previous.state IS DISTINCT FROM state") & (F.col("hour") > _BEFORE_ALL_HOURS)
-    return with_neighbours(accepted, arrival, ["state"], differs).selectExpr(
-        "reading_id", "station_id", "last_updated", "previous.state AS previous_state", "state"
+    arrival = Timeline(["station_id"], ["received_at", "reading_id"], F.col("period"))
+    progress = F.struct(*_PROGRESS, "state")
+    return (
+        with_preceding(rows, arrival, "newest", F.max, progress)
+        .where(F.isnull("newest") | (progress > F.col("newest")) & F.expr("newest.state != state"))
+        .where(F.col("period") > _BEFORE_ALL)
+        .withColumn("previous_state", F.col("newest.state"))
+        .select("reading_id", "station_id", "last_updated", "previous_state", "state")
     )
 
 
@@ -85,7 +87,8 @@ def log_state_changes(runner: StreamRunner, readings: DataFrame, change_feed: st
         known = last_states.before(batch_id)
         with cached(batch.distinct()) as arrived:
             log.append(state_changes(known, arrived), batch_id)
-            last_states.save(latest(known.unionByName(arrived), ["station_id"], _PROGRESS), batch_id)
+            newest = latest(known.unionByName(arrived), ["station_id"], _PROGRESS)
+            last_states.save(newest, batch_id)
 
     writer = _states(readings).writeStream.foreachBatch(advance)
     runner.start("state-changes", writer, appends_to=[change_feed])
@@ -118,9 +121,10 @@ def silences(spans: DataFrame, patience: int) -> DataFrame:
     resumed_at = F.lead("began").over(Window.partitionBy("station_id").orderBy("began"))
     clock = spans.select(F.max("ended")).scalar()
     return (
-        spans.select("station_id", F.col("ended").alias("silent_from"), resumed_at.alias("resumed_at"))
-        .withColumn("silent_seconds", F.try_subtract(F.coalesce("resumed_at", clock), "silent_from"))
+        spans.withColumn("resumed_at", resumed_at)
+        .withColumn("silent_seconds", F.try_subtract(F.coalesce("resumed_at", clock), "ended"))
         .where(F.col("silent_seconds") > patience)
+        .selectExpr("station_id", "ended AS silent_from", "resumed_at", "silent_seconds")
     )
 
 

@@ -1,23 +1,34 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from spokewise import queries
 from spokewise.session import build_session
+from tests.odd_tables import write_odd_tables, write_tables
 
 
-@pytest.fixture(scope="session", autouse=True)
+def _checks_a_query(item) -> bool:
+    return "result" in item.fixturenames
+
+
+def pytest_collection_modifyitems(items):
+    """Look at the results of the ready-made queries last, when they have had time to finish."""
+    items.sort(key=_checks_a_query)
+
+
+@pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        # Thousands of tiny jobs end before the optimizing compiler could pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         # Far from UTC and not on a full hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.ui.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("spokewise-tests", "local[*]", settings)
@@ -26,6 +37,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
-    """The folder of the medium-sized sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """Three data folders: the medium-sized sample tables, tables of odd rows, and empty tables."""
+    return {
+        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(spark, folders, request):
+    """The selected queries, run beside the other tests since one job leaves most cores idle."""
+
+    def run(name: str, data: str):
+        return getattr(queries, name)(spark.newSession(), folders[data]).toArrow()
+
+    cases = (item.callspec.params for item in filter(_checks_a_query, request.session.items))
+    selected = dict.fromkeys((case["name"], case["data"]) for case in cases)
+    pool = ThreadPoolExecutor(3)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)

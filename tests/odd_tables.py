@@ -20,6 +20,10 @@ FLAGS = (True,) * 8 + (False, None)
 SECONDS = (0, 1, -1, 599, 600, 601, -600, 3_599, 3_600, 3_601, -3_600, 10_800, 10_801)
 CORNERS = ((48.25, 11.5), (-0.001, -0.001), (10.0, 179.999), (10.0, -180.0), (89.998, 40.0))
 BAD_POSITIONS = ((0.0, 0.0), (None, 1.0), (1.0, None), (math.nan, 1.0), (91.0, 0.0), (1, math.inf))
+ODD_FIELDS = (
+    *("", " ", '""', "n/a", "NaN", '"48,25"'),
+    *("-2", "+3", " 1", "1.", "7.0", '"5"', "2147483648"),
+)
 
 
 def _with_copies(rows: list[dict], draw: Random) -> list[dict]:
@@ -114,13 +118,12 @@ def _polls(draw: Random) -> list[dict]:
 
 
 def _csv_line(draw: Random, second: int, rate: float) -> str:
-    fields = [str(draw.randrange(2)), "10", "true", "TRUE", str(second - draw.choice((0, 600, 601)))]
+    age = draw.choice((0, 600, 601))
+    fields = [str(draw.randrange(2)), "10", "true", "TRUE", str(second - age)]
     fields += [str(draw.randrange(12)), '"Pier \\"9\\", West"', "48.25", "-1.5e1"]
-    odd = ("", " ", "-2", "+3", "7.0", "n/a", '"48,25"', '"5"', '""', "2147483648", "NaN", " 1", "1.")
-    fields = [draw.choice(odd) if draw.random() < rate else field for field in fields]
-    if draw.random() < 2 * rate:
-        return draw.choice(("", "  ", ",", "1,2", '1,2,true,true,5,x,"open, 3', ",".join(fields * 2)))
-    return ",".join(fields)
+    line = ",".join(draw.choice(ODD_FIELDS) if draw.random() < rate else field for field in fields)
+    odd_lines = ("", "  ", ",", "1,2", '1,2,true,true,5,x,"open, 3', f"{line},{line}")
+    return draw.choice(odd_lines) if draw.random() < 2 * rate else line
 
 
 def _snapshot_files(draw: Random) -> list[dict]:

@@ -212,5 +212,5 @@ def faulty_station_scores(db):
         SELECT station_id, {day('last_updated')}, count(DISTINCT last_updated) FROM station_readings
         WHERE {KEYED} AND {SOUND_COUNTS} AND is_renting AND is_returning GROUP BY ALL
     """
-    scored = "SELECT station_id, event_day, reports FROM result WHERE isfinite(score) AND score >= 0"
-    _assert_same(db, scored, in_service)
+    scored = "result WHERE isfinite(score) AND score >= 0"
+    _assert_same(db, f"SELECT station_id, event_day, reports FROM {scored}", in_service)

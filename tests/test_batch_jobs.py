@@ -32,7 +32,10 @@ GOOD = network_message(0, network_entry("a1"), network_entry("b2"))
 
 def test_polls_reach_their_topics_once_and_each_run_leaves_a_heartbeat(spark, tmp_path):
     outcomes = [("status", 200), ("status", 503), ("status", None), ("coast", 304)]
-    polls = [(n, at(T0), "p", topic, f"m{n}", code, 2, "{}") for n, (topic, code) in enumerate(outcomes)]
+    polls = [
+        (number, at(T0), "p", topic, f"m{number}", http_status, 2, "{}")
+        for number, (topic, http_status) in enumerate(outcomes)
+    ]
     metrics = MetricsTable(spark, f"{tmp_path}/metrics")
     for _ in range(2):
         ingest.publish_polls(frame(schemas.POLL, polls), f"{tmp_path}/topics", metrics)
@@ -88,7 +91,7 @@ def test_a_strict_load_stops_at_the_bad_message_and_goes_on_after_its_repair(spa
 
 def test_compaction_drops_resent_messages_only_and_can_be_repeated(spark, tmp_path):
     sent = [("k", "a"), ("k", "a"), ("k", "b"), (None, "a"), (None, "a"), ("n", None), ("n", None)]
-    stored = frame(schemas.MESSAGE, [(n, at(T0 + n - 1), *message) for n, message in enumerate(sent)])
+    stored = frame(schemas.MESSAGE, [(n, at(T0 + n - 1), *pair) for n, pair in enumerate(sent)])
     archive.import_messages({"coast": stored}, f"{tmp_path}/raw")
     raw = labelled(archive.read_archive(spark, f"{tmp_path}/raw", ["coast"]))
     versions = Versions(spark, f"{tmp_path}/compacted")
@@ -144,7 +147,8 @@ def test_exported_messages_are_sorted_by_station(spark, tmp_path):
 
 
 def test_a_station_can_be_looked_up_by_number():
-    given = readings(reading(n, key) for n, key in enumerate(["41", "041", "41.0", "41 ", "x", None]))
+    ids = ["41", "041", "41.0", "41 ", "x", None]
+    given = readings(reading(number, station_id) for number, station_id in enumerate(ids))
     assert rows(readings_of(given, 41), "reading_id") == [(0,)]
 
 

@@ -8,7 +8,6 @@ from spokewise.plans.archive import history_table
 from spokewise.sinks.metrics import MetricsTable
 from spokewise.sinks.snapshots import CsvSnapshot
 from tests.compare import rows
-from tests.odd_tables import write_odd_tables
 from tests.samples import (
     CSV_HEADER,
     T0,
@@ -28,11 +27,6 @@ def command(tmp_path):
     return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
 
 
-@pytest.fixture(scope="module")
-def data(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize(
     "line",
     [
@@ -79,7 +73,8 @@ def test_the_chain_resumes_and_its_archive_serves_the_batch_jobs(spark, tmp_path
         status.send(status_message(second, status_entry("7", bikes)))
         coast.send(network_message(second, network_entry("a1", second, bikes)), "{")
         assert command(f"{chain} --now {T0 + 30}") == 0
-        assert rows(snapshot.read(), "station_id", "bikes_available") == [("7", bikes), ("a1", bikes)]
+        shown = dict(rows(snapshot.read(), "station_id", "bikes_available"))
+        assert shown == {"7": bikes, "a1": bikes}
     assert spark.read.parquet(f"{tmp_path}/out/rejects").count() == 2
 
     assert command("compact --archive ~/out/archive --output ~/compacted") == 0
@@ -87,9 +82,11 @@ def test_the_chain_resumes_and_its_archive_serves_the_batch_jobs(spark, tmp_path
     backfill = "backfill --archive ~/out/archive --history ~/history --rejects ~/rejects"
     assert command(f"{backfill} --day 2024-03-10") == 0
     history = history_table(spark, f"{tmp_path}/history").read()
-    assert rows(history, *schemas.STATION_COLUMNS) == rows(snapshot.read().where("station_id = 'a1'"))
+    on_the_coast = snapshot.read().where("station_id = 'a1'")
+    assert rows(history, *schemas.STATION_COLUMNS) == rows(on_the_coast)
 
 
+# In these command lines, `@` stands for a data folder.
 STATUS_AND_INFO = "--status @/status_messages.parquet --info @/info_messages.parquet"
 FLAT, COAST = "@/flat_messages.parquet", "@/coast_messages.parquet"
 READINGS = "--readings @/station_readings.parquet"
@@ -121,6 +118,6 @@ READINGS = "--readings @/station_readings.parquet"
     ],
     ids=lambda line: line.split()[0],
 )
-def test_each_command_writes_its_output(tmp_path, command, data, line):
-    assert command(line.replace("@", data)) == 0
+def test_each_command_writes_its_output(tmp_path, command, folders, line):
+    assert command(line.replace("@", folders["odd"])) == 0
     assert sum(file.stat().st_size for file in (tmp_path / "out").rglob("part-*")) > 500

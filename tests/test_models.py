@@ -1,4 +1,4 @@
-"""The models on made-up histories whose patterns are known. Held-out accuracy is in test_queries."""
+"""The models on made-up histories whose patterns are known."""
 
 import math
 from random import Random
@@ -25,7 +25,9 @@ def commuter_history(stations: int, days: int, step: int = HOUR) -> list[dict]:
     return history
 
 
-@pytest.mark.parametrize(("kind", "predict"), [(forecast, forecast.forecast), (stockout, stockout.risks)])
+@pytest.mark.parametrize(
+    ("kind", "predict"), [(forecast, forecast.forecast), (stockout, stockout.risks)]
+)
 def test_a_stored_model_predicts_from_the_past_alone(spark, tmp_path, kind, predict):
     history = [*commuter_history(8, 5), reading(-1, "unseen", 11 * HOUR)]
     trained = kind.train(hourly_counts(readings(history)).where(f"hour < {T0}"), str(tmp_path))

@@ -126,7 +126,8 @@ def test_ebike_parser_agrees_with_plain_python_on_damaged_messages():
 
 def test_a_filter_on_the_outcome_does_not_parse_again():
     parsed = parse_messages(messages(NETWORK_MESSAGE).repartition(2), NETWORK)
-    plan = station_rows(parsed.where("reason IS NULL"))._jdf.queryExecution().optimizedPlan().toJSON()
+    accepted = station_rows(parsed.where("reason IS NULL"))
+    plan = accepted._jdf.queryExecution().optimizedPlan().toJSON()
     assert plan.count('expressions.JsonToStructs"') == 1
     assert plan.count('"parseJson"') == 1
 

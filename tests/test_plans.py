@@ -8,9 +8,9 @@ from spokewise import queries
 
 
 @pytest.fixture
-def plan_of(spark, sample_tables, capsys):
+def plan_of(spark, folders, capsys):
     def explain(query) -> str:
-        query(spark, sample_tables).explain("formatted")
+        query(spark, folders["sample"]).explain("formatted")
         return capsys.readouterr().out
 
     return explain

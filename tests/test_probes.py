@@ -24,7 +24,7 @@ CASES = {
     "repeated id": (SOUND.replace(",07,", ",7,"), 10, {"duplicated-station-ids": 1}),
     "negative": (SOUND.replace("3,4", "-3,-4"), 10, {"negative-counts": 1}),
     "renamed": (SOUND.replace("longitude", "lon"), 10, {"misnamed-fields": 1}),
-    "whole degrees": (SOUND.replace("48.25", "48").replace("48.75", "49"), 10, {"mistyped-fields": 1}),
+    "whole degrees": (SOUND.replace(".25", "").replace(".75", ""), 10, {"mistyped-fields": 1}),
     "header alone": (CSV_HEADER, 10, {"mistyped-fields": 2, AGE: None}),
 }
 

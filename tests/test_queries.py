@@ -1,45 +1,20 @@
 """Every ready-made query, on the sample tables, on tables full of odd rows, and on empty tables."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spokewise import queries
 from tests import brute_force, properties
 from tests.compare import assert_same_rows, duckdb_over
-from tests.odd_tables import write_odd_tables, write_tables
 from tests.statements import STATEMENTS
 
 DATA_SETS = ("sample", "odd", "empty")
 
 
-@pytest.fixture(scope="module")
-def folders(sample_tables, tmp_path_factory):
-    return {
-        "sample": sample_tables,
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(scope="module")
-def runs(spark, folders, request):
-    """The selected queries, started side by side since one alone leaves most cores idle."""
-
-    def run(name: str, data: str):
-        return getattr(queries, name)(spark.newSession(), folders[data]).toArrow()
-
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
-    selected = dict.fromkeys((case["name"], case["data"]) for case in cases)
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.fixture
-def result(runs, name, data):
-    return runs[name, data].result()
+def result(query_runs, name, data):
+    return query_runs[name, data].result()
 
 
 @pytest.fixture

@@ -58,7 +58,8 @@ def test_a_single_file_snapshot_has_one_header_and_keeps_the_order(spark, tmp_pa
 
 
 def test_neither_a_failed_write_nor_an_empty_batch_replaces_a_snapshot(spark, tmp_path):
-    stations, snapshot = frame(schemas.STATION, map(station, "ab")), CsvSnapshot(spark, str(tmp_path))
+    stations = frame(schemas.STATION, map(station, "ab"))
+    snapshot = CsvSnapshot(spark, str(tmp_path))
     snapshot.write_batch(stations, 0)
     snapshot.write_batch(stations.limit(0), 1)
     failing = F.expr("if(station_id = 'b', raise_error('disk full'), 'new name')")
@@ -110,10 +111,11 @@ def test_a_folder_topic_gives_later_messages_greater_ids(spark, tmp_path):
 
 
 def test_a_broker_topic_is_read_from_its_end_with_the_chosen_protocol():
-    topic = open_topic("kafka://one:9094,two:9094/status", "SSL")
+    topic = open_topic("kafka://one:9094,two:9094/status", "SSL", batch_size=500)
     connection = {"kafka.bootstrap.servers": "one:9094,two:9094", "kafka.security.protocol": "SSL"}
     assert topic.read_options(skip_expired=True) == connection | {
         "subscribe": "status",
+        "maxOffsetsPerTrigger": "500",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }

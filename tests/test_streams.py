@@ -16,7 +16,8 @@ from spokewise.sources.deliveries import follow_readings
 from spokewise.sources.topics import FolderTopic, new_folder_topic
 from spokewise.streaming import dashboards, progress, results_sql, station_events, windows
 from spokewise.streaming.archive import archive_feeds, archive_totals
-from spokewise.streaming.enrichment import enrich_stations, pair_all_status
+from spokewise.streaming.enrichment import enrich_stations, pair_all_status, worth_joining
+from spokewise.streaming.intake import FEED_ROW
 from spokewise.streaming.mart import maintain_mart
 from spokewise.streaming.runner import StreamRunner
 from tests.compare import assert_same_rows, dicts, duckdb_over, rows
@@ -26,6 +27,7 @@ from tests.samples import (
     T0,
     Producer,
     add_file,
+    frame,
     information_entry,
     information_message,
     network_entry,
@@ -95,10 +97,12 @@ def test_the_archive_keeps_every_message_once_and_accounts_for_it(spark, tmp_pat
     run(archive_feeds, {"coast": feed.topic}, table, replay=True)
     run(archive_feeds, {"coast": feed.send("{").topic}, table)
 
-    archived = rows(read_archive(spark, table, ["coast"])["coast"], "record_id", "raw_payload", "date")
+    stored = read_archive(spark, table, ["coast"])["coast"]
+    archived = rows(stored, "record_id", "raw_payload", "date")
     assert archived[:3] == [(1, "{", "2024-03-10"), (2, None, "2024-03-10"), (3, "", "2024-03-10")]
     assert (datetime.now(UTC).date() - date.fromisoformat(archived[3][2])).days in (0, 1)
-    assert [row[:6] for row in rows(archive_totals(run.metrics.read()))] == [("coast", 1, 0, 4, 4, 3)]
+    (totals,) = rows(archive_totals(run.metrics.read()))
+    assert totals[:6] == ("coast", 1, 0, 4, 4, 3)
     assert run.recorded(metrics.RUNNING) == [1, 1, 1, 0, 1, 1, 0]
     for metric in run.metrics.read().collect():
         assert metric.dimensions == {"ApplicationName": "archive-coast", "JobFlowId": "j-1"}
@@ -160,13 +164,27 @@ def test_enrichment_pairs_across_stops_and_forgets_what_cannot_pair(spark, tmp_p
     assert rows(spark.read.parquet(table), "feed", "reason") == [("info", "not_json")]
 
 
+def test_a_long_backlog_leaves_little_to_join():
+    intervals = {"status": 10, "info": 60}
+    polls = [(feed, second) for feed in intervals for second in range(0, 9_000, intervals[feed])]
+    given = [{"feed": feed, "record_id": second} | station("7", second) for feed, second in polls]
+    unnamed = [row | {"station_id": "8", "name": None} for row in given]
+    kept = worth_joining(frame(FEED_ROW, 3 * given + unnamed))
+    assert rows(kept.groupBy("station_id", "feed").count()) == [
+        ("7", "info", 1),
+        ("7", "status", 10),
+        ("8", "status", 900),
+    ]
+
+
 def test_the_outer_join_settles_a_row_only_when_no_partner_can_come(tmp_path, run, table):
     status = Producer(tmp_path / "status").send(status_message(10, *map(status_entry, "ab")))
     information = Producer(tmp_path / "information")
 
     def partners():
         pairs = run(pair_all_status, status.topic, information.topic, table)
-        return [rows(part, "station_id", "info_record_id") for part in (pairs.settled(), pairs.read())]
+        views = (pairs.settled(), pairs.read())
+        return [rows(view, "station_id", "info_record_id") for view in views]
 
     assert partners() == [[], [("a", None), ("b", None)]]
     information.send(*(information_message(s, information_entry("a")) for s in (0, 10, 900)))
@@ -175,7 +193,7 @@ def test_the_outer_join_settles_a_row_only_when_no_partner_can_come(tmp_path, ru
     assert partners() == [settled, [*settled, ("c", None)]]
 
 
-def test_the_mart_survives_a_failed_write_and_ignores_batches_without_rows(spark, tmp_path, run, table):
+def test_the_mart_survives_a_failed_write_and_an_empty_batch(spark, tmp_path, run, table):
     flat = Producer(tmp_path / "flat").send(station("7", 0, bikes=1))
     coast = Producer(tmp_path / "coast")
     sources = {"flat": flat.topic, "coast": coast.topic, "inland": coast.topic}
@@ -253,7 +271,7 @@ def test_an_alert_opens_on_the_clock_of_others_and_closes_on_a_report(run, deliv
     assert alerts_after(reading(4, "a", 12_000)) == [("a", T0, T0 + 12_000, 12_000)]
 
 
-def test_the_changed_snapshot_shows_only_touched_windows_with_their_winners(spark, tmp_path, run, deliver):
+def test_the_changed_snapshot_shows_the_winners_of_touched_windows(spark, tmp_path, run, deliver):
     snapshot = CsvSnapshot(spark, f"{tmp_path}/snapshot")
 
     def snapshot_after(*new):
