@@ -18,10 +18,6 @@ _UTC_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?Z\z"
 _LAST_EVENT_SECOND = 9_000_000_000_000
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def epoch_millis(instant: Column | str) -> Column:
     """Whole epoch milliseconds at or before a timestamp."""
     return F.unix_millis(instant)
@@ -42,9 +38,13 @@ def floor_to(value: Column | str, step: int) -> Column:
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
+def _second_of_week(seconds: Column | str) -> Column:
+    return (F.pmod(seconds, F.lit(WEEK)) + _SINCE_MONDAY) % WEEK
+
+
 def week_start(seconds: Column | str) -> Column:
     """The first second of the Monday that begins the week."""
-    return floor_to(_column(seconds) + _SINCE_MONDAY, WEEK) - _SINCE_MONDAY
+    return F.try_subtract(seconds, _second_of_week(seconds))
 
 
 def utc_day(seconds: Column | str) -> Column:
@@ -57,7 +57,7 @@ def hour_of_day(seconds: Column | str) -> Column:
 
 
 def is_weekend(seconds: Column | str) -> Column:
-    return (F.pmod(seconds, F.lit(WEEK)) + _SINCE_MONDAY) % WEEK >= 5 * DAY
+    return _second_of_week(seconds) >= 5 * DAY
 
 
 def event_time(seconds: Column | str) -> Column:

@@ -40,12 +40,14 @@ def load(spark: SparkSession, folder: str) -> NextHourModel:
 
 
 def forecast(model: NextHourModel, cases: DataFrame) -> DataFrame:
+    """Add `predicted_bikes`. After a count that cannot be true, that is the station's mean."""
+    expected = f"if(previous_bikes > {PLAUSIBLE_BIKES}, mean_bikes, previous_bikes + score)"
     return model.with_score(cases).selectExpr(
         "station_id",
         "hour_start",
         "previous_bikes",
         "actual_bikes",
-        "greatest(previous_bikes + score, 0d) AS predicted_bikes",
+        f"greatest({expected}, 0d) AS predicted_bikes",
     )
 
 

@@ -48,7 +48,8 @@ def cases_of(hours: DataFrame) -> DataFrame:
     following = F.lead(F.struct("hour", "bikes", "empty")).over(
         Window.partitionBy("station_id").orderBy("hour")
     )
-    return hours.withColumns({"next": following, "hour_start": F.col("hour") + HOUR}).selectExpr(
+    hour_start = F.try_add("hour", F.lit(HOUR))
+    return hours.withColumns({"next": following, "hour_start": hour_start}).selectExpr(
         "station_id",
         "hour_start",
         "bikes AS previous_bikes",
@@ -148,7 +149,7 @@ class NextHourModel:
         return cls(features, habits, spark.read.parquet(f"{folder}/weights").first().asDict())
 
     def with_score(self, cases: DataFrame) -> DataFrame:
-        """Add the weighted sum of each case's features as `score`."""
+        """Add each case's habits, and the weighted sum of its features as `score`."""
         terms = (F.expr(value) * self.weights[name] for name, value in self.features.items())
         score = sum(terms, F.lit(self.weights["intercept"]))
-        return with_habits(cases, self.habits).select(*cases.columns, score.alias("score"))
+        return with_habits(cases, self.habits).withColumn("score", score)

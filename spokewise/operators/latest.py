@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import WINDOW, floor_to
 
-# The most rows, of two numbers each, that `drop_older` broadcasts.
+# The most rows, of at most two numbers each, that any step here broadcasts.
 KEY_BUCKETS = 1 << 20
 
 
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
@@ -34,7 +38,7 @@ def drop_older(rows: DataFrame, keys: Sequence[str], time: str, floors: DataFram
     of buckets, and each bucket goes by its lowest floor. So the broadcast is bounded, no row at or
     above its floor is ever dropped, and more keys only let more old rows by.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    bucket = _bucket(keys)
     lowest = floors.groupBy(bucket.alias("_bucket")).agg(
         F.expr("if(count(floor) = count(*), min(floor), NULL) AS _floor")
     )
@@ -51,6 +55,21 @@ def contenders(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return drop_older(rows, keys, time, rows.groupBy(*keys).agg(F.max(time).alias("floor")))
 
 
+def merge_latest(
+    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The `latest` of both, where `stored` has one row per key already.
+
+    Only stored rows that share a bucket of keys with an arrival are shuffled. The others, nearly
+    all of a long history, pass straight through.
+    """
+    touched = F.broadcast(arrived.select(_bucket(keys).alias("_bucket")).distinct())
+    same_bucket = _bucket(keys) == F.col("_bucket")
+    contested = stored.join(touched, same_bucket, "left_semi").unionByName(arrived)
+    settled = stored.join(touched, same_bucket, "left_anti")
+    return settled.unionByName(latest(contested, keys, order))
+
+
 def latest_in_windows(rows: DataFrame, order: Sequence[str], **measures: Column) -> DataFrame:
     """Keep each station's latest row per ten minutes of `last_updated`, as of `window_start`."""
     windowed = rows.withColumn("window_start", floor_to("last_updated", WINDOW))

@@ -39,9 +39,9 @@ def interval_join(
     left = left.withColumn("_slot", _scattered_if_unkeyed(left, key, floor_to(left_time, width)))
     right = in_overlapping_chunks(right.dropna(subset=[key]), right_time, reach, width)
     right = right.withColumnsRenamed({key: "_key", "chunk_start": "_served"})
-    condition = (
-        f"{key} = _key AND _slot = _served AND {left_time} - {right_time} BETWEEN 0 AND {reach}"
-    )
+    # IS TRUE keeps Spark from trying to derive a stream's state bound from these plain integers.
+    in_reach = f"({left_time} - {right_time} BETWEEN 0 AND {reach}) IS TRUE"
+    condition = f"{key} = _key AND _slot = _served AND {in_reach}"
     if left.isStreaming:
         left = left.withColumn("_left_at", event_time(left_time))
         left = left.withWatermark("_left_at", f"{lateness[0]} seconds 1 millisecond")

@@ -36,8 +36,8 @@ class Versions:
 
     def read(self, schema: StructType | str, below: int | None = None) -> DataFrame:
         """Read the current version as Parquet. There are no rows before the first version."""
-        folder = self.current(below)
-        return self._spark.read.schema(schema).parquet(*([folder] if folder else []))
+        folder, reader = self.current(below), self._spark.read.schema(schema)
+        return reader.parquet(folder) if folder else reader.parquet().limit(0)
 
     def publish(
         self, writer: DataFrameWriter, number: int | None = None, subfolders: Iterable[str] = ()

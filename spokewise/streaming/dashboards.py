@@ -34,7 +34,7 @@ def _added_to_hours(totals: DataFrame, readings: DataFrame) -> DataFrame:
         F.max("bikes_available").alias("max_bikes"),
         F.sum("bikes_available").alias("total_bikes"),
     )
-    starts = F.sequence(F.col("step") - (HOUR - WINDOW), "step", F.lit(WINDOW))
+    starts = F.sequence(F.try_subtract("step", F.lit(HOUR - WINDOW)), "step", F.lit(WINDOW))
     additions = steps.withColumn("window_start", F.explode(starts)).drop("step")
     return (
         totals.drop("mean_bikes")

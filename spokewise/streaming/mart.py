@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.clock import WINDOW, floor_to
-from spokewise.operators.latest import latest
+from spokewise.operators.latest import merge_latest
 from spokewise.plans.mart import FEED_RECENCY
 from spokewise.schemas import STATION_COLUMNS
 from spokewise.session import work_folder
@@ -49,7 +49,7 @@ def maintain_mart(
         if rows.isEmpty():
             return
         arrived = rows.withColumn("window_start", floor_to("last_updated", WINDOW))
-        merged = latest(mart.before(batch_id).unionByName(arrived), grain.keys, grain.recency)
+        merged = merge_latest(mart.before(batch_id), arrived, grain.keys, grain.recency)
         snapshot.replace(mart.save(merged, batch_id))
 
     take_in(runner, "mart", sources, rejects, merge)

@@ -43,6 +43,14 @@ def test_a_stored_model_predicts_from_the_past_alone(spark, tmp_path, kind, pred
     assert expected[-1][0] == "unseen" and len({value for *_, value in expected}) > 20
 
 
+def test_an_impossible_count_does_not_carry_into_the_forecast(tmp_path):
+    history = [*commuter_history(4, 3), reading(-1, "0", 59, bikes=9_999)]
+    history.append(reading(-2, "0", last_updated=2**63 - 1))
+    hours = hourly_counts(readings(history))
+    model = forecast.train(hours.where(f"hour < {T0}"), str(tmp_path))
+    assert max(rows(forecast.forecast(model, cases_of(hours)), "predicted_bikes")) < (25,)
+
+
 def test_the_risk_report_counts_ties_half():
     scored = [(0.9, True), (0.5, True), (0.5, False), (0.1, False)]
     (report,) = rows(stockout.quality(frame("risk double, ran_empty boolean", scored)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import clock
 from spokewise.operators import latest as latest_module
-from spokewise.operators.latest import contenders, latest, latest_in_windows
+from spokewise.operators.latest import contenders, latest, latest_in_windows, merge_latest
 from spokewise.operators.ranks import lower_median
 from spokewise.operators.time_joins import as_of_join, interval_join
 from spokewise.operators.timeline import Timeline, held_spans, runs, with_neighbours, with_preceding
@@ -50,6 +50,12 @@ def test_calendar_arithmetic_is_utc_also_before_1970():
     ]
 
 
+def test_times_at_the_end_of_the_range_give_nulls_rather_than_errors():
+    ends = frame("s bigint", [(-(2**63),), (2**63 - 1,)])
+    found = ends.select(clock.utc_day("s"), clock.week_start("s") <= F.col("s"))
+    assert rows(found) == [(None, None), (None, True)]
+
+
 def test_the_latest_row_of_a_window_is_taken_whole_and_ties_go_to_the_later_arrival():
     given = [
         reading(1, second=598, bikes=1),
@@ -70,6 +76,15 @@ def test_contenders_include_every_winner_however_keys_share_buckets(monkeypatch,
     assert buckets < 3 or few.count() == 3
 
 
+@pytest.mark.parametrize("buckets", [2, 1 << 20])
+def test_merging_arrivals_gives_the_latest_of_all_rows(monkeypatch, buckets):
+    monkeypatch.setattr(latest_module, "KEY_BUCKETS", buckets)
+    earlier, arrived = frame(EVENT, random_events(9)), frame(EVENT, random_events(10)[295:304])
+    keys = ["key", "value"]
+    merged = merge_latest(latest(earlier, keys, ["time"]), arrived, keys, ["time"])
+    assert rows(merged) == rows(latest(earlier.union(arrived), keys, ["time"]))
+
+
 def test_neighbours_are_those_of_a_window_over_the_whole_key(timeline):
     events, own = frame(EVENT, random_events(2)), F.struct("time", "value")
     plain = events.withColumns(
