@@ -1,8 +1,8 @@
-"""Connected components and greedy transfers on graphs that are split into groups.
+"""Connected components of a graph that is split into groups.
 
-Both are quick when a group's edges fit in one task and slow when every step is a shuffle. So the
-size of each group is measured first. Groups over the limit are shrunk by exact distributed passes
-until they fit, and a task then finishes each group.
+They are quick to find when a group's edges fit in one task, and slow when every step is a shuffle.
+So the size of each group is measured first. Groups over the limit are shrunk by exact distributed
+passes until they fit, and a task then finishes each group.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.operators.shaping import union_all
 from spokewise.session import materialize
 
-EDGES_PER_TASK = 1_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
@@ -43,7 +42,7 @@ def _contracted(edges: DataFrame, hooks: DataFrame, group: Sequence[str]) -> Dat
 
 
 def connected_components(
-    edges: DataFrame, group: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, group: Sequence[str], edges_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Give each `node` at an end (`one`, `other`) of an edge a `component`, unique in its group.
 
@@ -77,57 +76,3 @@ def connected_components(
         resolved = hooks.join(labels.withColumnRenamed("node", "hub"), [*group, "hub"], "left")
         labels = resolved.selectExpr(*group, "node", "coalesce(component, hub) AS component")
     return labels
-
-
-def _unrivalled(edges: DataFrame) -> DataFrame:
-    """The edges that come first at both their ends. No other edge can change what these move."""
-    first = F.min(F.struct("cost", "giver", "taker", F.struct(*edges.columns).alias("edge")))
-    of_givers, of_takers = (
-        edges.groupBy(end).agg(first.alias("first")).select("first.edge.*")
-        for end in ("giver", "taker")
-    )
-    both = of_givers.join(of_takers, ["giver", "taker"], "left_semi")
-    return both.withColumn("amount", F.least("supply", "demand")).drop("supply", "demand")
-
-
-def _remaining(edges: DataFrame, transfers: DataFrame) -> DataFrame:
-    for end, left in (("giver", "supply"), ("taker", "demand")):
-        edges = (
-            edges.join(transfers.select(end, "amount"), end, "left")
-            .withColumn(left, F.expr(f"{left} - coalesce(amount, 0)"))
-            .where(F.col(left) > 0)
-            .drop("amount")
-        )
-    return edges
-
-
-def greedy_transfers(
-    edges: DataFrame, group: Sequence[str], edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """Let each edge, by ascending `cost`, `giver` and `taker`, move as much as both ends allow.
-
-    An edge carries its giver's whole `supply` and its taker's whole `demand`, and each of them
-    belongs to one group. Returns the edges that move something, with their `amount`.
-    """
-
-    def in_order(part: pa.Table) -> pa.Table:
-        part = part.sort_by([(name, "ascending") for name in ("cost", "giver", "taker")])
-        givers, takers = part["giver"].to_pylist(), part["taker"].to_pylist()
-        supply = dict(zip(givers, part["supply"].to_pylist()))
-        demand = dict(zip(takers, part["demand"].to_pylist()))
-        amounts = []
-        for giver, taker in zip(givers, takers):
-            amounts.append(min(supply[giver], demand[taker]))
-            supply[giver] -= amounts[-1]
-            demand[taker] -= amounts[-1]
-        moved = part.append_column("amount", pa.array(amounts, part["supply"].type))
-        return moved.drop_columns(["supply", "demand"]).filter([amount > 0 for amount in amounts])
-
-    edges = materialize(edges.select(*group, "giver", "taker", "cost", "supply", "demand"))
-    transfers = []
-    while largest_group(edges, group) > edges_per_task:
-        transfers.append(materialize(_unrivalled(edges)))
-        edges = materialize(_remaining(edges, transfers[-1]))
-
-    schema = edges.selectExpr(*group, "giver", "taker", "cost", "supply AS amount").schema
-    return union_all([edges.groupBy(*group).applyInArrow(in_order, schema), *transfers])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
-from spokewise.operators.graphs import EDGES_PER_TASK, connected_components
+from spokewise.operators.graphs import ROWS_PER_TASK, connected_components
 
 AXES = ("x", "y", "z")
 CELL = tuple(f"cell_{axis}" for axis in AXES)
@@ -67,12 +67,20 @@ def pairs_within(left: DataFrame, right: DataFrame, group: Sequence[str], radius
     )
 
 
-def crowding(points: DataFrame, group: Sequence[str], radii: Sequence[int]) -> dict[int, int]:
-    """For each radius, the most points that `pairs_within` would find in a single cell."""
+def expected_pairs(
+    left: DataFrame, right: DataFrame, group: Sequence[str], radii: Sequence[int]
+) -> dict[int, float]:
+    """For each radius, about how many `pairs_within` the fullest group has, by cell counts."""
     sides = {radius: 2 * (radius + 1) for radius in radii}
-    cells = _at_every_side(_in_space(points), sides.values())
-    counts = cells.groupBy("side", *group, *CELL).count()
-    most = dict(counts.groupBy("side").agg(F.max("count")).collect())
+    both = left.withColumn("is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    per_group = (
+        _at_every_side(_in_space(both), sides.values())
+        .groupBy("side", *group, *CELL)
+        .agg(F.expr("double(count(is_left)) * count_if(is_left IS NULL) AS pairs"))
+        .groupBy("side", *group)
+        .agg(F.sum("pairs").alias("pairs"))
+    )
+    most = dict(per_group.groupBy("side").agg(F.max("pairs")).collect())
     return {radius: most.get(side, 0) for radius, side in sides.items()}
 
 
@@ -127,7 +135,7 @@ def with_nearest(
 
 
 def with_linked_group(
-    points: DataFrame, group: Sequence[str], radius: int, edges_per_task: int = EDGES_PER_TASK
+    points: DataFrame, group: Sequence[str], radius: int, edges_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Add a `component`, shared by the points of a group that hops of up to `radius` connect.
 

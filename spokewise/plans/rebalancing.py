@@ -3,116 +3,57 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spokewise.operators.graphs import EDGES_PER_TASK, greedy_transfers
-from spokewise.operators.proximity import POSITION, crowding, pairs_within
+from spokewise.operators.graphs import ROWS_PER_TASK
+from spokewise.operators.proximity import POSITION, expected_pairs, pairs_within
 from spokewise.operators.shaping import union_all
-from spokewise.operators.time_joins import as_of_join
-from spokewise.operators.timeline import Timeline, with_preceding
+from spokewise.operators.transfers import greedy_transfers, left_after
 from spokewise.plans.geography import located_stations
 from spokewise.plans.readings import COUNTS_ARE_SOUND
 from spokewise.session import materialize
 from spokewise.sources.tables import read_readings
 
 NETWORK = ["network_id"]
-SPOT = [*NETWORK, *POSITION]
 
 # The last is the longest move proposed; the others are stages on the way there.
-RADII_M = (0, 8, 30, 125, 500, 2_000)
-
-# Up to this many stations in a grid cell, listing their pairs is cheaper than another stage.
-STATIONS_PER_CELL = 500
+RADII_M = (0, 4, 15, 60, 125, 250, 500, 1_000, 2_000)
 
 
 def _unbalanced(stations: DataFrame) -> DataFrame:
-    """Working stations with their `excess` of bikes over half full; a need is negative."""
-    excess = "bikes_available - (bigint(bikes_available) + docks_available) DIV 2 AS excess"
+    """Working stations that are not half full, in one queue per position for givers and takers."""
+    excess = "bikes_available - (bigint(bikes_available) + docks_available) DIV 2"
     working = stations.where(f"{COUNTS_ARE_SOUND} AND is_renting AND is_returning")
-    return working.selectExpr("station_id", *SPOT, excess).where("excess != 0")
-
-
-def _after(unbalanced: DataFrame, moves: DataFrame) -> DataFrame:
-    changes = (
-        moves.selectExpr("stack(2, giver, -amount, taker, amount) AS (station_id, change)")
-        .groupBy("station_id")
-        .agg(F.sum("change").alias("change"))
-    )
-    return materialize(
-        unbalanced.join(changes, "station_id", "left")
-        .selectExpr("station_id", *SPOT, "excess + coalesce(change, 0) AS excess")
-        .where("excess != 0")
-    )
-
-
-def _moves_within(unbalanced: DataFrame, radius: int, edges_per_task: int) -> DataFrame:
-    givers, takers = unbalanced.where("excess > 0"), unbalanced.where("excess < 0")
-    edges = pairs_within(givers, takers, NETWORK, radius).selectExpr(
+    return working.where(f"{excess} != 0").selectExpr(
         *NETWORK,
-        "one.station_id AS giver",
-        "other.station_id AS taker",
-        "distance_m AS cost",
-        "one.excess AS supply",
-        "-other.excess AS demand",
-    )
-    return greedy_transfers(edges, NETWORK, edges_per_task)
-
-
-def _moves_on_the_spot(unbalanced: DataFrame) -> DataFrame:
-    """The moves among stations that report one and the same position, without listing pairs.
-
-    At equal distance ids decide, so spare bikes and needs form two queues. Laid end to end, a giver
-    hands a taker as many bikes as their stretches overlap, and of two overlapping stretches one
-    starts within the other. Spots that are 0 metres from another spot are left to the next stage.
-    """
-    spots = unbalanced.select(*SPOT).distinct()
-    touching = pairs_within(spots, spots, NETWORK, 0).where("one != other").select("one.*")
-    queued = unbalanced.join(touching, SPOT, "left_anti").select(
-        F.struct(*SPOT).alias("spot"),
-        "station_id",
-        F.expr("excess > 0 AS gives"),
-        F.abs("excess").alias("bikes"),
-    )
-    queues = Timeline(["spot", "gives"], ["station_id"], F.substring("station_id", 1, 3))
-    stretches = materialize(
-        with_preceding(queued, queues, "start", F.sum, F.col("bikes"))
-        .fillna(0, ["start"])
-        .withColumn("stop", F.expr("start + bikes"))
-    )
-    givers, takers = stretches.where("gives"), stretches.where("NOT gives")
-    overlaps = as_of_join(givers, takers, "spot", "start").unionByName(
-        as_of_join(takers, givers, "spot", "start").where("partner.start < start")
-    )
-    return overlaps.where("partner.stop > start").selectExpr(
-        "spot.network_id",
-        "if(gives, station_id, partner.station_id) AS giver",
-        "if(gives, partner.station_id, station_id) AS taker",
-        "0L AS cost",
-        "least(stop, partner.stop) - start AS amount",
+        *POSITION,
+        "station_id AS member",
+        f"abs({excess}) AS amount",
+        f"{excess} > 0 AS gives",
+        f"concat_ws(' ', latitude, longitude, {excess} > 0) AS queue",
     )
 
 
 def plan_moves(
-    stations: DataFrame,
-    radii: Sequence[int] = RADII_M,
-    stations_per_cell: int = STATIONS_PER_CELL,
-    edges_per_task: int = EDGES_PER_TASK,
+    stations: DataFrame, radii: Sequence[int] = RADII_M, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Move spare bikes to stations of the same network that lack them, closest pairs first.
 
     Short moves are settled before any longer one, so the radius can grow in stages, each over the
-    stations that are still unbalanced. The first stage is the widest at which no cell is crowded,
-    which for ordinary networks is the only one. The limits affect the work, never the plan.
+    stations that are still unbalanced. A stage is as wide as its number of pairs allows, and for
+    ordinary networks there is only one. The limits affect the work, never the plan.
     """
-    unbalanced, moves = _unbalanced(stations), []
-    most_in_cell = crowding(unbalanced, NETWORK, radii)
-    roomy = [radius for radius in radii if most_in_cell[radius] <= stations_per_cell]
-    if not roomy:
-        moves.append(materialize(_moves_on_the_spot(unbalanced)))
-    for radius in radii:
-        if radius >= max(roomy, default=0):
-            unbalanced = _after(unbalanced, moves[-1]) if moves else unbalanced
-            moves.append(materialize(_moves_within(unbalanced, radius, edges_per_task)))
+    waiting, moves = _unbalanced(stations), []
+    while radii:
+        waiting = left_after(waiting, moves[-1]) if moves else waiting
+        spots = waiting.drop("member", "amount").distinct()
+        giving, taking = spots.where("gives"), spots.where("NOT gives")
+        pairs = expected_pairs(giving, taking, NETWORK, radii)
+        radius = max((r for r in radii if 2 * pairs[r] <= rows_per_task), default=min(radii))
+        links = pairs_within(giving, taking, NETWORK, radius).selectExpr(
+            *NETWORK, "one.queue AS giving", "other.queue AS taking", "distance_m AS cost"
+        )
+        moves.append(materialize(greedy_transfers(waiting, links, NETWORK, rows_per_task)))
+        radii = [wider for wider in radii if wider > radius]
     return union_all(moves).selectExpr(
         *NETWORK,
         "giver AS from_station_id",

@@ -62,15 +62,27 @@ def test_long_chains_are_joined_up_without_fitting_in_a_task():
     assert groups_of(found) == {frozenset(range(400)), frozenset(range(400, 1_000))}
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"edges_per_task": 150}, {"stations_per_cell": 1, "radii": (0, 100, 2_000)}],
-    ids=["at once", "distributed", "in stages"],
-)
-def test_moves_are_those_of_the_sequential_greedy_plan(limits):
-    stations = scattered_stations(90, seed=3)
-    stations += [reading(n, f"depot-{n}", bikes=3 * n, latitude=48.26) for n in range(9)]
-    assert rows(plan_moves(readings(stations), **limits)) == brute_force.moves(stations)
+def stations_and_depots(count: int) -> list[dict]:
+    """Scattered stations, and three crowded depots of which two are equally far from the third."""
+    draw, stations = Random(4), scattered_stations(count, seed=3)
+    for number in range(30):
+        north = number % 3 - 1
+        bikes = draw.randrange(9) if north else draw.randrange(12, 40)
+        stations.append(reading(number, f"d{number}", bikes=bikes, latitude=30 + north / 1_000))
+    return stations
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 400], ids=["at once", "in stages"])
+def test_moves_are_those_of_the_sequential_greedy_plan(rows_per_task):
+    stations = stations_and_depots(300)
+    found = plan_moves(readings(stations), rows_per_task=rows_per_task)
+    assert rows(found) == brute_force.moves(stations)
+
+
+def test_moves_stay_the_same_when_a_network_does_not_fit_in_a_task():
+    stations = stations_and_depots(60)
+    found = plan_moves(readings(stations), radii=[2_000], rows_per_task=45)
+    assert rows(found) == brute_force.moves(stations)
 
 
 def test_ids_are_one_station_through_a_chain_of_close_namesakes():
