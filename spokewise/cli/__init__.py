@@ -5,14 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from spokewise.cli import batch, streams
+from spokewise.cli import batch, models, streams
 from spokewise.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spokewise", description="Spark jobs for bike-share feeds.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for command in (*streams.commands, *batch.commands):
+    for command in (*streams.commands, *batch.commands, *models.commands):
         command.add_to(subparsers)
     return parser
 
@@ -20,5 +20,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 0 on success, 1 if a check failed, and 2 for wrong usage."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(f"spokewise-{options.command}")
+    name, settings = f"spokewise-{options.command}", dict(options.conf)
+    spark = SparkSession.getActiveSession() or build_session(name, settings=settings)
     return options.run(spark, options) or 0

@@ -20,6 +20,7 @@ from spokewise.cli.commands import (
     option,
     report_probes,
     sources,
+    stored_readings,
 )
 from spokewise.feeds.catalog import labelled, parse_feeds
 from spokewise.feeds.strict import station_rows
@@ -43,10 +44,6 @@ def _feeds(spark: SparkSession, options: Namespace) -> dict[str, DataFrame]:
     return {feed: FolderTopic(path).read(spark) for feed, path in options.source}
 
 
-def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.READING).parquet(options.readings)
-
-
 @commands.add(
     option("snapshot", "a CSV file, a folder of them, or a folder of versions"),
     METRICS,
@@ -131,13 +128,13 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 def publish_snapshot(spark: SparkSession, options: Namespace) -> None:
     """Publish every station's latest reading as a new version of a CSV snapshot."""
     snapshot = CsvSnapshot(spark, options.snapshot, options.single_file)
-    mart.publish_latest(_readings(spark, options), snapshot)
+    mart.publish_latest(stored_readings(spark, options), snapshot)
 
 
 @commands.add(READINGS, OUTPUT)
 def export_messages(spark: SparkSession, options: Namespace) -> None:
     """Write readings as flat JSON messages, one per line and sorted by station."""
-    mart.export_messages(_readings(spark, options), Versions(spark, options.output))
+    mart.export_messages(stored_readings(spark, options), Versions(spark, options.output))
 
 
 @commands.add(

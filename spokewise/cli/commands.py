@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise import schemas
 from spokewise.plans.monitoring import read_job_flow_id
 from spokewise.plans.probes import worth_reporting
 
@@ -27,7 +28,7 @@ class Command:
         parser = subparsers.add_parser(name, help=description.splitlines()[0])
         parser.description = description
         parser.set_defaults(run=self.run)
-        for add_option in self.options:
+        for add_option in (*self.options, CONF):
             add_option(parser)
 
 
@@ -61,13 +62,18 @@ def topic(name: str, meaning: str) -> Option:
     return option(name, meaning, required=True, type=_not_blank, metavar="TOPIC")
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError("expected a name, an equals sign and a value")
+    return name, value
+
+
 def sources(meaning: str, feeds: Sequence[str] | None = None) -> Option:
     """`--source FEED=ADDRESS`, once for each feed. Without `feeds`, any name is allowed."""
 
     def named_address(text: str) -> tuple[str, str]:
-        feed, _, address = text.partition("=")
-        if not feed or not address:
-            raise argparse.ArgumentTypeError("expected FEED=ADDRESS")
+        feed, address = _assignment(text)
         if feeds and feed not in feeds:
             raise argparse.ArgumentTypeError(f"the feed must be one of {', '.join(feeds)}")
         return feed, address
@@ -76,6 +82,7 @@ def sources(meaning: str, feeds: Sequence[str] | None = None) -> Option:
     return option("--source", f"{meaning}; may be repeated", type=named_address, **details)
 
 
+CONF = option("--conf", "a Spark setting KEY=VALUE", action="append", type=_assignment, default=[])
 REJECTS = folder("--rejects", "the table that rejected messages are added to")
 SNAPSHOT = folder("--snapshot", "where the versions of the CSV snapshot are published")
 SINGLE_FILE = option("--single-file", "write each snapshot as one file", action="store_true")
@@ -91,6 +98,10 @@ def job_flow_id(spark: SparkSession, options: argparse.Namespace) -> str:
     return spark.sparkContext.applicationId
 
 
+def stored_readings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schemas.READING).parquet(options.readings)
+
+
 def report_probes(results: DataFrame) -> int:
     """Print the age and the failures among one snapshot's seven probes; 1 if any failed."""
     reported = worth_reporting(results).collect()

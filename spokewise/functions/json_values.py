@@ -20,7 +20,8 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
-_LIKE_OTHER_JSON = r"\A(?:[\[{]|(?:true|false|-?[0-9.]++(?:[eE][-+]?[0-9]++)?|.{0,2}Infinity.?)\z)"
+# An array, object, flag or number as text. A number too large for a double comes as "Infinity".
+_LIKE_OTHER_JSON = r'\A(?:[\[{]|(?:true|false|-?[\d.]++(?:[eE][-+]?\d++)?|"?-?Infinity"?)\z)'
 
 
 def type_tag(value: Column) -> Column:

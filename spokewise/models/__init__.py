@@ -1 +1,5 @@
-"""Models learned from the reading history. Each is stored in a folder and can be applied again."""
+"""Models learned from the reading history.
+
+The modules `forecast`, `stockout`, `usage` and `faults` each have `learn(readings, folder)`, which
+stores a model, and `apply(readings, folder)`, which uses the stored model on any readings.
+"""

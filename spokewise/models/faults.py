@@ -107,6 +107,16 @@ def fault_scores(signals: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
+def learn(readings: DataFrame, folder: str) -> None:
+    Versions(readings.sparkSession, folder).store(learn_norms(daily_signals(readings)))
+
+
+def apply(readings: DataFrame, folder: str) -> DataFrame:
+    spark = readings.sparkSession
+    norms = spark.read.parquet(Versions(spark, folder).current() or folder)
+    return fault_scores(daily_signals(readings), norms)
+
+
 def faulty_station_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the norms of the whole history, and score each of its station-days."""
     signals = materialize(daily_signals(read_readings(spark, data_dir)))

@@ -10,7 +10,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.models.next_hour import DEFAULT_TRAINING_END, NextHourModel, cases_of, hourly_counts
+from spokewise.models.next_hour import (
+    DEFAULT_TRAINING_END,
+    NextHourModel,
+    cases_of,
+    hourly_counts,
+    upcoming_cases,
+)
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.versions import Versions
 from spokewise.sources.tables import read_readings
@@ -51,6 +57,15 @@ def forecast(model: NextHourModel, cases: DataFrame) -> DataFrame:
     )
 
 
+def learn(readings: DataFrame, folder: str) -> None:
+    train(materialize(hourly_counts(readings)), folder)
+
+
+def apply(readings: DataFrame, folder: str) -> DataFrame:
+    """Forecast the coming hour of each station."""
+    return forecast(load(readings.sparkSession, folder), upcoming_cases(readings))
+
+
 def errors(forecasts: DataFrame) -> DataFrame:
     """The root mean squared error of the forecasts, beside that of assuming no change."""
     return forecasts.selectExpr(

@@ -59,6 +59,11 @@ def cases_of(hours: DataFrame) -> DataFrame:
     )
 
 
+def upcoming_cases(readings: DataFrame) -> DataFrame:
+    """For each station, the case of the hour after the last in which it reported."""
+    return cases_of(latest(hourly_counts(readings), ["station_id"], ["hour"]))
+
+
 def habits_of(hours: DataFrame) -> DataFrame:
     """Per station, its mean count, how often it is empty, and both summed by hour of day."""
     by_hour = hours.groupBy("station_id", hour_of_day("hour").alias("hour_of_day")).agg(

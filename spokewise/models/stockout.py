@@ -6,7 +6,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.models.next_hour import DEFAULT_TRAINING_END, NextHourModel, cases_of, hourly_counts
+from spokewise.models.next_hour import (
+    DEFAULT_TRAINING_END,
+    NextHourModel,
+    cases_of,
+    hourly_counts,
+    upcoming_cases,
+)
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.versions import Versions
 from spokewise.sources.tables import read_readings
@@ -45,6 +51,15 @@ def risks(model: NextHourModel, cases: DataFrame) -> DataFrame:
     )
 
 
+def learn(readings: DataFrame, folder: str) -> None:
+    train(materialize(hourly_counts(readings)), folder)
+
+
+def apply(readings: DataFrame, folder: str) -> DataFrame:
+    """The risk for the coming hour of each station that still has bikes."""
+    return risks(load(readings.sparkSession, folder), upcoming_cases(readings))
+
+
 def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean squared error beside the best constant's."""
     steps = scored.groupBy(F.floor(F.col("risk") * RISK_STEPS).alias("step")).agg(

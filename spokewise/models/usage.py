@@ -52,7 +52,7 @@ def _distance(profile: Column | str, other: Column | str) -> Column:
 
 
 def _best_fit(vectors: DataFrame, kinds: int) -> KMeansModel:
-    """The tightest of several k-means fits. One in five starts spends a cluster on an outlier."""
+    """The tightest of several k-means fits. A single start may spend a cluster on an outlier."""
     # The block solver fails when there are fewer distinct profiles than clusters.
     k_means = KMeans(predictionCol="cluster", k=kinds, maxIter=100, solver="row")
     with ThreadPoolExecutor(STARTS) as pool:
@@ -95,6 +95,14 @@ def assign_kinds(rhythms: DataFrame, model: Versions) -> DataFrame:
     )
 
 
+def learn(readings: DataFrame, folder: str) -> None:
+    learn_kinds(daily_rhythms(readings), Versions(readings.sparkSession, folder))
+
+
+def apply(readings: DataFrame, folder: str) -> DataFrame:
+    return assign_kinds(daily_rhythms(readings), Versions(readings.sparkSession, folder))
+
+
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the stations of the history into four kinds."""
     model = Versions(spark, work_folder(spark, "usage-kinds"))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import storage
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# These take effect only when Spark starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,6 +19,14 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has set them.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A message may be 200 KB long, so Spark's usual batches could take a gigabyte in each task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+}
+
 
 def build_session(
     app_name: str = "spokewise",
@@ -29,11 +37,19 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in still_unset(spark, SESSION_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

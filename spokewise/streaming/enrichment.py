@@ -14,12 +14,7 @@ from spokewise.feeds.strict import station_rows
 from spokewise.functions.clock import floor_to
 from spokewise.operators.latest import drop_older, latest
 from spokewise.operators.shaping import union_all
-from spokewise.plans.enrichment import (
-    INFORMATION_REACH,
-    PAIR_COLUMNS,
-    STATUS_NAMES,
-    pair_with_information,
-)
+from spokewise.plans.enrichment import INFORMATION_REACH, PAIR_COLUMNS, pair_with_information
 from spokewise.schemas import PLACE_COLUMNS, PUBLISHED_COLUMNS, STATE_COLUMNS
 from spokewise.session import work_folder
 from spokewise.sinks.batches import BatchLog, CarriedTable
@@ -36,6 +31,9 @@ PAIR_RECENCY = (
     "info_pos",
 )
 
+# The store in which a streaming join holds its left rows, and notes which have found a partner.
+_HELD_STATUS_ROWS = "left-keyWithIndexToValue"
+
 
 def worth_joining(rows: DataFrame) -> DataFrame:
     """The status and information rows of a batch that can be part of a station's latest pair.
@@ -116,9 +114,8 @@ class PairTable:
         settled = self.settled()
         if not storage.holds_data(self.spark, f"{self.checkpoint}/commits"):
             return settled
-        state = self.spark.read.format("statestore").option("joinSide", "left")
-        held = state.load(self.checkpoint).select("value.*")
-        waiting = held.join(settled, list(STATUS_NAMES.values()), "left_anti")
+        held = self.spark.read.load(self.checkpoint, "statestore", storeName=_HELD_STATUS_ROWS)
+        waiting = held.select("value.*").where("NOT matched")
         return union_all([settled, waiting]).select(*PAIR_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise import storage
-from spokewise.session import is_local, overridden
+from spokewise.session import is_local, overridden, still_unset
 from spokewise.sinks.metrics import UNKNOWN_JOB_FLOW, MetricsTable
 from spokewise.streaming.progress import ProgressRecorder
 
@@ -39,7 +39,7 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     defaults = {} if is_local(spark) else CLUSTER_DEFAULTS
     if storage.scheme(spark, checkpoint) == "file":
         defaults = defaults | LOCAL_DISK_DEFAULTS
-    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    settings = still_unset(spark, defaults)
     if is_local(spark):
         # Every state partition is a file in each batch, and Spark never merges small ones.
         partitions = min(int(spark.conf.get(PARTITIONS)), spark.sparkContext.defaultParallelism)

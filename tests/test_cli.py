@@ -86,6 +86,15 @@ def test_the_chain_resumes_and_its_archive_serves_the_batch_jobs(spark, tmp_path
     assert rows(history, *schemas.STATION_COLUMNS) == rows(on_the_coast)
 
 
+@pytest.mark.parametrize("kind", ["forecast", "stockout", "usage", "faults"])
+def test_a_learned_model_applies_to_unseen_stations(spark, tmp_path, command, folders, kind):
+    known, new = (f"{folders[data]}/station_readings.parquet" for data in ("odd", "sample"))
+    assert command(f"learn {kind} --readings {known} --model ~/model") == 0
+    assert command(f"apply {kind} --readings {new} --model ~/model --output ~/out") == 0
+    results = spark.read.parquet(f"{tmp_path}/out/version=0")
+    assert results.dropna(subset=results.columns[-1:]).select("station_id").distinct().count() > 100
+
+
 # In these command lines, `@` stands for a data folder.
 STATUS_AND_INFO = "--status @/status_messages.parquet --info @/info_messages.parquet"
 FLAT, COAST = "@/flat_messages.parquet", "@/coast_messages.parquet"

@@ -79,6 +79,8 @@ def test_the_first_reason_that_applies_is_given():
         text.replace('"stations"', '"Stations"'): "no_station_list",
         text.replace('"8"', "8"): "bad_field",
         text.replace("48.25", "1e999"): "bad_field",
+        text.replace('"Mill Quay"', "-1e999"): "bad_field",
+        text.replace("Mill Quay", "1066"): None,
         json.dumps(information_message(0)).replace('"last_updated"', '"time"'): "bad_field",
         json.dumps(information_message(0)): None,
         f"\n {text} \n": None,
