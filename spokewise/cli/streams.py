@@ -89,12 +89,17 @@ def enrich(spark: SparkSession, options: Namespace) -> None:
         enrich_stations(runner, status, information, output, options.rejects)
 
 
-@commands.add(*_feed_topics("status", "info"), TABLE, *STREAM)
+@commands.add(
+    *_feed_topics("status", "info"),
+    TABLE,
+    option("--lanes", "tasks to share each station's rows of one moment", type=int, default=1),
+    *STREAM,
+)
 def pair_status(spark: SparkSession, options: Namespace) -> None:
     """Append every status row to a table, with its information partners or without any."""
     status, information = _topics(options, "status", "info").values()
     with _runner(spark, options) as runner:
-        pair_all_status(runner, status, information, options.table)
+        pair_all_status(runner, status, information, options.table, options.lanes)
 
 
 @commands.add(

@@ -25,6 +25,7 @@ def interval_join(
     reach: int,
     how: str = "inner",
     lateness: tuple[int, int] = (0, 0),
+    lanes: int = 1,
 ) -> DataFrame:
     """Pair each left row with the right rows of its key from 0 to `reach` seconds before it.
 
@@ -34,6 +35,9 @@ def interval_join(
 
     For streams, `lateness` gives the seconds by which left and right rows may be late. Spark
     forgets a row once no partner can arrive within these allowances.
+
+    Spark splits a crowded slot of a table by itself. It does not for a stream; there, `lanes`
+    deals the left rows of every slot out to that many tasks, which each get all its right rows.
     """
     width = reach + 1
     left = left.withColumn("_slot", _scattered_if_unkeyed(left, key, floor_to(left_time, width)))
@@ -42,6 +46,10 @@ def interval_join(
     # IS TRUE keeps Spark from trying to derive a stream's state bound from these plain integers.
     in_reach = f"({left_time} - {right_time} BETWEEN 0 AND {reach}) IS TRUE"
     condition = f"{key} = _key AND _slot = _served AND {in_reach}"
+    if lanes > 1:
+        left = left.withColumn("_lane", F.pmod(F.hash(*left.columns), F.lit(lanes)))
+        right = right.withColumn("_any_lane", F.explode(F.lit(list(range(lanes)))))
+        condition += " AND _lane = _any_lane"
     if left.isStreaming:
         left = left.withColumn("_left_at", event_time(left_time))
         left = left.withWatermark("_left_at", f"{lateness[0]} seconds 1 millisecond")
@@ -54,7 +62,7 @@ def interval_join(
         # Rows exploded from compressed text are far larger than Spark's estimate of them.
         right = right.hint("merge")
     joined = left.join(right, F.expr(condition), how)
-    return joined.drop("_key", "_slot", "_served", "_left_at", "_right_at")
+    return joined.drop("_key", "_slot", "_served", "_lane", "_any_lane", "_left_at", "_right_at")
 
 
 def as_of_join(

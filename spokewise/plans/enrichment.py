@@ -45,7 +45,7 @@ def named(information: DataFrame) -> DataFrame:
 
 
 def pair_with_information(
-    status: DataFrame, information: DataFrame, how: str = "inner"
+    status: DataFrame, information: DataFrame, how: str = "inner", lanes: int = 1
 ) -> DataFrame:
     """Pair status rows with their station's information of the 90 seconds before them.
 
@@ -60,6 +60,7 @@ def pair_with_information(
         reach=INFORMATION_REACH,
         how=how,
         lateness=(STATUS_LATENESS, INFORMATION_LATENESS),
+        lanes=lanes,
     )
     return pairs.select(*PAIR_COLUMNS)
 

@@ -120,14 +120,18 @@ class PairTable:
 
 
 def pair_all_status(
-    runner: StreamRunner, status: Topic, information: Topic, table: str
+    runner: StreamRunner, status: Topic, information: Topic, table: str, lanes: int = 1
 ) -> PairTable:
-    """Append every status row to `table`: once per information partner, or once without any."""
+    """Append every status row to `table`: once per information partner, or once without any.
+
+    A busy station spreads over the tasks by time. Where a stuck source floods single seconds, set
+    more `lanes`; the number must stay the same when the stream resumes.
+    """
     status_rows, information_rows = (
         station_rows(parse_feeds({feed: topic.subscribe(runner.spark)}), "record_id")
         for feed, topic in (("status", status), ("info", information))
     )
-    pairs = pair_with_information(status_rows, information_rows, how="left")
+    pairs = pair_with_information(status_rows, information_rows, how="left", lanes=lanes)
     writer = pairs.writeStream.format("parquet").option("path", table)
     runner.start("status-pairs", writer, appends_to=[table])
     return PairTable(runner.spark, table, runner.folder("status-pairs", "checkpoint"), pairs.schema)

@@ -136,16 +136,16 @@ def test_lower_median_is_exact_within_and_across_blocks():
     assert dict(rows(found)) == {key: median_low(group) for key, group in values.items()}
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_interval_join_finds_all_pairs_from_0_to_90_seconds_apart(how):
+@pytest.mark.parametrize(("how", "lanes"), [("inner", 1), ("left", 1), ("left", 3)])
+def test_interval_join_finds_all_pairs_from_0_to_90_seconds_apart(how, lanes):
     left = [*random_events(6), (None, 5, 1), *(("edge", time, 1) for time in (-1, 0, 90, 91))]
     right = [(key, time) for key, time, _ in random_events(7)[::9]] + [(None, 5), ("edge", 0)] * 2
     expected = []
     for key, time, value in left:
         times = [t for k, t in right if key is not None and k == key and 0 <= time - t <= 90]
         expected += [(key, time, value, t) for t in times or [None] * (how == "left")]
-    partners = frame("key string, since bigint", right)
-    found = interval_join(frame(EVENT, left), partners, "key", "time", "since", 90, how)
+    sides = (frame(EVENT, left), frame("key string, since bigint", right))
+    found = interval_join(*sides, "key", "time", "since", 90, how, lanes=lanes)
     assert rows(found) == rows(frame(f"{EVENT}, since bigint", expected))
 
 

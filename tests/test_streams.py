@@ -182,7 +182,7 @@ def test_the_outer_join_settles_a_row_only_when_no_partner_can_come(tmp_path, ru
     information = Producer(tmp_path / "information")
 
     def partners():
-        pairs = run(pair_all_status, status.topic, information.topic, table)
+        pairs = run(pair_all_status, status.topic, information.topic, table, lanes=3)
         views = (pairs.settled(), pairs.read())
         return [rows(view, "station_id", "info_record_id") for view in views]
 
