@@ -1,7 +1,7 @@
 """Commands that run once over stored data."""
 
 import time
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,8 +147,16 @@ def upsert(spark: SparkSession, options: Namespace) -> None:
     mart.StationTable(spark, options.table).merge(changes, mart.FEED_RECENCY)
 
 
+def _query_name(parser: ArgumentParser) -> None:
+    """The query to run. The help lists them all, each with the first line of its docstring."""
+    parser.add_argument("name", choices=queries.__all__, metavar="NAME", help="one of those below")
+    summaries = (getattr(queries, name).__doc__.splitlines()[0] for name in queries.__all__)
+    parser.epilog = "\n".join(map("{}\n    {}".format, queries.__all__, summaries))
+    parser.formatter_class = RawDescriptionHelpFormatter
+
+
 @commands.add(
-    option("name", f"one of {', '.join(queries.__all__)}", choices=queries.__all__, metavar="NAME"),
+    _query_name,
     folder("--data", "the folder of the stored tables"),
     option("--output", "a new folder for the result; without it, some rows are shown"),
 )

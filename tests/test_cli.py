@@ -1,8 +1,11 @@
 """The commands, their output and their exit status. Broken messages are made up."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from spokewise import schemas
+from spokewise import queries, schemas
 from spokewise.cli import main
 from spokewise.plans.archive import history_table
 from spokewise.sinks.metrics import MetricsTable
@@ -43,6 +46,14 @@ def test_wrong_usage_starts_nothing(tmp_path, command, line):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_help_and_the_catalogue_describe_every_query(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        command("query --help")
+    assert re.findall(r"^(\w+)\n    \S", capsys.readouterr().out, re.MULTILINE) == queries.__all__
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(queries.__all__) <= set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE))
+
+
 def test_check_reports_the_age_and_fails_only_if_a_probe_does(spark, tmp_path, command, capsys):
     (tmp_path / "mart.csv").write_text(f"{CSV_HEADER}\n1,2,true,true,{T0},7,Pier,1.5,2.5\n")
     (tmp_path / "job.json").write_text('{"jobFlowId": "j-1"}')
