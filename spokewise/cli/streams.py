@@ -19,6 +19,7 @@ from spokewise.cli.commands import (
     sources,
     topic,
 )
+from spokewise.plans.enrichment import LATENESS
 from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sources.deliveries import follow_readings
 from spokewise.sources.tables import CITY_FEEDS, POLLED_FEEDS
@@ -44,6 +45,14 @@ STREAM = (
 TABLE = folder("--table", "the table to write")
 REPLAY = option("--replay", "file messages under the day they were received", action="store_true")
 FORGET_AFTER = option("--forget-after", "how long to remember rows, such as '2 days'")
+ALLOWANCES = option(
+    "--lateness",
+    "the seconds by which rows of each feed may be late; by default %(default)s",
+    nargs=2,
+    type=int,
+    default=LATENESS,
+    metavar=("STATUS", "INFO"),
+)
 
 
 def _feed_topics(*feeds: str):
@@ -80,18 +89,23 @@ def archive(spark: SparkSession, options: Namespace) -> None:
 
 
 @commands.add(
-    *_feed_topics("status", "info"), topic("--output", "where to publish"), REJECTS, *STREAM
+    *_feed_topics("status", "info"),
+    topic("--output", "where to publish"),
+    REJECTS,
+    ALLOWANCES,
+    *STREAM,
 )
 def enrich(spark: SparkSession, options: Namespace) -> None:
     """Join status with information, and publish each station's latest row as JSON."""
     status, information, output = _topics(options, "status", "info", "output").values()
     with _runner(spark, options) as runner:
-        enrich_stations(runner, status, information, output, options.rejects)
+        enrich_stations(runner, status, information, output, options.rejects, options.lateness)
 
 
 @commands.add(
     *_feed_topics("status", "info"),
     TABLE,
+    ALLOWANCES,
     option("--lanes", "tasks to share each station's rows of one moment", type=int, default=1),
     *STREAM,
 )
@@ -99,7 +113,7 @@ def pair_status(spark: SparkSession, options: Namespace) -> None:
     """Append every status row to a table, with its information partners or without any."""
     status, information = _topics(options, "status", "info").values()
     with _runner(spark, options) as runner:
-        pair_all_status(runner, status, information, options.table, options.lanes)
+        pair_all_status(runner, status, information, options.table, options.lateness, options.lanes)
 
 
 @commands.add(

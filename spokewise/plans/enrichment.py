@@ -18,10 +18,10 @@ from spokewise.sources.tables import read_feeds
 
 # Information is polled once a minute and describes the status of the 90 seconds after it.
 INFORMATION_REACH = 90
-STATUS_LATENESS = 30
-INFORMATION_LATENESS = 90
 
-TRIAL_ALLOWANCES = (10, STATUS_LATENESS, INFORMATION_LATENESS, 300, 600, 1_800)
+# The seconds by which live status and live information may be late.
+LATENESS = (30, 90)
+TRIAL_ALLOWANCES = (10, *LATENESS, 300, 600, 1_800)
 
 PAIR_COLUMNS = (
     "status_record_id",
@@ -45,11 +45,15 @@ def named(information: DataFrame) -> DataFrame:
 
 
 def pair_with_information(
-    status: DataFrame, information: DataFrame, how: str = "inner", lanes: int = 1
+    status: DataFrame,
+    information: DataFrame,
+    how: str = "inner",
+    lateness: tuple[int, int] = LATENESS,
+    lanes: int = 1,
 ) -> DataFrame:
     """Pair status rows with their station's information of the 90 seconds before them.
 
-    Works on tables and on streams, where status may be 30 seconds late and information 90.
+    Works on tables and on streams. `lateness` and `lanes` matter for streams only.
     """
     pairs = interval_join(
         status.withColumnsRenamed(STATUS_NAMES),
@@ -59,7 +63,7 @@ def pair_with_information(
         right_time="info_last_updated",
         reach=INFORMATION_REACH,
         how=how,
-        lateness=(STATUS_LATENESS, INFORMATION_LATENESS),
+        lateness=lateness,
         lanes=lanes,
     )
     return pairs.select(*PAIR_COLUMNS)

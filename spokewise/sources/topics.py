@@ -1,8 +1,9 @@
 """Message topics, on a Kafka broker or in a folder. Jobs read and write both alike."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,32 +38,33 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
+    """A topic on a broker. Needs Spark's `spark-sql-kafka-0-10` package on the class path.
+
+    A new subscriber starts at the topic's end. `options` for the connector have the last word.
+    """
 
     servers: str
     name: str
     security_protocol: str = "PLAINTEXT"
-    starting_offsets: str = "latest"
-    messages_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def _connection(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.security.protocol": self.security_protocol,
+            **self.options,
         }
 
     def read_options(self, skip_expired: bool = False) -> dict[str, str]:
-        limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
         return {
-            **self._connection(),
-            **(limit if self.messages_per_batch else {}),
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "latest",
             "failOnDataLoss": str(not skip_expired).lower(),
+            **self._connection(),
         }
 
     def write_options(self) -> dict[str, str]:
-        return {**self._connection(), "topic": self.name}
+        return {"topic": self.name, **self._connection()}
 
     @staticmethod
     def decode(records: DataFrame) -> DataFrame:
@@ -145,6 +147,7 @@ def open_topic(
 ) -> Topic:
     """Open `kafka://host:port,host:port/name` on a broker and any other address as a folder.
 
+    A query such as `?startingOffsets=earliest` holds further options for the Kafka connector.
     `batch_size` is the most that one batch takes: messages of a broker, or files of a folder.
     """
     parts = urlsplit(address)
@@ -153,7 +156,8 @@ def open_topic(
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://servers/topic, got {address}")
-    return KafkaTopic(parts.netloc, name, security_protocol, messages_per_batch=batch_size)
+    limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+    return KafkaTopic(parts.netloc, name, security_protocol, limit | dict(parse_qsl(parts.query)))
 
 
 def new_folder_topic(spark: SparkSession, path: str) -> FolderTopic:

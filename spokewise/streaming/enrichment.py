@@ -14,7 +14,12 @@ from spokewise.feeds.strict import station_rows
 from spokewise.functions.clock import floor_to
 from spokewise.operators.latest import drop_older, latest
 from spokewise.operators.shaping import union_all
-from spokewise.plans.enrichment import INFORMATION_REACH, PAIR_COLUMNS, pair_with_information
+from spokewise.plans.enrichment import (
+    INFORMATION_REACH,
+    LATENESS,
+    PAIR_COLUMNS,
+    pair_with_information,
+)
 from spokewise.schemas import PLACE_COLUMNS, PUBLISHED_COLUMNS, STATE_COLUMNS
 from spokewise.session import work_folder
 from spokewise.sinks.batches import BatchLog, CarriedTable
@@ -55,13 +60,18 @@ def worth_joining(rows: DataFrame) -> DataFrame:
 
 
 def enrich_stations(
-    runner: StreamRunner, status: Topic, information: Topic, output: Topic, rejects: str
+    runner: StreamRunner,
+    status: Topic,
+    information: Topic,
+    output: Topic,
+    rejects: str,
+    lateness: tuple[int, int] = LATENESS,
 ) -> None:
     """After each batch, publish every station's latest status that has a name and position.
 
     There are two streams. The first parses both feeds and logs the rows that are worth joining.
-    The second joins those, with status up to 30 seconds late and information up to 90, and carries
-    the latest pair of each station.
+    The second joins those and carries the latest pair of each station. By default, status may come
+    30 seconds late and information 90; a backlog that is read in several batches needs more.
     """
     spark = runner.spark
     accepted = BatchLog(spark, runner.folder("enrichment-intake", "rows"), FEED_ROW)
@@ -74,6 +84,7 @@ def enrich_stations(
     pairs = pair_with_information(
         accepted.follow().where("feed = 'status'").drop("feed", *PLACE_COLUMNS),
         accepted.follow().where("feed = 'info'").drop("feed", *STATE_COLUMNS),
+        lateness=lateness,
     )
     carried = CarriedTable(spark, runner.folder("enrichment", "stations"), pairs.schema)
 
@@ -120,7 +131,12 @@ class PairTable:
 
 
 def pair_all_status(
-    runner: StreamRunner, status: Topic, information: Topic, table: str, lanes: int = 1
+    runner: StreamRunner,
+    status: Topic,
+    information: Topic,
+    table: str,
+    lateness: tuple[int, int] = LATENESS,
+    lanes: int = 1,
 ) -> PairTable:
     """Append every status row to `table`: once per information partner, or once without any.
 
@@ -131,7 +147,7 @@ def pair_all_status(
         station_rows(parse_feeds({feed: topic.subscribe(runner.spark)}), "record_id")
         for feed, topic in (("status", status), ("info", information))
     )
-    pairs = pair_with_information(status_rows, information_rows, how="left", lanes=lanes)
+    pairs = pair_with_information(status_rows, information_rows, "left", lateness, lanes)
     writer = pairs.writeStream.format("parquet").option("path", table)
     runner.start("status-pairs", writer, appends_to=[table])
     return PairTable(runner.spark, table, runner.folder("status-pairs", "checkpoint"), pairs.schema)

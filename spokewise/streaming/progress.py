@@ -93,6 +93,11 @@ class ProgressRecorder(StreamingQueryListener):
         if event.progress.name in self._apps:
             self._add(event.progress.name, progress_values(event.progress))
 
+    def onQueryIdle(self, event) -> None:
+        """A stream without input is still running, and must not look silent to an alarm."""
+        if event.runId in self._queries_by_run:
+            self._add(self._queries_by_run[event.runId], {metrics.RUNNING: 1.0})
+
     def onQueryTerminated(self, event) -> None:
         if event.runId in self._queries_by_run:
             self._end(self._queries_by_run.pop(event.runId))

@@ -111,11 +111,10 @@ def test_a_folder_topic_gives_later_messages_greater_ids(spark, tmp_path):
 
 
 def test_a_broker_topic_is_read_from_its_end_with_the_chosen_protocol():
-    topic = open_topic("kafka://one:9094,two:9094/status", "SSL", batch_size=500)
+    topic = open_topic("kafka://one:9094,two:9094/status", "SSL")
     connection = {"kafka.bootstrap.servers": "one:9094,two:9094", "kafka.security.protocol": "SSL"}
     assert topic.read_options(skip_expired=True) == connection | {
         "subscribe": "status",
-        "maxOffsetsPerTrigger": "500",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
@@ -126,6 +125,13 @@ def test_a_broker_topic_is_read_from_its_end_with_the_chosen_protocol():
         open_topic("kafka://one:9094")
 
 
+def test_a_broker_address_can_carry_connector_options():
+    address = "kafka://one:9094/status?startingOffsets=earliest&kafka.sasl.mechanism=PLAIN"
+    options = open_topic(address, batch_size=500).read_options()
+    assert (options["subscribe"], options["startingOffsets"]) == ("status", "earliest")
+    assert (options["kafka.sasl.mechanism"], options["maxOffsetsPerTrigger"]) == ("PLAIN", "500")
+
+
 def test_broker_records_become_messages_and_back():
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = frame(schema, [(b"k", "Å".encode(), 1, 7, at(1)), (None, None, 0, 8, at(2))])

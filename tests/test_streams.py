@@ -122,6 +122,18 @@ def test_the_archive_goes_on_when_planned_input_has_expired(spark, tmp_path, run
     assert rows(read_archive(spark, table, ["coast"])["coast"], "raw_payload") == [("kept",)]
 
 
+def test_a_live_stream_without_input_still_reports_that_it_runs(spark, tmp_path, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.noDataProgressEventInterval", "100ms")
+    with StreamRunner(session, f"{tmp_path}/restart", interval="100 milliseconds") as runner:
+        archive_feeds(runner, {"coast": Producer(tmp_path / "feed").topic}, table)
+        for _ in range(10):
+            runner.catch_up()
+        runner.stop()
+    *while_live, last = Runs(spark, tmp_path).recorded(metrics.RUNNING)
+    assert len(while_live) > 3 and set(while_live) == {1} and last == 0
+
+
 def test_a_stream_refuses_missing_arguments_and_the_output_of_another(spark, tmp_path, run, table):
     sources = {"coast": Producer(tmp_path / "feed").send("a").topic}
     with pytest.raises(ValueError, match="required"):
@@ -164,6 +176,17 @@ def test_enrichment_pairs_across_stops_and_forgets_what_cannot_pair(spark, tmp_p
     assert rows(spark.read.parquet(table), "feed", "reason") == [("info", "not_json")]
 
 
+def test_enrichment_in_many_batches_loses_nothing_within_its_allowance(spark, tmp_path, run, odd):
+    status, information = (FolderTopic(f"{tmp_path}/{feed}", 1) for feed in ("status", "info"))
+    for topic, table in ((status, "status_messages"), (information, "info_messages")):
+        for third in in_thirds(odd, f"FROM {table}"):
+            add_file(topic.path, schemas.MESSAGE, third)
+    output, a_century = new_folder_topic(spark, f"{tmp_path}/enriched"), 100 * 365 * 86_400
+    run(enrich_stations, status, information, output, f"{tmp_path}/rejects", (a_century, a_century))
+    published = parse_flat(output.last_published(spark)).select(*schemas.PUBLISHED_COLUMNS)
+    assert_final(published, odd, results_sql.ENRICHED_STATIONS)
+
+
 def test_a_long_backlog_leaves_little_to_join():
     intervals = {"status": 10, "info": 60}
     polls = [(feed, second) for feed in intervals for second in range(0, 9_000, intervals[feed])]
