@@ -1,14 +1,14 @@
 """Scoring station-days for sensor faults in which every single reading looks valid.
 
 The fixed probes see nulls and negative counts. They do not see a counter that is stuck, one that
-jumps to and fro, or docks that come and go. Each of those is a signal here, measured per station
-and day and compared with what is normal among days with about as many reports.
+jumps to and fro, docks that come and go, or a wrong clock. Each of those is a signal here, measured
+per station and day and compared with what is normal among days with about as many reports.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, HOUR, floor_to, utc_day
+from spokewise.functions.clock import DAY, HOUR, MINUTE, floor_to, utc_day
 from spokewise.plans.readings import COUNTS_ARE_SOUND, keyed
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.versions import Versions
@@ -16,12 +16,16 @@ from spokewise.sources.tables import read_readings
 
 # Each signal, and the least spread to assume for it where nearly all normal days have one value.
 SIGNALS = {
-    "stuck_hours": 1.0,
+    "stuck_hours": 2.0,
     "flicker": 0.5,
-    "capacity_drift": 0.02,
-    "conflict_share": 0.03,
+    "capacity_drift": 0.25,
+    "conflict_share": 0.05,
+    "clock_error_share": 0.03,
 }
 
+# Averages count this many sound reports on top of the real ones, so that two or three prove little.
+PRIOR_REPORTS = 10
+
 # A score is in units of the distance from the median day to the day at this quantile.
 UPPER_QUANTILE = 0.9
 SUSPECT_SCORE = 3.0
@@ -30,11 +34,15 @@ SUSPECT_SCORE = 3.0
 def daily_signals(readings: DataFrame) -> DataFrame:
     """The signals of each station and day, from valid readings taken while it was in service.
 
-    - `stuck_hours`: the longest time over which neither count changed.
-    - `flicker`: by how many bikes a change is undone by the very next one, on average.
-    - `capacity_drift`: the mean relative change of bikes plus docks between readings.
+    - `stuck_hours`: the longest time without a change, while neither empty nor full. A pause
+      between reports counts for an hour at most, since bikes may have come and gone in it.
+    - `flicker`: by how many bikes a change is undone by the next within the hour, on average.
+    - `capacity_drift`: the relative changes of bikes plus docks, summed.
     - `conflict_share`: the share of seconds that were reported with different bike counts.
+    - `clock_error_share`: the share dated over a minute after their arrival, or a day before it.
     """
+    arrival = "unix_seconds(received_at)"
+    on_time = f"last_updated BETWEEN {arrival} - {DAY} AND {arrival} + {MINUTE}"
     seconds = (
         keyed(readings.where(f"{COUNTS_ARE_SOUND} AND is_renting AND is_returning"))
         .groupBy("last_updated", "station_id")
@@ -42,30 +50,40 @@ def daily_signals(readings: DataFrame) -> DataFrame:
             F.expr("double(max_by(bikes_available, reading_id)) AS bikes"),
             F.expr("max_by(double(bikes_available) + docks_available, reading_id) AS capacity"),
             F.expr("min(bikes_available) < max(bikes_available) AS disputed"),
+            F.expr(f"NOT any({on_time}) AS misdated"),
         )
         .withColumn("day", floor_to("last_updated", DAY))
     )
     day = Window.partitionBy("station_id", "day").orderBy("last_updated")
     steps = seconds.withColumns(
         {
+            "pause": F.col("last_updated") - F.lag("last_updated").over(day),
+            "next_pause": F.lead("last_updated").over(day) - F.col("last_updated"),
             "change": F.col("bikes") - F.lag("bikes").over(day),
             "next_change": F.lead("bikes").over(day) - F.col("bikes"),
             "capacity_before": F.lag("capacity").over(day),
         }
     )
-    moved_at = F.expr("if(change = 0 AND capacity = capacity_before, NULL, last_updated)")
-    undone = "if(change * next_change < 0, least(abs(change), abs(next_change)), 0)"
+    still = "change = 0 AND capacity = capacity_before AND bikes NOT IN (0, capacity)"
+    last_move = F.max(F.expr(f"if({still}, NULL, watched)")).over(day)
+    reverses = f"change * next_change < 0 AND pause + next_pause <= {HOUR}"
     drift = "try_divide(abs(capacity - capacity_before), greatest(capacity, capacity_before))"
+
+    def average(value: str) -> Column:
+        return F.expr(f"sum({value}) / (count(*) + {PRIOR_REPORTS})")
+
     return (
-        steps.withColumn("still_for", F.col("last_updated") - F.max(moved_at).over(day))
+        steps.withColumn("watched", F.sum(F.least("pause", F.lit(HOUR))).over(day))
+        .withColumn("still_for", F.col("watched") - last_move)
         .groupBy("station_id", "day")
         .agg(
             utc_day("day").alias("event_day"),
             F.count("*").alias("reports"),
             (F.max("still_for") / HOUR).alias("stuck_hours"),
-            F.expr(f"avg({undone}) AS flicker"),
-            F.expr(f"avg(coalesce({drift}, 0)) AS capacity_drift"),
-            F.expr("avg(int(disputed)) AS conflict_share"),
+            average(f"if({reverses}, least(abs(change), abs(next_change)), 0)").alias("flicker"),
+            F.expr(f"sum(coalesce({drift}, 0)) AS capacity_drift"),
+            average("int(disputed)").alias("conflict_share"),
+            average("int(misdated)").alias("clock_error_share"),
         )
         .drop("day")
     )

@@ -10,7 +10,7 @@ from spokewise.models import faults, forecast, stockout, usage
 from spokewise.models.next_hour import cases_of, hourly_counts
 from spokewise.sinks.versions import Versions
 from tests.compare import rows
-from tests.samples import T0, frame, reading, readings
+from tests.samples import T0, at, frame, reading, readings
 
 
 def commuter_history(stations: int, days: int, step: int = HOUR) -> list[dict]:
@@ -21,7 +21,7 @@ def commuter_history(stations: int, days: int, step: int = HOUR) -> list[dict]:
             tide = math.sin(2 * math.pi * (second / DAY + number / 4))
             bikes = min(max(round(8 + 10 * tide + draw.gauss(0, 1)), 0), 20)
             row = reading(len(history), str(number), second, bikes, docks_available=20 - bikes)
-            history.append(row)
+            history.append(row | {"received_at": at(T0 + second + 2)})
     return history
 
 
@@ -78,6 +78,11 @@ def test_planted_sensor_faults_and_no_sound_days_are_suspect():
             row["docks_available"] += place % 3 * 5
         elif row["station_id"] == "3":
             history.append(row | {"reading_id": -place, "bikes_available": 21})
+        elif row["station_id"] == "4":
+            row["last_updated"] += 600
+    arrived = at(T0 + DAY)
+    history += [reading(n, "seldom seen", n * 11 * HOUR, received_at=arrived) for n in range(3)]
+    history += [reading(n, "empty all day", n * HOUR, 0, received_at=arrived) for n in range(24)]
     signals = faults.daily_signals(readings(history))
     scores = faults.fault_scores(signals, faults.learn_norms(signals))
     assert rows(scores.where("suspect"), "station_id", "main_signal") == [
@@ -85,4 +90,5 @@ def test_planted_sensor_faults_and_no_sound_days_are_suspect():
         ("1", "flicker"),
         ("2", "capacity_drift"),
         ("3", "conflict_share"),
+        ("4", "clock_error_share"),
     ]
