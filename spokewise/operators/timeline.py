@@ -91,6 +91,7 @@ def runs(
         numbered = parts.withColumn("_run", F.count_if("_starts").over(so_far))
         return numbered.groupBy(*timeline.keys, part, "_run", *state)
 
+    # Within chunks. Without measures, the first and last row of a piece tell all about it.
     closes_chunk = F.lead("_chunk").over(inside).isNull()
     marked = rows.withColumn("_chunk", timeline.chunk).withColumns(
         {
@@ -106,6 +107,7 @@ def runs(
         *totals,
     )
 
+    # Across chunks. Only a chunk's first piece can continue a run.
     opens_chunk = F.col("_run") == 1
     in_chunk = Window.partitionBy(*timeline.keys, "_chunk").orderBy("_run")
     linked = (

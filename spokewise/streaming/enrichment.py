@@ -45,7 +45,7 @@ def worth_joining(rows: DataFrame) -> DataFrame:
 
     Information at or before a status within one slot of 90 seconds proves a pair without a join,
     and nothing from over 90 seconds before that status can beat it. Of the rest, only one row per
-    station and second can win. However long a backlog or busy a station, little is left to hold.
+    station and second can win. So a station that pairs leaves few rows, however long the backlog.
     """
     useful = rows.where("feed = 'status' OR name IS NOT NULL")
     slots = useful.groupBy("station_id", floor_to("last_updated", INFORMATION_REACH)).agg(
