@@ -1,9 +1,14 @@
 """Sessions, their settings, and the shared folder in which jobs keep working files."""
 
+import io
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakSet
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
 }
 
+_SHIPPING = Lock()
+_SHIPPED_TO = WeakSet()
+
 
 def build_session(
     app_name: str = "spokewise",
@@ -88,6 +96,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return storage.make_folder(spark, f"{shared_folder(spark)}/{label}-{uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Create a new folder below the shared folder that is removed when the application ends."""
+    scratch = work_folder(spark, "scratch")
+    system, location = storage.resolve(spark, scratch)
+    system.deleteOnExit(location)
+    return scratch
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table in the shared folder, and read that table.
 
@@ -95,8 +111,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     reader scan only its own columns. It is removed when the application ends.
     """
     spark = rows.sparkSession
-    scratch = work_folder(spark, "scratch")
-    system, location = storage.resolve(spark, scratch)
-    system.deleteOnExit(location)
-    rows.write.parquet(f"{scratch}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{scratch}/rows")
+    table = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package on executors where it is not installed."""
+    package = Path(__file__).parent
+    with _SHIPPING:
+        # A package that is no folder came in an archive, which Spark has handed out already.
+        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
+        spark.sparkContext.addPyFile(storage.write_file(spark, path, content.getvalue()))
+        _SHIPPED_TO.add(spark.sparkContext)

@@ -27,6 +27,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
+    """Create a small file and return its full address. An existing file is never replaced."""
+    system, location = resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(location).toString()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """List, in order, the values of the `column=value` folders directly below `path`."""
     system, location = resolve(spark, path)
