@@ -67,21 +67,18 @@ def pairs_within(left: DataFrame, right: DataFrame, group: Sequence[str], radius
     )
 
 
-def expected_pairs(
+def most_pairs(
     left: DataFrame, right: DataFrame, group: Sequence[str], radii: Sequence[int]
 ) -> dict[int, float]:
-    """For each radius, about how many `pairs_within` the fullest group has, by cell counts."""
-    sides = {radius: 2 * (radius + 1) for radius in radii}
-    both = left.withColumn("is_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
-    per_group = (
-        _at_every_side(_in_space(both), sides.values())
-        .groupBy("side", *group, *CELL)
-        .agg(F.expr("double(count(is_left)) * count_if(is_left IS NULL) AS pairs"))
-        .groupBy("side", *group)
-        .agg(F.sum("pairs").alias("pairs"))
-    )
-    most = dict(per_group.groupBy("side").agg(F.max("pairs")).collect())
-    return {radius: most.get(side, 0) for radius, side in sides.items()}
+    """For each radius, how many pairs `pairs_within` would compare, counted by its own cells."""
+    radius = F.explode(F.lit(list(radii)))
+    reach, side, cell = "(radius + 1)", "(2 * (radius + 1))", ["radius", *group, *CELL]
+    probes = _in_cells_within(_in_space(left).withColumn("radius", radius), reach, side)
+    targets = _in_own_cell(_in_space(right).withColumn("radius", radius), side)
+    both = probes.withColumn("is_left", F.lit(True)).unionByName(targets, allowMissingColumns=True)
+    pairs = F.expr("double(count(is_left)) * count_if(is_left IS NULL) AS pairs")
+    counted = dict(both.groupBy(*cell).agg(pairs).groupBy("radius").sum("pairs").collect())
+    return {radius: counted.get(radius, 0) for radius in radii}
 
 
 def with_nearest(

@@ -1,21 +1,16 @@
-"""Greedy transfers from givers to takers, cheapest pairs first.
+"""Distributed passes of greedy transfers from givers to takers, cheapest pairs first.
 
 *Members* have a unique `member` id, an `amount`, a flag `gives` (or else they take), and a `queue`
 of members that cost the same to reach, such as the givers at one position. *Links* lead from a
-`giving` to a `taking` queue at a `cost`. So a crowd in one queue adds members, but no pairs.
+`giving` to a `taking` queue at a `cost`, and name the queues' least members as `giver` and `taker`.
+So a crowd in one queue adds members, but no pairs.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from heapq import heapify, heappop, heappush
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from spokewise.operators.graphs import ROWS_PER_TASK, largest_group
-from spokewise.operators.shaping import union_all
 from spokewise.operators.time_joins import as_of_join
 from spokewise.operators.timeline import Timeline, with_preceding
 from spokewise.session import materialize
@@ -38,22 +33,15 @@ def left_after(members: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
-def _at_both_ends(links: DataFrame) -> DataFrame:
-    return links.withColumn("queue", F.explode(F.array(*_ENDS)))
-
-
 def _unrivalled_members(members: DataFrame, links: DataFrame, group: Sequence[str]) -> DataFrame:
     """The members whose next transfers are certain, with the `link` that those go over.
 
     A link that comes first at both its ends serves the two heads before any other does. If no
     other link at its ends even has the same cost, it serves both queues until one is empty.
     """
-    heads = members.groupBy(*group, "queue").agg(F.min("member").alias("head"))
-    for end, role in _ENDS.items():
-        links = links.join(heads.withColumnsRenamed({"queue": end, "head": role}), [*group, end])
     link = F.struct("cost", *_ENDS.values(), *group)
     firsts = (
-        _at_both_ends(links)
+        links.withColumn("queue", F.explode(F.array(*_ENDS)))
         .groupBy(*group, "queue", "cost")
         .agg(F.struct(F.min(link).alias("link"), (F.count("*") == 1).alias("alone")).alias("best"))
         .groupBy(*group, "queue")
@@ -75,7 +63,9 @@ def _queue_to_queue(served: DataFrame, group: Sequence[str]) -> DataFrame:
     With the amounts of a queue laid end to end, a giver hands a taker as much as their stretches
     overlap, and of two overlapping stretches one starts within the other.
     """
-    queues = Timeline(["link", "gives"], ["member"], F.substring("member", 1, 3))
+    ranges = served.repartitionByRange("link", "gives", "member")
+    served = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    queues = Timeline(["link", "gives"], ["member"], F.col("range"))
     stretches = materialize(
         with_preceding(served, queues, "start", F.sum, F.col("amount"))
         .fillna(0, ["start"])
@@ -93,57 +83,12 @@ def _queue_to_queue(served: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_tasks(members: DataFrame, links: DataFrame, group: Sequence[str]) -> DataFrame:
-    transfer = ("giving AS giver", "taking AS taker", "cost", "0L AS amount")
-    schema = links.selectExpr(*group, *transfer).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def serve(key: tuple, waiting: pa.Table, linked: pa.Table) -> pa.Table:
-        left = dict(zip(waiting["member"].to_pylist(), waiting["amount"].to_pylist()))
-        queues, made = defaultdict(list), []
-        for member, queue in sorted(zip(left, waiting["queue"].to_pylist()), reverse=True):
-            queues[queue].append(member)
-
-        # A link is ranked by its cost and its two heads, and is put back whenever those are stale.
-        columns = (linked[name].to_pylist() for name in ("cost", "giving", "taking"))
-        heap = [(cost, (), giving, taking) for cost, giving, taking in zip(*columns)]
-        heapify(heap)
-        while heap:
-            cost, ranked_by, *ends = heappop(heap)
-            if not all(queues[end] for end in ends):
-                continue
-            heads = tuple(queues[end][-1] for end in ends)
-            heappush(heap, (cost, heads, *ends))
-            if heads == ranked_by:
-                amount = min(left[head] for head in heads)
-                made.append((*(part.as_py() for part in key), *heads, cost, amount))
-                for end, head in zip(ends, heads):
-                    left[head] -= amount
-                    if not left[head]:
-                        queues[end].pop()
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in made], arrow_schema)
-
-    waiting = members.select(*group, "queue", "member", "amount").groupBy(*group)
-    return waiting.cogroup(links.groupBy(*group)).applyInArrow(serve, schema)
-
-
-def greedy_transfers(
-    members: DataFrame, links: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Let each linked pair, by ascending `cost`, `giver` and `taker`, move all that both allow.
-
-    Returns the pairs that move something, with their `amount`. A task finishes each group once its
-    members and links are known to fit; until then, distributed passes make the certain transfers.
+def certain_transfers(
+    members: DataFrame, links: DataFrame, group: Sequence[str]
+) -> DataFrame | None:
+    """The transfers, with their `amount`, that no other can precede; None if there is no link.
+
+    Links are reduced to each queue's best ones as they are produced, and are never stored.
     """
-    transfers = []
-    while True:
-        links = materialize(links.select(*group, *_ENDS, "cost"))
-        members = members.join(_at_both_ends(links), [*group, "queue"], "left_semi")
-        if largest_group(union_all([members, links]), group) <= rows_per_task:
-            return union_all([_in_tasks(members, links, group), *transfers])
-
-        served = _unrivalled_members(members, links, group)
-        transfers.append(materialize(_queue_to_queue(served, group)))
-        members = left_after(members, transfers[-1])
-        for end in _ENDS:
-            links = links.join(members.withColumnRenamed("queue", end), [*group, end], "left_semi")
+    served = _unrivalled_members(members, links, group)
+    return None if served.isEmpty() else materialize(_queue_to_queue(served, group))

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.operators.graphs import ROWS_PER_TASK
-from spokewise.operators.proximity import POSITION, expected_pairs, pairs_within
+from spokewise.operators.nearest_first import nearest_first_transfers
+from spokewise.operators.proximity import POSITION, most_pairs, pairs_within
 from spokewise.operators.shaping import union_all
-from spokewise.operators.transfers import greedy_transfers, left_after
+from spokewise.operators.transfers import certain_transfers, left_after
 from spokewise.plans.geography import located_stations
 from spokewise.plans.readings import COUNTS_ARE_SOUND
 from spokewise.session import materialize
@@ -17,6 +19,7 @@ NETWORK = ["network_id"]
 
 # The last is the longest move proposed; the others are stages on the way there.
 RADII_M = (0, 4, 15, 60, 125, 250, 500, 1_000, 2_000)
+PAIRS_PER_STATION = 100
 
 
 def _unbalanced(stations: DataFrame) -> DataFrame:
@@ -33,27 +36,49 @@ def _unbalanced(stations: DataFrame) -> DataFrame:
     )
 
 
+def _one_pass(
+    waiting: DataFrame, radii: Sequence[int], pairs_allowed: int
+) -> tuple[int, DataFrame | None]:
+    """The widest radius that is affordable, and the moves that are certain within it."""
+    head = F.min("member").alias("head")
+    spots = waiting.groupBy(*NETWORK, *POSITION, "gives", "queue").agg(head)
+    giving, taking = spots.where("gives"), spots.where("NOT gives")
+    pairs = most_pairs(giving, taking, NETWORK, radii)
+    radius = max((r for r in radii if pairs[r] <= pairs_allowed), default=min(radii))
+    links = pairs_within(giving, taking, NETWORK, radius).selectExpr(
+        *NETWORK,
+        "one.queue AS giving",
+        "other.queue AS taking",
+        "one.head AS giver",
+        "other.head AS taker",
+        "distance_m AS cost",
+    )
+    return radius, certain_transfers(waiting, links, NETWORK)
+
+
 def plan_moves(
     stations: DataFrame, radii: Sequence[int] = RADII_M, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Move spare bikes to stations of the same network that lack them, closest pairs first.
 
-    Short moves are settled before any longer one, so the radius can grow in stages, each over the
-    stations that are still unbalanced. A stage is as wide as its number of pairs allows, and for
-    ordinary networks there is only one. The limits affect the work, never the plan.
+    A task plans a network of up to `rows_per_task` unbalanced stations by nearest-neighbour
+    searches, without listing pairs. A larger one first shrinks by distributed passes, whose radius
+    widens as the short moves run out. The limit affects the work, never the plan.
     """
-    waiting, moves = _unbalanced(stations), []
+    waiting, moves = materialize(_unbalanced(stations)), []
     while radii:
-        waiting = left_after(waiting, moves[-1]) if moves else waiting
-        spots = waiting.drop("member", "amount").distinct()
-        giving, taking = spots.where("gives"), spots.where("NOT gives")
-        pairs = expected_pairs(giving, taking, NETWORK, radii)
-        radius = max((r for r in radii if 2 * pairs[r] <= rows_per_task), default=min(radii))
-        links = pairs_within(giving, taking, NETWORK, radius).selectExpr(
-            *NETWORK, "one.queue AS giving", "other.queue AS taking", "distance_m AS cost"
-        )
-        moves.append(materialize(greedy_transfers(waiting, links, NETWORK, rows_per_task)))
-        radii = [wider for wider in radii if wider > radius]
+        crowded = materialize(waiting.groupBy(*NETWORK).count().where(f"count > {rows_per_task}"))
+        fitting = waiting.join(crowded, NETWORK, "left_anti")
+        moves.append(nearest_first_transfers(fitting, NETWORK, max(radii)))
+        if crowded.isEmpty():
+            break
+        waiting = waiting.join(crowded, NETWORK, "left_semi")
+        radius, certain = _one_pass(waiting, radii, PAIRS_PER_STATION * waiting.count())
+        if certain is None:
+            radii = [wider for wider in radii if wider > radius]
+        else:
+            moves.append(certain)
+            waiting = left_after(waiting, certain)
     return union_all(moves).selectExpr(
         *NETWORK,
         "giver AS from_station_id",

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from spokewise.operators.graphs import connected_components
-from spokewise.operators.proximity import with_linked_group, with_nearest
+from spokewise.operators.proximity import most_pairs, pairs_within, with_linked_group, with_nearest
 from spokewise.plans.geography import identities
 from spokewise.plans.rebalancing import plan_moves
 from tests import brute_force
@@ -72,7 +72,7 @@ def stations_and_depots(count: int) -> list[dict]:
     return stations
 
 
-@pytest.mark.parametrize("rows_per_task", [1_000_000, 400], ids=["at once", "in stages"])
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 200], ids=["at once", "in stages"])
 def test_moves_are_those_of_the_sequential_greedy_plan(rows_per_task):
     stations = stations_and_depots(300)
     found = plan_moves(readings(stations), rows_per_task=rows_per_task)
@@ -85,6 +85,32 @@ def test_moves_stay_the_same_when_a_network_does_not_fit_in_a_task():
     assert rows(found) == brute_force.moves(stations)
 
 
+def two_crowds(size: int) -> list[dict]:
+    """Givers and takers at distinct positions, in two patches of a few metres that are 56 apart."""
+    draw = Random(5)
+    return [
+        reading(number, f"station-{number:06}", bikes=number % 2 * 10 + draw.randrange(2, 9))
+        | {"latitude": 48 + number % 2 * 0.0005 + draw.uniform(0, 0.00003)}
+        | {"longitude": 11 + draw.uniform(0, 0.00003)}
+        for number in range(2 * size)
+    ]
+
+
+def test_the_count_of_pairs_is_an_upper_bound():
+    stations = readings(two_crowds(50))
+    sides = stations.where("reading_id % 2 = 0"), stations.where("reading_id % 2 = 1")
+    for radius, most in most_pairs(*sides, ["network_id"], [15, 55, 60, 2_000]).items():
+        assert pairs_within(*sides, ["network_id"], radius).count() <= most <= 50 * 50
+
+
+def test_two_crowds_are_planned_exactly_and_without_their_pairs():
+    assert rows(plan_moves(readings(two_crowds(200)))) == brute_force.moves(two_crowds(200))
+    stations = two_crowds(20_000)
+    excesses = [row["bikes_available"] - (row["bikes_available"] + 10) // 2 for row in stations]
+    movable = min(sum(max(sign * excess, 0) for excess in excesses) for sign in (1, -1))
+    assert rows(plan_moves(readings(stations)).groupBy().sum("bikes")) == [(movable,)]
+
+
 def test_ids_are_one_station_through_a_chain_of_close_namesakes():
     given = [
         reading(1, "old", second=1, name="Mill Quay"),
