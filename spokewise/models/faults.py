@@ -29,6 +29,7 @@ PRIOR_REPORTS = 10
 # A score is in units of the distance from the median day to the day at this quantile.
 UPPER_QUANTILE = 0.9
 SUSPECT_SCORE = 3.0
+BANDS = 7
 
 
 def daily_signals(readings: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def daily_signals(readings: DataFrame) -> DataFrame:
 
 def _with_band(signals: DataFrame) -> DataFrame:
     """Days with few reports have noisier signals, so norms are kept per doubling of reports."""
-    return signals.withColumn("band", F.expr("int(least(log2(reports), 6))"))
+    return signals.withColumn("band", F.expr(f"int(least(log2(reports), {BANDS - 1}))"))
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
@@ -102,19 +103,27 @@ def learn_norms(signals: DataFrame) -> DataFrame:
     return _with_band(signals).groupBy("band").agg(*quantiles)
 
 
+def _for_every_band(norms: DataFrame) -> DataFrame:
+    """Let a band that was never seen borrow from the nearest that was, the higher one on a tie."""
+    lent = norms.withColumn("wanted", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    learned = F.struct(*(f"normal_{name}" for name in SIGNALS))
+    nearest = F.min_by(learned, F.expr("struct(abs(band - wanted), -band)")).alias("norms")
+    return lent.groupBy("wanted").agg(nearest).selectExpr("wanted AS band", "norms.*")
+
+
 def fault_scores(signals: DataFrame, norms: DataFrame) -> DataFrame:
     """Add each day's `score`, the `main_signal` that gives it, and whether it is `suspect`.
 
-    There are at most seven bands, so their norms are broadcast.
+    There are at most seven bands, so their norms are broadcast. Without any, normal is zero.
     """
     excesses = []
     for name, least_spread in SIGNALS.items():
-        median, upper = f"normal_{name}[0]", f"normal_{name}[1]"
+        median, upper = f"coalesce(normal_{name}[0], 0)", f"normal_{name}[1]"
         excess = f"({name} - {median}) / greatest({upper} - {median}, {least_spread})"
         excesses.append(F.expr(f"struct(greatest({excess}, 0d) AS score, '{name}' AS signal)"))
     return (
         _with_band(signals)
-        .join(F.broadcast(norms), "band", "left")
+        .join(F.broadcast(_for_every_band(norms)), "band", "left")
         .withColumn("worst", F.greatest(*excesses))
         .selectExpr(
             *signals.columns,

@@ -5,6 +5,8 @@ change at this hour to expect, and how quickly an unusual count drifts back.
 """
 
 import logging
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -29,31 +31,72 @@ FEATURES = {
     "to_mean": "mean_bikes - previous_bikes",
 }
 
-# Higher counts, such as 9999, are faults. Learning from them would let them dominate the fit.
-PLAUSIBLE_BIKES = 1_000
+# A count is a fault if it is this many times both its station's median and the ninth decile of all.
+FAULT_FACTOR = 20.0
 
+_LEVELS = "station_id string, median_bikes int"
 
-def train(hours: DataFrame, folder: str) -> NextHourModel:
-    plausible = hours.where(F.col("bikes") <= PLAUSIBLE_BIKES)
+
+@dataclass(frozen=True)
+class FaultFilter:
+    """Puts a station's median in place of counts such as 9999, which would dominate a fit.
+
+    What is too high is learned from the data, so that real depots of any size keep their counts. No
+    row is dropped, and the same filter precedes training and forecasting.
+    """
+
+    levels: DataFrame
+    high_bikes: int
+    factor: float
+
+    @classmethod
+    def train(cls, hours: DataFrame, folder: str, factor: float) -> "FaultFilter":
+        median = F.percentile_approx("bikes", 0.5).alias("median_bikes")
+        hours.groupBy("station_id").agg(median).write.parquet(f"{folder}/levels")
+        high = F.coalesce(F.percentile_approx("bikes", 0.9), F.lit(2**31 - 1)).alias("high_bikes")
+        hours.agg(high, F.lit(float(factor)).alias("factor")).write.parquet(f"{folder}/fence")
+        return cls.load(hours.sparkSession, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FaultFilter":
+        levels = spark.read.schema(_LEVELS).parquet(f"{folder}/levels")
+        return cls(levels, *spark.read.parquet(f"{folder}/fence").first())
+
+    def apply(self, rows: DataFrame, count: str) -> DataFrame:
+        high = F.lit(self.high_bikes)
+        fence = F.greatest("median_bikes", high, F.lit(1)) * self.factor
+        usual = F.coalesce("median_bikes", high)
+        sound = F.when(F.col(count) > fence, usual).otherwise(F.col(count))
+        levelled = rows.join(self.levels, "station_id", "left")
+        return levelled.withColumn(count, sound).select(*rows.columns)
+
+
+class Forecaster(NamedTuple):
+    faults: FaultFilter
+    change: NextHourModel
+
+
+def train(hours: DataFrame, folder: str, fault_factor: float = FAULT_FACTOR) -> Forecaster:
+    faults = FaultFilter.train(hours, folder, fault_factor)
+    sound, label = faults.apply(hours, "bikes"), "actual_bikes - previous_bikes"
     regression = LinearRegression(solver="normal", regParam=0.01)
-    return NextHourModel.train(
-        plausible, folder, FEATURES, "actual_bikes - previous_bikes", regression
-    )
+    return Forecaster(faults, NextHourModel.train(sound, folder, FEATURES, label, regression))
 
 
-def load(spark: SparkSession, folder: str) -> NextHourModel:
-    return NextHourModel.load(spark, folder, FEATURES)
+def load(spark: SparkSession, folder: str) -> Forecaster:
+    return Forecaster(FaultFilter.load(spark, folder), NextHourModel.load(spark, folder, FEATURES))
 
 
-def forecast(model: NextHourModel, cases: DataFrame) -> DataFrame:
-    """Add `predicted_bikes`. After a count that cannot be true, that is the station's mean."""
-    expected = f"if(previous_bikes > {PLAUSIBLE_BIKES}, mean_bikes, previous_bikes + score)"
-    return model.with_score(cases).selectExpr(
+def forecast(model: Forecaster, cases: DataFrame) -> DataFrame:
+    """Add `predicted_bikes` to each case."""
+    reported = cases.withColumn("reported", F.col("previous_bikes"))
+    sound = model.faults.apply(reported, "previous_bikes")
+    return model.change.with_score(sound).selectExpr(
         "station_id",
         "hour_start",
-        "previous_bikes",
+        "reported AS previous_bikes",
         "actual_bikes",
-        f"greatest({expected}, 0d) AS predicted_bikes",
+        "greatest(previous_bikes + score, 0d) AS predicted_bikes",
     )
 
 

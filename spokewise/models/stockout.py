@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.models.next_hour import (
@@ -13,6 +13,7 @@ from spokewise.models.next_hour import (
     hourly_counts,
     upcoming_cases,
 )
+from spokewise.operators.timeline import Timeline, with_preceding
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.versions import Versions
 from spokewise.sources.tables import read_readings
@@ -30,8 +31,8 @@ FEATURES = {
     "just_empty": "int(was_empty)",
 }
 
-# Risks are ranked in this many steps for the area under the ROC curve.
-RISK_STEPS = 10_000
+# Risks are ranked exactly. This many ranges of them can be sorted side by side.
+RANKING_CHUNKS = 10_000
 
 
 def train(hours: DataFrame, folder: str) -> NextHourModel:
@@ -62,14 +63,15 @@ def apply(readings: DataFrame, folder: str) -> DataFrame:
 
 def quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean squared error beside the best constant's."""
-    steps = scored.groupBy(F.floor(F.col("risk") * RISK_STEPS).alias("step")).agg(
+    levels = scored.groupBy("risk").agg(
         F.count_if("ran_empty").alias("empty"),
         F.expr("count_if(NOT ran_empty) AS stocked"),
         F.expr("sum(pow(risk - int(ran_empty), 2)) AS squared_error"),
     )
-    outranked = F.sum("stocked").over(Window.orderBy("step")) - F.col("stocked") / 2
+    ranking = Timeline([], ["risk"], F.floor(F.col("risk") * RANKING_CHUNKS))
+    ranked = with_preceding(levels, ranking, "below", F.sum, F.col("stocked"))
     pairs, cases = "double(sum(empty)) * sum(stocked)", "sum(empty + stocked)"
-    return steps.withColumn("outranked", outranked).selectExpr(
+    return ranked.withColumn("outranked", F.expr("coalesce(below, 0) + stocked / 2")).selectExpr(
         f"{cases} AS cases",
         f"try_divide(sum(empty * outranked), {pairs}) AS area_under_roc",
         f"try_divide(sum(squared_error), {cases}) AS model_mse",

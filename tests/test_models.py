@@ -51,6 +51,28 @@ def test_an_impossible_count_does_not_carry_into_the_forecast(tmp_path):
     assert max(rows(forecast.forecast(model, cases_of(hours)), "predicted_bikes")) < (25,)
 
 
+def test_the_forecast_is_as_good_for_stations_of_thousands_of_bikes(tmp_path):
+    history = commuter_history(4, 5)
+    for row in history:
+        row["bikes_available"] *= 500
+    hours = hourly_counts(readings(history))
+    model = forecast.train(hours.where(f"hour < {T0}"), str(tmp_path))
+    report = forecast.errors(forecast.forecast(model, cases_of(hours).where(f"hour_start >= {T0}")))
+    assert report.selectExpr("model_rmse / unchanged_rmse").first()[0] < 0.7
+
+
+def test_the_risk_report_tells_the_closest_risks_apart():
+    scored = frame("risk double, ran_empty boolean", [(2e-9, True), (1e-9, False)])
+    assert stockout.quality(scored).first().area_under_roc == 1
+
+
+def test_a_flickering_sensor_is_suspect_in_a_band_that_was_never_learned():
+    norms = faults.learn_norms(faults.daily_signals(readings(commuter_history(8, 1, 3 * HOUR))))
+    flipping = [reading(n, "x", n, n % 2 * 30, docks_available=30 - n % 2 * 30) for n in range(200)]
+    scores = faults.fault_scores(faults.daily_signals(readings(flipping)), norms)
+    assert rows(scores, "suspect", "main_signal") == [(True, "flicker")]
+
+
 def test_the_risk_report_counts_ties_half():
     scored = [(0.9, True), (0.5, True), (0.5, False), (0.1, False)]
     (report,) = rows(stockout.quality(frame("risk double, ran_empty boolean", scored)))
