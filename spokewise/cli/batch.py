@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise import queries, schemas, storage
+from spokewise import queries, schemas
 from spokewise.cli.commands import (
     JOB_INFO,
     NOW,
     READINGS,
     REJECTS,
+    SECURITY,
     SINGLE_FILE,
     SNAPSHOT,
     Commands,
@@ -29,8 +30,9 @@ from spokewise.plans.quality import check_snapshot
 from spokewise.sinks.metrics import MetricsTable
 from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sinks.versions import Versions
+from spokewise.sources.brokers import open_broker
 from spokewise.sources.tables import CITY_FEEDS, POLLED_FEEDS
-from spokewise.sources.topics import FolderTopic
+from spokewise.sources.topics import FolderTopic, open_topic
 
 commands = Commands()
 
@@ -63,12 +65,15 @@ def check(spark: SparkSession, options: Namespace) -> int:
 @commands.add(
     folder("--polls", "Parquet files of poll responses"),
     folder("--topics", "the folder that has one topic=NAME folder for each topic"),
+    option("--broker", "kafka://servers to send the messages to as well"),
+    SECURITY,
     METRICS,
 )
 def publish_polls(spark: SparkSession, options: Namespace) -> None:
     """Wrap polled bodies in their envelope, and add the new ones to their topics."""
     polls = spark.read.schema(schemas.POLL).parquet(options.polls)
-    ingest.publish_polls(polls, options.topics, MetricsTable(spark, options.metrics))
+    broker = options.broker and open_broker(spark, options.broker, options.security_protocol)
+    ingest.publish_polls(polls, options.topics, MetricsTable(spark, options.metrics), broker=broker)
 
 
 @commands.add(POLLED_SOURCES, OUTPUT)
@@ -99,11 +104,9 @@ def strict_load(spark: SparkSession, options: Namespace) -> int:
 @commands.add(ARCHIVE, OUTPUT)
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Publish a copy of the raw archive in few files and without resent messages."""
-    feeds = storage.partition_values(spark, options.archive, "feed")
-    if not feeds:
-        raise FileNotFoundError(f"{options.archive} holds no archived feed")
+    feeds = archive.archived_feeds(spark, options.archive)
     messages = labelled(archive.read_archive(spark, options.archive, feeds))
-    archive.compact(messages, Versions(spark, options.output))
+    archive.compact(messages, archive.compacted_table(spark, options.output))
 
 
 @commands.add(
@@ -131,10 +134,11 @@ def publish_snapshot(spark: SparkSession, options: Namespace) -> None:
     mart.publish_latest(stored_readings(spark, options), snapshot)
 
 
-@commands.add(READINGS, OUTPUT)
+@commands.add(READINGS, OUTPUT, option("--topic", "a topic to refill with them as well"), SECURITY)
 def export_messages(spark: SparkSession, options: Namespace) -> None:
     """Write readings as flat JSON messages, one per line and sorted by station."""
-    mart.export_messages(stored_readings(spark, options), Versions(spark, options.output))
+    topic = options.topic and open_topic(options.topic, options.security_protocol)
+    mart.export_messages(stored_readings(spark, options), Versions(spark, options.output), topic)
 
 
 @commands.add(

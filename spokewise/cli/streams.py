@@ -4,11 +4,13 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise import schemas
 from spokewise.cli.commands import (
     JOB_INFO,
     NOW,
     READINGS,
     REJECTS,
+    SECURITY,
     SINGLE_FILE,
     SNAPSHOT,
     Commands,
@@ -21,30 +23,41 @@ from spokewise.cli.commands import (
 )
 from spokewise.plans.enrichment import LATENESS
 from spokewise.sinks.snapshots import CsvSnapshot
-from spokewise.sources.deliveries import follow_readings
+from spokewise.sources.brokers import open_broker
+from spokewise.sources.deliveries import follow_files, follow_readings
 from spokewise.sources.tables import CITY_FEEDS, POLLED_FEEDS
 from spokewise.sources.topics import Topic, open_topic
 from spokewise.streaming import dashboards, station_events, windows
 from spokewise.streaming.archive import archive_feeds
-from spokewise.streaming.chain import run_chain
+from spokewise.streaming.chain import Chain, ChainSettings, chain_runner, start_from_polls
 from spokewise.streaming.enrichment import enrich_stations, pair_all_status
-from spokewise.streaming.mart import PER_STATION, PER_WINDOW, maintain_mart
+from spokewise.streaming.mart import PER_STATION, PER_WINDOW, maintain_mart, warm_start_mart
 from spokewise.streaming.relay import relay_topic
 from spokewise.streaming.runner import StreamRunner
 
 commands = Commands()
 
-SECURITY = option("--security-protocol", "how to talk to Kafka brokers", default="PLAINTEXT")
-STREAM = (
-    folder("--restart", "where the job keeps what it needs to resume"),
+PACE = (
     option("--every", "stay live, with a batch at this interval, such as '10 seconds'"),
     option("--batch-size", "the most files, or Kafka messages, per source and batch", type=int),
+)
+STREAM = (
+    folder("--restart", "where the job keeps what it needs to resume"),
+    *PACE,
     option("--metrics", "the metrics table; by default below --restart", metavar="FOLDER"),
     JOB_INFO,
 )
+SUBSCRIPTION = (
+    SECURITY,
+    option("--from-latest", "skip what the topics hold at the first start", action="store_true"),
+)
+CITY_SOURCES = sources("a city feed's name and its topic", CITY_FEEDS)
 TABLE = folder("--table", "the table to write")
+ROOT = folder("--root", "the folder below which all stages keep their output")
 REPLAY = option("--replay", "file messages under the day they were received", action="store_true")
-FORGET_AFTER = option("--forget-after", "how long to remember rows, such as '2 days'")
+RETIRE_AFTER = option(
+    "--retire-after", "the seconds after which a replaced snapshot is removed", type=float
+)
 ALLOWANCES = option(
     "--lateness",
     "the seconds by which rows of each feed may be late; by default %(default)s",
@@ -56,7 +69,7 @@ ALLOWANCES = option(
 
 
 def _feed_topics(*feeds: str):
-    return (*(topic(f"--{feed}", f"the {feed} feed") for feed in feeds), SECURITY)
+    return (*(topic(f"--{feed}", f"the {feed} feed") for feed in feeds), *SUBSCRIPTION)
 
 
 def _runner(spark: SparkSession, options: Namespace) -> StreamRunner:
@@ -64,11 +77,21 @@ def _runner(spark: SparkSession, options: Namespace) -> StreamRunner:
     return StreamRunner(spark, options.restart, options.metrics, flow_id, options.every)
 
 
-def _topics(options: Namespace, *names: str) -> dict[str, Topic]:
-    """The topics that the named options give, or else those of `--source`."""
+def _topics(runner: StreamRunner, options: Namespace, *names: str) -> dict[str, Topic]:
+    """The topics to read that the named options give, or else those of `--source`."""
     addresses = [(name, getattr(options, name)) for name in names] or options.source
-    manner = (options.security_protocol, getattr(options, "batch_size", None))
-    return {name: open_topic(address, *manner) for name, address in addresses}
+    manner = (options.security_protocol, options.batch_size)
+    topics = {name: open_topic(address, *manner) for name, address in addresses}
+    return runner.from_latest(topics) if getattr(options, "from_latest", False) else topics
+
+
+def _snapshot(spark: SparkSession, options: Namespace) -> CsvSnapshot:
+    return CsvSnapshot(spark, options.snapshot, options.single_file, options.retire_after)
+
+
+def _chain_settings(options: Namespace) -> ChainSettings:
+    lateness = tuple(options.lateness)
+    return ChainSettings(options.root, options.now, options.replay, lateness, options.retire_after)
 
 
 def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -79,13 +102,13 @@ def _readings(spark: SparkSession, options: Namespace) -> DataFrame:
     sources("a feed's name and its topic"),
     folder("--archive", "the raw archive"),
     REPLAY,
-    SECURITY,
+    *SUBSCRIPTION,
     *STREAM,
 )
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Archive every raw message of some feeds, by processing date."""
     with _runner(spark, options) as runner:
-        archive_feeds(runner, _topics(options), options.archive, options.replay)
+        archive_feeds(runner, _topics(runner, options), options.archive, options.replay)
 
 
 @commands.add(
@@ -97,8 +120,9 @@ def archive(spark: SparkSession, options: Namespace) -> None:
 )
 def enrich(spark: SparkSession, options: Namespace) -> None:
     """Join status with information, and publish each station's latest row as JSON."""
-    status, information, output = _topics(options, "status", "info", "output").values()
+    output = open_topic(options.output, options.security_protocol)
     with _runner(spark, options) as runner:
+        status, information = _topics(runner, options, "status", "info").values()
         enrich_stations(runner, status, information, output, options.rejects, options.lateness)
 
 
@@ -106,82 +130,117 @@ def enrich(spark: SparkSession, options: Namespace) -> None:
     *_feed_topics("status", "info"),
     TABLE,
     ALLOWANCES,
-    option("--lanes", "tasks to share each station's rows of one moment", type=int, default=1),
+    option("--final", "the feeds have ended: also append the rows that wait", action="store_true"),
     *STREAM,
 )
 def pair_status(spark: SparkSession, options: Namespace) -> None:
     """Append every status row to a table, with its information partners or without any."""
-    status, information = _topics(options, "status", "info").values()
     with _runner(spark, options) as runner:
-        pair_all_status(runner, status, information, options.table, options.lateness, options.lanes)
+        status, information = _topics(runner, options, "status", "info").values()
+        pairs = pair_all_status(runner, status, information, options.table, options.lateness)
+    if options.final:
+        pairs.close()
 
 
 @commands.add(
     *_feed_topics(*CITY_FEEDS),
     SNAPSHOT,
     SINGLE_FILE,
+    RETIRE_AFTER,
     option("--per-station", "keep one row per station, not one per window", action="store_true"),
     REJECTS,
     *STREAM,
 )
 def mart(spark: SparkSession, options: Namespace) -> None:
     """Merge the three city feeds into the mart, and publish it as a CSV snapshot."""
-    snapshot = CsvSnapshot(spark, options.snapshot, options.single_file)
     grain = PER_STATION if options.per_station else PER_WINDOW
     with _runner(spark, options) as runner:
-        maintain_mart(runner, _topics(options, *CITY_FEEDS), snapshot, options.rejects, grain)
+        topics = _topics(runner, options, *CITY_FEEDS)
+        maintain_mart(runner, topics, _snapshot(spark, options), options.rejects, grain)
 
 
 @commands.add(
-    *_feed_topics(*POLLED_FEEDS),
-    folder("--root", "the folder below which all stages keep their output"),
-    REPLAY,
-    NOW,
-    JOB_INFO,
+    CITY_SOURCES,
+    SECURITY,
+    folder("--archive", "the archive that holds the topics' past"),
+    SNAPSHOT,
+    SINGLE_FILE,
+    RETIRE_AFTER,
+    REJECTS,
+    *STREAM,
 )
+def warm_start(spark: SparkSession, options: Namespace) -> None:
+    """Load a mart of current stations from the archive, and follow the topics from their end."""
+    with _runner(spark, options) as runner:
+        topics, snapshot = _topics(runner, options), _snapshot(spark, options)
+        warm_start_mart(runner, topics, options.archive, snapshot, options.rejects)
+
+
+CHAIN = (ROOT, REPLAY, NOW, ALLOWANCES, RETIRE_AFTER, *PACE, JOB_INFO)
+
+
+@commands.add(*_feed_topics(*POLLED_FEEDS), *CHAIN)
 def chain(spark: SparkSession, options: Namespace) -> int:
-    """Run archive, enrichment and mart over what is waiting, then probe the snapshot.
+    """Run archive, enrichment and mart together, and probe the snapshot.
+
+    The status is 1 if a probe failed when the streams had ended.
+    """
+    with chain_runner(spark, options.root, job_flow_id(spark, options), options.every) as runner:
+        stages = Chain(runner, _topics(runner, options, *POLLED_FEEDS), _chain_settings(options))
+    return report_probes(stages.finish().probes)
+
 
-    The status is 1 if a probe failed.
+@commands.add(
+    folder("--polls", "where Parquet files of poll responses appear"),
+    option("--broker", "kafka://servers, or a folder to stand in for it", required=True),
+    SECURITY,
+    *CHAIN,
+)
+def system(spark: SparkSession, options: Namespace) -> int:
+    """Send each poll to its topic, and run the chain on those topics.
+
+    The status is 1 if a probe failed when the streams had ended.
     """
-    topics, flow_id = _topics(options, *POLLED_FEEDS), job_flow_id(spark, options)
-    result = run_chain(spark, topics, options.root, flow_id, options.now, options.replay)
-    return report_probes(result.probes)
+    polls = follow_files(spark, options.polls, schemas.POLL, options.batch_size)
+    broker = open_broker(spark, options.broker, options.security_protocol)
+    with chain_runner(spark, options.root, job_flow_id(spark, options), options.every) as runner:
+        stages = start_from_polls(runner, polls, broker, _chain_settings(options))
+    return report_probes(stages.finish().probes)
 
 
 @commands.add(
     topic("--source", "where to read"),
     topic("--target", "where to publish"),
     option("--name", "the feed's name in the metrics", default="topic"),
-    SECURITY,
+    *SUBSCRIPTION,
     *STREAM,
 )
 def relay(spark: SparkSession, options: Namespace) -> None:
     """Copy the messages of one topic to another."""
+    target = open_topic(options.target, options.security_protocol)
     with _runner(spark, options) as runner:
-        relay_topic(runner, options.name, *_topics(options, "source", "target").values())
+        relay_topic(runner, options.name, _topics(runner, options, "source")["source"], target)
 
 
-@commands.add(sources("a city feed's name and its topic", CITY_FEEDS), TABLE, SECURITY, *STREAM)
+@commands.add(CITY_SOURCES, TABLE, *SUBSCRIPTION, *STREAM)
 def probe_feeds(spark: SparkSession, options: Namespace) -> None:
     """Count rejected messages and faulty rows of the city feeds, minute by minute."""
     with _runner(spark, options) as runner:
-        dashboards.probe_feeds(runner, _topics(options), options.table)
+        dashboards.probe_feeds(runner, _topics(runner, options), options.table)
 
 
-@commands.add(*_feed_topics("flat"), TABLE, FORGET_AFTER, *STREAM)
+@commands.add(*_feed_topics("flat"), TABLE, *STREAM)
 def distinct_reports(spark: SparkSession, options: Namespace) -> None:
     """Log each distinct report of a flat feed once."""
-    source = _topics(options, "flat")["flat"]
     with _runner(spark, options) as runner:
-        station_events.log_distinct_reports(runner, source, options.table, options.forget_after)
+        source = _topics(runner, options, "flat")["flat"]
+        station_events.log_distinct_reports(runner, source, options.table)
 
 
-@commands.add(READINGS, SNAPSHOT, SINGLE_FILE, TABLE, *STREAM)
+@commands.add(READINGS, SNAPSHOT, SINGLE_FILE, RETIRE_AFTER, TABLE, *STREAM)
 def changed_windows(spark: SparkSession, options: Namespace) -> None:
     """Replace a snapshot by the station windows that each batch touched, and log them."""
-    readings = _readings(spark, options)
-    snapshot = CsvSnapshot(spark, options.snapshot, options.single_file)
+    readings, snapshot = _readings(spark, options), _snapshot(spark, options)
     with _runner(spark, options) as runner:
         windows.publish_changed_windows(runner, readings, snapshot, options.table)
 
@@ -210,9 +269,9 @@ def silence_alerts(spark: SparkSession, options: Namespace) -> None:
         station_events.watch_for_silence(runner, readings, options.table)
 
 
-@commands.add(READINGS, TABLE, FORGET_AFTER, *STREAM)
+@commands.add(READINGS, TABLE, *STREAM)
 def last_hour(spark: SparkSession, options: Namespace) -> None:
     """Keep each network's totals over a sliding hour."""
     readings = _readings(spark, options)
     with _runner(spark, options) as runner:
-        dashboards.track_last_hour(runner, readings, options.table, options.forget_after)
+        dashboards.track_last_hour(runner, readings, options.table)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.shaping import computed_once
+from spokewise.session import DUPLICATE_JSON_KEYS
 
 DECLARED = "_declared"
 DOCUMENT = "_document"
@@ -65,10 +66,10 @@ def declared_at(path: str) -> Column:
 def with_document(rows: DataFrame, text: str = "raw_payload", unless: str = "") -> DataFrame:
     """Parse `text` for `value_at` and `is_valid_json`, except in rows where `unless` has a value.
 
-    Of a key given twice the last counts. Spark offers that as a session setting only, which is
-    therefore switched on here.
+    Of a key given twice the last counts. Spark offers that as a session setting only, and reads it
+    when the query runs. `build_session` switches it on; a session made elsewhere gets it here.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    rows.sparkSession.conf.set(DUPLICATE_JSON_KEYS, "true")
     parsed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
     if unless:
         parsed = f"if({unless} IS NULL, {parsed}, NULL)"

@@ -56,7 +56,11 @@ def contenders(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
 
 def merge_latest(
-    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    arrived: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    **measures: Column,
 ) -> DataFrame:
     """The `latest` of both, where `stored` has one row per key already.
 
@@ -67,7 +71,7 @@ def merge_latest(
     same_bucket = _bucket(keys) == F.col("_bucket")
     contested = stored.join(touched, same_bucket, "left_semi").unionByName(arrived)
     settled = stored.join(touched, same_bucket, "left_anti")
-    return settled.unionByName(latest(contested, keys, order))
+    return settled.unionByName(latest(contested, keys, order, **measures))
 
 
 def latest_in_windows(rows: DataFrame, order: Sequence[str], **measures: Column) -> DataFrame:

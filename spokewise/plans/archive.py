@@ -1,30 +1,41 @@
 """Batch work on the raw archive: reading it, compacting it, and rebuilding history from it.
 
-The archive is Parquet in folders `feed=<name>/date=<yyyy-MM-dd>`, with every message as it came.
+The archive is Parquet in folders `feed=<name>/date=<yyyy-MM-dd>`, with every message as it came. A
+compacted archive has the same folders within numbered versions, and is read in the same way.
 """
 
+import hashlib
+import inspect
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise import schemas, storage
+from spokewise.feeds import catalog, dialects, documents, lenient, strict
 from spokewise.feeds.catalog import labelled, parse_feeds
 from spokewise.feeds.strict import station_rows, without_accepted_text
+from spokewise.functions import clock, json_values
 from spokewise.functions.clock import epoch_seconds, utc_day
 from spokewise.operators.latest import latest_in_windows
+from spokewise.operators.shaping import union_all
 from spokewise.plans.ingest import quarantine
 from spokewise.plans.mart import FEED_RECENCY
 from spokewise.plans.readings import keyed
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.appends import append_missing
 from spokewise.sinks.versions import DailyTable, Versions
+from spokewise.sources.files import FILE_ID, without_files
 from spokewise.sources.tables import NETWORK_FEEDS, POLLED_FEEDS, read_table, spread_if_small
 
 ARCHIVED = f"{schemas.MESSAGE}, date string"
 COMPACTED = f"{ARCHIVED}, feed string, copies bigint"
 HISTORY = f"event_day date, window_start bigint, feed string, record_id bigint, {schemas.STATION}"
+FILE_CONTENTS = "file_id bigint, event_days array<date>"
+
+# The code that decides on which days a message has rows.
+_PARSER_MODULES = (catalog, clock, dialects, documents, json_values, lenient, strict)
 
 
 def archive_date(processed_at: Column | str) -> Column:
@@ -39,52 +50,106 @@ def feed_folder(archive: str, feed: str) -> str:
 def import_messages(feeds: Mapping[str, DataFrame], archive: str) -> None:
     """File stored messages by the day they were received, in an archive that no stream writes."""
     dated = labelled(feeds).withColumn("date", archive_date("received_at"))
-    append_missing(dated, archive, ["feed", "record_id"], partition_by=["feed", "date"])
+    append_missing(dated, archive, ["record_id", "feed"], partition_by=["feed", "date"])
+    for feed in feeds:
+        storage.make_folder(dated.sparkSession, feed_folder(archive, feed))
+
+
+def compacted_table(spark: SparkSession, root: str) -> DailyTable:
+    return DailyTable(spark, root, COMPACTED, "feed", "date")
+
+
+def archived_feeds(spark: SparkSession, archive: str) -> list[str]:
+    """The feeds of a raw or compacted archive. A location without any is refused."""
+    places = [archive, *Versions(spark, archive).newest_first()]
+    feeds = {feed for place in places for feed in storage.partition_values(spark, place, "feed")}
+    if not feeds:
+        raise FileNotFoundError(f"{archive} holds no archived feed")
+    return sorted(feeds)
 
 
 def read_archive(spark: SparkSession, archive: str, feeds: Sequence[str]) -> dict[str, DataFrame]:
-    """The archived messages of each feed. A filter on `date` reads only those days' folders."""
-    reader, folders = spark.read.schema(ARCHIVED), {f: feed_folder(archive, f) for f in feeds}
-    return {
-        feed: reader.parquet(folder) if storage.exists(spark, folder) else reader.parquet()
-        for feed, folder in folders.items()
-    }
+    """The messages of those `feeds` that the archive has, of which there must be one at least.
+
+    A filter on `date` reads only those days' folders.
+    """
+    held = archived_feeds(spark, archive)
+    found = [feed for feed in feeds if feed in held]
+    if not found:
+        raise FileNotFoundError(f"{archive} holds none of the feeds {', '.join(feeds)}")
+    if Versions(spark, archive).current():
+        messages = compacted_table(spark, archive).read()
+        return {feed: messages.where(F.col("feed") == feed).drop("feed") for feed in found}
+    return {feed: spark.read.schema(ARCHIVED).parquet(feed_folder(archive, feed)) for feed in found}
 
 
-def without_resent(messages: DataFrame) -> DataFrame:
-    """Reduce messages with the same feed, key and text to the first, and count their `copies`.
+def _survivors(messages: DataFrame) -> DataFrame:
+    """The first of the messages with the same feed, key and text, and the number of its `copies`.
 
-    A message without a key cannot be told from a new one that happens to be equal, so it stays.
+    Texts are compared by their SHA-256, so none is shuffled. A message without a key cannot be told
+    from a new one that happens to be equal, so it stays.
     """
     copies = F.sum("copies") if "copies" in messages.columns else F.count("*")
-    own_identity = F.expr("if(message_key IS NULL, record_id, NULL) AS _identity")
+    own_identity = F.expr("if(message_key IS NULL, record_id, NULL)")
     return (
-        messages.groupBy("feed", "message_key", "raw_payload", own_identity)
+        messages.groupBy("feed", "message_key", F.unhex(F.sha2("raw_payload", 256)), own_identity)
         .agg(
             F.min("record_id").alias("record_id"),
-            F.min_by("received_at", "record_id").alias("received_at"),
             F.min_by(F.to_date("date"), "record_id").cast("string").alias("date"),
             copies.alias("copies"),
         )
-        .drop("_identity")
+        .select("feed", "date", "record_id", "copies")
     )
 
 
-def compact(messages: DataFrame, compacted: Versions) -> DataFrame:
+def _partition() -> Column:
+    return F.format_string("feed=%s/date=%s", "feed", "date")
+
+
+def _changed_partitions(messages: DataFrame, wanted: DataFrame, stored: DataFrame) -> list[str]:
+    """The partitions of `messages` in which the stored records are not just the wanted ones."""
+    content = F.xxhash64("record_id", "copies").alias("content")
+    evidence = union_all(
+        [
+            messages.select("feed", "date", F.lit(True).alias("is_archived")),
+            *(rows.select("feed", "date", content) for rows in (wanted, stored)),
+        ]
+    )
+    differs = F.expr("any(is_archived) AND bit_xor(content) != 0 AS differs")
+    changed = evidence.groupBy("feed", "date").agg(differs).where("differs")
+    return [name for (name,) in changed.select(_partition()).collect()]
+
+
+def compact(messages: DataFrame, compacted: DailyTable) -> DataFrame:
     """Publish archived messages without resent copies, in few files per day, and read them back.
 
-    The raw archive is left untouched and the new version appears only when complete, so a stop
-    loses nothing. Spark sizes the files, splitting a heavy day and merging light ones.
+    Only the days that differ from the last compaction are rewritten, and their texts are shuffled
+    once. The raw archive is left untouched and the new days appear together, so a stop loses
+    nothing. Days that have left the raw archive stay in the compacted one.
     """
-    rows = without_resent(messages).hint("rebalance", "feed", "date")
-    compacted.publish(rows.write.format("parquet").partitionBy("feed", "date"))
-    return compacted.read(COMPACTED)
+    survivors = materialize(_survivors(messages))
+    changed = _changed_partitions(messages, survivors, compacted.read())
+    if changed:
+        record = ("feed", "date", "record_id")
+        texts = messages.drop("copies").withColumn("is_text", F.lit(True))
+        together = union_all(rows.where(_partition().isin(changed)) for rows in (texts, survivors))
+        # A window, unlike a join, keeps the ranges in which the files are to be written.
+        copies = F.max("copies").over(Window.partitionBy(*record))
+        counted = together.repartitionByRange(*record).withColumn("copies", copies)
+        compacted.replace(counted.where("is_text AND copies IS NOT NULL").drop("is_text"), changed)
+    return compacted.read()
 
 
 def history_table(spark: SparkSession, root: str) -> DailyTable:
     return DailyTable(spark, root, HISTORY, "event_day")
 
 
+def _file_contents(spark: SparkSession, history: DailyTable) -> Versions:
+    """What earlier rebuilds found in each archive file. A changed parser starts a new record."""
+    parser = hashlib.sha256("".join(map(inspect.getsource, _PARSER_MODULES)).encode()).hexdigest()
+    return Versions(spark, f"{history.root}/_archive_contents/{parser[:16]}")
+
+
 def rebuild_history(
     spark: SparkSession,
     archive: str,
@@ -93,25 +158,40 @@ def rebuild_history(
     days: Sequence[date] | None = None,
     feeds: Sequence[str] = NETWORK_FEEDS,
 ) -> None:
-    """Recompute the mart's rows for the given event days, or for all, from the raw archive.
+    """Recompute the mart's rows for the given event days, or for all, from an archive.
 
-    A message of any archive date may list a station whose time lies on one of the days, so the
-    whole archive is read. The other days of the history stay as they are.
+    A message of any archive date may list a station whose time lies on one of the days. So each
+    rebuild notes the event days of the files that it parses, and later ones skip the files that are
+    known to have none of theirs. The other days of the history stay as they are. An archive that
+    lacks a feed of which the history has rows is refused, since these would be lost.
     """
+    archived = read_archive(spark, archive, feeds)
+    absent = [feed for feed in feeds if feed not in archived]
+    if absent and not history.read().where(F.col("feed").isin(absent)).isEmpty():
+        raise FileNotFoundError(f"{archive} lacks {', '.join(absent)}, which the history has")
+
+    contents = _file_contents(spark, history)
+    wanted = F.lit(list(days or ())).cast("array<date>")
+    is_unrelated = F.lit(days is not None) & ~F.arrays_overlap("event_days", wanted)
+    unrelated = contents.read(FILE_CONTENTS).where(is_unrelated)
+    skipped = unrelated.select("file_id").toArrow()["file_id"].to_pylist()
+    columns = ("record_id", "raw_payload", f"{FILE_ID} AS file_id")
+    related = {feed: without_files(rows, skipped) for feed, rows in archived.items()}
     messages = {
-        feed: spread_if_small(rows, feed_folder(archive, feed), "record_id")
-        for feed, rows in read_archive(spark, archive, feeds).items()
+        feed: spread_if_small(rows.selectExpr(*columns), archive, "record_id")
+        for feed, rows in related.items()
     }
-    parsed = without_accepted_text(parse_feeds(messages)).drop("received_at", "message_key", "date")
-    if days is not None:
-        wanted = F.filter("stations", lambda row: utc_day(row["last_updated"]).isin(list(days)))
-        parsed = parsed.withColumn("stations", wanted)
-    parsed = materialize(parsed)
+    parsed = materialize(without_accepted_text(parse_feeds(messages)))
     quarantine(parsed, rejects)
 
-    rows = keyed(station_rows(parsed, "feed", "record_id"))
-    winners = latest_in_windows(rows, FEED_RECENCY).withColumn("event_day", utc_day("last_updated"))
-    history.replace(winners, None if days is None else [day.isoformat() for day in days])
+    rows = keyed(station_rows(parsed, "feed", "record_id", "file_id"))
+    rows = rows.withColumn("event_day", utc_day("last_updated"))
+    found = rows.groupBy("file_id").agg(F.collect_set("event_day").alias("event_days"))
+    contents.store(unrelated.unionByName(found))
+    if days is not None:
+        rows = rows.where(F.array_contains(wanted, F.col("event_day")))
+    winners = latest_in_windows(rows.drop("file_id"), FEED_RECENCY).hint("rebalance", "event_day")
+    history.replace(winners, None if days is None else [f"event_day={day}" for day in days])
 
 
 def _archived(spark: SparkSession, data_dir: str, folder: str, feeds: Sequence[str]) -> str:
@@ -125,7 +205,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "compaction")
     archive = _archived(spark, data_dir, folder, POLLED_FEEDS)
     messages = labelled(read_archive(spark, archive, POLLED_FEEDS))
-    compacted = compact(messages, Versions(spark, f"{folder}/compacted"))
+    compacted = compact(messages, compacted_table(spark, f"{folder}/compacted"))
     return compacted.select("feed", "record_id", "date", "message_key", "raw_payload", "copies")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.feeds.catalog import parse_feeds
@@ -50,10 +50,12 @@ def pair_with_information(
     how: str = "inner",
     lateness: tuple[int, int] = LATENESS,
     lanes: int = 1,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Pair status rows with their station's information of the 90 seconds before them.
 
-    Works on tables and on streams. `lateness` and `lanes` matter for streams only.
+    Works on tables and on streams. `lateness` and `lanes` matter for streams only. `carried` are
+    further columns to take from each pair.
     """
     pairs = interval_join(
         status.withColumnsRenamed(STATUS_NAMES),
@@ -66,7 +68,7 @@ def pair_with_information(
         lateness=lateness,
         lanes=lanes,
     )
-    return pairs.select(*PAIR_COLUMNS)
+    return pairs.select(*PAIR_COLUMNS, *carried)
 
 
 def coverage(status: DataFrame, information: DataFrame) -> DataFrame:

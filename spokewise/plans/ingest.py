@@ -14,8 +14,9 @@ from spokewise.feeds.strict import rejects, station_rows
 from spokewise.functions.json_values import as_integer, as_string
 from spokewise.schemas import STATION_COLUMNS
 from spokewise.session import materialize, work_folder
-from spokewise.sinks.appends import append_missing
+from spokewise.sinks.appends import append_missing, missing_from
 from spokewise.sinks.metrics import POLLER_NAMESPACE, RUNNING, Measurement, MetricsTable
+from spokewise.sources.brokers import Broker
 from spokewise.sources.tables import (
     CITY_FEEDS,
     NETWORK_FEEDS,
@@ -34,23 +35,36 @@ ROUTES = {
 }
 
 
-def publish_polls(
-    polls: DataFrame, topics: str, metrics: MetricsTable, app_name: str = "ingester"
-) -> DataFrame:
-    """Envelope each answered poll and append it to the folder topic `topics/topic=<its topic>`.
-
-    Timeouts and error statuses send nothing. The poll's id becomes the record id, so a rerun
-    publishes no poll twice. A heartbeat tells monitoring that the job ran. Returns the messages.
-    """
+def enveloped_polls(polls: DataFrame) -> DataFrame:
+    """A keyed message for the `topic` of each answered poll, with the poll's id as record id."""
     parts = map(F.col, ("body", "producer_id", "content_length", "message_id", "polled_at"))
-    messages = polls.where(ANSWERED).select(
+    return polls.where(ANSWERED).select(
         F.col("poll_id").alias("record_id"),
         F.col("polled_at").alias("received_at"),
         F.col("message_id").alias("message_key"),
         envelope(*parts).alias("raw_payload"),
         "topic",
     )
-    append_missing(messages, topics, ["record_id"], partition_by=["topic"])
+
+
+def publish_polls(
+    polls: DataFrame,
+    topics: str,
+    metrics: MetricsTable,
+    app_name: str = "ingester",
+    broker: Broker | None = None,
+) -> DataFrame:
+    """Envelope each answered poll and append it to the folder topic `topics/topic=<its topic>`.
+
+    With a `broker`, the messages go there first, and the folder is the record of what was sent.
+    Timeouts and error statuses send nothing, and a rerun sends no poll that the folder holds. A
+    heartbeat tells monitoring that the job ran. Returns the messages.
+    """
+    messages = enveloped_polls(polls)
+    unsent = missing_from(topics, messages, ["record_id"])
+    if broker:
+        broker.send(unsent)
+    unsent.write.parquet(topics, "append", "topic")
 
     instance = polls.sparkSession.sparkContext.applicationId
     identity = {"ApplicationName": app_name, "InstanceId": instance}
@@ -79,12 +93,12 @@ def route_messages(feeds: Mapping[str, DataFrame], output: str) -> DataFrame:
         .withColumns(metadata)
         .select(*messages.columns, *metadata, route.otherwise("unknown").alias("route"))
     )
-    return append_missing(routed, output, ["feed", "record_id"], partition_by=["route"])
+    return append_missing(routed, output, ["record_id", "feed"], partition_by=["route"])
 
 
 def quarantine(parsed: DataFrame, table: str) -> DataFrame:
     """Add the rejected messages to the rejects table, each once, and return that table."""
-    return append_missing(rejects(parsed), table, ["feed", "record_id"], partition_by=["feed"])
+    return append_missing(rejects(parsed), table, ["record_id", "feed"], partition_by=["feed"])
 
 
 def load_strictly(feeds: Mapping[str, DataFrame], output: str) -> DataFrame:
@@ -102,7 +116,7 @@ def load_strictly(feeds: Mapping[str, DataFrame], output: str) -> DataFrame:
     )
     loaded = F.coalesce(F.col("record_id") < stops[F.col("feed")], F.lit(True))
     rows = station_rows(parsed.where(loaded), "feed", "record_id")
-    append_missing(rows, output, ["feed", "record_id", "list_pos"], partition_by=["feed"])
+    append_missing(rows, output, ["record_id", "feed", "list_pos"], partition_by=["feed"])
 
     counts = parsed.groupBy("feed").agg(
         F.count_if(loaded).alias("messages_loaded"),

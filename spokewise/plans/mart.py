@@ -10,18 +10,14 @@ from spokewise.feeds.messages import flat_message
 from spokewise.functions.clock import WINDOW
 from spokewise.operators.latest import contenders, latest
 from spokewise.plans.ingest import union_city_feeds
-from spokewise.plans.readings import (
-    RECENCY,
-    distinct_readings,
-    keyed,
-    latest_per_period,
-    latest_per_station,
-)
+from spokewise.plans.readings import RECENCY, keyed, latest_per_period, latest_per_station
 from spokewise.schemas import STATION, STATION_COLUMNS
 from spokewise.session import materialize, work_folder
+from spokewise.sinks.batches import cached
 from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sinks.versions import Versions
 from spokewise.sources.tables import read_readings
+from spokewise.sources.topics import Topic
 
 # Of two feed rows the later one counts; then the later record, feed name and place in the list.
 FEED_RECENCY = ("last_updated", "record_id", "feed", "list_pos")
@@ -106,16 +102,22 @@ class StationTable:
         self._versions.store(merged)
 
 
-def export_messages(readings: DataFrame, output: Versions) -> DataFrame:
+def export_messages(readings: DataFrame, output: Versions, topic: Topic | None = None) -> DataFrame:
     """Write each reading as a flat JSON message, one per line and sorted by station.
 
-    The sort includes the reading id, so that a busy station spreads over several files.
-    Returns the messages with their reading ids and keys.
+    The messages also go to `topic`, from which the mart can read them. One shuffle both sorts and
+    brings copies together; it includes the reading id, so that a busy station spreads over several
+    files. Returns the stored messages with their reading ids and keys.
     """
-    rows = distinct_readings(readings, *STATION_COLUMNS)
-    value = flat_message().alias("value")
-    output.publish(rows.orderBy("station_id", "reading_id").select(value).write.format("text"))
-    return rows.select("reading_id", F.col("station_id").alias("message_key"), value)
+    order = ("station_id", "reading_id")
+    ranges = readings.select("reading_id", *STATION_COLUMNS).repartitionByRange(*order)
+    key, value = F.col("station_id").alias("message_key"), flat_message().alias("value")
+    ordered = ranges.distinct().sortWithinPartitions(*order).select("reading_id", key, value)
+    with cached(ordered) as messages:
+        output.publish(messages.select("value").write.format("text"))
+        if topic:
+            topic.publish(messages.withColumnRenamed("value", "raw_payload"))
+        return materialize(messages)
 
 
 def latest_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,16 @@ def _with_schema_evidence(lines: DataFrame) -> DataFrame:
 
 
 def _schema_faults() -> list[Column]:
-    """Aggregates that count the mistyped and the misnamed coordinate columns of a snapshot."""
+    """Aggregates that count the mistyped and the misnamed coordinate columns of a snapshot.
+
+    A column is misnamed if the header of any part file misnames it.
+    """
     double = INFERRED_TYPES.index("double")
     mistyped = (f"bigint(max({name}_width) IS DISTINCT FROM {double})" for name in COORDINATES)
-    misnamed = (f"bigint(count_if({name}_header = '{name}') = 0)" for name in COORDINATES)
+    misnamed = (
+        f"bigint(every({name}_header <=> '{name}') FILTER (WHERE is_header) IS NOT TRUE)"
+        for name in COORDINATES
+    )
     return [
         F.expr(" + ".join(mistyped)).alias("mistyped_fields"),
         F.expr(" + ".join(misnamed)).alias("misnamed_fields"),

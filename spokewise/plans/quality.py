@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import WINDOW, epoch_seconds, floor_to, utc_day
+from spokewise.operators.latest import contenders
 from spokewise.operators.timeline import Timeline, runs, with_neighbours
 from spokewise.plans import probes
 from spokewise.plans.monitoring import with_job_flow_id
-from spokewise.plans.readings import HISTORY_END, latest_per_station
+from spokewise.plans.readings import HISTORY_END, keyed
 from spokewise.schemas import STATE_COLUMNS, STATION_COLUMNS
 from spokewise.session import materialize, work_folder
 from spokewise.sinks.metrics import UNKNOWN_JOB_FLOW, MetricsTable
 from spokewise.sinks.versions import Versions
 from spokewise.sources.snapshots import lines_of_files, lines_of_folder, station_rows_of
-from spokewise.sources.tables import read_for_parsing, read_readings, read_table
+from spokewise.sources.tables import read_for_parsing, read_readings, read_table, table_path
 
 
 def _check_timeline(*keys: str) -> Timeline:
@@ -177,9 +178,18 @@ def mart_smoke_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_table_probes(spark: SparkSession, data_dir: str, now: int = HISTORY_END) -> DataFrame:
-    """The seven probes over the stations' latest readings, before any snapshot is written."""
-    stations = latest_per_station(read_readings(spark, data_dir), *STATION_COLUMNS)
-    return probes.probe_table(materialize(stations.select(*STATION_COLUMNS)), now)
+    """The seven probes over the stations' newest readings, before any snapshot is written.
+
+    Names and types are those of the stored table, whose last nine columns are the station's. An id
+    is duplicated if its readings of its newest second disagree.
+    """
+    stored = spark.read.parquet(table_path(data_dir, "station_readings"))
+    names = stored.columns[-len(STATION_COLUMNS) :]
+    rows = keyed(stored.select(*names).toDF(*STATION_COLUMNS))
+    recent = materialize(contenders(rows, ["station_id"], "last_updated").distinct())
+    newest = recent.groupBy("station_id").agg(F.max("last_updated").alias("last_updated"))
+    current = recent.join(newest, newest.columns, "left_semi").select(*STATION_COLUMNS)
+    return probes.probe_table(current.toDF(*names), now)
 
 
 def probe_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,22 @@ DAILY_FAULTS = f"""
            count(DISTINCT reading_id) FILTER ({RECEIVED} - last_updated > 600) AS stale_on_arrival
     FROM station_readings GROUP BY network_id, arrival_day
 """
+
+COMPLETENESS_FINDINGS = f"""
+    WITH expected AS (
+        SELECT snapshot_id, station_id, max(last_updated) AS expected_updated
+        FROM snapshot_files JOIN station_readings USING (network_id)
+        WHERE station_id IS NOT NULL AND last_updated IS NOT NULL AND received_at < checked_at
+        GROUP BY ALL),
+    listed AS (
+        SELECT snapshot_id, station_id, max(last_updated) AS listed_updated, true AS is_listed
+        FROM ({SNAPSHOT_ROWS}) WHERE station_id IS NOT NULL GROUP BY ALL)
+    SELECT snapshot_id, network_id, station_id,
+           CASE WHEN is_listed IS NULL THEN 'missing'
+                WHEN expected_updated IS NULL THEN 'unexpected'
+                WHEN listed_updated IS NULL OR listed_updated < expected_updated - 600 THEN 'behind'
+           END AS finding, expected_updated, listed_updated
+    FROM expected FULL JOIN listed USING (snapshot_id, station_id)
+    JOIN snapshot_files USING (snapshot_id)
+    WHERE finding IS NOT NULL
+"""

@@ -15,6 +15,7 @@ from spokewise.plans.availability import (
     station_flows_daily,
     station_hourly_profile,
 )
+from spokewise.plans.completeness import snapshot_completeness_audit
 from spokewise.plans.enrichment import (
     enrich_as_of,
     enrichment_coverage,
@@ -87,10 +88,14 @@ from spokewise.plans.quality import (
 )
 from spokewise.plans.rebalancing import rebalancing_plan
 from spokewise.streaming.archive import live_progress_metrics_stream, raw_archive_stream
-from spokewise.streaming.chain import feeds_to_mart_end_to_end
+from spokewise.streaming.chain import feeds_to_mart_end_to_end, polls_to_mart_live
 from spokewise.streaming.dashboards import feed_probes_stream, sliding_availability_stream
-from spokewise.streaming.enrichment import interval_join_outer_stream, station_enrichment_stream
-from spokewise.streaming.mart import station_mart_stream
+from spokewise.streaming.enrichment import (
+    interval_join_outer_stream,
+    live_enrichment_with_late_rows,
+    station_enrichment_stream,
+)
+from spokewise.streaming.mart import mart_warm_start_stream, station_mart_stream
 from spokewise.streaming.relay import broker_topic_transport
 from spokewise.streaming.station_events import (
     dedupe_republished_rows_stream,
@@ -103,87 +108,4 @@ from spokewise.streaming.windows import (
     mart_changed_rows_stream,
 )
 
-__all__ = [
-    "app_backlog_episodes",
-    "app_downtime_alarms",
-    "app_metric_rollup",
-    "app_run_history",
-    "approx_active_stations",
-    "approx_delay_quantiles",
-    "approx_median_age",
-    "archive_compaction",
-    "archive_replay_backfill",
-    "archive_write_reconciliation",
-    "availability_forecast",
-    "availability_map_cells",
-    "broker_topic_transport",
-    "busiest_stations",
-    "chatty_stations",
-    "closed_windows_stream",
-    "conflicting_readings",
-    "csv_folder_latest_stream",
-    "dedupe_republished_rows_stream",
-    "empty_full_episodes",
-    "enrich_as_of",
-    "enrichment_coverage",
-    "enrichment_lateness_cost",
-    "envelope_publish",
-    "failed_probe_incidents",
-    "faulty_station_scores",
-    "feed_outages",
-    "feed_probes_stream",
-    "feed_schema_drift",
-    "feed_volume_and_lag",
-    "feeds_to_mart_end_to_end",
-    "frozen_feed_runs",
-    "history_probes_daily",
-    "interval_join_batch",
-    "interval_join_outer_stream",
-    "late_rows_report",
-    "latest_per_window",
-    "latest_snapshot_publish",
-    "live_progress_metrics_stream",
-    "mart_changed_rows_stream",
-    "mart_gap_fill",
-    "mart_smoke_test",
-    "mart_upsert",
-    "nearest_station_with_bikes",
-    "network_availability_by_window",
-    "parse_flat_feed",
-    "parse_information_feed",
-    "parse_network_feed",
-    "parse_status_feed",
-    "parse_status_with_ebikes",
-    "poller_health",
-    "probe_violation_rows",
-    "progress_metrics_publish",
-    "publish_rows_as_json",
-    "quarantine_bad_messages",
-    "raw_archive_stream",
-    "read_snapshot_csv",
-    "rebalancing_plan",
-    "rejected_field_report",
-    "route_by_producer",
-    "service_level_daily",
-    "silent_station_alerts_stream",
-    "sliding_availability_stream",
-    "snapshot_as_known_each_day",
-    "snapshot_diff",
-    "snapshot_schema_probes",
-    "stale_stations",
-    "station_attribute_history",
-    "station_enrichment_stream",
-    "station_equipment",
-    "station_flows_daily",
-    "station_history_lookup",
-    "station_hourly_profile",
-    "station_identity_groups",
-    "station_mart_stream",
-    "station_state_changes_stream",
-    "station_table_probes",
-    "station_usage_clusters",
-    "station_walk_clusters",
-    "stockout_risk",
-    "strict_parse_gate",
-    "union_city_feeds",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

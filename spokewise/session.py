@@ -24,9 +24,12 @@ START_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # These apply unless the cluster or the caller has set them.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    DUPLICATE_JSON_KEYS: "true",
     # A message may be 200 KB long, so Spark's usual batches could take a gigabyte in each task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",

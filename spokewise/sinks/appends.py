@@ -1,36 +1,56 @@
-"""Appending to Parquet tables so that a rerun adds nothing twice."""
+"""Writing so that readers see nothing half done and a rerun adds nothing twice."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise import storage
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, f"{folder}/{COMMIT_MARKER}")
+
 
 @contextmanager
 def staged(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Give a path to write to, which becomes `folder` if the block succeeds.
+    """Give a path to write to, which becomes the committed `folder` if the block succeeds.
+
+    The path is a hidden sibling that Spark's readers skip. Object stores rename a folder file by
+    file, so it is a marker, written last, that says the folder is whole. A folder that an
+    interrupted run left without one is kept under a hidden name.
+    """
+    parent, attempt = folder.rpartition("/")[0], uuid4().hex
+    yield f"{parent}/_staging-{attempt}"
+    if storage.exists(spark, folder) and not is_committed(spark, folder):
+        storage.move(spark, folder, f"{parent}/_unfinished-{attempt}")
+    storage.move(spark, f"{parent}/_staging-{attempt}", folder)
+    storage.write_file(spark, f"{folder}/{COMMIT_MARKER}")
+
+
+def missing_from(table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not in a Parquet table.
 
-    The path is a hidden sibling that Spark's readers skip, and one rename makes it visible. Readers
-    therefore see the folder complete or not at all.
+    The first key is an id that rises over time. Only its incoming range is read from the table.
     """
-    staging = f"{folder.rpartition('/')[0]}/_staging-{uuid4().hex}"
-    yield staging
-    storage.move(spark, staging, folder)
+    spark, rising = rows.sparkSession, F.col(keys[0])
+    if not storage.exists(spark, table):
+        return rows
+    least, greatest = rows.agg(F.min(rising), F.max(rising)).first()
+    stored = spark.read.schema(rows.schema).parquet(table).where(rising.between(least, greatest))
+    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
 def append_missing(
     rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the rows whose keys are not in `table` yet, and return the whole table.
+    """Append the rows that are `missing_from` a table, and return the whole table.
 
     A rerun after a failure adds exactly what is missing. A table takes one writer at a time.
     """
-    spark, missing = rows.sparkSession, rows
-    reader = spark.read.schema(rows.schema)
-    if storage.exists(spark, table):
-        missing = rows.join(reader.parquet(table).select(*keys), list(keys), "left_anti")
-    missing.select(*rows.columns).write.parquet(table, "append", list(partition_by) or None)
-    return reader.parquet(table).select(*rows.columns)
+    missing_from(table, rows, keys).write.parquet(table, "append", list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table).select(*rows.columns)

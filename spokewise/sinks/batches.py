@@ -1,15 +1,22 @@
 """Outputs for `foreachBatch` that take a batch once, even when a restart delivers it again."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise import storage
-from spokewise.sinks.appends import staged
+from spokewise.functions.clock import HOUR
+from spokewise.sinks.appends import is_committed, staged
 from spokewise.sinks.versions import Versions
 
+# Periods this far apart share a part. So wild timestamps cannot make more folders than this.
+PARTS = 1024
+ALL_PARTS = range(PARTS)
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
@@ -20,6 +27,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def time_part(seconds: Column | str, period: int) -> Column:
+    """The `part` of a `PartedLog` in which a time belongs."""
+    return (F.pmod(seconds, F.lit(PARTS * period)) / period).cast("int")
+
+
+def parts_of(rows: DataFrame) -> set[int]:
+    return set(rows.agg(F.collect_set("part")).first()[0])
+
+
 class BatchLog:
     """An append-only Parquet table with one partition `batch=N` for each batch."""
 
@@ -28,36 +44,110 @@ class BatchLog:
         self._schema = schema
         self.root = storage.make_folder(spark, root)
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id}"
+
+    def _read(self, *folders: str) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def has(self, batch_id: int) -> bool:
+        return is_committed(self._spark, self._folder(batch_id))
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return it as stored."""
-        folder = f"{self.root}/batch={batch_id}"
-        if storage.exists(self._spark, folder):
+        if self.has(batch_id):
             # Stateful steps save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            with staged(self._spark, folder) as staging:
-                rows.write.parquet(staging)
-        return self._spark.read.schema(self._schema).parquet(folder)
+            with staged(self._spark, self._folder(batch_id)) as staging:
+                self._write(rows, staging)
+        return self._read(self._folder(batch_id))
 
     def read(self) -> DataFrame:
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(self.root, recursiveFileLookup=True)
+        return self._read(self.root)
 
     def follow(self) -> DataFrame:
         """The log as a stream."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self.root, recursiveFileLookup=True)
+        return storage.file_stream(self._spark, self._schema).parquet(self.root)
+
+
+class PartedLog(BatchLog):
+    """A log whose rows are filed by their `part`, so that a batch reads only what concerns it.
+
+    It holds what a stream must remember without loading it into the executors' state stores.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        super().__init__(spark, root, schema)
+        self._parts: dict[int, set[int]] = {}
+        self._inherited = set(self.batches())
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+
+    def batches(self, below: float = float("inf")) -> list[int]:
+        numbers = map(int, storage.partition_values(self._spark, self.root, "batch"))
+        return [number for number in numbers if number < below]
+
+    def parts(self, batch_id: int) -> set[int]:
+        if batch_id not in self._parts:
+            names = storage.partition_values(self._spark, self._folder(batch_id), "part")
+            self._parts[batch_id] = set(map(int, names))
+        return self._parts[batch_id]
+
+    def read_places(self, places: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows filed under each (batch, part)."""
+        return self._read(*(f"{self._folder(batch)}/part={part}" for batch, part in places))
+
+    def read_parts(self, batches: Iterable[int], parts: Collection[int] = ALL_PARTS) -> DataFrame:
+        places = ((batch, part) for batch in batches for part in self.parts(batch) if part in parts)
+        return self.read_places(places)
+
+    def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add and return the distinct rows that no earlier batch had. Copies must share a part."""
+        with cached(rows.distinct()) as arrived:
+            seen = self.read_parts(self.batches(below=batch_id), parts_of(arrived))
+            same = [arrived[name].eqNullSafe(seen[name]) for name in seen.columns]
+            return self.append(arrived.join(seen, same, "left_anti"), batch_id)
+
+    def forget_all_but(self, needed: Collection[int], below: int) -> None:
+        """Remove the other batches below a number, as far as this object wrote them."""
+        for batch_id in set(self.batches(below)) - self._inherited - set(needed):
+            storage.remove(self._spark, self._folder(batch_id))
+            self._parts.pop(batch_id, None)
+
+
+class CarriedNotes:
+    """A few numbers that each batch leaves for the next, as JSON."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._versions = Versions(spark, root, retire_after=0)
+
+    def before(self, batch_id: int | None = None) -> dict:
+        folder = self._versions.current(below=batch_id)
+        return json.loads(storage.read_file(self._spark, f"{folder}/notes.json")) if folder else {}
+
+    def save(self, notes: dict, batch_id: int) -> None:
+        if not self._versions.has(batch_id):
+            self._versions.publish_file("notes.json", json.dumps(notes).encode(), batch_id)
 
 
 class CarriedTable:
     """A Parquet table that each batch derives from the version that the batch before it left.
 
     It suits state that must be combined in ways that streaming aggregates do not offer, or that is
-    rewritten as a whole after every batch anyway.
+    rewritten as a whole after every batch anyway. Readers of a version have `retire_after` seconds.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
-        self._versions = Versions(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, retire_after: float = HOUR
+    ):
+        self._versions = Versions(spark, root, retire_after)
         self._schema = schema
         self.root = root
 
@@ -66,10 +156,37 @@ class CarriedTable:
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table as of a batch unless that was done already, and return it as stored."""
-        if batch_id in self._versions.numbers():
+        if self._versions.has(batch_id):
             rows.write.format("noop").mode("append").save()
             return self.before(batch_id + 1)
         return self._versions.store(rows, batch_id)
 
     def read(self) -> DataFrame:
         return self._versions.read(self._schema)
+
+
+class CarriedParts:
+    """A carried table of which a batch rewrites only the parts that it touches."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self._log = PartedLog(spark, f"{root}/parts", schema)
+        self._notes = CarriedNotes(spark, f"{root}/homes")
+
+    def _homes(self, batch_id: int | None) -> dict[int, int]:
+        """For each part, the batch that wrote it last."""
+        return {int(part): batch for part, batch in self._notes.before(batch_id).items()}
+
+    def before(self, batch_id: int | None, parts: Collection[int] = ALL_PARTS) -> DataFrame:
+        homes = self._homes(batch_id).items()
+        return self._log.read_places((batch, part) for part, batch in homes if part in parts)
+
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replace each part of which there are `rows`, and return the whole table."""
+        homes = self._homes(batch_id)
+        self._log.append(rows, batch_id)
+        self._notes.save(homes | dict.fromkeys(self._log.parts(batch_id), batch_id), batch_id)
+        self._log.forget_all_but(homes.values(), below=batch_id)
+        return self.before(batch_id + 1)
+
+    def read(self) -> DataFrame:
+        return self.before(None)

@@ -1,23 +1,55 @@
 """The CSV snapshot in which the mart is handed to its readers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.sinks.versions import Versions
 
+# Readers take every line for a station, so a line break in a text is written as its Unicode
+# picture. A text's own pictures are escaped, which lets `CsvSnapshot.read` undo it exactly.
+_BREAKS, _PICTURES = "\n\r", "␊␍"
+_ESCAPES = {"␛": "␛0", "␊": "␛1", "␍": "␛2"}
+_TEXTS = ("station_id", "name")
+
+
+def _on_one_line(text: Column) -> Column:
+    for character, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    for line_break, picture in zip(_BREAKS, _PICTURES):
+        text = F.replace(text, F.lit(line_break), F.lit(picture))
+    return text
+
+
+def _as_given(text: Column) -> Column:
+    text = F.translate(text, _PICTURES, _BREAKS)
+    for character, escaped in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(escaped), F.lit(character))
+    return text
+
 
 class CsvSnapshot:
-    """Versions of a CSV table with a header and the nine station columns."""
+    """Versions of a CSV table with a header and the nine station columns, a station to a line."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        single_file: bool = False,
+        retire_after: float | None = None,
+    ):
+        """`single_file` sends each version through one task; use it for small marts only.
 
-    def __init__(self, spark: SparkSession, root: str, single_file: bool = False):
-        """`single_file` sends each version through one task; use it for small marts only."""
+        All versions are kept, unless `retire_after` gives readers of an old one so many seconds.
+        """
         self._spark = spark
         self._single_file = single_file
-        self.versions = Versions(spark, root)
+        self.versions = Versions(spark, root, retire_after)
 
     def replace(self, stations: DataFrame) -> str:
         """Publish `stations` as the current version and return its folder."""
         rows = stations.select(*schemas.STATION_COLUMNS)
+        rows = rows.withColumns({name: _on_one_line(F.col(name)) for name in _TEXTS})
         if self._single_file:
             rows = rows.coalesce(1)
         writer = rows.write.format("csv").options(
@@ -33,7 +65,6 @@ class CsvSnapshot:
     def read(self) -> DataFrame:
         """The current version exactly as it was written, empty text and line breaks included."""
         folder = self.versions.current()
-        reader = self._spark.read.schema(schemas.STATION).options(
-            header=True, multiLine=True, lineSep="\n", nullValue="\0"
-        )
-        return reader.format("csv").load([folder] if folder else [])
+        reader = self._spark.read.schema(schemas.STATION).options(header=True, nullValue="\0")
+        rows = reader.format("csv").load([folder] if folder else [])
+        return rows.withColumns({name: _as_given(F.col(name)) for name in _TEXTS})

@@ -1,38 +1,48 @@
 """Replacing a table while others read it, by publishing numbered versions."""
 
-from collections.abc import Iterable
+import time
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from spokewise import storage
-from spokewise.sinks.appends import staged
+from spokewise.sinks.appends import is_committed, staged
 
 
 class Versions:
-    """The folders `version=N` below `root`. The highest number is the current one.
+    """The folders `version=N` below `root`. The highest committed number is the current one.
 
-    A version appears only when it is complete, so a failed write leaves the previous one current.
-    A job that publishes again and again retires its own versions beyond the newest `keep`;
-    versions that were there before it started are left alone.
+    A failed write leaves the previous version current. With `retire_after`, a version that this
+    object wrote is removed once it has been superseded for that many seconds, which is the time
+    that its readers have to finish. The newest two, and versions of earlier runs, always stay.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep: int | None = 10):
+    def __init__(self, spark: SparkSession, root: str, retire_after: float | None = None):
         self._spark = spark
-        self._keep = keep
-        self._written: list[str] = []
+        self._retire_after = retire_after
+        self._written: list[tuple[str, float]] = []
         self.root = root.rstrip("/")
 
-    def numbers(self) -> list[int]:
+    def _begun(self) -> list[int]:
         return sorted(map(int, storage.partition_values(self._spark, self.root, "version")))
 
+    def has(self, number: int) -> bool:
+        return is_committed(self._spark, self.path(number))
+
+    def numbers(self) -> list[int]:
+        return list(filter(self.has, self._begun()))
+
     def path(self, number: int) -> str:
         return f"{self.root}/version={number}"
 
+    def newest_first(self, below: int | None = None) -> Iterator[str]:
+        """The folders of all versions, or of those `below` a number."""
+        numbers = (number for number in reversed(self._begun()) if below is None or number < below)
+        return map(self.path, filter(self.has, numbers))
+
     def current(self, below: int | None = None) -> str | None:
-        """The folder of the newest version, or of the newest one `below` a number."""
-        numbers = [number for number in self.numbers() if below is None or number < below]
-        return self.path(numbers[-1]) if numbers else None
+        return next(self.newest_first(below), None)
 
     def read(self, schema: StructType | str, below: int | None = None) -> DataFrame:
         """Read the current version as Parquet. There are no rows before the first version."""
@@ -43,59 +53,74 @@ class Versions:
         self, writer: DataFrameWriter, number: int | None = None, subfolders: Iterable[str] = ()
     ) -> str:
         """Write the next version, or the given one. It will hold `subfolders`, if only empty."""
-        folder = self.path(max(self.numbers(), default=-1) + 1 if number is None else number)
+        folder = self.path(max(self._begun(), default=-1) + 1 if number is None else number)
         with staged(self._spark, folder) as staging:
             writer.save(staging)
             for name in subfolders:
                 storage.make_folder(self._spark, f"{staging}/{name}")
-        if self._keep is not None:
-            self._written.append(folder)
-            self._retire()
-        return folder
+        return self._published(folder)
+
+    def publish_file(self, name: str, content: bytes, number: int) -> str:
+        """Write a version that is one small file."""
+        with staged(self._spark, self.path(number)) as staging:
+            storage.write_file(self._spark, f"{staging}/{name}", content)
+        return self._published(self.path(number))
 
     def store(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish `rows` as a Parquet version, and read that version."""
         folder = self.publish(rows.write.format("parquet"), number)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
-    def _retire(self) -> None:
-        while len(self._written) > self._keep:
-            system, location = storage.resolve(self._spark, self._written.pop(0))
-            system.delete(location, True)
+    def _published(self, folder: str) -> str:
+        if self._retire_after is not None:
+            now = time.monotonic()
+            self._written.append((folder, now))
+            while len(self._written) > 2 and now - self._written[1][1] >= self._retire_after:
+                storage.remove(self._spark, self._written.pop(0)[0])
+        return folder
 
 
 class DailyTable:
-    """A Parquet table partitioned by a date column, in which any set of days can be replaced.
+    """A Parquet table partitioned by `columns`, such as a date, of which any parts can be replaced.
 
-    Each replacement is one version holding only its days, and a day is read from the newest
-    version that has it. Readers thus switch to all the new days at once.
+    Each replacement is one version holding only its partitions, and a partition is read from the
+    newest version that has it. Readers thus switch to all the new ones at once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, column: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, *columns: str):
         self._spark = spark
-        self._versions = Versions(spark, root, keep=None)
+        self._versions = Versions(spark, root)
         self._schema = schema
-        self._column = column
-
-    def _folders(self) -> dict[str, str]:
+        self._columns = columns
+        self.root = self._versions.root
+
+    def _partitions_in(self, version: str) -> list[str]:
+        paths = [""]
+        for column in self._columns:
+            paths = [
+                f"{path}/{column}={value}"
+                for path in paths
+                for value in storage.partition_values(self._spark, version + path, column)
+            ]
+        return [path.removeprefix("/") for path in paths]
+
+    def partitions(self) -> dict[str, str]:
+        """Each partition, such as `day=2024-03-10`, with the folder that it is read from."""
         versions = map(self._versions.path, self._versions.numbers())
-        return {
-            day: f"{version}/{self._column}={day}"
-            for version in versions
-            for day in storage.partition_values(self._spark, version, self._column)
-        }
-
-    def replace(self, rows: DataFrame, days: Iterable[str] | None = None) -> None:
-        """Make `rows` the content of `days` (yyyy-MM-dd), or of the whole table."""
-        emptied = self._folders() if days is None else days
-        self._versions.publish(
-            rows.hint("rebalance", self._column).write.format("parquet").partitionBy(self._column),
-            subfolders=[f"{self._column}={day}" for day in emptied],
-        )
+        return {name: f"{own}/{name}" for own in versions for name in self._partitions_in(own)}
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
+        """Make `rows` the content of the named partitions, or of the whole table.
+
+        Each task writes a file for every partition of which it has rows.
+        """
+        emptied = self.partitions() if partitions is None else partitions
+        writer = rows.write.format("parquet").partitionBy(*self._columns)
+        self._versions.publish(writer, subfolders=emptied)
 
     def read(self) -> DataFrame:
-        folders = self._folders().values()
+        folders = self.partitions().values()
         reader = self._spark.read.schema(self._schema)
         if folders:
-            reader = reader.option("basePath", self._versions.root)
+            reader = reader.option("basePath", self.root)
         return reader.parquet(*folders).select(*StructType.fromDDL(self._schema).names)

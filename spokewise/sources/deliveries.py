@@ -1,23 +1,29 @@
-"""Readings as a stream, either as their files appear or replayed one day at a time."""
+"""Stored rows as a stream, either as their files appear or replayed period by period."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import schemas, storage
-from spokewise.functions.clock import epoch_seconds, utc_day
-from spokewise.session import work_folder
+from spokewise.functions.clock import epoch_seconds, floor_to
+from spokewise.session import scratch_folder
 from spokewise.sources.tables import table_path
 
 
-def follow_readings(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+def follow_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of readings that are, or will be, below `path`."""
-    reader = spark.readStream.schema(schemas.READING)
+    """Stream the Parquet files that are, or will be, below `path`."""
+    reader = storage.file_stream(spark, schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return reader.parquet(path)
+
+
+def follow_readings(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    return follow_files(spark, path, schemas.READING, files_per_batch)
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,22 +31,24 @@ def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_readings(spark, table_path(data_dir, "station_readings"))
 
 
-class DailyDeliveries:
-    """A replay of readings in which everything received on one UTC day arrives together.
+class Deliveries:
+    """A replay in which all rows whose `arrival` lies in one period of `seconds` come together.
 
-    A day is a folder of any number of files, moved into the stream's inbox by a single rename.
+    A delivery is a folder of any number of files, moved into the stream's inbox by a single rename.
     """
 
-    def __init__(self, readings: DataFrame):
-        self._spark = readings.sparkSession
-        folder = work_folder(self._spark, "deliveries")
+    def __init__(self, rows: DataFrame, seconds: int, arrival: str = "received_at"):
+        self._spark = rows.sparkSession
+        folder = scratch_folder(self._spark)
         self._waiting = f"{folder}/waiting"
         self.inbox = storage.make_folder(self._spark, f"{folder}/inbox")
-        days = readings.withColumn("day", utc_day(epoch_seconds("received_at")))
-        days.write.parquet(self._waiting, partitionBy="day")
-
-    def __iter__(self) -> Iterator[str]:
-        """Deliver the remaining days in order, yielding after each."""
-        for day in storage.partition_values(self._spark, self._waiting, "day"):
-            storage.move(self._spark, f"{self._waiting}/day={day}", f"{self.inbox}/day={day}")
-            yield day
+        periods = rows.withColumn("start", floor_to(epoch_seconds(arrival), seconds))
+        periods.hint("rebalance", "start").write.parquet(self._waiting, partitionBy="start")
+
+    def __iter__(self) -> Iterator[int]:
+        """Make the remaining deliveries in order, yielding after each the second it starts at."""
+        starts = storage.partition_values(self._spark, self._waiting, "start")
+        for start in sorted(map(int, starts)):
+            name = f"start={start}"
+            storage.move(self._spark, f"{self._waiting}/{name}", f"{self.inbox}/{name}")
+            yield start

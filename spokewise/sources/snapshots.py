@@ -1,18 +1,18 @@
 """Reading CSV snapshots that may be damaged, from a folder or from a column of file contents.
 
-Both readers give *lines*: `snapshot_id`, `is_header`, and the first nine fields as text, named by
-position after the station columns. Headers are kept because the schema probes examine them.
+All readers share one grammar and give *lines*: `snapshot_id`, `is_header` and the first nine fields
+as text, named by position after the station columns. The schema probes examine the headers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from spokewise import storage
 from spokewise.functions.csv_fields import split_fields, split_lines, typed
 from spokewise.operators.shaping import computed_once, row_in_partition
 from spokewise.schemas import STATION_COLUMNS, STATION_TYPES
 
-TEXT_SCHEMA = ", ".join(f"{name} string" for name in STATION_COLUMNS)
-
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     fields = (f"nullif(get(_fields, {n}), '') AS {name}" for n, name in enumerate(STATION_COLUMNS))
@@ -32,17 +32,28 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     return _with_fields(raw_lines(files))
 
 
-def lines_of_folder(spark: SparkSession, path: str, snapshot_id: int = 0) -> DataFrame:
-    """The lines of one snapshot of any size, in a file or in part files that share a header."""
-    label = F.lit(snapshot_id).cast("bigint").alias("snapshot_id")
-    header = (
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .limit(1)
-        .select(label, F.lit(True).alias("is_header"), F.col("value").alias("line"))
+def _text_of(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    lines = reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    body = spark.read.csv(path, TEXT_SCHEMA, header=True).withColumn("is_header", F.lit(False))
-    return _with_fields(header).unionByName(body.select(label, "*"))
+    return lines.where(F.trim("line") != "")
+
+
+def lines_of_text(text: DataFrame, snapshot_id: int = 0) -> DataFrame:
+    """The lines of files of any size, from a batch of `follow_csv_folder`. Each has its header."""
+    numbered = text.withColumn("number", F.monotonically_increasing_id())
+    firsts = numbered.where("in_first_split").groupBy("file").agg(F.min("number").alias("number"))
+    # One number for each file, of which Spark holds a far longer entry in its listing.
+    headers = F.broadcast(firsts.select("number", F.lit(True).alias("is_header")))
+    lines = numbered.join(headers, "number", "left").fillna(False, ["is_header"])
+    return _with_fields(lines.withColumn("snapshot_id", F.lit(snapshot_id).cast("bigint")))
+
+
+def lines_of_folder(spark: SparkSession, path: str, snapshot_id: int = 0) -> DataFrame:
+    """The lines of one snapshot, in a file or in a folder of part files."""
+    return lines_of_text(_text_of(spark.read, path), snapshot_id)
 
 
 def with_station_types(text_rows: DataFrame) -> DataFrame:
@@ -56,12 +67,12 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """The rows of CSV files with headers, typed as stations or, with `infer`, by content."""
     if infer:
         return spark.read.csv(path, header=True, inferSchema=True)
-    return with_station_types(spark.read.csv(path, TEXT_SCHEMA, header=True))
+    return station_rows_of(lines_of_folder(spark, path)).drop("snapshot_id")
 
 
 def follow_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the typed rows of the CSV files, each with a header, that appear in a folder."""
-    return with_station_types(spark.readStream.csv(folder, TEXT_SCHEMA, header=True))
+    """Stream the text of the CSV files that appear in a folder, for `lines_of_text`."""
+    return _text_of(storage.file_stream(spark, "value string"), folder)
 
 
 def lay_out_files(files: DataFrame, folder: str) -> None:
@@ -71,7 +82,7 @@ def lay_out_files(files: DataFrame, folder: str) -> None:
     """
     header = F.when(row_in_partition() == 0, ",".join(STATION_COLUMNS))
     lines = raw_lines(files).where("NOT is_header").select(F.concat_ws("\n", header, "line"))
-    lines.write.option("maxRecordsPerFile", 0).text(folder)
+    lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\r\n")
 
 
 def station_rows_of(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Message topics, on a Kafka broker or in a folder. Jobs read and write both alike."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -10,19 +10,29 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas, storage
 from spokewise.operators.shaping import row_in_partition
+from spokewise.sinks.appends import is_committed, staged
 from spokewise.sinks.versions import Versions
+from spokewise.sources.files import FILE_ID, without_files
 from spokewise.sources.tables import spread_if_small, table_path
 
 # A record id is the offset followed by this many bits of partition number.
 PARTITION_BITS = 20
 
+# What one batch takes at most for each core, unless told otherwise. The rest waits for the next.
+BATCH_BYTES_PER_CORE = 32 << 20
+BATCH_MESSAGES_PER_CORE = 20_000
+
 
 def record_id(offset: Column, partition: Column) -> Column:
     """One number that is unique in a topic and rises with the offset."""
     return F.shiftleft(offset, PARTITION_BITS) + partition
 
 
-class Topic(Protocol):
+def kafka_connection(servers: str, security_protocol: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": servers, "kafka.security.protocol": security_protocol}
+
+
+class Source(Protocol):
     def subscribe(
         self, spark: SparkSession, *, skip_expired: bool = False, spread: bool = True
     ) -> DataFrame:
@@ -32,6 +42,11 @@ class Topic(Protocol):
         for enough tasks to parse on all cores.
         """
 
+
+class Topic(Source, Protocol):
+    def from_latest(self, spark: SparkSession, bookmark: str) -> "Topic":
+        """The topic without what it holds at a job's first start, which `bookmark` remembers."""
+
     def publish(self, messages: DataFrame) -> None:
         """Send the `message_key` and `raw_payload` of each row."""
 
@@ -49,11 +64,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def _connection(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "kafka.security.protocol": self.security_protocol,
-            **self.options,
-        }
+        return kafka_connection(self.servers, self.security_protocol) | dict(self.options)
 
     def read_options(self, skip_expired: bool = False) -> dict[str, str]:
         return {
@@ -77,16 +88,22 @@ class KafkaTopic:
         )
 
     @staticmethod
-    def encode(messages: DataFrame) -> DataFrame:
-        return messages.selectExpr("message_key AS key", "raw_payload AS value")
+    def encode(messages: DataFrame, *carried: str) -> DataFrame:
+        return messages.selectExpr("message_key AS key", "raw_payload AS value", *carried)
 
     def subscribe(
         self, spark: SparkSession, *, skip_expired: bool = False, spread: bool = True
     ) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options(skip_expired))
+        cores = spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": cores * BATCH_MESSAGES_PER_CORE}
         if spread:
-            reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return self.decode(reader.load())
+            options["minPartitions"] = cores
+        options |= self.read_options(skip_expired)
+        return self.decode(spark.readStream.format("kafka").options(**options).load())
+
+    def from_latest(self, spark: SparkSession, bookmark: str) -> "KafkaTopic":
+        """The connector itself keeps the first offsets, in the stream's restart location."""
+        return replace(self, options={**self.options, "startingOffsets": "latest"})
 
     def publish(self, messages: DataFrame) -> None:
         self.encode(messages).write.format("kafka").options(**self.write_options()).save()
@@ -98,48 +115,56 @@ class FolderTopic:
 
     path: str
     files_per_batch: int | None = None
+    skipped_files: tuple[int, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far, as a table."""
         reader = spark.read.schema(schemas.MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        return without_files(reader.parquet(self.path), self.skipped_files)
 
     def subscribe(
         self, spark: SparkSession, *, skip_expired: bool = False, spread: bool = True
     ) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGE).options(
-            recursiveFileLookup=True, ignoreMissingFiles=skip_expired
-        )
+        reader = storage.file_stream(spark, schemas.MESSAGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(self.path)
+        else:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        files = reader.option("ignoreMissingFiles", skip_expired).parquet(self.path)
+        messages = without_files(files, self.skipped_files)
         return spread_if_small(messages, self.path, "record_id") if spread else messages
 
-    def publications(self, spark: SparkSession) -> Versions:
-        return Versions(spark, self.path, keep=None)
+    def from_latest(self, spark: SparkSession, bookmark: str) -> "FolderTopic":
+        """A folder's end is the set of its files, which is kept as one number for each."""
+        if not is_committed(spark, bookmark):
+            files = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+            with staged(spark, bookmark) as staging:
+                files.selectExpr(f"{FILE_ID} AS file_id").write.parquet(staging)
+        skipped = spark.read.schema("file_id bigint").parquet(bookmark).toArrow()["file_id"]
+        return replace(self, skipped_files=tuple(skipped.to_pylist()))
 
     def last_published(self, spark: SparkSession) -> DataFrame:
         """The messages of the most recent `publish`."""
-        return self.publications(spark).read(schemas.MESSAGE)
+        return Versions(spark, self.path).read(schemas.MESSAGE)
+
+    def add_records(self, records: DataFrame) -> DataFrame:
+        """Add messages that have their record id and time already, and return them as stored."""
+        columns = ("record_id", "received_at", "message_key", "raw_payload")
+        return Versions(records.sparkSession, self.path).store(records.select(*columns))
 
     def publish(self, messages: DataFrame) -> None:
         """Add all the messages at once, under record ids above those published before."""
-        spark = messages.sparkSession
-        publications, next_offset = self.publications(spark), 0
-        for number in reversed(publications.numbers()):
-            sent = spark.read.schema(schemas.MESSAGE).parquet(publications.path(number))
+        spark, next_offset = messages.sparkSession, 0
+        for folder in Versions(spark, self.path).newest_first():
+            sent = spark.read.schema(schemas.MESSAGE).parquet(folder)
             highest = sent.agg(F.max("record_id")).first()[0]
             if highest is not None:
                 next_offset = (highest >> PARTITION_BITS) + 1
                 break
-        offset = row_in_partition() + next_offset
-        records = messages.select(
-            record_id(offset, F.spark_partition_id()).alias("record_id"),
-            F.current_timestamp().alias("received_at"),
-            "message_key",
-            "raw_payload",
-        )
-        publications.publish(records.write.format("parquet"))
+        number = record_id(row_in_partition() + next_offset, F.spark_partition_id())
+        stamps = {"record_id": number, "received_at": F.current_timestamp()}
+        self.add_records(messages.withColumns(stamps))
 
 
 def open_topic(

@@ -1,6 +1,11 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+# By default a file stream skips, without a word, files that are a week older than its newest.
+ANY_FILE_AGE = "10000000d"
 
 
 def resolve(spark: SparkSession, path: str):
@@ -38,6 +43,27 @@ def write_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     return system.makeQualified(location).toString()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made during this run."""
+    system, location = resolve(spark, folder)
+    system.delete(location, True)
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of every file that appears below a folder, also of restored ones with old dates."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """List, in order, the values of the `column=value` folders directly below `path`."""
     system, location = resolve(spark, path)
@@ -49,7 +75,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder in one step. An existing target is never replaced."""
+    """Rename a folder. An existing target is never replaced."""
     system, origin = resolve(spark, source)
     _, destination = resolve(spark, target)
     if system.exists(destination):

@@ -10,7 +10,7 @@ from spokewise.plans.archive import archive_date, feed_folder, read_archive
 from spokewise.session import work_folder
 from spokewise.sinks import metrics
 from spokewise.sources.tables import POLLED_FEEDS
-from spokewise.sources.topics import Topic, stored_topics
+from spokewise.sources.topics import Source, stored_topics
 from spokewise.streaming.progress import observed
 from spokewise.streaming.runner import StreamRunner
 
@@ -18,7 +18,7 @@ APP_PREFIX = "archive-"
 
 
 def archive_feeds(
-    runner: StreamRunner, sources: Mapping[str, Topic], archive: str, replay: bool = False
+    runner: StreamRunner, sources: Mapping[str, Source], archive: str, replay: bool = False
 ) -> None:
     """Append each feed's messages, unparsed, to the archive under their processing date.
 

@@ -1,4 +1,4 @@
-"""Archive, enrichment, mart and quality check as one run from the raw feeds."""
+"""Archive, enrichment, mart and quality check as one job, from the raw feeds or from the polls."""
 
 import time
 from collections.abc import Mapping
@@ -6,18 +6,47 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise import schemas
+from spokewise.functions.clock import WINDOW
+from spokewise.plans.enrichment import LATENESS
+from spokewise.plans.ingest import enveloped_polls
 from spokewise.plans.quality import check_snapshot
-from spokewise.schemas import STATION_COLUMNS
 from spokewise.session import work_folder
+from spokewise.sinks.batches import BatchLog
 from spokewise.sinks.metrics import UNKNOWN_JOB_FLOW
 from spokewise.sinks.snapshots import CsvSnapshot
-from spokewise.sources.tables import NETWORK_FEEDS, POLLED_FEEDS
-from spokewise.sources.topics import Topic, new_folder_topic, stored_topics
+from spokewise.sources.brokers import Broker, FolderBroker
+from spokewise.sources.deliveries import Deliveries, follow_files
+from spokewise.sources.tables import NETWORK_FEEDS, POLLED_FEEDS, read_table
+from spokewise.sources.topics import Source, new_folder_topic, stored_topics
 from spokewise.streaming.archive import archive_feeds
 from spokewise.streaming.enrichment import enrich_stations
 from spokewise.streaming.mart import PER_STATION, maintain_mart
 from spokewise.streaming.runner import StreamRunner
 
+# The topic to which the pollers send each feed.
+FEED_TOPICS = {
+    "status": "station_status",
+    "info": "station_information",
+    "coast": "station_data_coast",
+    "inland": "station_data_inland",
+}
+
+
+@dataclass(frozen=True)
+class ChainSettings:
+    """Where the stages keep their output, and how they treat time.
+
+    Below `root` lie `archive`, the `enriched` topic, `snapshot` and `rejects`. Ages are measured at
+    epoch second `now`, by default the present. A `replay` archives by the day of receipt.
+    """
+
+    root: str
+    now: int | None = None
+    replay: bool = False
+    lateness: tuple[int, int] = LATENESS
+    retire_after: float | None = None
+
 
 @dataclass(frozen=True)
 class ChainResult:
@@ -25,37 +54,94 @@ class ChainResult:
     probes: DataFrame
 
 
+class Chain:
+    """Starts all stages on the status, info, coast and inland feeds.
+
+    Each stage has its own restart location and goes on from wherever it stopped. A live chain
+    probes every snapshot that it writes; a failed probe is stored as a metric and stops nothing.
+    """
+
+    def __init__(
+        self, runner: StreamRunner, sources: Mapping[str, Source], settings: ChainSettings
+    ):
+        spark, root = runner.spark, settings.root
+        self._runner, self._settings = runner, settings
+        self._snapshot = CsvSnapshot(spark, f"{root}/snapshot", retire_after=settings.retire_after)
+        enriched, rejects = new_folder_topic(spark, f"{root}/enriched"), f"{root}/rejects"
+        cities = {"enriched": enriched, **{feed: sources[feed] for feed in NETWORK_FEEDS}}
+
+        archive_feeds(runner, sources, f"{root}/archive", settings.replay)
+        status, information = sources["status"], sources["info"]
+        enrich_stations(runner, status, information, enriched, rejects, settings.lateness)
+        runner.finish_backlog("enrichment")
+        check = self._check if runner.is_live else None
+        self._mart = maintain_mart(runner, cities, self._snapshot, rejects, PER_STATION, check)
+
+    def _check(self, snapshot: str) -> DataFrame:
+        runner, now = self._runner, self._settings.now
+        now = int(time.time()) if now is None else now
+        return check_snapshot(runner.spark, snapshot, now, runner.metrics, runner.job_flow_id)
+
+    def stations(self) -> DataFrame:
+        return self._mart.read().select("feed", *schemas.STATION_COLUMNS)
+
+    def finish(self) -> ChainResult:
+        """Probe the snapshot that the streams left when they ended."""
+        stations = self.stations()
+        written = self._snapshot.versions.current() or self._snapshot.replace(stations)
+        return ChainResult(stations, self._check(written))
+
+
+def chain_runner(
+    spark: SparkSession, root: str, job_flow_id: str = UNKNOWN_JOB_FLOW, interval: str | None = None
+) -> StreamRunner:
+    """A runner that keeps its `restart` locations and `metrics` below a chain's root."""
+    return StreamRunner(spark, f"{root}/restart", f"{root}/metrics", job_flow_id, interval)
+
+
+def start_from_polls(
+    runner: StreamRunner, polls: DataFrame, broker: Broker, settings: ChainSettings
+) -> Chain:
+    """Start the whole system: send each answered poll to its topic, and run the chain on those."""
+    sources = {feed: broker.topic(name) for feed, name in FEED_TOPICS.items()}
+    sending = enveloped_polls(polls).writeStream.foreachBatch(broker.send)
+    runner.start("polls", sending)
+    runner.finish_backlog("polls")
+    return Chain(runner, sources, settings)
+
+
 def run_chain(
     spark: SparkSession,
-    sources: Mapping[str, Topic],
+    sources: Mapping[str, Source],
     root: str,
     job_flow_id: str = UNKNOWN_JOB_FLOW,
     now: int | None = None,
     replay: bool = False,
 ) -> ChainResult:
-    """Work off what the status, info, coast and inland topics hold, and probe the new snapshot.
-
-    Everything is kept below `root`: `archive`, the `enriched` topic, `snapshot`, `rejects`,
-    `metrics` and `restart`. Each stage has its own restart location, so the next call lets each go
-    on from wherever it stopped. Ages are measured at epoch second `now`, by default the present.
-    """
-    enriched = new_folder_topic(spark, f"{root}/enriched")
-    cities = {"enriched": enriched, **{feed: sources[feed] for feed in NETWORK_FEEDS}}
-    snapshot, rejects = CsvSnapshot(spark, f"{root}/snapshot"), f"{root}/rejects"
-
-    with StreamRunner(spark, f"{root}/restart", f"{root}/metrics", job_flow_id) as runner:
-        archive_feeds(runner, sources, f"{root}/archive", replay)
-        enrich_stations(runner, sources["status"], sources["info"], enriched, rejects)
-        runner.finish_backlog("enrichment")
-        mart = maintain_mart(runner, cities, snapshot, rejects, PER_STATION)
-
-    stations = mart.read().select("feed", *STATION_COLUMNS)
-    written = snapshot.versions.current() or snapshot.replace(stations)
-    now = int(time.time()) if now is None else now
-    return ChainResult(stations, check_snapshot(spark, written, now, runner.metrics, job_flow_id))
+    """Work off what the four feeds hold, and probe the new snapshot. The next call resumes."""
+    with chain_runner(spark, root, job_flow_id) as runner:
+        chain = Chain(runner, sources, ChainSettings(root, now, replay))
+    return chain.finish()
 
 
 def feeds_to_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the polled feeds through all stages, and return each station's row and its feed."""
     sources = stored_topics(data_dir, *POLLED_FEEDS)
     return run_chain(spark, sources, work_folder(spark, "chain"), replay=True).stations
+
+
+def polls_to_mart_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the polls to the live system by ten minutes, and return the stations after each."""
+    root = work_folder(spark, "system")
+    deliveries = Deliveries(read_table(spark, data_dir, "poll_responses"), WINDOW, "polled_at")
+    polls = follow_files(spark, deliveries.inbox, schemas.POLL)
+    broker = FolderBroker(spark, f"{root}/topics")
+    schema = f"delivery_start bigint, feed string, {schemas.STATION}"
+    shown = BatchLog(spark, f"{root}/shown", schema)
+    with chain_runner(spark, root, interval="200 milliseconds") as runner:
+        chain = start_from_polls(runner, polls, broker, ChainSettings(root, replay=True))
+        for number, start in enumerate(deliveries):
+            runner.catch_up()
+            shown.append(chain.stations().selectExpr(f"{start}L AS delivery_start", "*"), number)
+        runner.stop()
+    return shown.read()

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.feeds.catalog import parse_feeds
-from spokewise.functions.clock import HOUR, MINUTE, WINDOW, epoch_seconds, floor_to
-from spokewise.operators.sightings import first_sightings
+from spokewise.functions.clock import DAY, HOUR, MINUTE, WINDOW, epoch_seconds, floor_to
 from spokewise.plans.probes import ROW_FAULTS, STALE_ON_ARRIVAL
 from spokewise.plans.readings import keyed
 from spokewise.session import work_folder
-from spokewise.sinks.batches import CarriedTable
+from spokewise.sinks.batches import CarriedTable, PartedLog, time_part
 from spokewise.sources.deliveries import stored_readings
 from spokewise.sources.tables import CITY_FEEDS
-from spokewise.sources.topics import Topic, stored_topics
+from spokewise.sources.topics import Source, stored_topics
 from spokewise.streaming.runner import StreamRunner
 
 HOURLY_TOTALS = (
@@ -50,26 +49,24 @@ def _added_to_hours(totals: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def track_last_hour(
-    runner: StreamRunner, readings: DataFrame, table: str, forget_after: str | None = None
-) -> CarriedTable:
+def track_last_hour(runner: StreamRunner, readings: DataFrame, table: str) -> CarriedTable:
     """Keep each network's report totals for every hour that starts on a full ten minutes.
 
-    A reading counts once, even if a copy comes in a later batch. `forget_after`, such as "1 day",
-    bounds the memory for that: rows received that long before the newest are ignored.
+    A reading counts once, even if a copy comes in a later batch. Copies share their arrival time,
+    so a batch is compared only with the stored readings of the days on which its own arrived.
     """
     usable = keyed(readings).where("bikes_available >= 0")
     step = floor_to("last_updated", WINDOW).alias("step")
-    usable = usable.select("reading_id", "received_at", "network_id", step, "bikes_available")
-    if forget_after:
-        usable = usable.withWatermark("received_at", forget_after)
+    part = time_part(epoch_seconds("received_at"), DAY).alias("part")
+    usable = usable.select("reading_id", "network_id", step, "bikes_available", part)
+    seen = PartedLog(runner.spark, runner.folder("last-hour", "seen"), usable.drop("part").schema)
     totals = CarriedTable(runner.spark, table, HOURLY_TOTALS)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        totals.save(_added_to_hours(totals.before(batch_id), batch), batch_id)
+        unseen = seen.append_unseen(batch, batch_id)
+        totals.save(_added_to_hours(totals.before(batch_id), unseen), batch_id)
 
-    writer = first_sightings(usable).writeStream.outputMode("update").foreachBatch(add)
-    runner.start("last-hour", writer, appends_to=[table])
+    runner.start("last-hour", usable.writeStream.foreachBatch(add), appends_to=[table])
     return totals
 
 
@@ -91,7 +88,7 @@ def minute_faults(parsed: DataFrame) -> DataFrame:
     )
 
 
-def probe_feeds(runner: StreamRunner, sources: Mapping[str, Topic], table: str) -> CarriedTable:
+def probe_feeds(runner: StreamRunner, sources: Mapping[str, Source], table: str) -> CarriedTable:
     """Keep the row-level probes of live feeds in a table, with one row per feed and minute."""
     parsed = parse_feeds({feed: topic.subscribe(runner.spark) for feed, topic in sources.items()})
     counts = minute_faults(parsed)

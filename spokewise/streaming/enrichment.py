@@ -1,30 +1,26 @@
 """Joining the live status feed with the information feed."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spokewise import storage
-from spokewise.feeds.catalog import parse_feeds
+from spokewise.feeds.catalog import labelled, parse_feeds
 from spokewise.feeds.lenient import parse_flat
 from spokewise.feeds.messages import flat_message
 from spokewise.feeds.strict import station_rows
-from spokewise.functions.clock import floor_to
+from spokewise.functions.clock import MINUTE, floor_to
 from spokewise.operators.latest import drop_older, latest
 from spokewise.operators.shaping import union_all
-from spokewise.plans.enrichment import (
-    INFORMATION_REACH,
-    LATENESS,
-    PAIR_COLUMNS,
-    pair_with_information,
-)
-from spokewise.schemas import PLACE_COLUMNS, PUBLISHED_COLUMNS, STATE_COLUMNS
+from spokewise.plans.enrichment import INFORMATION_REACH, LATENESS, PAIR_COLUMNS
+from spokewise.plans.readings import keyed
+from spokewise.schemas import PUBLISHED_COLUMNS
 from spokewise.session import work_folder
-from spokewise.sinks.batches import BatchLog, CarriedTable
-from spokewise.sources.topics import Topic, new_folder_topic, stored_topics
+from spokewise.sinks.batches import BatchLog, CarriedTable, cached
+from spokewise.sources.brokers import FolderBroker
+from spokewise.sources.deliveries import Deliveries
+from spokewise.sources.tables import read_table
+from spokewise.sources.topics import Source, Topic, new_folder_topic, stored_topics
 from spokewise.streaming.intake import FEED_ROW, take_in
+from spokewise.streaming.pairing import FEEDS, Pairing, after, joined
 from spokewise.streaming.runner import StreamRunner
 
 PAIR_RECENCY = (
@@ -35,138 +31,186 @@ PAIR_RECENCY = (
     "info_record_id",
     "info_pos",
 )
+TALLIES = ("pairs", "late_status_rows", "late_info_rows")
+
+PAIR = (
+    "status_record_id bigint, status_pos int, info_record_id bigint, info_pos int, "
+    "station_id string, bikes_available int, docks_available int, is_renting boolean, "
+    "is_returning boolean, last_updated bigint, name string, latitude double, longitude double, "
+    "info_last_updated bigint"
+)
+ENRICHED_STATION = ", ".join([PAIR, *(f"{name} bigint" for name in TALLIES)])
+
+# The batch number under which closing a pair table appends its last rows.
+CLOSING_BATCH = 2**31 - 1
 
-# The store in which a streaming join holds its left rows, and notes which have found a partner.
-_HELD_STATUS_ROWS = "left-keyWithIndexToValue"
+
+def _each_for_itself(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1).cast("bigint"))
+
+
+def one_per_second(rows: DataFrame) -> DataFrame:
+    """Of the rows that can pair, the one of each station and second that would win."""
+    useful = keyed(rows).where("feed = 'status' OR name IS NOT NULL")
+    moment = ["last_updated", "station_id", "feed"]
+    return latest(useful, moment, ["record_id", "list_pos"], copies=F.count("*"))
 
 
 def worth_joining(rows: DataFrame) -> DataFrame:
     """The status and information rows of a batch that can be part of a station's latest pair.
 
     Information at or before a status within one slot of 90 seconds proves a pair without a join,
-    and nothing from over 90 seconds before that status can beat it. Of the rest, only one row per
-    station and second can win. So a station that pairs leaves few rows, however long the backlog.
+    and nothing from over 90 seconds before that status can beat it. So a station that pairs leaves
+    few rows, however long the backlog.
     """
-    useful = rows.where("feed = 'status' OR name IS NOT NULL")
-    slots = useful.groupBy("station_id", floor_to("last_updated", INFORMATION_REACH)).agg(
+    slots = rows.groupBy("station_id", floor_to("last_updated", INFORMATION_REACH)).agg(
         F.expr("max(if(feed = 'status', last_updated, NULL)) AS status_at"),
-        F.expr("min(if(feed = 'info', last_updated, NULL)) AS information_at"),
+        F.expr("min(if(feed = 'info' AND name IS NOT NULL, last_updated, NULL)) AS information_at"),
     )
     paired_at = F.expr("max(if(information_at <= status_at, status_at, NULL))")
     floor = F.try_subtract(paired_at, F.lit(INFORMATION_REACH)).alias("floor")
     floors = slots.groupBy("station_id").agg(floor)
-    recent = drop_older(useful, ["station_id"], "last_updated", floors)
-    return latest(recent, ["last_updated", "station_id", "feed"], ["record_id", "list_pos"])
+    return one_per_second(drop_older(rows, ["station_id"], "last_updated", floors))
+
+
+def paired(stations: DataFrame) -> DataFrame:
+    """The stations that have a pair, as opposed to only late rows."""
+    return stations.where("status_record_id IS NOT NULL")
 
 
 def enrich_stations(
     runner: StreamRunner,
-    status: Topic,
-    information: Topic,
+    status: Source,
+    information: Source,
     output: Topic,
     rejects: str,
     lateness: tuple[int, int] = LATENESS,
-) -> None:
+) -> CarriedTable:
     """After each batch, publish every station's latest status that has a name and position.
 
-    There are two streams. The first parses both feeds and logs the rows that are worth joining.
-    The second joins those and carries the latest pair of each station. By default, status may come
-    30 seconds late and information 90; a backlog that is read in several batches needs more.
+    In a backlog no row is late, whatever its batches and runs. Live, status may by default come 30
+    seconds late and information 90. Returns the table of each station's latest pair and `TALLIES`.
+    In a backlog, pairs that cannot be the latest are neither formed nor counted.
     """
-    spark = runner.spark
-    accepted = BatchLog(spark, runner.folder("enrichment-intake", "rows"), FEED_ROW)
-
-    def thin(rows: DataFrame, batch_id: int) -> None:
-        accepted.append(worth_joining(rows), batch_id)
-
-    take_in(runner, "enrichment-intake", {"status": status, "info": information}, rejects, thin)
-
-    pairs = pair_with_information(
-        accepted.follow().where("feed = 'status'").drop("feed", *PLACE_COLUMNS),
-        accepted.follow().where("feed = 'info'").drop("feed", *STATE_COLUMNS),
-        lateness=lateness,
-    )
-    carried = CarriedTable(spark, runner.folder("enrichment", "stations"), pairs.schema)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        candidates = carried.before(batch_id).unionByName(batch)
-        stations = carried.save(latest(candidates, ["station_id"], PAIR_RECENCY), batch_id)
-        output.publish(
-            stations.orderBy("station_id").select(
-                F.col("station_id").alias("message_key"), flat_message().alias("raw_payload")
-            )
+    pairing = Pairing(runner, "enrichment", lateness)
+    carried = CarriedTable(runner.spark, runner.folder("enrichment", "stations"), ENRICHED_STATION)
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in TALLIES}
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        step = pairing.advance(rows, batch_id, one_per_second if runner.is_live else worth_joining)
+        late = keyed(step.late).selectExpr(
+            "station_id", *(f"bigint(feed = '{feed}') AS late_{feed}_rows" for feed in FEEDS)
         )
+        candidates = union_all([carried.before(batch_id), step.pairs, late])
+        winners = latest(candidates, ["station_id"], PAIR_RECENCY, **totals)
+        stations = carried.save(winners, batch_id)
+        message = F.col("station_id").alias("message_key"), flat_message().alias("raw_payload")
+        output.publish(paired(stations).orderBy("station_id").select(*message))
 
-    # An inner join emits nothing when only the watermark moves; the next batch clears its state.
-    only_with_input = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    runner.finish_backlog("enrichment-intake")
-    runner.start("enrichment", pairs.writeStream.foreachBatch(publish), settings=only_with_input)
+    take_in(runner, "enrichment", dict(zip(FEEDS, (status, information))), rejects, publish)
+    return carried
 
 
-@dataclass(frozen=True)
 class PairTable:
-    """The output of `pair_all_status`."""
-
-    spark: SparkSession
-    path: str
-    checkpoint: str
-    schema: StructType
+    """The output of `pair_all_status`: a log that later streams can follow."""
+
+    def __init__(self, runner: StreamRunner, table: str, lateness: tuple[int, int]):
+        self._pairing = Pairing(runner, "status-pairs", lateness)
+        self._late = BatchLog(runner.spark, runner.folder("status-pairs", "late"), FEED_ROW)
+        self.log = BatchLog(runner.spark, table, PAIR)
+
+    @staticmethod
+    def _unmatched(status: DataFrame, staged: DataFrame) -> DataFrame:
+        return joined(status, staged, "left").where("info_record_id IS NULL").select(*PAIR_COLUMNS)
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            step = self._pairing.advance(rows, batch_id, _each_for_itself)
+            if step.horizon_before is not None:
+                self._late.append(step.late, batch_id)
+        settled = step.pairs.select(*PAIR_COLUMNS)
+        if step.horizon != step.horizon_before:
+            staged = self._pairing.remembered(batch_id)
+            passed = staged.where(after(step.horizon_before) & ~after(step.horizon))
+            settled = settled.unionByName(self._unmatched(passed, staged))
+        self.log.append(settled, batch_id)
+
+    def is_closed(self) -> bool:
+        return self.log.has(CLOSING_BATCH)
+
+    def waiting(self) -> DataFrame:
+        """The status rows that have no partner so far but may still get one."""
+        staged = self._pairing.remembered()
+        waiting = self._unmatched(staged.where(after(self._pairing.horizon())), staged)
+        return waiting.limit(0) if self.is_closed() else waiting
+
+    def late(self) -> DataFrame:
+        """The rows of either feed that came too late for a live run."""
+        return self._late.read()
+
+    def close(self) -> None:
+        """Append the waiting rows. Call this once the stream has ended and its input is final."""
+        if not self.is_closed():
+            self.log.append(self.waiting(), CLOSING_BATCH)
 
     def settled(self) -> DataFrame:
-        """The pairs, and the status rows for which it is too late for a partner to come."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The rows of the table: all pairs, and the status rows for which no partner can come."""
+        return self.log.read()
 
     def read(self) -> DataFrame:
-        """The settled rows, plus the newest status rows that have no partner so far.
-
-        Those are read from the join's saved state. Forcing them out instead would take a
-        watermark beyond the data, and a resumed stream would then drop its input as late.
-        """
-        settled = self.settled()
-        if not storage.holds_data(self.spark, f"{self.checkpoint}/commits"):
-            return settled
-        held = self.spark.read.load(self.checkpoint, "statestore", storeName=_HELD_STATUS_ROWS)
-        waiting = held.select("value.*").where("NOT matched")
-        return union_all([settled, waiting]).select(*PAIR_COLUMNS)
+        """What the table would hold if it were closed now."""
+        return self.settled().unionByName(self.waiting())
 
 
 def pair_all_status(
     runner: StreamRunner,
-    status: Topic,
-    information: Topic,
+    status: Source,
+    information: Source,
     table: str,
     lateness: tuple[int, int] = LATENESS,
-    lanes: int = 1,
 ) -> PairTable:
     """Append every status row to `table`: once per information partner, or once without any.
 
-    A busy station spreads over the tasks by time. Where a stuck source floods single seconds, set
-    more `lanes`; the number must stay the same when the stream resumes.
+    A row without a partner is appended when a live run's horizon passes it, or when the table is
+    closed. A backlog has no horizon, since its next run may bring rows of any age.
     """
-    status_rows, information_rows = (
-        station_rows(parse_feeds({feed: topic.subscribe(runner.spark)}), "record_id")
-        for feed, topic in (("status", status), ("info", information))
-    )
-    pairs = pair_with_information(status_rows, information_rows, "left", lateness, lanes)
-    writer = pairs.writeStream.format("parquet").option("path", table)
-    runner.start("status-pairs", writer, appends_to=[table])
-    return PairTable(runner.spark, table, runner.folder("status-pairs", "checkpoint"), pairs.schema)
+    pairs = PairTable(runner, table, lateness)
+    if pairs.is_closed():
+        raise ValueError(f"{table} was closed and takes no more rows")
+    feeds = {"status": status.subscribe(runner.spark), "info": information.subscribe(runner.spark)}
+    rows = station_rows(parse_feeds(feeds), "feed", "record_id")
+    runner.start("status-pairs", rows.writeStream.foreachBatch(pairs.add_batch), appends_to=[table])
+    return pairs
 
 
 def station_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both feeds through the enrichment, and return the last messages it published."""
     folder = work_folder(spark, "enrichment")
-    status, information = stored_topics(data_dir, "status", "info").values()
+    status, information = stored_topics(data_dir, *FEEDS).values()
     output = new_folder_topic(spark, f"{folder}/enriched")
     with StreamRunner(spark, f"{folder}/restart") as runner:
         enrich_stations(runner, status, information, output, f"{folder}/rejects")
     return parse_flat(output.last_published(spark)).select(*PUBLISHED_COLUMNS)
 
 
+def live_enrichment_with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver both feeds minute by minute, and return each station with its pairs and late rows."""
+    folder = work_folder(spark, "live-enrichment")
+    messages = labelled({feed: read_table(spark, data_dir, f"{feed}_messages") for feed in FEEDS})
+    deliveries = Deliveries(messages.withColumnRenamed("feed", "topic"), MINUTE)
+    status, information = map(FolderBroker(spark, deliveries.inbox).topic, FEEDS)
+    output = new_folder_topic(spark, f"{folder}/enriched")
+    with StreamRunner(spark, f"{folder}/restart", interval="0 seconds") as runner:
+        stations = enrich_stations(runner, status, information, output, f"{folder}/rejects")
+        runner.take_all(deliveries)
+    return paired(stations.read()).select(*PUBLISHED_COLUMNS, *TALLIES)
+
+
 def interval_join_outer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both feeds through the outer join, and return all status rows with their partners."""
     folder = work_folder(spark, "status-pairs")
-    status, information = stored_topics(data_dir, "status", "info").values()
+    status, information = stored_topics(data_dir, *FEEDS).values()
     with StreamRunner(spark, f"{folder}/restart") as runner:
         pairs = pair_all_status(runner, status, information, f"{folder}/pairs")
-    return pairs.read()
+    pairs.close()
+    return pairs.settled()

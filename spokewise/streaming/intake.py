@@ -2,37 +2,45 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import schemas
 from spokewise.feeds.catalog import parse_feeds
 from spokewise.feeds.strict import rejects, station_rows, without_accepted_text
-from spokewise.plans.readings import keyed
 from spokewise.sinks.batches import BatchLog, cached
-from spokewise.sources.topics import Topic
+from spokewise.sources.topics import Source
 from spokewise.streaming.runner import StreamRunner
 
 FEED_ROW = f"feed string, record_id bigint, list_pos int, {schemas.STATION}"
 
 
+class Quarantine(BatchLog):
+    """One job's partition `stream=<name>` of a rejects table that several jobs can share."""
+
+    def __init__(self, spark: SparkSession, table: str, name: str):
+        super().__init__(spark, f"{table}/stream={name}", schemas.REJECT)
+
+    def add(self, parsed: DataFrame, batch_id: int) -> None:
+        self.append(rejects(parsed), batch_id)
+
+
 def take_in(
     runner: StreamRunner,
     name: str,
-    sources: Mapping[str, Topic],
+    sources: Mapping[str, Source],
     rejects_table: str,
     handle: Callable[[DataFrame, int], object],
 ) -> None:
     """Start a stream that calls `handle` with each batch's station rows and its number.
 
-    Rejected messages go to `rejects_table/stream=<name>`, so several jobs can share one table.
-    Rows without a station id or a time are of no use to any job and are left out.
+    A batch is held by the executors while it is handled; the sources bound its size.
     """
-    quarantine = BatchLog(runner.spark, f"{rejects_table}/stream={name}", schemas.REJECT)
+    quarantine = Quarantine(runner.spark, rejects_table, name)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as messages:
-            quarantine.append(rejects(messages), batch_id)
-            handle(keyed(station_rows(messages, "feed", "record_id")), batch_id)
+            quarantine.add(messages, batch_id)
+            handle(station_rows(messages, "feed", "record_id"), batch_id)
 
     parsed = parse_feeds({feed: topic.subscribe(runner.spark) for feed, topic in sources.items()})
     slim = without_accepted_text(parsed).drop("received_at", "message_key")

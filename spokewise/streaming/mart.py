@@ -1,22 +1,38 @@
 """The live station mart."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewise.functions.clock import WINDOW, floor_to
+from spokewise import storage
+from spokewise.feeds.catalog import parse_feeds
+from spokewise.feeds.strict import station_rows, without_accepted_text
+from spokewise.functions.clock import DAY, MINUTE, WINDOW, epoch_seconds, floor_to
 from spokewise.operators.latest import merge_latest
+from spokewise.plans.archive import import_messages, read_archive
 from spokewise.plans.mart import FEED_RECENCY
+from spokewise.plans.readings import keyed
 from spokewise.schemas import STATION_COLUMNS
-from spokewise.session import work_folder
-from spokewise.sinks.batches import CarriedTable
+from spokewise.session import materialize, work_folder
+from spokewise.sinks.batches import CarriedParts, parts_of, time_part
 from spokewise.sinks.snapshots import CsvSnapshot
-from spokewise.sources.tables import CITY_FEEDS
-from spokewise.sources.topics import Topic, stored_topics
-from spokewise.streaming.intake import FEED_ROW, take_in
+from spokewise.sources.tables import CITY_FEEDS, NETWORK_FEEDS, read_table
+from spokewise.sources.topics import Source, Topic, new_folder_topic, stored_topics
+from spokewise.streaming.intake import FEED_ROW, Quarantine, take_in
 from spokewise.streaming.runner import StreamRunner
 
+ORIGINS = ("archive_rows", "topic_rows")
+MART_ROW = f"window_start bigint, {FEED_ROW}, archive_rows bigint, topic_rows bigint"
+
+# The load from the archive counts as the batch before a stream's first.
+LOADING_BATCH = -1
+
+# 2024-03-11 00:00 UTC, in the middle of the stored messages.
+REPLAYED_START = 1_710_115_200
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -25,35 +41,90 @@ class Grain:
     keys: tuple[str, ...]
     recency: tuple[str, ...]
 
+    def part(self) -> Column:
+        return time_part("window_start", DAY) if "window_start" in self.keys else F.lit(0)
+
 
 PER_WINDOW = Grain(("window_start", "station_id"), FEED_RECENCY)
 PER_STATION = Grain(("station_id",), ("last_updated", "feed", "record_id", "list_pos"))
+PER_STATION_BY_RECORD = Grain(("station_id",), FEED_RECENCY)
+
+
+class Mart:
+    """The winning rows, with how many rows of each origin they beat, and their CSV snapshot.
+
+    A late row counts however old it is, so no window ever closes. State that only grows is kept as
+    a table rather than in the executors' state stores, and a batch rewrites only the days that it
+    touches. `after_snapshot` is given the folder of each new snapshot.
+    """
+
+    def __init__(
+        self,
+        runner: StreamRunner,
+        snapshot: CsvSnapshot,
+        grain: Grain,
+        after_snapshot: Callable[[str], object] | None = None,
+    ):
+        self._table = CarriedParts(runner.spark, runner.folder("mart", "rows"), MART_ROW)
+        self._snapshot, self._grain, self._after_snapshot = snapshot, grain, after_snapshot
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def merge(self, rows: DataFrame, batch_id: int, origin: str = "topic_rows") -> None:
+        grain = self._grain
+        arrived = keyed(rows).select(
+            floor_to("last_updated", WINDOW).alias("window_start"),
+            "*",
+            *(F.lit(name == origin).cast("bigint").alias(name) for name in ORIGINS),
+        )
+        touched = parts_of(arrived.withColumn("part", grain.part()))
+        if not touched:
+            return
+        stored, counts = self._table.before(batch_id, touched), {n: F.sum(n) for n in ORIGINS}
+        merged = merge_latest(stored, arrived, grain.keys, grain.recency, **counts)
+        whole = self._table.save(merged.withColumn("part", grain.part()), batch_id)
+        written = self._snapshot.replace(whole)
+        if self._after_snapshot:
+            self._after_snapshot(written)
 
 
 def maintain_mart(
     runner: StreamRunner,
-    sources: Mapping[str, Topic],
+    sources: Mapping[str, Source],
     snapshot: CsvSnapshot,
     rejects: str,
     grain: Grain = PER_WINDOW,
-) -> CarriedTable:
-    """Merge city feeds into the mart, and replace its snapshot after each batch that has rows.
+    after_snapshot: Callable[[str], object] | None = None,
+) -> Mart:
+    """Merge city feeds into the mart, and replace its snapshot after each batch that has rows."""
+    mart = Mart(runner, snapshot, grain, after_snapshot)
+    take_in(runner, "mart", sources, rejects, mart.merge)
+    return mart
 
-    A late row counts however old it is, so no window ever closes. State that only grows and is
-    written out whole each time is kept as a table rather than in the executors' state stores.
-    """
-    schema = f"window_start bigint, {FEED_ROW}"
-    mart = CarriedTable(runner.spark, runner.folder("mart", "rows"), schema)
 
-    def merge(rows: DataFrame, batch_id: int) -> None:
-        if rows.isEmpty():
-            return
-        arrived = rows.withColumn("window_start", floor_to("last_updated", WINDOW))
-        merged = merge_latest(mart.before(batch_id), arrived, grain.keys, grain.recency)
-        snapshot.replace(mart.save(merged, batch_id))
+def warm_start_mart(
+    runner: StreamRunner,
+    sources: Mapping[str, Topic],
+    archive: str,
+    snapshot: CsvSnapshot,
+    rejects: str,
+    grain: Grain = PER_STATION_BY_RECORD,
+) -> Mart:
+    """Load a new mart's past from the raw archive, then follow each topic from its end.
 
-    take_in(runner, "mart", sources, rejects, merge)
-    return mart
+    At the first start, the archive must hold just what the topics hold. Later starts only resume.
+    """
+    spark, loaded = runner.spark, runner.folder("mart", "loaded")
+    following = runner.from_latest(sources)
+    if not storage.exists(spark, loaded):
+        parsed = parse_feeds(read_archive(spark, archive, list(sources)))
+        parsed = materialize(without_accepted_text(parsed))
+        Quarantine(spark, rejects, "mart-archive").add(parsed, LOADING_BATCH)
+        rows = station_rows(parsed, "feed", "record_id")
+        Mart(runner, snapshot, grain).merge(rows, LOADING_BATCH, "archive_rows")
+        storage.write_file(spark, loaded)
+    return maintain_mart(runner, following, snapshot, rejects, grain)
 
 
 def station_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +135,35 @@ def station_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRunner(spark, f"{folder}/restart") as runner:
         mart = maintain_mart(runner, sources, snapshot, f"{folder}/rejects")
     return mart.read().select("window_start", *STATION_COLUMNS)
+
+
+def mart_warm_start_stream(
+    spark: SparkSession, data_dir: str, start: int = REPLAYED_START
+) -> DataFrame:
+    """Start a mart from the archive in mid-replay, and return its stations with their origins.
+
+    It begins at epoch second `start`, stops two minutes later, and resumes after three more.
+    """
+    folder = work_folder(spark, "warm-start")
+    snapshot, archive = CsvSnapshot(spark, f"{folder}/snapshot"), f"{folder}/archive"
+    topics = {feed: new_folder_topic(spark, f"{folder}/{feed}") for feed in NETWORK_FEEDS}
+    stretches = pairwise([-(2**63), start, start + 2 * MINUTE, start + 5 * MINUTE, 2**63])
+
+    def send_next_stretch() -> dict[str, DataFrame]:
+        first, end = next(stretches)
+        within = epoch_seconds("received_at").between(first, end - 1)
+        return {
+            feed: topic.add_records(read_table(spark, data_dir, f"{feed}_messages").where(within))
+            for feed, topic in topics.items()
+        }
+
+    def run_for_a_stretch() -> Mart:
+        with StreamRunner(spark, f"{folder}/restart", interval="0 seconds") as runner:
+            mart = warm_start_mart(runner, topics, archive, snapshot, f"{folder}/rejects")
+            runner.take_all([send_next_stretch()])
+        return mart
+
+    import_messages(send_next_stretch(), archive)
+    run_for_a_stretch()
+    send_next_stretch()
+    return run_for_a_stretch().read().select("feed", *STATION_COLUMNS, *ORIGINS)

@@ -1,12 +1,12 @@
 """Turning the life-cycle events of running streams into measurements."""
 
 import math
-from datetime import datetime
+from collections.abc import Mapping
+from itertools import count
 from queue import SimpleQueue
 from threading import Event
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from spokewise.sinks import metrics
@@ -16,26 +16,12 @@ STATE_ROWS = "numberOfStateRows"
 DROPPED_BY_WATERMARK = "numRowsDroppedByWatermark"
 LATE_ROWS = "numberOfLateRows"
 
-# The count of late rows is exact while a batch spans no more windows than this.
-_WINDOWS_TRACKED = 1_000_000
-
 
 def observed(rows: DataFrame, metric: str, aggregate: Column) -> DataFrame:
     """Have an aggregate over each batch of `rows` recorded as a metric, in the same pass."""
     return rows.observe(metric, aggregate.alias("value"))
 
 
-def counting_late_rows(rows: DataFrame, window_end: Column) -> DataFrame:
-    """Have it recorded how many rows of each batch belong to a window that had already closed.
-
-    Spark's own count of dropped rows is taken after the rows of a key were merged, and so is too
-    low. Here rows are counted per window on their way in, and held against the batch's watermark.
-    """
-    limit = F.lit(_WINDOWS_TRACKED)
-    per_window = F.call_function("approx_top_k", F.unix_seconds(window_end), limit, limit)
-    return observed(rows, LATE_ROWS, per_window)
-
-
 def progress_values(progress) -> dict[str, float]:
     """The metrics of one finished batch. Rates that Spark could not compute are left out."""
     values = {
@@ -45,9 +31,6 @@ def progress_values(progress) -> dict[str, float]:
         metrics.PROCESSED_RATE: progress.processedRowsPerSecond,
         **{metric: row[0] for metric, row in progress.observedMetrics.items()},
     }
-    if LATE_ROWS in values:
-        watermark = datetime.fromisoformat(progress.eventTime["watermark"]).timestamp()
-        values[LATE_ROWS] = sum(rows for end, rows in values[LATE_ROWS] if end <= watermark)
     if operators := progress.stateOperators:
         values[STATE_ROWS] = sum(state.numRowsTotal for state in operators)
         values[DROPPED_BY_WATERMARK] = sum(state.numRowsDroppedByWatermark for state in operators)
@@ -69,7 +52,7 @@ class ProgressRecorder(StreamingQueryListener):
         self._apps: dict[str, str] = {}
         self._ended: dict[str, Event] = {}
         self._queries_by_run: dict[object, str] = {}
-        self._events = 0
+        self._event_ids = count(1)
         self._pending: SimpleQueue[Measurement] = SimpleQueue()
 
     def expect(self, query_name: str, app_name: str) -> None:
@@ -106,8 +89,11 @@ class ProgressRecorder(StreamingQueryListener):
         self._add(query_name, {metrics.RUNNING: 0.0})
         self._ended[query_name].set()
 
-    def _add(self, query_name: str, values: dict[str, float]) -> None:
-        self._events += 1
-        dimensions = {"ApplicationName": self._apps[query_name], "JobFlowId": self._job_flow_id}
+    def _add(self, query_name: str, values: Mapping[str, float]) -> None:
+        self.add(self._apps[query_name], values)
+
+    def add(self, app_name: str, values: Mapping[str, float]) -> None:
+        event_id = next(self._event_ids)
+        dimensions = {"ApplicationName": app_name, "JobFlowId": self._job_flow_id}
         for metric, value in values.items():
-            self._pending.put(Measurement(metric, value, dimensions, self._events))
+            self._pending.put(Measurement(metric, float(value), dimensions, event_id))

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.feeds.catalog import labelled
 from spokewise.session import work_folder
 from spokewise.sources.tables import FEEDS
-from spokewise.sources.topics import Topic, new_folder_topic, stored_topics
+from spokewise.sources.topics import Source, Topic, new_folder_topic, stored_topics
 from spokewise.streaming.runner import StreamRunner
 
 
-def relay_topic(runner: StreamRunner, feed: str, source: Topic, target: Topic) -> None:
+def relay_topic(runner: StreamRunner, feed: str, source: Source, target: Topic) -> None:
     """Publish every message of `source` to `target` with its key and text unchanged.
 
     This fills a broker from stored messages, or saves a broker's topic to a folder. As with any
@@ -21,14 +21,27 @@ def relay_topic(runner: StreamRunner, feed: str, source: Topic, target: Topic) -
 
 
 def broker_topic_transport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay the five stored feeds to new topics, and return what a subscriber finds there.
+    """Subscribe to five running topics at their end, and return what is relayed from then on.
 
-    The topics are folders, so this runs without a broker; `relay_topic` takes Kafka's likewise.
+    Each topic already holds its stored feed, which the subscriber skips, and is then sent the feed
+    once more. The topics are folders, so this runs without a broker. The command `relay` does the
+    same between Kafka topics, under any security protocol.
     """
     folder = work_folder(spark, "relay")
-    targets = {feed: new_folder_topic(spark, f"{folder}/topics/{feed}") for feed in FEEDS}
+    sources, targets = (
+        {feed: new_folder_topic(spark, f"{folder}/{side}/{feed}") for feed in FEEDS}
+        for side in ("sources", "targets")
+    )
+
+    def send_stored_feeds() -> None:
+        for feed, stored in stored_topics(data_dir, *FEEDS).items():
+            sources[feed].publish(stored.read(spark))
+
+    send_stored_feeds()
     with StreamRunner(spark, f"{folder}/restart") as runner:
-        for feed, source in stored_topics(data_dir, *FEEDS).items():
+        following = runner.from_latest(sources)
+        send_stored_feeds()
+        for feed, source in following.items():
             relay_topic(runner, feed, source, targets[feed])
     received = labelled({feed: topic.read(spark) for feed, topic in targets.items()})
     return received.select("feed", "message_key", "raw_payload")

@@ -4,10 +4,13 @@ from spokewise.plans.archive_sql import ARCHIVE_DATE
 from spokewise.plans.enrichment_sql import NAMED_PAIRS, STATUS_WITH_ANY_PARTNERS
 from spokewise.plans.ingest_sql import (
     CITY_ROWS,
+    ENVELOPED_POLLS,
     FLAT_ROWS,
+    INFORMATION_ROWS,
     NETWORK_ROWS,
     POLLED_DOCUMENTS,
     REJECTED_MESSAGES,
+    STATUS_ROWS,
     documents,
 )
 from spokewise.plans.mart_sql import FEED_ORDER
@@ -23,6 +26,7 @@ from spokewise.plans.readings_sql import (
     day,
     floored,
     greatest_per,
+    seconds,
 )
 
 _PAIR_ORDER = (
@@ -132,3 +136,76 @@ MINUTE_FAULTS = f"""
     LEFT JOIN ({REJECTED_MESSAGES}) USING (feed, record_id)
     GROUP BY ALL
 """
+
+
+def _judged_by_delivery(period: int) -> str:
+    """The tables `judged`, of both feeds' rows with a flag `late`, and `timely_pairs`."""
+
+    def delivered(feed: str, rows: str) -> str:
+        return f"""SELECT '{feed}' AS feed, parsed.*, {floored(RECEIVED, period)} AS delivery
+                   FROM ({rows}) AS parsed JOIN {feed}_messages USING (record_id)"""
+
+    def reached(feed: str, allowance: int) -> str:
+        return f"last_updated <= max(last_updated) FILTER (feed = '{feed}') OVER past - {allowance}"
+
+    return f"""
+    judged AS (
+        SELECT *, ({reached('status', 30)} AND {reached('info', 90)}) IS TRUE AS late
+        FROM ({delivered('status', STATUS_ROWS)}
+              UNION ALL BY NAME {delivered('info', INFORMATION_ROWS)})
+        WINDOW past AS (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    timely_pairs AS (
+        SELECT s.* EXCLUDE (record_id, list_pos, name, latitude, longitude, delivery, feed, late),
+               s.record_id AS status_record_id, s.list_pos AS status_pos, i.name, i.latitude,
+               i.longitude, i.last_updated AS info_last_updated, i.record_id AS info_record_id,
+               i.list_pos AS info_pos, greatest(s.delivery, i.delivery) AS delivery
+        FROM judged AS s JOIN judged AS i USING (station_id)
+        WHERE s.feed = 'status' AND i.feed = 'info' AND NOT s.late AND NOT i.late
+          AND i.name IS NOT NULL AND s.last_updated - i.last_updated BETWEEN 0 AND 90)"""
+
+
+ENRICHED_BY_THE_MINUTE = f"""
+    WITH {_judged_by_delivery(60)}
+    SELECT station_id, {STATE}, last_updated, name, latitude, longitude,
+           count(*) OVER (PARTITION BY station_id) AS pairs, late_status_rows, late_info_rows
+    FROM timely_pairs JOIN (
+        SELECT station_id, count(*) FILTER (late AND feed = 'status') AS late_status_rows,
+               count(*) FILTER (late AND feed = 'info') AS late_info_rows
+        FROM judged GROUP BY ALL) USING (station_id)
+    {greatest_per('station_id', _PAIR_ORDER)}
+"""
+
+_RECEIVED_NETWORK_ROWS = f"""(
+    SELECT parsed.*, received_at
+    FROM ({NETWORK_ROWS}) AS parsed JOIN {documents('coast', 'inland')} USING (feed, record_id)
+    WHERE station_id IS NOT NULL)"""
+
+MART_WITH_ORIGINS = f"""
+    SELECT feed, {NINE}, count(*) FILTER (archived) OVER station AS archive_rows,
+           count(*) FILTER (NOT archived) OVER station AS topic_rows
+    FROM (SELECT *, {day(RECEIVED)} < DATE '2024-03-11' AS archived FROM {_RECEIVED_NETWORK_ROWS})
+    WINDOW station AS (PARTITION BY station_id)
+    {greatest_per('station_id', FEED_ORDER)}
+"""
+
+
+def _polled(feed: str, topic: str) -> str:
+    return f"""{feed}_messages AS (
+        SELECT poll_id AS record_id, polled_at AS received_at, message_key, raw_payload
+        FROM ({ENVELOPED_POLLS}) JOIN poll_responses USING (poll_id, topic)
+        WHERE topic = '{topic}')"""
+
+
+STATIONS_AFTER_EACH_DELIVERY = f"""
+    WITH {_polled('status', 'station_status')}, {_polled('info', 'station_information')},
+    {_polled('coast', 'station_data_coast')}, {_polled('inland', 'station_data_inland')},
+    {_judged_by_delivery(600)}
+    SELECT delivery_start, feed, {NINE}
+    FROM (SELECT DISTINCT {floored(seconds('polled_at'), 600)} AS delivery_start
+          FROM poll_responses)
+    JOIN (SELECT 'enriched' AS feed, * FROM timely_pairs UNION ALL BY NAME
+          SELECT *, {floored(RECEIVED, 600)} AS delivery FROM {_RECEIVED_NETWORK_ROWS})
+      ON delivery <= delivery_start
+    {greatest_per('delivery_start, station_id',
+                  f'last_updated, feed, record_id, list_pos, {_PAIR_ORDER}')}
+"""

@@ -1,7 +1,7 @@
 """Starting a job's streams with restart locations, a common trigger, and metrics."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from spokewise import storage
 from spokewise.session import is_local, overridden, still_unset
 from spokewise.sinks.metrics import UNKNOWN_JOB_FLOW, MetricsTable
+from spokewise.sources.topics import Topic
 from spokewise.streaming.progress import ProgressRecorder
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -50,10 +51,9 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 class StreamRunner:
     """A `with` block in which streams are started, and whose end waits for them.
 
-    Without an `interval`, each stream takes what its sources hold and ends. Unless a source limits
-    its batches, that is a single batch, within which no row is late. With an interval such as
-    "10 seconds" the streams stay live. If one fails, the others stop and the error is raised.
-    Streams that are started again with the same `restart` folder go on where they left off.
+    Without an `interval`, each stream works off the backlog that its sources hold and ends. With an
+    interval such as "10 seconds" the streams stay live. If one fails, the others stop and the error
+    is raised. Streams that are started with the same `restart` folder go on where they left off.
     """
 
     def __init__(
@@ -68,6 +68,8 @@ class StreamRunner:
             raise ValueError("a restart location is required")
         self.spark = spark
         self.metrics = MetricsTable(spark, metrics or f"{restart}/metrics")
+        self.job_flow_id = job_flow_id
+        self.is_live = bool(interval)
         self._restart = restart
         self._interval = interval
         self._recorder = ProgressRecorder(job_flow_id)
@@ -78,6 +80,17 @@ class StreamRunner:
         """Where the stream `name` keeps something that it needs to resume."""
         return f"{self._restart}/{name}/{part}"
 
+    def from_latest(self, topics: Mapping[str, Topic]) -> dict[str, Topic]:
+        """The named topics without what they held when this restart location was first used."""
+        return {
+            name: topic.from_latest(self.spark, self.folder("bookmarks", name))
+            for name, topic in topics.items()
+        }
+
+    def report(self, name: str, values: Mapping[str, float]) -> None:
+        """Record metrics that the stream `name` has worked out by itself."""
+        self._recorder.add(name, values)
+
     def start(
         self,
         name: str,
@@ -106,7 +119,7 @@ class StreamRunner:
 
     def finish_backlog(self, name: str) -> None:
         """Let a stream end before one that reads its output starts. Live streams need not wait."""
-        if not self._interval:
+        if not self.is_live:
             self._await(self.queries[name])
 
     def catch_up(self) -> None:
@@ -116,6 +129,12 @@ class StreamRunner:
             query.processAllAvailable()
             query.processAllAvailable()
 
+    def take_all(self, deliveries: Iterable) -> None:
+        """Let live streams finish each delivery before the next is made, and then stop them."""
+        for _ in deliveries:
+            self.catch_up()
+        self.stop()
+
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.feeds.lenient import parse_flat
-from spokewise.functions.clock import HOUR, WINDOW, epoch_seconds, event_time, floor_to
+from spokewise.functions.clock import HOUR, WINDOW, epoch_seconds, floor_to
 from spokewise.operators.latest import latest
-from spokewise.operators.sightings import first_sightings
 from spokewise.operators.timeline import Timeline, with_preceding
 from spokewise.plans.availability import stock_state
 from spokewise.plans.readings import COUNTS_ARE_SOUND, keyed
 from spokewise.schemas import STATION, STATION_COLUMNS
 from spokewise.session import work_folder
-from spokewise.sinks.batches import BatchLog, CarriedTable, cached
+from spokewise.sinks.batches import BatchLog, CarriedTable, PartedLog, cached, time_part
 from spokewise.sources.deliveries import stored_readings
-from spokewise.sources.topics import Topic, stored_topics
+from spokewise.sources.topics import Source, stored_topics
 from spokewise.streaming.runner import StreamRunner
 
 LAST_STATE = (
@@ -30,21 +29,16 @@ _PROGRESS = ("last_updated", "received_at", "reading_id")
 _BEFORE_ALL = -(2**63)
 
 
-def log_distinct_reports(
-    runner: StreamRunner, source: Topic, table: str, forget_after: str | None = None
-) -> BatchLog:
+def log_distinct_reports(runner: StreamRunner, source: Source, table: str) -> BatchLog:
     """Append each distinct report of a flat feed to a log, once however often it is resent.
 
-    `forget_after`, such as "2 days", bounds the state: reports that much older than the newest
-    are forgotten, and ignored if they come.
+    The log itself is the memory: a batch is compared with the logged reports of its own hours. So
+    the stream holds no state, and no report is too old to be recognised or to be taken.
     """
     reports = keyed(parse_flat(source.subscribe(runner.spark))).select(*STATION_COLUMNS)
-    if forget_after:
-        reports = reports.withColumn("event_at", event_time("last_updated"))
-        reports = reports.withWatermark("event_at", forget_after)
-    log = BatchLog(runner.spark, table, STATION)
-    writer = first_sightings(reports).select(*STATION_COLUMNS).writeStream.outputMode("update")
-    runner.start("distinct-reports", writer.foreachBatch(log.append), appends_to=[table])
+    log = PartedLog(runner.spark, table, STATION)
+    writer = reports.withColumn("part", time_part("last_updated", HOUR)).writeStream
+    runner.start("distinct-reports", writer.foreachBatch(log.append_unseen), appends_to=[table])
     return log
 
 

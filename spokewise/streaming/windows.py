@@ -1,25 +1,33 @@
-"""Each station's latest row per ten-minute window as a streaming aggregate, in three forms."""
+"""Each station's latest row per ten-minute window, as a stream in three forms."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import WINDOW, epoch_seconds, event_time, floor_to, utc_day
+from spokewise.functions.clock import DAY, WINDOW, epoch_seconds, floor_to, utc_day
 from spokewise.operators.latest import latest, latest_in_windows
 from spokewise.plans.history import MART_LATENESS
 from spokewise.plans.readings import RECENCY, keyed
 from spokewise.schemas import PLACE_COLUMNS, STATE_COLUMNS, STATION, STATION_COLUMNS
 from spokewise.session import work_folder
-from spokewise.sinks.batches import BatchLog
+from spokewise.sinks.batches import BatchLog, CarriedNotes, CarriedTable, cached
 from spokewise.sinks.snapshots import CsvSnapshot
-from spokewise.sources.deliveries import DailyDeliveries, follow_readings
-from spokewise.sources.snapshots import follow_csv_folder, lay_out_files
+from spokewise.sources.deliveries import Deliveries, follow_readings
+from spokewise.sources.snapshots import (
+    follow_csv_folder,
+    lay_out_files,
+    lines_of_text,
+    station_rows_of,
+)
 from spokewise.sources.tables import read_for_parsing, read_readings
-from spokewise.streaming.progress import counting_late_rows
+from spokewise.streaming.progress import LATE_ROWS, STATE_ROWS
 from spokewise.streaming.runner import StreamRunner
 
 # CSV rows carry no id, so ties are settled by the values themselves.
 CSV_RECENCY = ("last_updated", *STATE_COLUMNS, *PLACE_COLUMNS)
 
+CLOSED_WINDOW = f"window_start bigint, {STATION}, accepted_rows bigint"
+OPEN_WINDOW = f"{CLOSED_WINDOW}, reading_id bigint"
+
 
 def publish_changed_windows(
     runner: StreamRunner, readings: DataFrame, snapshot: CsvSnapshot, changes: str
@@ -50,80 +58,83 @@ def append_closed_windows(
 ) -> None:
     """Append a window's final row once the newest reading is `lateness` seconds past its end.
 
-    The window is then forgotten, and readings that still come for it are dropped and counted.
+    The window is then forgotten, and readings that still come for it are dropped and counted. The
+    horizon is kept here as a plain number. Spark's own watermark cannot be held against a row, and
+    it counts dropped rows only after merging those of a key.
     """
-    windowed = (
-        keyed(readings)
-        .select("reading_id", *STATION_COLUMNS, event_time("last_updated").alias("event_at"))
-        .withWatermark("event_at", f"{lateness} seconds")
-        .withColumn("window", F.window("event_at", f"{WINDOW} seconds"))
-        .withColumn("window_start", floor_to("last_updated", WINDOW))
-        .drop("event_at")
-    )
-    keys = ["window_start", "station_id", "window"]
-    counted = counting_late_rows(windowed, F.col("window.end"))
-    closed = latest(counted, keys, RECENCY, accepted_rows=F.count("*"))
-    writer = closed.select("window_start", *STATION_COLUMNS, "accepted_rows").writeStream
-
-    # Otherwise Spark judges lateness by the watermark of the batch before, for the sake of further
-    # stateful steps, and what is dropped would depend on whether the stream idled in between.
-    current_watermark = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    writer = writer.format("parquet").option("path", history)
-    runner.start("closed-windows", writer, appends_to=[history], settings=current_watermark)
+    spark, name, keys = runner.spark, "closed-windows", ["window_start", "station_id"]
+    log = BatchLog(spark, history, CLOSED_WINDOW)
+    still_open = CarriedTable(spark, runner.folder(name, "open"), OPEN_WINDOW, retire_after=0)
+    clock = CarriedNotes(spark, runner.folder(name, "clock"))
+
+    def is_closed(newest: int | None) -> Column:
+        if newest is None:
+            return F.lit(False)
+        return F.expr(f"window_start <= {newest - lateness - WINDOW}")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        before = clock.before(batch_id).get("newest")
+        rows, count = still_open.before(batch_id).unionByName(batch), F.col("accepted_rows")
+        with cached(latest(rows, keys, RECENCY, accepted_rows=F.sum(count))) as windows:
+            late = F.sum(F.when(is_closed(before), count))
+            newest, late_rows = windows.agg(F.max("last_updated"), late).first()
+            closing = windows.where(is_closed(newest) & ~is_closed(before))
+            log.append(closing.drop("reading_id"), batch_id)
+            open_rows = still_open.save(windows.where(~is_closed(newest)), batch_id).count()
+        clock.save({"newest": newest}, batch_id)
+        runner.report(name, {LATE_ROWS: late_rows or 0, STATE_ROWS: open_rows})
+
+    windowed = keyed(readings).withColumn("window_start", floor_to("last_updated", WINDOW))
+    one_row = F.lit(1).cast("bigint").alias("accepted_rows")
+    rows = windowed.select("window_start", *STATION_COLUMNS, one_row, "reading_id")
+    runner.start(name, rows.writeStream.foreachBatch(advance), appends_to=[history])
 
 
 def read_closed_windows(spark: SparkSession, history: str) -> DataFrame:
-    schema = f"window_start bigint, {STATION}, accepted_rows bigint"
-    return spark.read.schema(schema).parquet(history)
+    return BatchLog(spark, history, CLOSED_WINDOW).read()
 
 
 def serve_latest_from_csv(runner: StreamRunner, folder: str, changes: str, view: str) -> None:
     """Follow a folder of station CSV files, and keep the latest rows queryable as the view `view`.
 
-    Each batch appends only the windows that it touched to `changes`. The view picks the winners
-    from that log, so the result stays on storage however large it grows.
+    Each batch appends its own latest row of each window to `changes`. The view picks the winners
+    from that log, so the stream holds no state and the result stays on storage.
     """
-    touched = latest_in_windows(keyed(follow_csv_folder(runner.spark, folder)), CSV_RECENCY)
-    log = BatchLog(runner.spark, changes, touched.schema)
+    log = BatchLog(runner.spark, changes, f"window_start bigint, {STATION}")
 
     def refresh_view() -> None:
         current = latest(log.read(), ["window_start", "station_id"], CSV_RECENCY)
         current.select("window_start", *STATION_COLUMNS).createOrReplaceTempView(view)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
+        rows = keyed(station_rows_of(lines_of_text(batch)).drop("snapshot_id"))
+        log.append(latest_in_windows(rows, CSV_RECENCY), batch_id)
         refresh_view()
 
     refresh_view()
-    writer = touched.writeStream.outputMode("update").foreachBatch(append)
+    writer = follow_csv_folder(runner.spark, folder).writeStream.foreachBatch(append)
     runner.start("csv-windows", writer, appends_to=[changes])
 
 
-def _deliver_all(runner: StreamRunner, deliveries: DailyDeliveries) -> None:
-    for _ in deliveries:
-        runner.catch_up()
-    runner.stop()
-
-
 def mart_changed_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the history day by day, and return the changed windows of all deliveries."""
     folder = work_folder(spark, "changed-windows")
-    deliveries = DailyDeliveries(read_readings(spark, data_dir))
+    deliveries = Deliveries(read_readings(spark, data_dir), DAY)
     readings = follow_readings(spark, deliveries.inbox)
     snapshot = CsvSnapshot(spark, f"{folder}/snapshot")
     with StreamRunner(spark, f"{folder}/restart", interval="0 seconds") as runner:
         changes = publish_changed_windows(runner, readings, snapshot, f"{folder}/changes")
-        _deliver_all(runner, deliveries)
+        runner.take_all(deliveries)
     return changes.read()
 
 
 def closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the history day by day, and return the windows that closed."""
     folder = work_folder(spark, "closed-windows")
-    deliveries = DailyDeliveries(read_readings(spark, data_dir))
+    deliveries = Deliveries(read_readings(spark, data_dir), DAY)
     with StreamRunner(spark, f"{folder}/restart", interval="0 seconds") as runner:
         append_closed_windows(runner, follow_readings(spark, deliveries.inbox), f"{folder}/history")
-        _deliver_all(runner, deliveries)
+        runner.take_all(deliveries)
     return read_closed_windows(spark, f"{folder}/history")
 
 

@@ -6,6 +6,7 @@ table `result`, and works out by brute force what those rows may be.
 
 import json
 import math
+from collections import Counter
 
 from duckdb import DuckDBPyConnection
 
@@ -15,6 +16,7 @@ from spokewise.plans.readings_sql import (
     DISTINCT_READINGS,
     KEYED,
     LATEST_READINGS,
+    NINE,
     POSITIONED,
     RECEIVED,
     SOUND_COUNTS,
@@ -100,12 +102,22 @@ def mart_smoke_test(db):
 
 
 def station_table_probes(db):
-    stations = dicts(db, f"FROM {LATEST_READINGS}")
+    newest = "last_updated = max(last_updated) OVER (PARTITION BY station_id)"
+    current = f"SELECT DISTINCT {NINE} FROM station_readings WHERE {KEYED} QUALIFY {newest}"
+    stations = dicts(db, current)
+    rows_per_id = Counter(row["station_id"] for row in stations)
+    counts = [(row["bikes_available"] or 0, row["docks_available"] or 0) for row in stations]
     values = dict(db.sql("SELECT probe, value FROM result").fetchall())
-    assert len(values) == 7
-    assert values["duplicated-station-ids"] == values["mistyped-fields"] == 0
-    assert values["null-latitude"] == sum(row["latitude"] is None for row in stations)
-    assert (values["station-last-updated-age"] is None) == (not stations)
+    age, times = values.pop("station-last-updated-age"), [row["last_updated"] for row in stations]
+    assert values == {
+        "duplicated-station-ids": sum(copies > 1 for copies in rows_per_id.values()),
+        "mistyped-fields": 0,
+        "misnamed-fields": 0,
+        "null-latitude": sum(row["latitude"] is None for row in stations),
+        "null-longitude": sum(row["longitude"] is None for row in stations),
+        "negative-counts": sum(min(both) < 0 for both in counts),
+    }
+    assert _has_rank_near(T0 + 23 * 3600 - age, times, 0.5, 0.02) if times else age is None
 
 
 def approx_median_age(db):

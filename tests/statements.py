@@ -85,4 +85,8 @@ STATEMENTS = {
     "silent_station_alerts_stream": results_sql.SILENCES,
     "sliding_availability_stream": results_sql.SLIDING_HOURS,
     "feed_probes_stream": results_sql.MINUTE_FAULTS,
+    "snapshot_completeness_audit": quality_sql.COMPLETENESS_FINDINGS,
+    "live_enrichment_with_late_rows": results_sql.ENRICHED_BY_THE_MINUTE,
+    "mart_warm_start_stream": results_sql.MART_WITH_ORIGINS,
+    "polls_to_mart_live": results_sql.STATIONS_AFTER_EACH_DELIVERY,
 }

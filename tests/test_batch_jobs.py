@@ -1,9 +1,12 @@
 """What the batch jobs write, and what a second run does. Broken messages are made up."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from spokewise import schemas
 from spokewise.feeds.catalog import explain_rejects, labelled, parse_feeds
 from spokewise.feeds.strict import rejects
@@ -94,7 +97,7 @@ def test_compaction_drops_resent_messages_only_and_can_be_repeated(spark, tmp_pa
     stored = frame(schemas.MESSAGE, [(n, at(T0 + n - 1), *pair) for n, pair in enumerate(sent)])
     archive.import_messages({"coast": stored}, f"{tmp_path}/raw")
     raw = labelled(archive.read_archive(spark, f"{tmp_path}/raw", ["coast"]))
-    versions = Versions(spark, f"{tmp_path}/compacted")
+    versions = archive.compacted_table(spark, f"{tmp_path}/compacted")
     once = archive.compact(raw, versions)
     assert rows(once, "record_id", "date", "copies") == [
         (0, "2024-03-09", 2),
@@ -104,6 +107,58 @@ def test_compaction_drops_resent_messages_only_and_can_be_repeated(spark, tmp_pa
     assert len(once.inputFiles()) == 2 and raw.count() == len(sent)
     assert rows(archive.compact(once, versions)) == rows(once)
 
+    resent = frame(schemas.MESSAGE, [(9, at(T0 + 86_400), "k", "b")])
+    archive.import_messages({"coast": resent}, f"{tmp_path}/raw")
+    raw = labelled(archive.read_archive(spark, f"{tmp_path}/raw", ["coast"]))
+    twice = archive.compact(raw, versions)
+    assert rows(twice, "record_id", "copies") == [(0, 2), (2, 2), (3, 1), (4, 1), (5, 2)]
+    (untouched,) = set(once.inputFiles()) & set(twice.inputFiles())
+    assert "date=2024-03-09" in untouched
+
+
+@pytest.fixture
+def rebuilt(spark, tmp_path):
+    """An archive of two dates, whose second also lists a station of the first, and its history."""
+    polls = [
+        network_message(0, network_entry("a1", 5)),
+        network_message(0, network_entry("b2", 86_405), network_entry("retired", 9)),
+    ]
+    stored = [(n, at(T0 + n * 86_400), f"k{n}", json.dumps(poll)) for n, poll in enumerate(polls)]
+    archive.import_messages({"coast": frame(schemas.MESSAGE, stored)}, f"{tmp_path}/raw")
+    history = archive.history_table(spark, f"{tmp_path}/history")
+
+    def rebuild(source="raw", days=None):
+        archive.rebuild_history(spark, f"{tmp_path}/{source}", history, f"{tmp_path}/rejects", days)
+        return rows(history.read())
+
+    assert len(rebuild()) == 3
+    return rebuild, history
+
+
+def test_a_compacted_archive_gives_the_same_history_and_no_archive_none(spark, tmp_path, rebuilt):
+    rebuild, history = rebuilt
+    expected = rows(history.read())
+    raw = labelled(archive.read_archive(spark, f"{tmp_path}/raw", ["coast"]))
+    archive.compact(raw, archive.compacted_table(spark, f"{tmp_path}/compacted"))
+    assert rebuild("compacted") == rebuild("compacted", [date(2024, 3, 11)]) == expected
+    archive.import_messages({"inland": messages(GOOD)}, f"{tmp_path}/other feed")
+    for wrong in ("mistyped", "history", "other feed"):
+        with pytest.raises(FileNotFoundError):
+            rebuild(wrong)
+    assert rows(history.read()) == expected
+
+
+def test_rebuilding_a_day_opens_only_the_files_that_have_rows_of_it(tmp_path, rebuilt):
+    rebuild, history = rebuilt
+    expected = rows(history.read())
+    assert rebuild(days=[date(2024, 3, 10)]) == expected
+    # The unrelated file is overwritten with zeros, so that opening it would fail.
+    (unrelated,) = (tmp_path / "raw" / "feed=coast" / "date=2024-03-10").glob("part-*")
+    before = unrelated.stat()
+    unrelated.write_bytes(bytes(before.st_size))
+    os.utime(unrelated, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert rebuild(days=[date(2024, 3, 11)]) == expected
+
 
 def test_rebuilding_a_day_leaves_the_other_days(spark, tmp_path):
     def poll(bikes):

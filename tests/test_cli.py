@@ -1,5 +1,6 @@
 """The commands, their output and their exit status. Broken messages are made up."""
 
+import json
 import re
 from pathlib import Path
 
@@ -7,14 +8,27 @@ import pytest
 
 from spokewise import queries, schemas
 from spokewise.cli import main
+from spokewise.feeds.lenient import parse_flat
+from spokewise.plans import ingest_sql
 from spokewise.plans.archive import history_table
+from spokewise.plans.readings_sql import (
+    DISTINCT_READINGS,
+    KEYED,
+    LATEST_READINGS,
+    NINE,
+    greatest_per,
+)
 from spokewise.sinks.metrics import MetricsTable
 from spokewise.sinks.snapshots import CsvSnapshot
-from tests.compare import rows
+from spokewise.sources.topics import FolderTopic
+from spokewise.streaming import results_sql
+from tests.compare import assert_same_rows, duckdb_over, rows
 from tests.samples import (
     CSV_HEADER,
     T0,
     Producer,
+    add_file,
+    at,
     information_entry,
     information_message,
     network_entry,
@@ -22,6 +36,7 @@ from tests.samples import (
     status_entry,
     status_message,
 )
+from tests.statements import STATEMENTS
 
 
 @pytest.fixture
@@ -112,32 +127,102 @@ FLAT, COAST = "@/flat_messages.parquet", "@/coast_messages.parquet"
 READINGS = "--readings @/station_readings.parquet"
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        f"archive --source any={FLAT} --archive ~/out --restart ~/r",
-        f"enrich {STATUS_AND_INFO} --output ~/out --rejects ~/x --restart ~/r",
-        f"pair-status {STATUS_AND_INFO} --table ~/out --restart ~/r",
-        f"mart --flat {FLAT} --coast {COAST} --inland {COAST} --snapshot ~/out --rejects ~/x"
-        " --restart ~/r --per-station --single-file",
-        f"relay --source {FLAT} --target ~/out --restart ~/r",
-        f"probe-feeds --source flat={FLAT} --table ~/out --restart ~/r",
-        f"distinct-reports --flat {FLAT} --table ~/out --restart ~/r",
-        f"changed-windows {READINGS} --snapshot ~/out --table ~/log --restart ~/r",
-        f"closed-windows {READINGS} --table ~/out --restart ~/r",
-        f"state-changes {READINGS} --table ~/out --restart ~/r",
-        f"silence-alerts {READINGS} --table ~/out --restart ~/r",
-        f"last-hour {READINGS} --table ~/out --restart ~/r",
-        "publish-polls --polls @/poll_responses.parquet --topics ~/out --metrics ~/metrics",
-        f"route --source coast={COAST} --output ~/out",
-        f"quarantine --source coast={COAST} --rejects ~/out",
-        f"publish-snapshot {READINGS} --snapshot ~/out",
-        f"export-messages {READINGS} --output ~/out",
-        f"upsert --source flat={FLAT} --table ~/out",
-        "query chatty_stations --data @ --output ~/out",
-    ],
-    ids=lambda line: line.split()[0],
-)
-def test_each_command_writes_its_output(tmp_path, command, folders, line):
+def in_table(spark, out: str):
+    return spark.read.parquet(out)
+
+
+def in_snapshot(spark, out: str):
+    return CsvSnapshot(spark, out).read()
+
+
+def in_flat_topic(spark, out: str):
+    return parse_flat(FolderTopic(out).last_published(spark))
+
+
+FLAT_MESSAGES = "SELECT message_key, raw_payload FROM flat_messages"
+FLAT_STATIONS = f"""SELECT {NINE} FROM ({ingest_sql.FLAT_ROWS}) WHERE {KEYED}
+                    {greatest_per("station_id", "last_updated, record_id")}"""
+
+# Each command line with how to read its output, and the rows that this must hold.
+OUTPUTS = {
+    f"archive --source any={FLAT} --archive ~/out --restart ~/r": (in_table, FLAT_MESSAGES),
+    f"enrich {STATUS_AND_INFO} --output ~/out --rejects ~/x --restart ~/r": (
+        in_flat_topic,
+        results_sql.ENRICHED_STATIONS,
+    ),
+    f"pair-status {STATUS_AND_INFO} --table ~/out --restart ~/r --final": (
+        in_table,
+        results_sql.ALL_STATUS_PAIRED,
+    ),
+    f"mart --flat {FLAT} --coast {COAST} --inland @/inland_messages.parquet --snapshot ~/out"
+    " --rejects ~/x --restart ~/r --per-station --single-file": (
+        in_snapshot,
+        f"""SELECT {NINE} FROM ({ingest_sql.CITY_ROWS}) WHERE {KEYED}
+            {greatest_per("station_id", "last_updated, feed, record_id, list_pos")}""",
+    ),
+    f"relay --source {FLAT} --target ~/out --restart ~/r": (in_table, FLAT_MESSAGES),
+    f"probe-feeds --source flat={FLAT} --table ~/out --restart ~/r": (
+        in_table,
+        f"FROM ({results_sql.MINUTE_FAULTS}) WHERE feed = 'flat'",
+    ),
+    f"distinct-reports --flat {FLAT} --table ~/out --restart ~/r": (
+        in_table,
+        results_sql.DISTINCT_REPORTS,
+    ),
+    f"changed-windows {READINGS} --snapshot ~/out --table ~/log --restart ~/r": (
+        in_snapshot,
+        f"SELECT {NINE} FROM ({STATEMENTS['latest_per_window']})",
+    ),
+    f"closed-windows {READINGS} --table ~/out --restart ~/r": (
+        in_table,
+        f"""SELECT window_start, {NINE} FROM ({STATEMENTS["latest_per_window"]})
+            QUALIFY window_start + 1200 <= max(last_updated) OVER ()""",
+    ),
+    f"state-changes {READINGS} --table ~/out --restart ~/r": (in_table, results_sql.STATE_CHANGES),
+    f"silence-alerts {READINGS} --table ~/out --restart ~/r": (in_table, results_sql.SILENCES),
+    f"last-hour {READINGS} --table ~/out --restart ~/r": (in_table, results_sql.SLIDING_HOURS),
+    "publish-polls --polls @/poll_responses.parquet --topics ~/out --metrics ~/metrics": (
+        in_table,
+        f"SELECT message_key, raw_payload FROM ({ingest_sql.ENVELOPED_POLLS})",
+    ),
+    f"route --source coast={COAST} --output ~/out": (
+        in_table,
+        f"FROM ({ingest_sql.MESSAGE_ROUTES}) WHERE feed = 'coast'",
+    ),
+    f"quarantine --source coast={COAST} --rejects ~/out": (
+        in_table,
+        f"FROM ({ingest_sql.REJECTED_MESSAGES}) WHERE feed = 'coast'",
+    ),
+    f"publish-snapshot {READINGS} --snapshot ~/out": (
+        in_snapshot,
+        f"SELECT {NINE} FROM {LATEST_READINGS}",
+    ),
+    f"export-messages {READINGS} --output ~/text --topic ~/out": (
+        in_flat_topic,
+        f"SELECT station_id, last_updated, name, bikes_available FROM {DISTINCT_READINGS}",
+    ),
+    f"upsert --source flat={FLAT} --table ~/out": (in_table, FLAT_STATIONS),
+    "query chatty_stations --data @ --output ~/out": (in_table, STATEMENTS["chatty_stations"]),
+}
+
+
+@pytest.mark.parametrize("line", OUTPUTS, ids=lambda line: line.split()[0])
+def test_each_command_writes_its_rows(spark, tmp_path, command, folders, line):
     assert command(line.replace("@", folders["odd"])) == 0
-    assert sum(file.stat().st_size for file in (tmp_path / "out").rglob("part-*")) > 500
+    read, statement = OUTPUTS[line]
+    expected = duckdb_over(folders["odd"]).execute(statement).to_arrow_table()
+    assert expected.num_rows
+    written = read(spark, f"{tmp_path}/out").select(expected.column_names)
+    assert_same_rows(written.toArrow(), expected)
+
+
+def test_the_system_works_off_polls_and_a_warm_start_takes_over(spark, tmp_path, command):
+    body = json.dumps(network_message(0, network_entry("a1"))["payload"])
+    poll = (1, at(T0), "producer_station-coast", "station_data_coast", "m", 200, None, body)
+    add_file(tmp_path / "polls", schemas.POLL, [poll])
+    assert command(f"system --polls ~/polls --broker ~/topics --root ~/out --now {T0}") == 0
+    Producer(tmp_path / "coast")
+    warm_start = "warm-start --source coast=~/coast --archive ~/out/archive --snapshot ~/warm"
+    assert command(f"{warm_start} --rejects ~/x --restart ~/r") == 0
+    for snapshot in ("out/snapshot", "warm"):
+        assert rows(in_snapshot(spark, f"{tmp_path}/{snapshot}"), "station_id") == [("a1",)]

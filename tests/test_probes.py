@@ -1,14 +1,18 @@
 """The seven probes and the CSV readers. The faulty lines are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.plans.probes import PROBES, probe_table
-from spokewise.plans.quality import check_snapshot
+from spokewise.plans.quality import check_snapshot, station_table_probes
 from spokewise.sinks.metrics import MetricsTable
+from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sources.snapshots import lines_of_files, read_csv, station_rows_of
+from spokewise.streaming.windows import serve_latest_from_csv
 from tests.compare import rows
-from tests.samples import CSV_HEADER, T0, frame
+from tests.runs import Runs
+from tests.samples import CSV_HEADER, T0, frame, reading, readings, station
 
 SOUND = f"""{CSV_HEADER}
 3,4,true,true,{T0},7,"Pier, West",48.25,11.5
@@ -81,3 +85,51 @@ def test_damaged_lines_are_read_alike_from_a_column_and_from_a_file(spark, file)
     expected = rows(frame(schemas.STATION, lines.values()))
     assert rows(station_rows_of(lines_of_files(stored)).drop("snapshot_id")) == expected
     assert rows(read_csv(spark, str(file))) == expected
+
+
+def test_all_three_readers_agree_on_stray_quotes_and_returns(spark, tmp_path):
+    names = {"Mill\rQuay": "Mill\rQuay", '"Old" Mill': "Old Mill", '"a""b"': 'a"b"'}
+    lines = [f"1,2,true,true,{T0},{n},{name},1.5,2.5" for n, name in enumerate(names)]
+    content = "\n".join(["", CSV_HEADER, *lines])
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "0.csv").write_bytes(content.encode())
+    Runs(spark, tmp_path)(serve_latest_from_csv, f"{tmp_path}/inbox", f"{tmp_path}/log", "followed")
+    files = frame("snapshot_id bigint, content string", [(1, content)])
+    stored = station_rows_of(lines_of_files(files))
+    for found in (stored, read_csv(spark, f"{tmp_path}/inbox"), spark.table("followed")):
+        assert rows(found, "name", "longitude") == sorted((name, 2.5) for name in names.values())
+
+
+def test_a_file_of_many_splits_has_one_header(spark, file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    file.write_text("\n".join([CSV_HEADER, *(f"{n},2,true,true,{T0},7" for n in range(200))]))
+    assert rows(read_csv(session, str(file)), "bikes_available") == list(zip(range(200)))
+
+
+@pytest.mark.parametrize("bad_part", [0, 1])
+def test_one_part_file_with_swapped_columns_fails_the_check(spark, tmp_path, bad_part):
+    parts = [SOUND, SOUND.replace("7,", "8,")]
+    parts[bad_part] = parts[bad_part].replace("latitude,longitude", "longitude,latitude")
+    (tmp_path / "parts").mkdir()
+    for number, content in enumerate(parts):
+        (tmp_path / "parts" / f"{number}.csv").write_text(content)
+    results = check_snapshot(spark, f"{tmp_path}/parts", T0, MetricsTable(spark, f"{tmp_path}/m"))
+    assert failures(results) == {"misnamed-fields": 2}
+
+
+def test_a_sound_snapshot_passes_whatever_its_names_hold(spark, tmp_path):
+    names = ("a\nb", "a\r\n,b", 'Pier "9", West', "c:\\", 'x\\",y', '"', "\\,")
+    stations = frame(schemas.STATION, [station(name, name=name) for name in names])
+    CsvSnapshot(spark, f"{tmp_path}/csv").replace(stations)
+    results = check_snapshot(spark, f"{tmp_path}/csv", T0, MetricsTable(spark, f"{tmp_path}/m"))
+    assert failures(results) == {}
+
+
+def test_all_seven_probes_can_fail_on_a_stored_table(spark, tmp_path):
+    faulty = [reading(1, bikes=-1, latitude=None), reading(2, longitude=None)]
+    stored = readings(faulty).withColumn("latitude", F.col("latitude").cast("string"))
+    renamed = stored.withColumnRenamed("longitude", "lon")
+    renamed.write.parquet(f"{tmp_path}/station_readings.parquet")
+    found = failures(station_table_probes(spark, str(tmp_path), now=T0 + 601))
+    assert found == {probe.name: 1 for probe in PROBES} | {AGE: 601}

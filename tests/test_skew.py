@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import floor_to
 from spokewise.operators.time_joins import as_of_join, interval_join
 from spokewise.operators.timeline import Timeline, runs, with_neighbours, with_preceding
+from spokewise.streaming.enrichment import interval_join_outer_stream
+from tests.samples import (
+    Producer,
+    information_entry,
+    information_message,
+    status_entry,
+    status_message,
+)
 
 ROWS = 60_000
 
@@ -61,3 +69,13 @@ def test_both_time_joins_split_a_single_flooded_second(small_tasks):
         as_of_join(flood, partners, "key", "time").where("value >= coalesce(partner.value, 0)"),
     ):
         assert fullest_task_share(result) <= 0.25
+
+
+def test_the_streaming_outer_join_splits_a_flooded_second_by_default(small_tasks, tmp_path):
+    status = Producer(tmp_path / "status_messages.parquet")
+    for _ in range(16):
+        status.send(*[status_message(10, *[status_entry()] * 100)] * 10)
+    Producer(tmp_path / "info_messages.parquet").send(information_message(0, information_entry()))
+    pairs = interval_join_outer_stream(small_tasks, str(tmp_path))
+    per_task = [row[1] for row in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 16_000 and max(per_task) <= 4_000

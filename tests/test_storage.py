@@ -43,6 +43,7 @@ def test_overridden_settings_come_back(spark):
 
 def test_a_snapshot_reads_back_exactly(spark, tmp_path):
     names = ('Pier "9", West', " outer ", "Åland 🚲", "", None, "a\nb", "c:\\", 'x\\",y', "#1", " ")
+    names += ("a\r\nb\r", "␊ ␍ ␛1 ␛")
     stations = frame(schemas.STATION, [station(f"0{n}", name=name) for n, name in enumerate(names)])
     snapshot = CsvSnapshot(spark, str(tmp_path))
     snapshot.replace(stations)
@@ -71,17 +72,33 @@ def test_neither_a_failed_write_nor_an_empty_batch_replaces_a_snapshot(spark, tm
 
 def test_a_writer_retires_only_versions_of_its_own(spark, tmp_path):
     Versions(spark, str(tmp_path)).store(numbers(0))
-    versions = Versions(spark, str(tmp_path), keep=2)
+    versions = Versions(spark, str(tmp_path), retire_after=0)
     for number in (1, 2, 3):
         versions.store(numbers(number))
     assert versions.numbers() == [0, 2, 3]
 
 
+@pytest.mark.parametrize("retire_after", [None, 3_600])
+def test_many_new_versions_do_not_take_an_old_one_from_its_reader(spark, tmp_path, retire_after):
+    versions = Versions(spark, str(tmp_path), retire_after)
+    for number in range(15):
+        versions.publish_file("text", b"", number)
+    assert versions.numbers() == list(range(15))
+
+
+def test_a_folder_that_was_only_partly_renamed_does_not_count(spark, tmp_path):
+    table = CarriedTable(spark, str(tmp_path), "id bigint")
+    table.save(numbers(1), 0)
+    numbers(2).write.parquet(f"{tmp_path}/version=1")
+    assert rows(table.read()) == [(1,)]
+    assert rows(table.save(numbers(2, 3), 1)) == [(2,), (3,)]
+
+
 def test_replacing_days_leaves_the_others_and_can_empty_one(spark, tmp_path):
     schema, (monday, tuesday, friday) = "day date, id bigint", (date(2024, 3, d) for d in (4, 5, 8))
     table = DailyTable(spark, str(tmp_path), schema, "day")
     table.replace(frame(schema, [(monday, 1), (tuesday, 2), (friday, 3)]))
-    table.replace(frame(schema, [(monday, 4)]), [str(monday), str(friday)])
+    table.replace(frame(schema, [(monday, 4)]), [f"day={monday}", f"day={friday}"])
     assert rows(table.read()) == [(monday, 4), (tuesday, 2)]
 
 

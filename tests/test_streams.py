@@ -1,27 +1,32 @@
 """The streaming jobs over several batches, stops and failures. Broken messages are made up."""
 
 import math
+import os
 from datetime import UTC, date, datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spokewise import schemas
+from spokewise.feeds.catalog import parse_feeds
 from spokewise.feeds.lenient import parse_flat
-from spokewise.plans.archive import read_archive
+from spokewise.feeds.strict import station_rows
+from spokewise.plans.archive import import_messages, read_archive
+from spokewise.plans.enrichment import pair_with_information
 from spokewise.sinks import metrics
 from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sources.deliveries import follow_readings
 from spokewise.sources.topics import FolderTopic, new_folder_topic
 from spokewise.streaming import dashboards, progress, results_sql, station_events, windows
 from spokewise.streaming.archive import archive_feeds, archive_totals
+from spokewise.streaming.chain import Chain, ChainSettings, run_chain
 from spokewise.streaming.enrichment import enrich_stations, pair_all_status, worth_joining
 from spokewise.streaming.intake import FEED_ROW
-from spokewise.streaming.mart import maintain_mart
+from spokewise.streaming.mart import maintain_mart, warm_start_mart
 from spokewise.streaming.runner import StreamRunner
 from tests.compare import assert_same_rows, dicts, duckdb_over, rows
 from tests.odd_tables import write_odd_tables
+from tests.runs import Runs
 from tests.samples import (
     CSV_HEADER,
     T0,
@@ -30,6 +35,7 @@ from tests.samples import (
     frame,
     information_entry,
     information_message,
+    messages,
     network_entry,
     network_message,
     reading,
@@ -39,23 +45,6 @@ from tests.samples import (
 )
 
 
-class Runs:
-    """Runs a job over what is waiting, each time anew from the same restart location."""
-
-    def __init__(self, spark, folder: Path):
-        self._spark = spark
-        self._restart = f"{folder}/restart"
-        self.metrics = metrics.MetricsTable(spark, f"{self._restart}/metrics")
-
-    def __call__(self, job, *arguments, **options):
-        with StreamRunner(self._spark, self._restart, job_flow_id="j-1") as runner:
-            return job(runner, *arguments, **options)
-
-    def recorded(self, metric: str) -> list[float]:
-        found = self.metrics.read().where(f"metric = '{metric}'")
-        return [value for *_, value in rows(found, "event_time", "event_id", "value")]
-
-
 class BrokenSnapshot(CsvSnapshot):
     def replace(self, stations):
         raise OSError("disk full")
@@ -66,6 +55,11 @@ def run(spark, tmp_path):
     return Runs(spark, tmp_path)
 
 
+@pytest.fixture
+def live(spark, tmp_path):
+    return Runs(spark, tmp_path, live=True)
+
+
 @pytest.fixture
 def table(tmp_path):
     return f"{tmp_path}/table"
@@ -82,9 +76,9 @@ def odd(tmp_path_factory):
     return duckdb_over(write_odd_tables(tmp_path_factory.mktemp("odd"), seed=2))
 
 
-def in_thirds(db, sql: str) -> list[list[dict]]:
+def in_parts(db, sql: str, parts: int = 3) -> list[list[dict]]:
     found = dicts(db, sql)
-    size = math.ceil(len(found) / 3)
+    size = math.ceil(len(found) / parts)
     return [found[start : start + size] for start in range(0, len(found), size)]
 
 
@@ -145,12 +139,12 @@ def test_a_stream_refuses_missing_arguments_and_the_output_of_another(spark, tmp
         Runs(spark, tmp_path / "other")(archive_feeds, sources, table)
 
 
-def test_enrichment_pairs_across_stops_and_forgets_what_cannot_pair(spark, tmp_path, run, table):
+def test_enrichment_pairs_across_stops_and_forgets_what_cannot_pair(spark, tmp_path, live, table):
     status, information = Producer(tmp_path / "status"), Producer(tmp_path / "information")
     output = new_folder_topic(spark, f"{tmp_path}/enriched")
 
     def published():
-        run(enrich_stations, status.topic, information.topic, output, table)
+        live(enrich_stations, status.topic, information.topic, output, table)
         sent = parse_flat(output.last_published(spark))
         return [row[1:] for row in rows(sent, "record_id", "station_id", "bikes_available", "name")]
 
@@ -171,20 +165,75 @@ def test_enrichment_pairs_across_stops_and_forgets_what_cannot_pair(spark, tmp_p
         assert published() == expected
     status.send(status_message(20, status_entry("c")))
     assert published() == expected
-    held = run.recorded(progress.STATE_ROWS)
+    held = live.recorded(progress.STATE_ROWS)
     assert held[-1] < held[0]
     assert rows(spark.read.parquet(table), "feed", "reason") == [("info", "not_json")]
 
 
-def test_enrichment_in_many_batches_loses_nothing_within_its_allowance(spark, tmp_path, run, odd):
-    status, information = (FolderTopic(f"{tmp_path}/{feed}", 1) for feed in ("status", "info"))
-    for topic, table in ((status, "status_messages"), (information, "info_messages")):
-        for third in in_thirds(odd, f"FROM {table}"):
-            add_file(topic.path, schemas.MESSAGE, third)
-    output, a_century = new_folder_topic(spark, f"{tmp_path}/enriched"), 100 * 365 * 86_400
-    run(enrich_stations, status, information, output, f"{tmp_path}/rejects", (a_century, a_century))
-    published = parse_flat(output.last_published(spark)).select(*schemas.PUBLISHED_COLUMNS)
-    assert_final(published, odd, results_sql.ENRICHED_STATIONS)
+@pytest.mark.parametrize(("runs", "files"), [(1, 8), (3, 1)], ids=["eight batches", "three runs"])
+def test_no_row_of_a_backlog_is_late_however_it_is_cut(spark, tmp_path, run, odd, runs, files):
+    paired = {feed: FolderTopic(f"{tmp_path}/{feed}", 1) for feed in ("status", "info")}
+    sources = paired | {feed: FolderTopic(f"{tmp_path}/{feed}") for feed in ("coast", "inland")}
+    parts = {feed: iter(in_parts(odd, f"FROM {feed}_messages", runs * files)) for feed in sources}
+    for _ in range(runs):
+        for feed in [*sources] * files:
+            add_file(sources[feed].path, schemas.MESSAGE, next(parts[feed]))
+        chained = run_chain(spark, sources, f"{tmp_path}/chain").stations
+        pairs = run(pair_all_status, *paired.values(), f"{tmp_path}/pairs")
+
+    published = parse_flat(FolderTopic(f"{tmp_path}/chain/enriched").last_published(spark))
+    assert_final(published.select(*schemas.PUBLISHED_COLUMNS), odd, results_sql.ENRICHED_STATIONS)
+    assert_final(chained, odd, results_sql.MART_PER_STATION)
+    assert_final(pairs.read(), odd, results_sql.ALL_STATUS_PAIRED)
+
+    pairs.close()
+    copy = pairs.log.follow().writeStream.format("parquet").option("path", f"{tmp_path}/copy")
+    run(lambda runner: runner.start("copy", copy))
+    assert_final(spark.read.parquet(f"{tmp_path}/copy"), odd, results_sql.ALL_STATUS_PAIRED)
+    with pytest.raises(ValueError, match="closed"):
+        run(pair_all_status, *paired.values(), f"{tmp_path}/pairs")
+
+
+def test_two_streams_can_also_be_paired_by_a_stateful_join(spark, tmp_path, run, table):
+    polls = (status_message(second, status_entry()) for second in (90, 91))
+    status = Producer(tmp_path / "status").send(*polls)
+    information = Producer(tmp_path / "info").send(information_message(0, information_entry()))
+    sides = (
+        station_rows(parse_feeds({feed: producer.topic.subscribe(spark)}), "record_id")
+        for feed, producer in (("status", status), ("info", information))
+    )
+    writer = pair_with_information(*sides).writeStream.format("parquet").option("path", table)
+    run(lambda runner: runner.start("pairs", writer))
+    assert rows(spark.read.parquet(table), "last_updated") == [(T0 + 90,)]
+
+
+def test_a_live_chain_probes_each_snapshot_and_outlives_a_failed_probe(tmp_path, live):
+    feeds = {feed: Producer(tmp_path / feed) for feed in ("status", "info", "coast", "inland")}
+
+    def two_deliveries(runner):
+        sources = {feed: producer.topic for feed, producer in feeds.items()}
+        chain = Chain(runner, sources, ChainSettings(f"{tmp_path}/out", now=T0))
+        for second, bikes in ((0, -1), (1, 3)):
+            poll = network_message(0, network_entry("a", second, bikes))
+            feeds["coast"].topic.publish(messages(poll))
+            runner.catch_up()
+        return chain
+
+    assert rows(live(two_deliveries).stations(), "bikes_available") == [(3,)]
+    assert sorted(live.recorded("negative-counts")) == [0, 1]
+
+
+def test_a_warm_start_keeps_its_place_when_stopped_before_any_message(spark, tmp_path, run, table):
+    coast = Producer(tmp_path / "coast").send(network_message(0, network_entry("a", 0, 1)), "{")
+    import_messages({"coast": coast.topic.read(spark)}, f"{tmp_path}/archive")
+    snapshot = CsvSnapshot(spark, f"{tmp_path}/snapshot")
+    arguments = ({"coast": coast.topic}, f"{tmp_path}/archive", snapshot, table)
+    run(warm_start_mart, *arguments)
+    assert rows(snapshot.read(), "bikes_available") == [(1,)]
+    coast.send(network_message(5, network_entry("a", 5, 2)))
+    mart = run(warm_start_mart, *arguments)
+    assert rows(mart.read(), "bikes_available", "archive_rows", "topic_rows") == [(2, 1, 1)]
+    assert rows(spark.read.parquet(table), "record_id", "reason") == [(2, "not_json")]
 
 
 def test_a_long_backlog_leaves_little_to_join():
@@ -200,20 +249,35 @@ def test_a_long_backlog_leaves_little_to_join():
     ]
 
 
-def test_the_outer_join_settles_a_row_only_when_no_partner_can_come(tmp_path, run, table):
+def test_the_outer_join_settles_a_row_only_when_no_partner_can_come(tmp_path, live, table):
     status = Producer(tmp_path / "status").send(status_message(10, *map(status_entry, "ab")))
     information = Producer(tmp_path / "information")
 
     def partners():
-        pairs = run(pair_all_status, status.topic, information.topic, table, lanes=3)
+        pairs = live(pair_all_status, status.topic, information.topic, table)
         views = (pairs.settled(), pairs.read())
-        return [rows(view, "station_id", "info_record_id") for view in views]
+        return [rows(view, "station_id", "info_record_id") for view in views], pairs.late().count()
 
-    assert partners() == [[], [("a", None), ("b", None)]]
+    assert partners() == ([[], [("a", None), ("b", None)]], 0)
     information.send(*(information_message(s, information_entry("a")) for s in (0, 10, 900)))
     status.send(status_message(1_000, status_entry("c")))
     settled = [("a", 1), ("a", 2), ("b", None)]
-    assert partners() == [settled, [*settled, ("c", None)]]
+    assert partners() == ([settled, [*settled, ("c", None)]], 0)
+    status.send(status_message(810, status_entry("late")), status_message(811, status_entry("d")))
+    assert partners() == ([settled, [*settled, ("c", None), ("d", None)]], 1)
+
+
+def test_a_batch_rewrites_only_its_own_days_of_the_mart(spark, tmp_path, run, table):
+    flat, snapshot = Producer(tmp_path / "flat"), CsvSnapshot(spark, table)
+
+    def files_after(*seconds):
+        flat.send(*(station(second=second) for second in seconds))
+        mart = run(maintain_mart, {"flat": flat.topic}, snapshot, f"{tmp_path}/rejects")
+        return set(mart.read().inputFiles())
+
+    before, after = files_after(-86_400, 0, 86_400), files_after(1, 600)
+    assert (len(before & after), len(after)) == (2, 3)
+    assert rows(snapshot.read(), "last_updated") == [(T0 + s,) for s in (-86_400, 1, 600, 86_400)]
 
 
 def test_the_mart_survives_a_failed_write_and_an_empty_batch(spark, tmp_path, run, table):
@@ -250,7 +314,7 @@ def test_feed_jobs_end_alike_however_the_messages_are_batched(spark, tmp_path, r
 
     for third in range(3):
         for feed, topic in sources.items():
-            add_file(topic.path, schemas.MESSAGE, in_thirds(odd, f"FROM {feed}_messages")[third])
+            add_file(topic.path, schemas.MESSAGE, in_parts(odd, f"FROM {feed}_messages")[third])
         mart, probes, reports = run(jobs)
     per_window = mart.read().select("window_start", *schemas.STATION_COLUMNS)
     assert_final(per_window, odd, results_sql.MART_PER_WINDOW)
@@ -268,21 +332,22 @@ def test_reading_jobs_end_alike_however_the_readings_are_batched(tmp_path, run,
         )
 
     copies = []
-    for third in in_thirds(odd, "FROM station_readings ORDER BY received_at, reading_id"):
+    for third in in_parts(odd, "FROM station_readings ORDER BY received_at, reading_id"):
         changes, alerts, totals = run(jobs, deliver(*third, *copies))
         copies = third[::10]
     assert_final(changes.read(), odd, results_sql.STATE_CHANGES)
     assert_final(alerts.read(), odd, results_sql.SILENCES)
     assert_final(totals.read().drop("total_bikes"), odd, results_sql.SLIDING_HOURS)
+    assert not run.recorded(progress.STATE_ROWS)
 
 
-def test_reports_can_be_forgotten_to_bound_the_state(tmp_path, run, table):
+def test_reports_of_any_age_are_taken_once_without_any_state(tmp_path, run, table):
     flat = Producer(tmp_path / "flat")
-    for seconds in ((0, 0, 1), (1, 90_000), (90_000, 90_001)):
-        flat.send(*(station(second=second) for second in seconds))
-        log = run(station_events.log_distinct_reports, flat.topic, table, forget_after="1 hour")
-    assert rows(log.read(), "last_updated") == [(T0 + s,) for s in (0, 1, 90_000, 90_001)]
-    assert run.recorded(progress.STATE_ROWS)[-1] == 2
+    for seconds in ((0, 0, 1), (1, 900_000), (900_000, 2, 0)):
+        flat.send(*(station(second=second, name=None) for second in seconds))
+        log = run(station_events.log_distinct_reports, flat.topic, table)
+    assert rows(log.read(), "last_updated") == [(T0 + s,) for s in (0, 1, 2, 900_000)]
+    assert not run.recorded(progress.STATE_ROWS)
 
 
 def test_an_alert_opens_on_the_clock_of_others_and_closes_on_a_report(run, deliver, table):
@@ -319,12 +384,20 @@ def test_a_closed_window_is_appended_once_and_then_forgotten(spark, run, deliver
     assert sum(run.recorded(progress.LATE_ROWS)) == 2
 
 
+def test_late_rows_are_counted_after_a_reading_dated_in_milliseconds(run, deliver, table):
+    for new in ([reading(1, last_updated=1000 * T0)], [reading(2), reading(2), reading(3, "b")]):
+        run(windows.append_closed_windows, deliver(*new), table)
+    assert run.recorded(progress.LATE_ROWS) == [0, 3]
+    assert run.recorded(metrics.INPUT_ROWS) == [1, 3]
+
+
 def test_the_csv_view_follows_new_files_and_is_there_after_a_restart(spark, tmp_path, run, table):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for number, lines in enumerate([[(1, 0), (2, 1)], [(3, 0), (4, 600)], []]):
         body = [f"{bikes},9,true,true,{T0 + second},7,Pier,1.5,2.5" for bikes, second in lines]
         (inbox / f"{number}.csv").write_text("\n".join([CSV_HEADER, *body]))
+        os.utime(inbox / f"{number}.csv", (T0 - number * 30 * 86_400,) * 2)
         spark.catalog.dropTempView("current_windows")
         run(windows.serve_latest_from_csv, str(inbox), table, "current_windows")
     assert rows(spark.sql("SELECT bikes_available FROM current_windows")) == [(2,), (4,)]
