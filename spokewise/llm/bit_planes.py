@@ -29,7 +29,7 @@ def to_planes(fingerprints: np.ndarray) -> np.ndarray:
 def _within_radius(
     probes: np.ndarray, planes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each probe with the given lanes of its block; list the (probe, lane) that are near."""
+    """Compare each probe with the given lanes of its block, and list the near (probe, lane)."""
     digits = max(radius.bit_length(), 1)
     # The counters start so high that the difference after the last allowed one overflows them.
     head_start = (1 << digits) - 1 - radius

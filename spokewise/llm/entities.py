@@ -86,7 +86,7 @@ def first_match(value: Column, patterns: dict[str, str], default: str) -> Column
 
 
 def _name_words(text: Column) -> Column:
-    """The `word`s of the full names in a text, with the `gender` that a title gives a first name."""
+    """The `word`s of a text's full names, with the `gender` that a title gives a first name."""
     titled = {gender: rf"^(?:{'|'.join(titles)})\b" for gender, titles in names.TITLES.items()}
 
     def of_person(person: Column) -> Column:

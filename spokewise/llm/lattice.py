@@ -18,7 +18,7 @@ LATTICE_BYTES = 1 << 18
 
 
 class PieceTrie:
-    """The byte strings of a vocabulary. Node 0 is the root, and node n + 1 is where edge n leads."""
+    """The byte strings of a vocabulary. Node 0 is the root, and edge n leads to node n + 1."""
 
     def __init__(self, pieces: list[bytes]):
         if len({piece for piece in pieces if len(piece) == 1}) < 256:

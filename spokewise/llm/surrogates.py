@@ -60,7 +60,7 @@ def replace_personal_data(
     the job's query plans, can test guesses about the hidden values.
 
     Null and empty texts and texts without personal data stay exactly as they are, and long texts
-    are searched whole. Repeated rows and rows with a repeated or null id are all kept. Input columns
+    are searched whole. Repeated rows and rows with a repeated or null id are all kept. Columns
     named like the two added ones are replaced. An empty table gives an empty result.
     """
     if not key:

@@ -53,7 +53,7 @@ class BlockIndex:
         self.blocks_scored = 0
 
     def search(self, queries: np.ndarray, own_ids: np.ndarray | None, k: int):
-        """Each query's k best scores and their ids. Missing places have the score minus infinity."""
+        """Each query's k best scores and their ids. A missing place scores minus infinity."""
         terms = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)])
         bounds = _saturated(terms @ self.maxima.T)
         best = np.full((len(queries), k), -np.inf, queries.dtype)

@@ -53,7 +53,8 @@ def test_differences_of_any_size_are_recovered(spark):
 def test_stored_fingerprints_alone_tell_a_small_edit(spark):
     old, new = lines(range(500)), lines(range(3, 502))
     frame = spark.createDataFrame([(1, old, new), (2, old, "")], SCHEMA)
-    stored = frame.select(*(fingerprint(paragraph_digests(F.col(s))).alias(s) for s in ("old", "new")))
+    prints = {side: fingerprint(paragraph_digests(F.col(side))) for side in ("old", "new")}
+    stored = frame.withColumns(prints)
     sketches = (sketch_of_fingerprint(F.col(side)) for side in ("old", "new"))
     small, large = (row[0] for row in stored.select(peel(subtract(*sketches))).collect())
     assert small.complete and not large.complete

@@ -64,7 +64,8 @@ def test_weights_become_whole_shares():
     assert whole_shares({"b": 0.25, "a": 0.75, "c": 0}) == {"a": 3, "b": 1}
     assert sum(whole_shares({"a": 2**0.5, "b": 1, None: 1}).values()) == MAX_PERIOD
     assert whole_shares({}) == whole_shares({"a": 0}) == {}
-    assert capped_weights({"hot": 90, "b": 5, "c": 4, "d": 1}) == {"hot": 50, "b": 5, "c": 4, "d": 1}
+    small = {"b": 5, "c": 4, "d": 1}
+    assert capped_weights({"hot": 90, **small}) == {"hot": 50, **small}
     with pytest.raises(ValueError):
         whole_shares({"a": float("nan")})
 

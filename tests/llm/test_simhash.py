@@ -88,5 +88,6 @@ def test_odd_rows(odd_docs, no_docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(plain_simhash(row.text) for row in kept.collect()) == sorted({v for _, v in prints})
+    distinct = sorted({value for _, value in prints})
+    assert sorted(plain_simhash(row.text) for row in kept.collect()) == distinct
     assert near_duplicate_groups(no_docs).count() == 0

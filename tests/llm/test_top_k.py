@@ -53,7 +53,8 @@ def test_odd_rows(spark):
 def test_only_finite_vectors_are_quantized(spark):
     given = [[0.5, -0.001], [math.nan], [1.0, -math.inf], [None], None]
     frame = spark.createDataFrame([(vector,) for vector in given], "v array<float>")
-    assert [row[0] for row in frame.select(quantized(F.col("v"))).collect()] == [[128, -1]] + [None] * 4
+    found = [vector for (vector,) in frame.select(quantized(F.col("v"))).collect()]
+    assert found == [[128, -1], None, None, None, None]
 
 
 def test_the_sample_matches_duckdb(spark, sample_dir):
