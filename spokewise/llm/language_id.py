@@ -35,6 +35,10 @@ MAX_LANGUAGES = 256
 CHUNK_BYTES = 12 << 20
 
 
+def _uniform(languages: int, trie: PieceTrie) -> np.ndarray:
+    return np.full((languages, trie.size), -np.log(trie.size), np.float32)
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """Row i of `piece_logs` holds the natural log probabilities of the pieces in language i."""
@@ -44,17 +48,22 @@ class LanguageProfiles:
     piece_logs: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's most likely language, and its probability if all are equally common."""
+        """Each text's most likely language, and its probability if all are equally common.
+
+        A model that gives every piece the same chance competes as well. It stands for all languages
+        that were not learned, so a text in one of those gets a probability near 0.
+        """
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+        models = np.vstack([self.piece_logs, _uniform(1, self.trie)])
         words, codes, n_words = distinct_words(pc.utf8_lower(texts))
-        of_words = np.empty((len(self.languages), len(words)), np.float32)
+        of_words = np.empty((len(models), len(words)), np.float32)
         for part, lattice in Lattice.parts(self.trie, words):
-            of_words[:, part] = lattice.log_likelihoods(self.piece_logs)
+            of_words[:, part] = lattice.log_likelihoods(models)
         of_texts = np.array([sums_by_run(logs[codes], n_words) for logs in of_words])
-        scores = 1 / np.exp(of_texts - of_texts.max(axis=0)).sum(axis=0)
+        scores = np.exp(of_texts[:-1].max(axis=0) - np.logaddexp.reduce(of_texts, axis=0))
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
-        best = np.where(has_letter, of_texts.argmax(axis=0), len(self.languages))
+        best = np.where(has_letter, of_texts[:-1].argmax(axis=0), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(best), scores * has_letter
 
 
@@ -102,8 +111,14 @@ def _reestimated(words: DataFrame, profiles: LanguageProfiles) -> LanguageProfil
     # Smoothing in proportion makes an unseen piece cost the same in every language.
     totals = np.maximum(uses.sum(axis=1, keepdims=True), 1)
     uses += SMOOTHING * totals / totals.mean()
-    piece_logs = np.log(uses / uses.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageProfiles(profiles.trie, profiles.languages, piece_logs)
+    chances = uses / uses.sum(axis=1, keepdims=True)
+    # Digits and punctuation get the same chances everywhere, or a table or a run of "!!" would be
+    # given to whichever language happened to have one in its sample.
+    common = profiles.trie.is_letterless
+    chances[:, common] = chances[:, common].mean(axis=0)
+    left_over = 1 - chances[0, common].sum()
+    chances[:, ~common] *= left_over / chances[:, ~common].sum(axis=1, keepdims=True)
+    return LanguageProfiles(profiles.trie, profiles.languages, np.log(chances).astype(np.float32))
 
 
 def learn_languages(
@@ -133,8 +148,7 @@ def learn_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
 
-    uniform = np.full((len(sizes), trie.size), -np.log(trie.size), np.float32)
-    profiles = LanguageProfiles(trie, tuple(sizes), uniform)
+    profiles = LanguageProfiles(trie, tuple(sizes), _uniform(len(sizes), trie))
     if not sizes:
         return profiles
     sample = _sample(labelled, sizes, docs_per_language, seed)
@@ -182,8 +196,11 @@ def keep_identified(
 ) -> DataFrame:
     """Keep the rows that are in a learned language with at least `min_score`, without a shuffle.
 
-    They have the input's columns, with the identified language in `lang_col`.
+    They have the input's columns, with the identified language in `lang_col`. If no language was
+    learned, there is nothing to judge by, and only texts without a letter go.
     """
+    if not profiles.languages:
+        return docs.where(column(text_col).rlike(r"\p{L}"))
     is_sure = (F.col("score") >= min_score) & (F.col("lang_pred") != UNDETERMINED)
     kept = _identified(docs, profiles, text_col).where(is_sure)
     values = {name: field(name) for name in docs.columns} | {lang_col: F.col("lang_pred")}

@@ -4,6 +4,7 @@ Many words are walked at once, one byte position at a time.
 """
 
 import base64
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from spokewise.llm.batches import slices_by_cost, starts_of
 
 LATTICE_BYTES = 1 << 18
 
+_LETTER_BYTE = re.compile(rb"[A-Za-z\x80-\xff]")
+
 
 class PieceTrie:
     """The byte strings of a vocabulary. Node 0 is the root, and edge n leads to node n + 1."""
@@ -30,6 +33,7 @@ class PieceTrie:
                 node = edges.setdefault(node << 8 | byte, len(edges) + 1)
             piece_at[node] = index
         self.size = len(pieces)
+        self.is_letterless = np.array([not _LETTER_BYTE.search(piece) for piece in pieces])
         self.edges = pd.Index(list(edges), dtype=np.int64)
         self.piece_at = np.full(len(edges) + 1, -1)
         self.piece_at[list(piece_at)] = list(piece_at.values())

@@ -47,6 +47,20 @@ def test_the_whole_text_decides_and_ties_go_by_name(spark):
     assert rows(keep_identified(probes, profiles), "doc_id", "lang") == [(0, "cyrillic")]
 
 
+def test_text_in_a_language_that_was_not_learned_is_rejected(spark):
+    profiles = learn_languages(documents(spark, [prose(1, 5000)], langs=["latin"]))
+    probes = documents(spark, [prose(2, 50), prose(3, 50, "абвгдежз")])
+    known, foreign = identify_languages(probes, profiles).orderBy("doc_id").collect()
+    assert known.score > 0.99 and foreign.score < 0.01
+    assert rows(keep_identified(probes, profiles), "doc_id") == [(0,)]
+
+
+def test_no_more_than_the_stated_number_of_texts_is_learned_from(spark):
+    docs = documents(spark, [f"{letter} " * 50 for letter in "bcdfghjklmnp"], langs=["x"] * 12)
+    piece_logs = learn_languages(docs, docs_per_language=4).piece_logs
+    assert 1 <= np.count_nonzero(piece_logs > piece_logs.min() + 5) <= 4
+
+
 def test_held_out_sample_documents_are_identified(spark, sample_dir, sample):
     found = document_languages(spark, sample_dir).collect()
     folds = {doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in sample}
@@ -56,14 +70,15 @@ def test_held_out_sample_documents_are_identified(spark, sample_dir, sample):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    profiles = learn_languages(odd_docs, docs_per_language=3, iterations=1)
+    profiles = learn_languages(odd_docs, iterations=1)
     found = identify_languages(odd_docs, profiles).collect()
     assert Counter(row[:5] for row in found) == Counter(ODD_ROWS)
     for row in found:
         if any(character.isalpha() for character in row.text or ""):
-            assert row.lang_pred in ("en", "fr") and 0.5 <= row.score <= 1
+            assert row.lang_pred in ("en", "fr") and 0.5 * bool(row.lang) <= row.score <= 1
         else:
             assert (row.lang_pred, row.score) == ("und", 0)
     untaught = identify_languages(odd_docs, learn_languages(no_docs))
     assert set(rows(untaught, "lang_pred", "score", "row")) == {("und", 0, "mine")}
+    assert keep_identified(odd_docs, learn_languages(no_docs)).count() == 9
     assert identify_languages(no_docs, profiles).collect() == []
