@@ -122,6 +122,17 @@ def _email(address: Column, seed: Column, slack: int) -> Column:
     return F.concat(_scrambled(pattern, seed), F.substring_index(address, ".", -1))
 
 
+def _secret(secret: Column, seed: Column, slack: int) -> Column:
+    """A secret of the same pattern, which is hexadecimal if the original is."""
+
+    def in_alphabet(scrambled: Column) -> Column:
+        six = ("abcdef" * 5)[:26]
+        hexadecimal = F.translate(scrambled, string.ascii_letters, six + six.upper())
+        return F.when(secret.rlike(r"^\p{XDigit}+$"), hexadecimal).otherwise(scrambled)
+
+    return let(_scrambled(F.concat(secret, F.lit("x" * slack)), seed), in_alphabet)
+
+
 def _invented_name(word: Column, gender: Column, seed: Column, slack: int) -> Column:
     """A pronounceable name in the word's script that shows the same gender."""
     script = first_match(word, {name: rf"^\p{{Is{name}}}" for name in names.SOUNDS}, "Latin")
@@ -171,7 +182,7 @@ def lookalike(kind: Column, entity: Column, gender: Column, seed: Column, slack:
         .when(kind == "ipv4", _ipv4(entity, seed, slack))
         .when(kind == "ipv6", _ipv6(entity, seed))
         .when(kind.isin("phone", "ssn"), number)
-        .otherwise(_scrambled(F.concat(entity, F.lit("x" * slack)), seed))
+        .otherwise(_secret(entity, seed, slack))
     )
 
 
