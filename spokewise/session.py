@@ -4,12 +4,14 @@ import io
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from importlib.util import find_spec
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import storage
@@ -119,17 +121,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def _tasks_can_import(spark: SparkSession, package: str) -> bool:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec(package) is not None]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this package on executors where it is not installed."""
+    """Let tasks import this package, by sending it to the executors if they do not have it."""
     package = Path(__file__).parent
     with _SHIPPING:
-        # A package that is no folder came in an archive, which Spark has handed out already.
-        if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
-        spark.sparkContext.addPyFile(storage.write_file(spark, path, content.getvalue()))
+        if spark.sparkContext not in _SHIPPED_TO and not _tasks_can_import(spark, package.name):
+            content = io.BytesIO()
+            with ZipFile(content, "w") as archive:
+                for module in sorted(package.rglob("*.py")):
+                    archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+            path = f"{scratch_folder(spark)}/{package.name}-modules.zip"
+            spark.sparkContext.addPyFile(storage.write_file(spark, path, content.getvalue()))
         _SHIPPED_TO.add(spark.sparkContext)

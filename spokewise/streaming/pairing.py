@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.clock import HOUR
 from spokewise.plans.enrichment import INFORMATION_REACH, pair_with_information
-from spokewise.plans.readings import keyed
 from spokewise.schemas import PLACE_COLUMNS, STATE_COLUMNS
 from spokewise.sinks.batches import CarriedNotes, PartedLog, time_part
 from spokewise.streaming.intake import FEED_ROW
@@ -30,18 +29,25 @@ def after(horizon: int | None) -> Column:
     return F.lit(True) if horizon is None else F.expr(f"last_updated > {horizon}")
 
 
-def joined(status: DataFrame, information: DataFrame, how: str = "inner") -> DataFrame:
+def joined(status: DataFrame, information: DataFrame, how: str, *carried: str) -> DataFrame:
     """Pair the status rows among some staged rows with the information rows among others."""
     return pair_with_information(
         status.where("feed = 'status'").drop("feed", *PLACE_COLUMNS),
         information.where("feed = 'info'")
         .drop("feed", *STATE_COLUMNS)
-        .withColumnRenamed("copies", "info_copies"),
+        .withColumnsRenamed({"copies": "info_copies", "is_new": "info_is_new"}),
         how,
-        carried=[F.expr("copies * info_copies AS pairs")],
+        carried=list(map(F.expr, carried)),
     )
 
 
+def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The pairs with a newly arrived side, and how many `pairs` of copies each stands for."""
+    rows = earlier.selectExpr("*", "false AS is_new").union(arrived.selectExpr("*", "true"))
+    carried = ("copies * info_copies AS pairs", "is_new OR info_is_new AS is_new")
+    return joined(rows, rows, "inner", *carried).where("is_new").drop("is_new")
+
+
 @dataclass(frozen=True)
 class Step:
     """What a batch brought: its new `pairs`, its `late` rows, and how the horizon moved."""
@@ -95,9 +101,6 @@ class Pairing:
             staging = to_stage(rows.where(timely)).withColumn("part", time_part(time, HOUR))
             arrived = self._staged.append(staging, batch_id)
             earlier = self._staged.read_parts((own["batch"] for own in held), set(summary.parts))
-        pairs = joined(keyed(arrived), earlier.unionByName(arrived))
-        if held and summary.info is not None:
-            pairs = pairs.unionByName(joined(keyed(earlier), arrived))
 
         moved = self._moved_on(notes, summary, batch_id)
         self._notes.save(moved, batch_id)
@@ -105,7 +108,7 @@ class Pairing:
         state_rows = sum(own["rows"] for own in moved["held"])
         self._runner.report(self._name, {LATE_ROWS: summary.late, STATE_ROWS: state_rows})
         late = rows.where(~timely) if summary.late else rows.limit(0)
-        return Step(pairs, late, horizon, moved["horizon"])
+        return Step(_new_pairs(earlier, arrived), late, horizon, moved["horizon"])
 
     def _moved_on(self, notes: dict, summary, batch_id: int) -> dict:
         arrived = {feed: summary[feed] for feed in FEEDS if summary[feed] is not None}
