@@ -24,7 +24,7 @@ from spokewise.cli.commands import (
 from spokewise.plans.enrichment import LATENESS
 from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sources.brokers import open_broker
-from spokewise.sources.deliveries import follow_files, follow_readings
+from spokewise.sources.deliveries import follow_files, follow_readings, readings_in_any_batches
 from spokewise.sources.tables import CITY_FEEDS, POLLED_FEEDS
 from spokewise.sources.topics import Topic, open_topic
 from spokewise.streaming import dashboards, station_events, windows
@@ -264,7 +264,7 @@ def state_changes(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, TABLE, *STREAM)
 def silence_alerts(spark: SparkSession, options: Namespace) -> None:
     """Keep alerts for stations that have not reported for three hours."""
-    readings = _readings(spark, options)
+    readings = readings_in_any_batches(spark, options.readings, options.batch_size)
     with _runner(spark, options) as runner:
         station_events.watch_for_silence(runner, readings, options.table)
 
@@ -272,6 +272,6 @@ def silence_alerts(spark: SparkSession, options: Namespace) -> None:
 @commands.add(READINGS, TABLE, *STREAM)
 def last_hour(spark: SparkSession, options: Namespace) -> None:
     """Keep each network's totals over a sliding hour."""
-    readings = _readings(spark, options)
+    readings = readings_in_any_batches(spark, options.readings, options.batch_size)
     with _runner(spark, options) as runner:
         dashboards.track_last_hour(runner, readings, options.table)

@@ -42,6 +42,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         self._spark = spark
         self._schema = schema
+        self._written: set[int] = set()
         self.root = storage.make_folder(spark, root)
 
     def _folder(self, batch_id: int) -> str:
@@ -65,6 +66,7 @@ class BatchLog:
         else:
             with staged(self._spark, self._folder(batch_id)) as staging:
                 self._write(rows, staging)
+            self._written.add(batch_id)
         return self._read(self._folder(batch_id))
 
     def read(self) -> DataFrame:
@@ -84,7 +86,6 @@ class PartedLog(BatchLog):
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         super().__init__(spark, root, schema)
         self._parts: dict[int, set[int]] = {}
-        self._inherited = set(self.batches())
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
@@ -116,7 +117,8 @@ class PartedLog(BatchLog):
 
     def forget_all_but(self, needed: Collection[int], below: int) -> None:
         """Remove the other batches below a number, as far as this object wrote them."""
-        for batch_id in set(self.batches(below)) - self._inherited - set(needed):
+        for batch_id in {own for own in self._written if own < below} - set(needed):
+            self._written.remove(batch_id)
             storage.remove(self._spark, self._folder(batch_id))
             self._parts.pop(batch_id, None)
 

@@ -7,28 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise import schemas, storage
 from spokewise.functions.clock import epoch_seconds, floor_to
 from spokewise.session import scratch_folder
-from spokewise.sources.tables import table_path
+from spokewise.sources.files import in_bounded_batches
 
 
 def follow_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that are, or will be, below `path`."""
-    reader = storage.file_stream(spark, schema)
+    """Stream the Parquet files below `path`. By default, a batch is all that has been delivered."""
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return in_bounded_batches(spark, schema, files_per_batch).parquet(path)
+    return storage.file_stream(spark, schema).parquet(path)
 
 
 def follow_readings(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Readings for jobs whose result depends on which of them came together."""
     return follow_files(spark, path, schemas.READING, files_per_batch)
 
 
-def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reading history as a backlog."""
-    return follow_readings(spark, table_path(data_dir, "station_readings"))
+def readings_in_any_batches(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Readings in batches of bounded size, for jobs whose result is the same for any batching."""
+    return in_bounded_batches(spark, schemas.READING, files_per_batch).parquet(path)
 
 
 class Deliveries:

@@ -1,8 +1,14 @@
-"""Telling files apart in a scan, and leaving some of them unread."""
+"""Choosing which files a scan or a batch reads."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from spokewise import storage
+
+# What one batch takes at most for each core, unless told otherwise. The rest waits for the next.
+BATCH_BYTES_PER_CORE = 32 << 20
 
 # A number for the file that a row comes from. It changes when the file is replaced.
 FILE_ID = (
@@ -15,3 +21,14 @@ def without_files(scan: DataFrame, file_ids: Iterable[int]) -> DataFrame:
     """Leave out files of a table or stream. Spark applies this to its listing and opens none."""
     listed = ", ".join(f"{file_id}L" for file_id in file_ids)
     return scan.where(f"{FILE_ID} NOT IN ({listed})") if listed else scan
+
+
+def in_bounded_batches(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A file stream whose batches are bounded in bytes or, if that is given, in files."""
+    reader = storage.file_stream(spark, schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spokewise import storage
 from spokewise.functions.csv_fields import split_fields, split_lines, typed
 from spokewise.operators.shaping import computed_once, row_in_partition
 from spokewise.schemas import STATION_COLUMNS, STATION_TYPES
+from spokewise.sources.files import in_bounded_batches
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def read_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
 
 def follow_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the text of the CSV files that appear in a folder, for `lines_of_text`."""
-    return _text_of(storage.file_stream(spark, "value string"), folder)
+    return _text_of(in_bounded_batches(spark, "value string"), folder)
 
 
 def lay_out_files(files: DataFrame, folder: str) -> None:

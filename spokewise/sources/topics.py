@@ -12,14 +12,13 @@ from spokewise import schemas, storage
 from spokewise.operators.shaping import row_in_partition
 from spokewise.sinks.appends import is_committed, staged
 from spokewise.sinks.versions import Versions
-from spokewise.sources.files import FILE_ID, without_files
+from spokewise.sources.files import FILE_ID, in_bounded_batches, without_files
 from spokewise.sources.tables import spread_if_small, table_path
 
 # A record id is the offset followed by this many bits of partition number.
 PARTITION_BITS = 20
 
 # What one batch takes at most for each core, unless told otherwise. The rest waits for the next.
-BATCH_BYTES_PER_CORE = 32 << 20
 BATCH_MESSAGES_PER_CORE = 20_000
 
 
@@ -125,12 +124,7 @@ class FolderTopic:
     def subscribe(
         self, spark: SparkSession, *, skip_expired: bool = False, spread: bool = True
     ) -> DataFrame:
-        reader = storage.file_stream(spark, schemas.MESSAGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            cores = spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        reader = in_bounded_batches(spark, schemas.MESSAGE, self.files_per_batch)
         files = reader.option("ignoreMissingFiles", skip_expired).parquet(self.path)
         messages = without_files(files, self.skipped_files)
         return spread_if_small(messages, self.path, "record_id") if spread else messages

@@ -11,8 +11,8 @@ from spokewise.plans.probes import ROW_FAULTS, STALE_ON_ARRIVAL
 from spokewise.plans.readings import keyed
 from spokewise.session import work_folder
 from spokewise.sinks.batches import CarriedTable, PartedLog, time_part
-from spokewise.sources.deliveries import stored_readings
-from spokewise.sources.tables import CITY_FEEDS
+from spokewise.sources.deliveries import readings_in_any_batches
+from spokewise.sources.tables import CITY_FEEDS, table_path
 from spokewise.sources.topics import Source, stored_topics
 from spokewise.streaming.runner import StreamRunner
 
@@ -101,8 +101,9 @@ def probe_feeds(runner: StreamRunner, sources: Mapping[str, Source], table: str)
 def sliding_availability_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reading history, and return the totals of all sliding hours."""
     folder = work_folder(spark, "last-hour")
+    readings = readings_in_any_batches(spark, table_path(data_dir, "station_readings"))
     with StreamRunner(spark, f"{folder}/restart") as runner:
-        totals = track_last_hour(runner, stored_readings(spark, data_dir), f"{folder}/totals")
+        totals = track_last_hour(runner, readings, f"{folder}/totals")
     return totals.read().drop("total_bikes")
 
 

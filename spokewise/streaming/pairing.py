@@ -63,7 +63,7 @@ class Pairing:
 
     When live, the horizon after a batch is the lesser of each feed's newest time minus its
     allowance in `lateness`. Rows that then come at or below it are late, and staged batches that
-    no future row can reach are forgotten.
+    no future row can reach are forgotten. A horizon that a live run has set stays in force.
     """
 
     def __init__(self, runner: StreamRunner, name: str, lateness: tuple[int, int]):

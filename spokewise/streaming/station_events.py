@@ -12,7 +12,8 @@ from spokewise.plans.readings import COUNTS_ARE_SOUND, keyed
 from spokewise.schemas import STATION, STATION_COLUMNS
 from spokewise.session import work_folder
 from spokewise.sinks.batches import BatchLog, CarriedTable, PartedLog, cached, time_part
-from spokewise.sources.deliveries import stored_readings
+from spokewise.sources.deliveries import follow_readings, readings_in_any_batches
+from spokewise.sources.tables import table_path
 from spokewise.sources.topics import Source, stored_topics
 from spokewise.streaming.runner import StreamRunner
 
@@ -154,14 +155,16 @@ def dedupe_republished_rows_stream(spark: SparkSession, data_dir: str) -> DataFr
 def station_state_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reading history, and return the change feed."""
     folder = work_folder(spark, "state-changes")
+    readings = follow_readings(spark, table_path(data_dir, "station_readings"))
     with StreamRunner(spark, f"{folder}/restart") as runner:
-        log = log_state_changes(runner, stored_readings(spark, data_dir), f"{folder}/changes")
+        log = log_state_changes(runner, readings, f"{folder}/changes")
     return log.read()
 
 
 def silent_station_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the reading history, and return all alerts, open and closed."""
     folder = work_folder(spark, "silence")
+    readings = readings_in_any_batches(spark, table_path(data_dir, "station_readings"))
     with StreamRunner(spark, f"{folder}/restart") as runner:
-        alerts = watch_for_silence(runner, stored_readings(spark, data_dir), f"{folder}/alerts")
+        alerts = watch_for_silence(runner, readings, f"{folder}/alerts")
     return alerts.read()

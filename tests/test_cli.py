@@ -210,7 +210,8 @@ OUTPUTS = {
 def test_each_command_writes_its_rows(spark, tmp_path, command, folders, line):
     assert command(line.replace("@", folders["odd"])) == 0
     read, statement = OUTPUTS[line]
-    expected = duckdb_over(folders["odd"]).execute(statement).to_arrow_table()
+    with duckdb_over(folders["odd"]) as db:
+        expected = db.sql(statement).to_arrow_table()
     assert expected.num_rows
     written = read(spark, f"{tmp_path}/out").select(expected.column_names)
     assert_same_rows(written.toArrow(), expected)

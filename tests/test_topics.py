@@ -14,7 +14,7 @@ from spokewise.plans.mart import export_messages
 from spokewise.sinks import metrics
 from spokewise.sinks.snapshots import CsvSnapshot
 from spokewise.sinks.versions import Versions
-from spokewise.sources import topics
+from spokewise.sources import files
 from spokewise.sources.brokers import open_broker
 from spokewise.sources.topics import new_folder_topic, open_topic
 from spokewise.streaming.archive import archive_feeds
@@ -112,7 +112,7 @@ def test_a_restored_file_of_any_age_is_read(spark, tmp_path, run):
 def test_a_backlog_is_taken_in_batches_of_bounded_bytes(spark, tmp_path, run, monkeypatch):
     feed = Producer(tmp_path / "feed").send("a").send("b").send("c")
     with monkeypatch.context() as patched:
-        patched.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+        patched.setattr(files, "BATCH_BYTES_PER_CORE", 1)
         messages = feed.topic.subscribe(spark)
     run(lambda runner: runner.start("count", messages.writeStream.format("noop")))
     assert run.recorded(metrics.INPUT_ROWS) == [1, 1, 1]
