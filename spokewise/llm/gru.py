@@ -8,6 +8,7 @@ Arrays are laid out as (step, feature, lane), so that each step works on many te
 """
 
 import math
+from itertools import repeat
 
 import numpy as np
 
@@ -76,21 +77,43 @@ class Network:
         network.word_bias[:] = np.log(masses[:WORDS]).reshape(network.word_bias.shape)
         return network
 
-    def _read(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """The state after each step, and what each step computed on the way."""
+    def _cell(self) -> np.ndarray:
+        """One matrix from (state, input, 1) to (recalled state, both gates, input's candidate)."""
         n = self.hidden
-        drive = self.from_input @ self.embedding[inputs].transpose(0, 2, 1)
-        drive += self.gate_bias
+        cell = np.zeros((4 * n, n + self.embedding.shape[1] + 1), np.float32)
+        cell[: 3 * n, :n] = np.roll(self.from_state, n, axis=0)
+        cell[n:, n:] = np.hstack([self.from_input, self.gate_bias])
+        return cell
+
+    def _read(
+        self, inputs: np.ndarray, state: np.ndarray, tape: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each step, and what the cell was given. `tape` keeps what it computed.
+
+        Everything works in place, since fresh arrays would cost more than the arithmetic.
+        """
+        n, cell, half = self.hidden, self._cell(), np.float32(0.5)
+        # The logistic function of x is (1 + tanh(x / 2)) / 2.
+        cell[n : 3 * n] *= half
+        given = np.empty((len(inputs), cell.shape[1], inputs.shape[1]), np.float32)
+        given[:, n:-1] = self.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        given[:, -1] = 1
+        states = np.empty((len(inputs), *state.shape), np.float32)
+        outputs = repeat(np.empty((4 * n, inputs.shape[1]), np.float32)) if tape is None else tape
         continues = (inputs != END).astype(np.float32)
-        states, trace = np.empty((len(inputs), *state.shape), np.float32), []
-        for step, driven in enumerate(drive):
-            before = state * continues[step]
-            recalled = self.from_state @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[: 2 * n] + recalled[: 2 * n]))
-            candidate = np.tanh(driven[2 * n :] + gates[:n] * recalled[2 * n :])
-            states[step] = state = candidate + gates[n:] * (before - candidate)
-            trace.append((before, gates, recalled[2 * n :], candidate))
-        return states, trace
+        for own, going_on, output, after in zip(given, continues, outputs, states):
+            before, gates, candidate = own[:n], output[n : 3 * n], output[3 * n :]
+            np.multiply(state, going_on, before)
+            np.dot(cell, own, output)
+            np.tanh(gates, gates)
+            gates *= half
+            gates += half
+            candidate += np.multiply(gates[:n], output[:n], after)
+            np.tanh(candidate, candidate)
+            state = np.subtract(before, candidate, after)
+            state *= gates[n:]
+            state += candidate
+        return states, given
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
         """The log probability of each target, given one column of `states` each.
@@ -126,32 +149,42 @@ class Network:
         return slope
 
     def backpropagate(
-        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+        self,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        state: np.ndarray,
+        tape: np.ndarray | None = None,
     ) -> tuple["Network", np.ndarray]:
-        """The gradient of one window's mean loss, cut off at its start, and the state at its end."""
+        """The gradient of a window's mean loss, cut off at its start, and its last state."""
         n, gradient = self.hidden, Network(self.hidden)
-        states, trace = self._read(inputs, state)
+        tape = np.empty((len(inputs), 4 * n, inputs.shape[1]), np.float32) if tape is None else tape
+        states, given = self._read(inputs, state, tape)
         slopes = self._predict(_by_feature(states), targets.ravel(), gradient)
         slopes = slopes.reshape(*inputs.shape, n)
 
-        embedded, carried = self.embedding[inputs], np.zeros_like(state)
-        to_embedded = np.empty((embedded.shape[2], *inputs.shape), np.float32)
-        error = np.empty((3 * n, inputs.shape[1]), np.float32)
+        from_state = np.roll(self.from_state, n, axis=0)
+        carried, error = np.zeros_like(state), np.empty_like(tape[0])
+        to_recalled, to_reset, to_keep, to_candidate = error.reshape(4, n, -1)
+        to_embedded = np.empty((self.embedding.shape[1], *inputs.shape), np.float32)
+        continues = (inputs != END).astype(np.float32)
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate = trace[step]
+            recalled, reset, keep, candidate = tape[step].reshape(4, n, -1)
             slope = carried + slopes[step].T
-            kept = slope * gates[n:]
-            error[2 * n :] = (slope - kept) * (1 - candidate * candidate)
-            error[:n] = error[2 * n :] * recalled
-            error[n : 2 * n] = slope * (before - candidate)
-            error[: 2 * n] *= gates * (1 - gates)
-            gradient.from_input += error @ embedded[step]
-            gradient.gate_bias[:, 0] += error.sum(axis=1)
-            to_embedded[:, step] = self.from_input.T @ error
-            error[2 * n :] *= gates[:n]
-            gradient.from_state += error @ before.T
-            carried = (kept + self.from_state.T @ error) * (inputs[step] != END)
-
+            carried = slope * keep
+            slope -= carried
+            np.multiply(slope, 1 - candidate * candidate, to_candidate)
+            np.multiply(to_candidate, reset, to_recalled)
+            np.multiply((to_candidate - to_recalled) * reset, recalled, to_reset)
+            np.multiply(slope, states[step] - candidate, to_keep)
+            by_state, by_input, own = error[: 3 * n], error[n:], given[step]
+            gradient.from_state += by_state @ own[:n].T
+            gradient.from_input += by_input @ own[n:-1].T
+            gradient.gate_bias[:, 0] += by_input @ own[-1]
+            to_embedded[:, step] = self.from_input.T @ by_input
+            carried += from_state.T @ by_state
+            carried *= continues[step]
+
+        gradient.from_state[:] = np.roll(gradient.from_state, -n, axis=0)
         for feature, values in enumerate(to_embedded):
             gradient.embedding[:, feature] = np.bincount(inputs.ravel(), values.ravel(), SYMBOLS)
         gradient.flat /= inputs.size
@@ -189,10 +222,11 @@ class Trainer:
         lanes = min(math.ceil(len(symbols) / (UPDATES_PER_STREAM * self.window)), MAX_LANES)
         length = math.ceil(len(symbols) / lanes)
         state = np.zeros((self.network.hidden, lanes), np.float32)
+        tape = np.empty((self.window, 4 * self.network.hidden, lanes), np.float32)
         for first in range(0, length, self.window):
             steps = np.arange(first - 1, min(first + self.window, length))[:, None]
             window = symbols.take(steps + np.arange(lanes) * length, mode="wrap")
-            gradient, state = self.network.backpropagate(window[:-1], window[1:], state)
+            gradient, state = self.network.backpropagate(window[:-1], window[1:], state, tape)
             self._descend(gradient.flat)
         self.symbols_seen += len(symbols)
 
