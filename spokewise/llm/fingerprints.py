@@ -144,6 +144,13 @@ def sketch_of_fingerprint(text: Column) -> Column:
     return F.transform(F.transform(F.split(text, ","), fields), cell)
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Use all tasks. Spark would merge them by bytes, but few bytes of digests are much work."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism))
+
+
 def _attempt(stripes: DataFrame) -> DataFrame:
     """Peel each stripe. Only those that fail keep their digests, for the next attempt."""
     difference = subtract(sketch(F.col("old")), sketch(F.col("new")))
@@ -178,11 +185,12 @@ def compare_versions(
         name: F.coalesce(digests, F.array().cast("array<long>"))
         for name, digests in (("old", old_digests), ("new", new_digests))
     }
-    stripes = pairs.select(
-        F.monotonically_increasing_id().alias("pair"),
-        column(id_col).alias("id"),
-        *(digests.alias(name) for name, digests in sides.items()),
-    ).withColumn("n_old", F.size("old"))
+    digested = pairs.select(
+        column(id_col).alias("id"), *(digests.alias(name) for name, digests in sides.items())
+    )
+    stripes = _spread(digested).withColumns(
+        {"pair": F.monotonically_increasing_id(), "n_old": F.size("old")}
+    )
 
     solved = []
     # A stripe with one differing digest always peels, so this ends before the digests' bits do.
@@ -192,7 +200,7 @@ def compare_versions(
         failed = tried.where("NOT complete")
         if failed.isEmpty():
             break
-        stripes = _split(failed, depth).hint("rebalance", "pair")
+        stripes = _spread(_split(failed, depth))
 
     lists = (F.sort_array(F.flatten(F.collect_list(s))).alias(s) for s in ("removed", "added"))
     whole = union_all(solved).groupBy("pair", "id", "n_old")
