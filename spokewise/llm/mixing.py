@@ -1,37 +1,36 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
-The mix is a sequence of slots, each holding one block of rows from one source. Block j of a source
-of weight w is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slot
-takes the released block with the earliest deadline. No deadline is then missed, so after any number
-t of slots every source has had w * t blocks, give or take less than one (Baruah et al., 1996).
-
-Weights are whole shares of a period, after which the schedule repeats. Only one period is worked
-out in sequence. Every position of the mix follows from it by arithmetic, in parallel.
+The mix is a sequence of slots, each holding one block of rows from one source. The schedule says
+which source's block a slot holds, and each source ranks its rows in seeded random order. One join
+then brings the rows to their positions.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import column, keyed, let, quotient, unwrapped
+from spokewise.llm.pfair import pfair_schedule
+from spokewise.llm.rows import column, keyed, quotient, unwrapped
 from spokewise.llm.strata import shuffled_within_source
 from spokewise.session import materialize
 
-# The longest period, which also bounds the number of sources and the broadcast schedule.
-MAX_PERIOD = 10_000
+# Bounds the weights, which every task holds.
+MAX_SOURCES = 10_000
+# Weights are exact to one part in so many, which is less than a row of any corpus.
+RESOLUTION = 10**15
 
 Source = str | None
 
 
 def source_sizes(docs: DataFrame, source_col: str = "source") -> dict[Source, int]:
-    """Count the rows of each source. More sources than a period has slots are refused."""
+    """Count the rows of each source. More than `MAX_SOURCES` sources are refused."""
     counts = docs.groupBy(column(source_col).cast("string").alias("source")).count()
-    sizes = dict(counts.take(MAX_PERIOD + 1))
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"cannot mix more than {MAX_PERIOD} sources; group them first")
+    sizes = dict(counts.take(MAX_SOURCES + 1))
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"cannot mix more than {MAX_SOURCES} sources; group them first")
     return sizes
 
 
@@ -43,100 +42,63 @@ def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict
 def capped_weights(sizes: Mapping[Source, int], factor: float = 2.0) -> dict[Source, int]:
     """The natural mixture, except that no source counts as more than `factor` average sources.
 
-    Shares are floored, so that a tiny source cannot end a mix without repeats early.
+    The weights are row counts: a mix as long as their sum has just so many rows of each source.
     """
-    if not sizes:
-        return {}
-    cap = math.ceil(factor * sum(sizes.values()) / len(sizes))
-    wanted = {source: min(size, cap) for source, size in sizes.items()}
-    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
-    return {source: size // periods for source, size in wanted.items()}
+    cap = math.ceil(factor * sum(sizes.values()) / max(len(sizes), 1))
+    return {source: min(size, cap) for source, size in sizes.items()}
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """Turn weights into the slots that each source gets in a period, sorted by source.
-
-    Whole weights that fit a period are kept exactly. Others are apportioned by largest remainder.
-    """
+    """Whole numbers in the proportion of the positive weights, sorted by source."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     sources = sorted(weights, key=lambda source: (source is not None, source))
-    exact = {source: Fraction(weights[source]) for source in sources}
-    total = sum(exact.values())
-    if total > MAX_PERIOD or any(share.denominator > 1 for share in exact.values()):
-        exact = {source: share * MAX_PERIOD / total for source, share in exact.items()}
-    shares = {source: int(share) for source, share in exact.items()}
-    spare = int(sum(exact.values())) - sum(shares.values())
-    for source in sorted(sources, key=lambda source: shares[source] - exact[source])[:spare]:
-        shares[source] += 1
+    # Through its text, 0.3 is three tenths and not the nearest binary fraction.
+    exact = {source: Fraction(str(weights[source])) for source in sources if weights[source]}
+    if not exact:
+        return {}
+    denominator = math.lcm(*(weight.denominator for weight in exact.values()))
+    scale = min(denominator, RESOLUTION / sum(exact.values()))
+    shares = {source: math.ceil(weight * scale) for source, weight in exact.items()}
     unit = math.gcd(*shares.values())
-    return {source: share // unit for source, share in shares.items() if share}
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return quotient(block * period, share)
-
-
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return quotient((block + 1) * period + share - 1, share)
-
-
-def period_schedule(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Serve one period earliest deadline first.
-
-    Returns for each `phase` of the period the `index` of the share that it serves, and that
-    share's `turn` within the period, all from 0.
-    """
-    period = sum(shares)
+    return {source: share // unit for source, share in shares.items()}
 
-    def serve(state: Column, now: Column) -> Column:
-        def bid(served: Column, index: Column) -> Column:
-            share = F.lit(shares)[index]
-            due = _deadline(served, share, period).alias("deadline")
-            offer = F.struct(due, index.alias("index"), served.alias("turn"))
-            return F.when(_release(served, share, period) <= now, offer)
 
-        def after(winner: Column) -> Column:
-            served = F.transform(state.served, lambda n, i: n + (i == winner["index"]).cast("int"))
-            slots = F.concat(state.slots, F.array(winner))
-            return F.struct(served.alias("served"), slots.alias("slots"))
-
-        return let(F.array_min(F.transform(state.served, bid)), after)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(shares)).alias("served"),
-        F.array().cast("array<struct<deadline:long,index:int,turn:int>>").alias("slots"),
+def _draws(
+    spark: SparkSession,
+    shares: Mapping[Source, int],
+    sizes: Mapping[Source, int],
+    total_rows: int,
+    block_rows: int,
+) -> DataFrame:
+    """Tell for each position of the mix which row, by `source` and `rank`, belongs there."""
+    index, total = F.col("index"), sum(shares.values())
+    schedule = pfair_schedule(spark, list(shares.values()), -(-total_rows // block_rows))
+    places = schedule.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(block_rows - 1))))
+    size = F.lit([sizes[source] for source in shares]).cast("array<long>")[index]
+    drawn_before = F.col("block") * block_rows + F.col("place")
+    draws = places.select(
+        F.lit(list(shares)).cast("array<string>")[index].alias("source"),
+        (drawn_before % size).alias("rank"),
+        (F.col("slot") * block_rows + F.col("place")).alias("position"),
+        "slot",
+        "release",
+        "deadline",
+        quotient(drawn_before, size).alias("epoch"),
+        F.lit([share / total for share in shares.values()])[index].alias("weight"),
     )
-    slots = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, serve).slots
-    served = spark.range(1, numPartitions=1).select(F.posexplode(slots).alias("phase", "slot"))
-    return served.select("phase", "slot.index", "slot.turn")
-
-
-def _rows_without_repeats(schedule: DataFrame, period: int, block_rows: int) -> int:
-    """The first position at which a source is asked for a row that it does not have."""
-    block = quotient(F.col("size"), block_rows)
-    slot = quotient(block, F.col("share")) * period + F.col("phase")
-    short = schedule.where(block % F.col("share") == F.col("turn"))
-    return short.agg(F.min(slot * block_rows + F.col("size") % block_rows)).first()[0]
+    return materialize(draws.where(F.col("position") < total_rows))
 
 
-def _draws(schedule: DataFrame, period: int, total_rows: int, block_rows: int) -> DataFrame:
-    """Tell for each position of the mix which row, by `source` and `rank`, belongs there."""
-    position, share = F.col("id"), F.col("share")
-    slot = quotient(position, block_rows)
-    block = quotient(slot, period) * share + F.col("turn")
-    drawn_before = block * block_rows + position % block_rows
-    positions = schedule.sparkSession.range(total_rows).withColumn("phase", slot % period)
-    return positions.join(F.broadcast(schedule), "phase").select(
-        "source",
-        (drawn_before % F.col("size")).alias("rank"),
-        position.alias("position"),
-        slot.alias("slot"),
-        _release(block, share, period).alias("release"),
-        _deadline(block, share, period).alias("deadline"),
-        quotient(drawn_before, F.col("size")).alias("epoch"),
-        (share / period).alias("weight"),
-    )
+def _draws_without_repeats(
+    spark: SparkSession, shares: Mapping[Source, int], sizes: Mapping[Source, int], block_rows: int
+) -> DataFrame:
+    """The draws until a source is first asked for a row that it does not have."""
+    total = sum(shares.values())
+    due = min((sizes[name] // block_rows + 1) * total // share for name, share in shares.items())
+    draws = _draws(spark, shares, sizes, (due + 1) * block_rows, block_rows)
+    first_repeat = draws.where("epoch > 0").agg(F.min("position")).first()[0]
+    return draws.where(F.col("position") < first_repeat)
 
 
 def mix_sources(
@@ -148,14 +110,14 @@ def mix_sources(
     source_col: str = "source",
     id_col: str = "doc_id",
 ) -> DataFrame:
-    """Interleave the sources so that every prefix of the mix follows `weights`.
+    """Interleave the sources so that every prefix of the mix is within a block of `weights`.
 
     Each source gives its rows in seeded random order. The mix has `total_rows` rows, and a source
     that runs out starts over. Without `total_rows`, it is the longest mix that repeats no row.
 
     Returns the drawn rows with their `position` (gapless from 0), their block's `slot`, `release`
-    and `deadline`, the `epoch` (how often the row came before) and the source's `weight` as
-    scheduled. These replace input columns of the same names.
+    and `deadline`, the `epoch` (how often the row came before) and the source's `weight` as a
+    share of all. These replace input columns of the same names.
 
     The weight of null sources is that of the key None. A source without a weight gives no rows,
     and the weight of a source without rows goes to the others. Equal deadlines are served in the
@@ -170,22 +132,13 @@ def mix_sources(
     shares = whole_shares({name: weight for name, weight in weights.items() if name in sizes})
     if not shares:
         shares, sizes, total_rows = {None: 1}, {None: 1}, 0
-
-    period, index = sum(shares.values()), F.col("index")
-    schedule = period_schedule(docs.sparkSession, list(shares.values())).select(
-        "phase",
-        "turn",
-        F.lit(list(shares)).cast("array<string>")[index].alias("source"),
-        F.lit(list(shares.values()))[index].alias("share"),
-        F.lit([sizes[name] for name in shares]).cast("array<long>")[index].alias("size"),
-    )
-    schedule = materialize(schedule)
     if total_rows is None:
-        total_rows = _rows_without_repeats(schedule, period, block_rows)
+        draws = _draws_without_repeats(docs.sparkSession, shares, sizes, block_rows)
+    else:
+        draws = _draws(docs.sparkSession, shares, sizes, total_rows, block_rows)
 
     rows = keyed(docs, id_col)
     ranked = shuffled_within_source(rows, source_col, id_col, seed)
     place = F.struct("source", "rank").alias("place")
-    draws = _draws(schedule, period, total_rows, block_rows).select("*", place)
-    mixed = draws.join(ranked.select("key", place), "place").join(rows, "key")
+    mixed = draws.select("*", place).join(ranked.select("key", place), "place").join(rows, "key")
     return unwrapped(mixed, "position", "slot", "release", "deadline", "epoch", "weight")

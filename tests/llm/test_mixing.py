@@ -3,13 +3,8 @@ from fractions import Fraction
 
 import pytest
 
-from spokewise.llm.mixing import (
-    MAX_PERIOD,
-    capped_weights,
-    mix_sources,
-    period_schedule,
-    whole_shares,
-)
+from spokewise.llm.mixing import capped_weights, mix_sources, whole_shares
+from spokewise.llm.pfair import pfair_schedule
 from spokewise.llm.queries import tempered_source_mix
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -33,11 +28,26 @@ def largest_lag(sequence, weights):
 
 @pytest.mark.parametrize("shares", [[1], [50, 1, 1, 1, 1, 1, 1, 1], [7, 7, 11, 3, 29]])
 def test_a_period_is_served_by_deadline_and_never_strays_a_block(spark, shares):
-    served = [row["index"] for row in period_schedule(spark, shares).orderBy("phase").collect()]
+    schedule = pfair_schedule(spark, shares, sum(shares))
+    served = [row["index"] for row in sorted(schedule.collect())]
     assert served == list(earliest_deadline_first(shares, sum(shares)))
     assert largest_lag(served, {i: Fraction(s, sum(shares)) for i, s in enumerate(shares)}) < 1
 
 
+@pytest.mark.parametrize(
+    "shares",
+    [
+        [4001, 2999, 1501, 700, 13, 7, 5, 3, 2, 1, 1],
+        [2**n + n for n in range(12)],
+        [10**15 // n**3 + 1 for n in range(1, 10)],
+    ],
+)
+def test_frames_served_apart_give_the_schedule_served_in_sequence(spark, shares):
+    schedule = sorted(pfair_schedule(spark, shares, 6001, frame_slots=1, scan_width=9).collect())
+    assert [row["index"] for row in schedule] == list(earliest_deadline_first(shares, 6001))
+    assert all(row.release <= row.slot < row.deadline for row in schedule)
+
+
 def test_blocks_follow_the_weights_and_a_short_source_starts_over(spark):
     docs = documents(spark, ["x"] * 310, ["a"] * 200 + ["b"] * 100 + [None] * 10)
     mixed = mix_sources(docs, {"a": 0.5, "b": 0.3, None: 0.2}, total_rows=302, block_rows=4)
@@ -62,7 +72,9 @@ def test_without_a_length_the_mix_ends_before_its_first_repeat(spark):
 
 def test_weights_become_whole_shares():
     assert whole_shares({"b": 0.25, "a": 0.75, "c": 0}) == {"a": 3, "b": 1}
-    assert sum(whole_shares({"a": 2**0.5, "b": 1, None: 1}).values()) == MAX_PERIOD
+    assert whole_shares({"a": 1, "b": 1e-9}) == {"a": 10**9, "b": 1}
+    uneven = whole_shares({"a": 2**0.5, "b": 1, None: 1e-300})
+    assert uneven["a"] / uneven["b"] == pytest.approx(2**0.5, 1e-14) and uneven[None] == 1
     assert whole_shares({}) == whole_shares({"a": 0}) == {}
     small = {"b": 5, "c": 4, "d": 1}
     assert capped_weights({"hot": 90, **small}) == {"hot": 50, **small}
