@@ -17,6 +17,7 @@ _START = r"(?<![\p{L}\p{N}])"
 _END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
+_NAME = r"(?:[OD]['’]|Ma?c)?\p{Lu}[\p{Ll}\p{M}]+"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,8 @@ SHAPES = (
     ),
     Shape("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
     Shape("secret", "gh[opsu]_|sk_live_|sk-", "[A-Za-z0-9]{20,}"),
+    Shape("secret", "AIza|xox[abprs]-|glpat-|github_pat_", r"[\w-]{19,}[A-Za-z0-9]"),
+    Shape("secret", "eyJ", r"[\w-]{8,}+\.eyJ[\w-]++\.[\w-]*[A-Za-z0-9]"),
     Shape("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){1,5}(?: ?\d{1,3})?"),
     Shape("card", "", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})"),
     Shape("ssn", "", r"\d{3}-\d{2}-\d{4}"),
@@ -55,18 +58,24 @@ SHAPES = (
     Shape("ipv6", "", rf"[23]\p{{XDigit}}{{3}}:(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}}"),
     Shape("phone", r"\+1[ .-]?|1[.-]|", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"),
     Shape("phone", r"\+(?:[17]|\d{2,3}(?=[ .-])|\d{2})[ .-]?", r"\(?\d(?:\)?[ .-]?\d){6,11}"),
+    Shape(
+        "phone",
+        r"(?i:phone|telephone|tel\.?|mobile|fax): ?(?:1[ .-])?",
+        r"\(?\d(?:\)?[ ./-]?\d){6,11}(?![ ./-]?\d)",
+    ),
+    Shape("street", "", rf"[1-9]\d{{0,4}} (?:{_NAME} ){{1,3}}(?:{'|'.join(names.STREET_TYPES)})"),
 )
 
 # Kinds whose separators are only layout: `716-555-0100` and `(716) 555 0100` are one number.
 GROUPED_KINDS = ("card", "iban", "phone", "ssn")
 CASELESS_KINDS = ("email", "ipv6")
 
-_NAME = r"(?:[OD]['’]|Ma?c)?\p{Lu}[\p{Ll}\p{M}]+"
 _TITLES = [title for titles in names.TITLES.values() for title in titles]
 _GIVEN = "|".join(name for pool in names.GIVEN_NAMES.values() for name in pool)
 _OPENING = rf"(?:(?:{'|'.join(_TITLES)})\.? ){{1,3}}|(?:{_GIVEN})[ -](?:\p{{Lu}}\. )?"
 _MIDDLE = rf"(?:(?:{_GIVEN})[ -](?:\p{{Lu}}\. )?){{0,3}}"
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:{_OPENING}){_MIDDLE}{_NAME}(?:[ -]{_NAME})?{_END}"
+_INTRODUCED = rf"(?<=(?iu:{'|'.join(names.INTRODUCTIONS)}) )"
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:{_OPENING}|{_INTRODUCED}){_MIDDLE}{_NAME}(?:[ -]{_NAME})?{_END}"
 
 _ANY_SHAPE = "|".join(f"(?:{shape.lead}){shape.value}" for shape in SHAPES)
 _STRUCTURED = f"{_START}(?:{_ANY_SHAPE}){_END}"
@@ -119,10 +128,10 @@ def _classified(match: Column) -> Column:
 def matches(texts: DataFrame) -> DataFrame:
     """List the matches in each `text`, by `key` and `place`, as a `lead` and a `value`.
 
-    A person is a known given name or a title, followed by capitalised words. In a text that
-    `has_people`, each word of their names is an entity of `kind` "name" wherever it stands, and
-    other capitalised words are matches without a kind. `entity` is the value in the form by which
-    two mentions are recognised as the same.
+    A person is a known given name, a title or a phrase of introduction, followed by capitalised
+    words. In a text that `has_people`, each word of their names is an entity of `kind` "name"
+    wherever it stands, and other capitalised words are matches without a kind. `entity` is the
+    value in the form by which two mentions are recognised as the same.
     """
     has_people = F.size("people") > 0
     text, value, kind = F.col("text"), F.col("value"), F.col("kind")

@@ -155,6 +155,15 @@ def _invented_name(word: Column, gender: Column, seed: Column, slack: int) -> Co
     return F.concat(F.initcap(stem), _mapping(endings)[F.concat_ws(" ", script, gender)])
 
 
+def _street(address: Column, seed: Column, slack: int) -> Column:
+    """A house number of as many digits, in an invented street of the same type."""
+    words = F.split(address, " ")
+    rest = _scrambled(F.substr(words[0], F.lit(2)), seed)
+    number = F.concat(_pick(F.reverse(seed), 0, "123456789"), rest)
+    name = _invented_name(words[1], F.lit("unknown"), seed, slack)
+    return F.concat_ws(" ", number, name, F.element_at(words, -1))
+
+
 def other_given_name(word: Column, key: str) -> Column:
     """For a known given name, another of the same script and gender; null for any other word.
 
@@ -177,6 +186,7 @@ def lookalike(kind: Column, entity: Column, gender: Column, seed: Column, slack:
     return (
         F.when(kind == "name", _invented_name(entity, gender, seed, slack))
         .when(kind == "email", _email(entity, seed, slack))
+        .when(kind == "street", _street(entity, seed, slack))
         .when(kind == "card", _card(entity, seed))
         .when(kind == "iban", _iban(entity, seed))
         .when(kind == "ipv4", _ipv4(entity, seed, slack))

@@ -1,4 +1,4 @@
-"""What the library knows about personal names, for finding them and for inventing others."""
+"""What the library knows about names of people and streets, to find them and to invent others."""
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -25,6 +25,23 @@ TITLES = {
     "unknown": "Dr Prof".split(),
 }
 
+# Phrases after which a person's name follows, in any case.
+INTRODUCTIONS = (
+    "my name is",
+    "full name:",
+    "first name:",
+    "last name:",
+    "surname:",
+    "mein Name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "меня зовут",
+)
+
+# The words with which the name of a street ends in English addresses.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split()
+
 # The consonants and vowels from which invented names are put together.
 SOUNDS = {
     "Latin": ("bdfgklmnprstvz", "aeiou"),

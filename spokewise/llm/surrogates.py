@@ -55,7 +55,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Return every row with surrogates in its text, and with `n_replaced` and `replaced_kinds`.
 
-    Covered are names, email and IP addresses, phone, card, bank account and social security
+    Covered are names, street, email and IP addresses, phone, card, bank account and social security
     numbers, and secrets. The same corpus and `key` give the same result. Whoever has the key, or
     the job's query plans, can test guesses about the hidden values.
 
