@@ -24,6 +24,7 @@ SCAN_WIDTH = 64
 
 # Blocks compare by their fields in this order, so the least is the most urgent.
 _BLOCK = "struct<deadline:long,index:int,block:long,release:long>"
+_FREE = -1
 
 
 def _scaled(value: Column, times: Column | int, over: Column | int, up: bool = False) -> Column:
@@ -52,28 +53,36 @@ def _released(shares: Sequence[int], first: Column, end: Column) -> Column:
     return F.flatten(F.transform(F.lit(list(shares)), of_source))
 
 
-def _serve(waiting: Column, released: Column, slots: Column) -> Column:
-    """Give each slot the most urgent block: those `served`, null if idle, and those `waiting`."""
+def _serve(blocks: Column, first: Column, length: int) -> Column:
+    """Fill `length` slots from `first`: the blocks `served`, null if idle, and those `waiting`.
 
-    def event(time: Column, block: Column) -> Column:
-        return F.struct(time.alias("time"), block.isNull().alias("is_slot"), block.alias("block"))
+    In the order of their deadlines, the blocks each take the first free slot from their release.
+    Every slot thus gets the most urgent block that is released, without a look at all that wait.
+    """
+
+    def serve(by_deadline: Column) -> Column:
+        numbers = F.transform(by_deadline, lambda _, number: number)
+
+        def place(holders: Column, number: Column) -> Column:
+            skipped = F.greatest(by_deadline[number].release - first, F.lit(0))
+
+            def take(step: Column) -> Column:
+                before = F.slice(holders, 1, skipped + step - 1)
+                after = F.slice(holders, skipped + step + 1, length)
+                return F.when(step > 0, F.concat(before, F.array(number), after)).otherwise(holders)
 
-    def state(waiting: Column, served: Column) -> Column:
-        return F.struct(waiting.alias("waiting"), served.alias("served"))
+            return let(F.array_position(F.slice(holders, skipped + 1, length), _FREE), take)
 
-    def step(now: Column, event: Column) -> Column:
-        def take(urgent: Column) -> Column:
-            later = F.filter(now.waiting, lambda block: block > urgent)
-            return state(later, F.array_append(now.served, urgent))
+        def named(numbers: Column) -> Column:
+            return F.transform(numbers, lambda number: F.get(by_deadline, number))
 
-        joined = state(F.array_append(now.waiting, event.block), now.served)
-        return F.when(event.is_slot, let(F.array_min(now.waiting), take)).otherwise(joined)
+        def result(holders: Column) -> Column:
+            waiting = named(F.array_except(numbers, holders))
+            return F.struct(named(holders).alias("served"), waiting.alias("waiting"))
 
-    events = F.concat(
-        F.transform(released, lambda block: event(block.release, block)),
-        F.transform(slots, lambda slot: event(slot, F.lit(None).cast(_BLOCK))),
-    )
-    return F.aggregate(F.sort_array(events), state(waiting, _no_blocks()), step)
+        return F.aggregate(numbers, F.array_repeat(F.lit(_FREE), length), place, result)
+
+    return let(F.sort_array(blocks), serve)
 
 
 def _outcome(waiting: Column, early: Column, idle: Column) -> Column:
@@ -149,18 +158,18 @@ def pfair_schedule(
     count = -(-slots // length)
     first = F.col("stretch") * length
     end = first + length
-    released, own_slots = _released(shares, first, end), F.sequence(first, end - 1)
+    released = _released(shares, first, end)
 
     def summed_up(frame: Column) -> Column:
         idle = length - F.size(F.array_compact(frame.served))
         return _outcome(frame.waiting, _not_due(frame.served, end), idle)
 
-    alone = let(_serve(_no_blocks(), released, own_slots), summed_up)
+    alone = let(_serve(released, first, length), summed_up)
     frames = spark.range(count).toDF("stretch").withColumn("outcome", alone)
-    # A frame is a small row but much work, so Spark must not merge tasks by their bytes.
     starts = _scan(frames, count, length, scan_width)
+    # A frame is a small row but much work, so Spark must not merge tasks by their bytes.
     starts = starts.repartition(spark.sparkContext.defaultParallelism, "stretch")
-    served = _serve(F.col("before.waiting"), released, own_slots).served
+    served = _serve(F.concat("before.waiting", released), first, length).served
     placed = starts.select("stretch", F.posexplode(served).alias("place", "served"))
     schedule = placed.select((first + F.col("place")).alias("slot"), "served.*")
     return schedule.where(F.col("slot") < slots)

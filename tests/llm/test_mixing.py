@@ -48,6 +48,14 @@ def test_frames_served_apart_give_the_schedule_served_in_sequence(spark, shares)
     assert all(row.release <= row.slot < row.deadline for row in schedule)
 
 
+def test_a_thousand_sources_all_meet_their_deadlines(spark):
+    shares = [10**6 // n for n in range(1, 1001)]
+    schedule = pfair_schedule(spark, shares, 16_000).collect()
+    assert all(row.release <= row.slot < row.deadline for row in schedule)
+    served = Counter(row["index"] for row in schedule)
+    assert all(abs(served[i] - 16_000 * s / sum(shares)) < 1 for i, s in enumerate(shares))
+
+
 def test_blocks_follow_the_weights_and_a_short_source_starts_over(spark):
     docs = documents(spark, ["x"] * 310, ["a"] * 200 + ["b"] * 100 + [None] * 10)
     mixed = mix_sources(docs, {"a": 0.5, "b": 0.3, None: 0.2}, total_rows=302, block_rows=4)
