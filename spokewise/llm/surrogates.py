@@ -7,6 +7,7 @@ entities get different ones.
 """
 
 import hashlib
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +35,15 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     settled, waiting = [traded.where("surrogate IS NOT NULL")], traded.where("surrogate IS NULL")
     real = found.select("kind", entity.alias("surrogate"))
     secret = hashlib.sha256(key.encode()).hexdigest()
+    candidate = cache(partial(lookalike, kind, entity, F.col("gender"), F.col("seed")))
 
     for attempt in range(MAX_ATTEMPTS):
         if waiting.isEmpty():
             return union_all(settled).select("kind", "entity", "surrogate")
         seed = F.sha2(F.concat_ws("\n", F.lit(f"{secret} {attempt}"), kind, entity), 256)
         slack = max(0, attempt + 1 - EXACT_ATTEMPTS)
-        candidate = lookalike(kind, entity, F.col("gender"), F.col("seed"), slack)
         seeded = waiting.select("kind", "entity", "gender", seed.alias("seed"))
-        drawn = materialize(seeded.withColumn("surrogate", candidate).drop("seed"))
+        drawn = materialize(seeded.withColumn("surrogate", candidate(slack)).drop("seed"))
         taken = union_all([real, *settled]).select("kind", "surrogate")
         claims = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
         settled.append(materialize(claims.join(taken, ["kind", "surrogate"], "left_anti")))
