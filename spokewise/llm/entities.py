@@ -5,6 +5,8 @@ putting replacements back needs no offsets.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,12 +76,31 @@ _TITLES = [title for titles in names.TITLES.values() for title in titles]
 _GIVEN = "|".join(name for pool in names.GIVEN_NAMES.values() for name in pool)
 _OPENING = rf"(?:(?:{'|'.join(_TITLES)})\.? ){{1,3}}|(?:{_GIVEN})[ -](?:\p{{Lu}}\. )?"
 _MIDDLE = rf"(?:(?:{_GIVEN})[ -](?:\p{{Lu}}\. )?){{0,3}}"
-_INTRODUCED = rf"(?<=(?iu:{'|'.join(names.INTRODUCTIONS)}) )"
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:{_OPENING}|{_INTRODUCED}){_MIDDLE}{_NAME}(?:[ -]{_NAME})?{_END}"
+# Each starts with a cheap test that spares the first word of a sentence the long lists.
+_OPENED = rf"(?=\S{{1,32}}[ -]\p{{Lu}})(?:{_OPENING})"
+_INTRODUCED = rf"(?<=[^.!?] )(?<=(?iu:{'|'.join(names.INTRODUCTIONS)}) )"
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:{_OPENED}|{_INTRODUCED}){_MIDDLE}{_NAME}(?:[ -]{_NAME})?{_END}"
+
+# Three things hold for all shapes, and let the search pass over most prose: none starts with a
+# plain word, none spans lines, and each holds one of these signs or prefixes.
+_PLAIN_WORD = r"\p{L}{1,19}+[,.]?+\s(?![=:])"
+_SIGN = r"[\d@=:_-]"
+_SIGNLESS_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ")
 
 _ANY_SHAPE = "|".join(f"(?:{shape.lead}){shape.value}" for shape in SHAPES)
-_STRUCTURED = f"{_START}(?:{_ANY_SHAPE}){_END}"
-_STRUCTURED_OR_NAME = f"{_START}(?:{_ANY_SHAPE}|{_NAME}){_END}"
+_SHAPED = f"(?!{_PLAIN_WORD})(?:{_ANY_SHAPE})"
+_STRUCTURED = f"{_START}{_SHAPED}{_END}"
+_STRUCTURED_OR_NAME = f"{_START}(?:{_SHAPED}|{_NAME}){_END}"
+
+
+def shaped_values(text: Column) -> Column:
+    """Everything in a text that has one of the `SHAPES`, in order."""
+
+    def may_hold_one(line: Column) -> Column:
+        return reduce(or_, map(line.contains, _SIGNLESS_PREFIXES), line.rlike(_SIGN))
+
+    lines = F.filter(F.split(text, "\n"), may_hold_one)
+    return F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(_STRUCTURED), 0)
 
 
 def gaps(text: Column, has_people: Column) -> Column:
@@ -136,13 +157,12 @@ def matches(texts: DataFrame) -> DataFrame:
     has_people = F.size("people") > 0
     text, value, kind = F.col("text"), F.col("value"), F.col("kind")
     with_names = F.regexp_extract_all(text, F.lit(_STRUCTURED_OR_NAME), 0)
-    without = F.regexp_extract_all(text, F.lit(_STRUCTURED), 0)
 
     def described(match: Column) -> Column:
         genders = F.filter("people", lambda name: name.word == match).gender
         return F.struct(match.alias("match"), F.array_min(genders).alias("gender"))
 
-    found = F.transform(F.when(has_people, with_names).otherwise(without), described)
+    found = F.transform(F.when(has_people, with_names).otherwise(shaped_values(text)), described)
     listed = (
         computed_once(texts, people=_name_words(text))
         .select("key", has_people.alias("has_people"), F.posexplode(found).alias("place", "found"))
