@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import floor_to
+from spokewise.operators import transfers
 from spokewise.operators.time_joins import as_of_join, interval_join
 from spokewise.operators.timeline import Timeline, runs, with_neighbours, with_preceding
 from spokewise.streaming.enrichment import interval_join_outer_stream
@@ -79,3 +80,29 @@ def test_the_streaming_outer_join_splits_a_flooded_second_by_default(small_tasks
     pairs = interval_join_outer_stream(small_tasks, str(tmp_path))
     per_task = [row[1] for row in pairs.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_task) == 16_000 and max(per_task) <= 4_000
+
+
+def test_transfers_spread_a_queue_whose_ids_share_a_prefix(small_tasks, monkeypatch):
+    shares = []
+
+    def watched(rows, *arguments):
+        summed = with_preceding(rows, *arguments)
+        if rows.sparkSession is small_tasks:
+            shares.append(fullest_task_share(summed.where("NOT start <=> -1")))
+        return summed
+
+    monkeypatch.setattr(transfers, "with_preceding", watched)
+    members = small_tasks.range(ROWS, numPartitions=8).selectExpr(
+        "'city' AS network",
+        "format_string('station-%05d', id) AS member",
+        "1L AS amount",
+        "id % 2 = 0 AS gives",
+        "id % 2 AS queue",
+    )
+    link = small_tasks.createDataFrame(
+        [("city", 0, 1, 50, "station-00000", "station-00001")],
+        "network string, giving long, taking long, cost long, giver string, taker string",
+    )
+    assert transfers.certain_transfers(members, link, ["network"]).count() == ROWS // 2
+    # A queue that stayed in one task would be half of all rows.
+    assert max(shares) < 0.4
