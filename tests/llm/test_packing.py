@@ -61,7 +61,7 @@ def test_the_index_scores_by_bm25():
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / lengths.mean()))
 
     expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts[1:]]
-    assert index.scores(0, query_terms=99)[1:] == pytest.approx(expected, 1e-5)
+    assert index.scores(0)[1:] == pytest.approx(expected, 1e-5)
 
 
 def test_a_window_is_filled_with_documents_on_its_seeds_topic(spark):
@@ -73,6 +73,13 @@ def test_a_window_is_filled_with_documents_on_its_seeds_topic(spark):
     assert [len(own) for own in by_sequence.values()] == [1] * 6
 
 
+def test_every_term_of_a_long_seed_counts(spark):
+    heavy, light = (" ".join(f"{stem}{i}" for i in range(n)) for stem, n in (("h", 40), ("l", 150)))
+    docs = documents(spark, [f"{heavy} {heavy} {light}", heavy, light])
+    pieces = pack_documents(docs).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 2, 1]
+
+
 def test_copies_spread_over_shards_whatever_the_partitioning(spark):
     docs = documents(spark, [prose(0, 50)] * 40 + [prose(seed, 50) for seed in range(20)])
     pieces = rows(pack_documents(docs, window=256, shard_bytes=3000))
