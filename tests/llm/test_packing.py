@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from spokewise.llm import packing
 from spokewise.llm.batches import distinct_words
 from spokewise.llm.bm25 import Bm25Index
 from spokewise.llm.packing import TOKENIZER, assemble_sequences, pack_documents
@@ -80,6 +81,62 @@ def test_every_term_of_a_long_seed_counts(spark):
     assert [piece.doc_id for piece in pieces] == [0, 2, 1]
 
 
+def plain_bm25(texts):
+    """The weight of each term in each text."""
+    bags = [Counter(word.strip(".,;:!?\"'()[]").lower() for word in text.split()) for text in texts]
+    spread = Counter(term for bag in bags for term in bag)
+    mean = sum(bag.total() for bag in bags) / len(bags)
+    rarity = {term: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for term, n in spread.items()}
+    dampings = [1.2 * (0.25 + 0.75 * bag.total() / mean) for bag in bags]
+    return [
+        {term: rarity[term] * count * 2.2 / (count + damping) for term, count in bag.items()}
+        for bag, damping in zip(bags, dampings)
+    ]
+
+
+def best_neighbour(weights, seed, among):
+    def score(other):
+        return math.fsum(weights[other][term] for term in weights[seed].keys() & weights[other])
+
+    return max(sorted(among), key=score)
+
+
+def test_the_first_seed_gets_its_neighbours_from_all_shards(spark):
+    texts = [prose(seed, 80 + seed, "abcde") for seed in range(60)]
+    pieces = pack_documents(documents(spark, texts), shard_bytes=8000).collect()
+    heads = {piece.doc_id for piece in pieces if piece.sequence_id % 2**32 == piece.offset == 0}
+    first = sorted((piece.offset, piece.doc_id) for piece in pieces if piece.sequence_id == 0)
+    weights, unused = plain_bm25(texts), set(range(60)) - heads
+    assert len(heads) >= 4 and len(first) >= 5
+    for _, doc_id in first[1:]:
+        assert doc_id == best_neighbour(weights, first[0][1], unused)
+        unused.remove(doc_id)
+
+
+@pytest.mark.parametrize("shard_bytes", [50_000, packing.SHARD_BYTES])
+def test_each_document_taken_is_the_best_unused_one(spark, sample, monkeypatch, shard_bytes):
+    texts = [row["text"] for row in sample.values()][:200]
+    # A window holds more of these than a seed asks for at first.
+    texts += ["tiny copy"] * 150 + [""] * 3
+    taken, fill_windows = [], packing.fill_windows
+
+    def recorded(*arguments):
+        taken.extend(fill_windows(*arguments))
+        return iter(taken)
+
+    monkeypatch.setattr(packing, "fill_windows", recorded)
+    pieces = pack_documents(documents(spark, texts), shard_bytes=shard_bytes).where("start = 0")
+    places = {piece.doc_id: (piece.sequence_id, piece.offset) for piece in pieces.collect()}
+    weights, unused, seeds = plain_bm25(texts), set(range(len(texts))), {}
+    for doc_id, chain, before in taken:
+        assert places[doc_id] == (chain << 32 | before // 4096, before % 4096)
+        assert not before or doc_id == best_neighbour(weights, seeds[chain], unused)
+        unused.remove(doc_id)
+        if len(plain_ids(texts[doc_id])) > -before % 4096:
+            seeds[chain] = doc_id
+    assert not unused
+
+
 def test_copies_spread_over_shards_whatever_the_partitioning(spark):
     docs = documents(spark, [prose(0, 50)] * 40 + [prose(seed, 50) for seed in range(20)])
     pieces = rows(pack_documents(docs, window=256, shard_bytes=3000))
