@@ -42,9 +42,15 @@ def tempered_weights(sizes: Mapping[Source, int], exponent: float = 0.5) -> dict
 def capped_weights(sizes: Mapping[Source, int], factor: float = 2.0) -> dict[Source, int]:
     """The natural mixture, except that no source counts as more than `factor` average sources.
 
+    Beside the largest, the sources count as so many as their rows would fill at their row-weighted
+    mean size, so a tail of tiny sources hardly changes the average.
+
     The weights are row counts: a mix as long as their sum has just so many rows of each source.
     """
-    cap = math.ceil(factor * sum(sizes.values()) / max(len(sizes), 1))
+    others = sorted(sizes.values())[:-1]
+    squares = sum(size**2 for size in others)
+    n_sources = 1 + math.ceil(Fraction(sum(others) ** 2, squares or 1))
+    cap = math.ceil(factor * sum(sizes.values()) / n_sources)
     return {source: min(size, cap) for source, size in sizes.items()}
 
 

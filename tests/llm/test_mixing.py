@@ -90,6 +90,15 @@ def test_weights_become_whole_shares():
         whole_shares({"a": float("nan")})
 
 
+@pytest.mark.parametrize("n_ordinary, n_tiny", [(20, 1000), (20, 9000), (2, 1000)])
+def test_a_tail_of_tiny_sources_thins_no_ordinary_one(n_ordinary, n_tiny):
+    sizes = {f"ordinary{i}": 10_000 for i in range(n_ordinary)}
+    sizes |= {f"tiny{i}": 1 for i in range(n_tiny)}
+    assert capped_weights(sizes) == sizes
+    weights = capped_weights({"hot": 200_000, **sizes})
+    assert weights.pop("hot") < 200_000 and weights == sizes
+
+
 def test_odd_rows_are_mixed_like_any_other(odd_docs, no_docs):
     mixed = mix_sources(odd_docs, Counter(row[3] for row in ODD_ROWS)).collect()
     assert Counter(row[:5] for row in mixed) == Counter(ODD_ROWS)
