@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spokewise.llm import packing
+from spokewise.llm import neighbours, packing
 from spokewise.llm.batches import distinct_words
 from spokewise.llm.bm25 import Bm25Index
 from spokewise.llm.packing import TOKENIZER, assemble_sequences, pack_documents
@@ -144,6 +144,35 @@ def test_copies_spread_over_shards_whatever_the_partitioning(spark):
     assert rows(pack_documents(docs.repartition(5), window=256, shard_bytes=3000)) == pieces
 
 
+def test_the_index_is_kept_in_files_of_one_shard_that_shrink_and_go(spark, monkeypatch):
+    stored, shed_used = {}, neighbours.CorpusIndex.shed_used
+
+    def watched(index, seeds):
+        sizes = [len(row.content) for row in index.shards.collect()]
+        assert len(sizes) <= len(index.shards.inputFiles()) and os.path.exists(index.folder)
+        stored[index.folder] = sum(sizes)
+        shed_used(index, seeds)
+
+    monkeypatch.setattr(neighbours.CorpusIndex, "shed_used", watched)
+    docs = documents(spark, [prose(seed, 50, "abcde") for seed in range(24)])
+    pack_documents(docs, window=32, shard_bytes=3000)
+    first, *_, last = stored.values()
+    assert last < first and not any(map(os.path.exists, stored))
+
+
+def test_frequencies_and_answers_merged_in_parts_give_the_same_pieces(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 50 + seed, "abcde") for seed in range(20)])
+    at_once, fill_windows = rows(pack_documents(docs, shard_bytes=3000)), packing.fill_windows
+
+    def in_many_tasks(index, *arguments):
+        index.tasks = 3 * neighbours.FAN_IN
+        return fill_windows(index, *arguments)
+
+    monkeypatch.setattr(neighbours, "TERMS_PER_BUCKET", 20)
+    monkeypatch.setattr(packing, "fill_windows", in_many_tasks)
+    assert rows(pack_documents(docs, shard_bytes=3000)) == at_once
+
+
 def test_odd_rows_come_back_from_the_sequences(odd_docs, no_docs):
     packed = pack_documents(odd_docs, window=1000, shard_bytes=500)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
