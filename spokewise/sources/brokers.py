@@ -50,7 +50,9 @@ class _SharedTopic:
     def subscribe(
         self, spark: SparkSession, *, skip_expired: bool = False, spread: bool = True
     ) -> DataFrame:
-        return self.messages
+        # A batch is often one small file, which would leave all its parsing to one task.
+        cores = spark.sparkContext.defaultParallelism
+        return self.messages.repartition(cores, "record_id") if spread else self.messages
 
 
 class FolderBroker:

@@ -10,11 +10,16 @@ from spokewise.functions.clock import floor_to
 from spokewise.operators import transfers
 from spokewise.operators.time_joins import as_of_join, interval_join
 from spokewise.operators.timeline import Timeline, runs, with_neighbours, with_preceding
+from spokewise.sources.brokers import ADDRESSED, FolderBroker
 from spokewise.streaming.enrichment import interval_join_outer_stream
+from spokewise.streaming.intake import take_in
+from tests.runs import Runs
 from tests.samples import (
     Producer,
+    add_file,
     information_entry,
     information_message,
+    records,
     status_entry,
     status_message,
 )
@@ -82,6 +87,18 @@ def test_the_streaming_outer_join_splits_a_flooded_second_by_default(small_tasks
     assert sum(per_task) == 16_000 and max(per_task) <= 4_000
 
 
+def test_one_file_of_a_broker_is_parsed_on_all_cores(small_tasks, tmp_path):
+    sent = records(status_message(second, status_entry()) for second in range(40))
+    add_file(tmp_path / "broker", ADDRESSED, [{**record, "topic": "status"} for record in sent])
+    topic, per_task = FolderBroker(small_tasks, f"{tmp_path}/broker").topic("status"), []
+
+    def count(parsed, batch_id):
+        per_task.extend(row[1] for row in parsed.groupBy(F.spark_partition_id()).count().collect())
+
+    Runs(small_tasks, tmp_path)(take_in, "counts", {"status": topic}, f"{tmp_path}/rejects", count)
+    assert sum(per_task) == 40 and len(per_task) == small_tasks.sparkContext.defaultParallelism
+
+
 def test_transfers_spread_a_queue_whose_ids_share_a_prefix(small_tasks, monkeypatch):
     shares = []
 
