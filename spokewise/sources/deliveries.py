@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise import schemas, storage
 from spokewise.functions.clock import epoch_seconds, floor_to
-from spokewise.session import scratch_folder
+from spokewise.session import overridden, scratch_folder
 from spokewise.sources.files import in_bounded_batches
 
+# With up to so many deliveries, a task keeps a file open for each and need not shuffle or sort.
+OPEN_FILES = 32
+
 
 def follow_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -45,7 +48,12 @@ class Deliveries:
         self._waiting = f"{folder}/waiting"
         self.inbox = storage.make_folder(self._spark, f"{folder}/inbox")
         periods = rows.withColumn("start", floor_to(epoch_seconds(arrival), seconds))
-        periods.hint("rebalance", "start").write.parquet(self._waiting, partitionBy="start")
+        if periods.select("start").distinct().count() <= OPEN_FILES:
+            settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1)}
+        else:
+            periods, settings = periods.hint("rebalance", "start"), {}
+        with overridden(self._spark, settings):
+            periods.write.parquet(self._waiting, partitionBy="start")
 
     def __iter__(self) -> Iterator[int]:
         """Make the remaining deliveries in order, yielding after each the second it starts at."""
