@@ -2,6 +2,8 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spokewise.llm import neighbours, packing
+from spokewise.llm import neighbours, packing, token_ids
 from spokewise.llm.batches import distinct_words
 from spokewise.llm.bm25 import Bm25Index
 from spokewise.llm.packing import TOKENIZER, assemble_sequences, pack_documents
@@ -22,6 +24,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 PLAIN = Tokenizer.from_file(str(FOLDER / TOKENIZER))
+# A pool must outlive everything that was allocated from it.
+WATCHED_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 def plain_ids(text):
@@ -50,6 +54,35 @@ def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
     assert [own.tolist() for own in np.split(ids, edges[1:-1])] == expected
 
 
+def ids_of(encoder, text):
+    return encoder.encode(pa.array([text]), *distinct_words(pa.array([text])))[0].tolist()
+
+
+def ids_and_peak_bytes(earlier, text):
+    encoder = Encoder((FOLDER / TOKENIZER).read_bytes())
+    ids_of(encoder, earlier)
+    pa.set_memory_pool(WATCHED_POOL)
+    return ids_of(encoder, text), WATCHED_POOL.max_memory()
+
+
+def test_encoding_does_not_copy_the_remembered_words():
+    many_words = " ".join(f"remembered{number}" for number in range(20_000))
+    # Other threads of this process allocate from Arrow too.
+    with ProcessPoolExecutor(1, get_context("spawn")) as apart:
+        ids, peak = apart.submit(ids_and_peak_bytes, many_words, "remembered7 and new").result()
+    assert [*ids, 2] == plain_ids("remembered7 and new")
+    assert 0 < peak < len(many_words)
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", 60)
+    encoder = Encoder((FOLDER / TOKENIZER).read_bytes())
+    for first in [0, 20, 40, 60, 80] * 2:
+        text = " ".join(f"w{number}" for number in range(first, first + 30))
+        assert [*ids_of(encoder, text), 2] == plain_ids(text)
+        assert 0 < sum(len(words) for words, _ in encoder.remembered) <= 60
+
+
 def test_the_index_scores_by_bm25():
     chance = np.random.default_rng(0)
     texts = [chance.integers(0, 40, n).tolist() for n in (30, 0, 5, 60, 17)]
