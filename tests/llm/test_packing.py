@@ -13,9 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spokewise.llm import neighbours, packing, token_ids
+from spokewise.llm import bm25, neighbours, packing, token_ids
 from spokewise.llm.batches import distinct_words
-from spokewise.llm.bm25 import Bm25Index
+from spokewise.llm.bm25 import Bm25Index, Queries
 from spokewise.llm.packing import TOKENIZER, assemble_sequences, pack_documents
 from spokewise.llm.queries import packed_pieces
 from spokewise.llm.token_ids import Encoder
@@ -134,6 +134,22 @@ def best_neighbour(weights, seed, among):
     return max(sorted(among), key=score)
 
 
+@pytest.mark.parametrize("depth", [1, 5, 60])
+def test_a_floor_rules_out_only_documents_that_score_less(monkeypatch, depth):
+    monkeypatch.setattr(bm25, "BLOCK_CELLS", 1000)
+    monkeypatch.setattr(bm25, "BLOCK_GROUPS", 16)
+    chance, lengths = np.random.default_rng(0), np.arange(238, -1, -2)
+    texts = [chance.zipf(1.3, length) % 500 for length in lengths]
+    weights = plain_bm25([" ".join(map(str, text)) for text in texts])
+    expected = np.array([[sum(own.get(t, 0) for t in seed) for seed in weights] for own in weights])
+    floor = np.sort(expected, axis=0)[-depth] - 1e-6
+    index, found = Bm25Index(np.concatenate(texts), lengths), np.full(expected.shape, -1.0)
+    queries = Queries([index.terms_of(seed) for seed in range(len(texts))])
+    for document, query, score in index.matches(queries, floor):
+        found[document, query] = score
+    assert found == pytest.approx(np.where(expected >= floor, expected, -1))
+
+
 def test_the_first_seed_gets_its_neighbours_from_all_shards(spark):
     texts = [prose(seed, 80 + seed, "abcde") for seed in range(60)]
     pieces = pack_documents(documents(spark, texts), shard_bytes=8000).collect()
@@ -193,6 +209,20 @@ def test_the_index_is_kept_in_files_of_one_shard_that_shrink_and_go(spark, monke
     assert last < first and not any(map(os.path.exists, stored))
 
 
+def test_a_few_long_documents_leave_the_index_once_they_are_used(spark, monkeypatch):
+    folders, best_unused = [], neighbours.CorpusIndex.best_unused
+
+    def watched(index, seeds, depths):
+        if np.count_nonzero(index.used) <= 6:
+            folders.append(index.folder)
+        return best_unused(index, seeds, depths)
+
+    monkeypatch.setattr(neighbours.CorpusIndex, "best_unused", watched)
+    docs = documents(spark, ["long text " * 300] * 6 + ["short"] * 40)
+    pack_documents(docs, window=256, shard_bytes=12_000)
+    assert folders[-1] != folders[0]
+
+
 def test_frequencies_and_answers_merged_in_parts_give_the_same_pieces(spark, monkeypatch):
     docs = documents(spark, [prose(seed, 50 + seed, "abcde") for seed in range(20)])
     at_once, fill_windows = rows(pack_documents(docs, shard_bytes=3000)), packing.fill_windows
