@@ -223,6 +223,37 @@ def test_a_few_long_documents_leave_the_index_once_they_are_used(spark, monkeypa
     assert folders[-1] != folders[0]
 
 
+def test_the_index_is_sent_to_python_workers_only_to_be_scored(spark, monkeypatch):
+    docs = documents(spark, [prose(seed, 50, "abcde") for seed in range(24)])
+    calls, fill_windows = Counter(), packing.fill_windows
+
+    def count(patch, owner, name):
+        method = getattr(owner, name)
+        patch.setattr(owner, name, lambda *given: calls.update([name]) or method(*given))
+
+    def watched(*arguments):
+        with monkeypatch.context() as patch:
+            count(patch, type(docs), "mapInArrow")
+            count(patch, neighbours.CorpusIndex, "best_unused")
+            count(patch, neighbours.CorpusIndex, "_store")
+            return iter(list(fill_windows(*arguments)))
+
+    monkeypatch.setattr(packing, "fill_windows", watched)
+    pack_documents(docs, window=256, shard_bytes=3000)
+    assert calls["_store"] > 0 and calls["mapInArrow"] == calls["best_unused"] > 0
+
+
+def test_shards_with_small_and_large_counts_are_scored_together(spark):
+    texts = ["cat dog", "fish", "cat " * 70_000, "bird", "dog " * 300, "cat bird", "alone"]
+    docs = documents(spark, texts).repartition(len(texts))
+    pieces = pack_documents(docs, window=100_000).orderBy("offset").collect()
+    weights, unused = plain_bm25(texts), set(range(1, len(texts)))
+    for piece in pieces[1:]:
+        assert piece.doc_id == best_neighbour(weights, 0, unused)
+        unused.remove(piece.doc_id)
+    assert not unused
+
+
 def test_frequencies_and_answers_merged_in_parts_give_the_same_pieces(spark, monkeypatch):
     docs = documents(spark, [prose(seed, 50 + seed, "abcde") for seed in range(20)])
     at_once, fill_windows = rows(pack_documents(docs, shard_bytes=3000)), packing.fill_windows
