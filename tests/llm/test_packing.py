@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ProcessPoolExecutor
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from spokewise.llm import bm25, neighbours, packing, token_ids
 from spokewise.llm.batches import distinct_words
-from spokewise.llm.bm25 import Bm25Index, Queries
+from spokewise.llm.bm25 import Bm25Index, Corpus, Queries
 from spokewise.llm.packing import TOKENIZER, assemble_sequences, pack_documents
 from spokewise.llm.queries import packed_pieces
 from spokewise.llm.token_ids import Encoder
@@ -150,6 +151,47 @@ def test_a_floor_rules_out_only_documents_that_score_less(monkeypatch, depth):
     assert found == pytest.approx(np.where(expected >= floor, expected, -1))
 
 
+def matches_in_a_shard(queries, corpus, terms):
+    """The matches of a shard's only document, which holds each of `terms` once."""
+    sizes, counts = np.array([len(terms)]), np.ones(len(terms), np.uint8)
+    shard = Bm25Index.part_of(corpus, sizes, sizes, np.array(terms, np.uint64), counts)
+    return shard.matches(queries, np.zeros(queries.size))
+
+
+def test_the_seeds_terms_are_not_prepared_again_for_each_shard():
+    queries = Queries([np.arange(200_000)])
+    corpus = Corpus(4, 3, queries.terms, np.full(200_000, 2))
+    list(matches_in_a_shard(queries, corpus, [1, 2, 3]))
+    tracemalloc.start()
+    try:
+        blocks = matches_in_a_shard(queries, corpus, [4, 5, 200_000])
+        *_, scores = next(blocks)
+        held = tracemalloc.take_snapshot().filter_traces([tracemalloc.Filter(True, bm25.__file__)])
+    finally:
+        tracemalloc.stop()
+    assert scores == pytest.approx([2 * math.log(2)])
+    assert 0 < sum(trace.size for trace in held.traces) < queries.terms.nbytes / 2
+
+
+@pytest.mark.parametrize("first", [0, 2**21 - 3, 2**21, 2**40])
+def test_terms_are_found_however_large_their_ids(first):
+    queries = Queries([first + np.array(own, np.int64) for own in ([1, 3, 5], [2, 5], [])])
+    corpus = Corpus(4, 6, queries.terms, np.full(4, 2))
+    [(*_, scores)] = matches_in_a_shard(queries, corpus, first + np.array([0, 1, 3, 4, 5, 9]))
+    assert scores == pytest.approx([3 * math.log(2), math.log(2), 0])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.integers(-99, 99))))
+def test_merged_matches_go_by_falling_score_and_rising_key(found):
+    names, depths = ["query", "score", "key"], np.array([1, 4, 100])
+    matches = np.zeros(len(found), neighbours._MATCH)
+    matches[names] = found
+    ranked = sorted(found, key=lambda match: (-match[1], match[2]))
+    expected = [[own for own in ranked if own[0] == query][:n] for query, n in enumerate(depths)]
+    assert neighbours._best(depths, matches)[names].tolist() == sum(expected, [])
+
+
 def test_the_first_seed_gets_its_neighbours_from_all_shards(spark):
     texts = [prose(seed, 80 + seed, "abcde") for seed in range(60)]
     pieces = pack_documents(documents(spark, texts), shard_bytes=8000).collect()
