@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from spokewise.llm import bm25, neighbours, packing, token_ids
@@ -285,6 +286,18 @@ def test_the_index_is_sent_to_python_workers_only_to_be_scored(spark, monkeypatc
     assert calls["_store"] > 0 and calls["mapInArrow"] == calls["best_unused"] > 0
 
 
+def test_term_hashes_are_not_shuffled_again_with_the_postings(spark, monkeypatch):
+    shuffled, cogroup = [], GroupedData.cogroup
+
+    def watched(postings, spreads):
+        shuffled.extend(postings._df.drop("postings").toArrow().to_batches())
+        return cogroup(postings, spreads)
+
+    monkeypatch.setattr(GroupedData, "cogroup", watched)
+    pack_documents(documents(spark, [" ".join(f"w{number}" for number in range(5000))]))
+    assert 0 < sum(len(zlib.compress(batch.serialize())) for batch in shuffled) < 5000
+
+
 def test_shards_with_small_and_large_counts_are_scored_together(spark):
     texts = ["cat dog", "fish", "cat " * 70_000, "bird", "dog " * 300, "cat bird", "alone"]
     docs = documents(spark, texts).repartition(len(texts))
